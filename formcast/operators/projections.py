@@ -18,7 +18,7 @@ GAMES_PER_BLOCK = 128
 # The greatest size of the logistic function's second derivative.
 _SIGMOID_BEND = 1 / (6 * math.sqrt(3))
 
-_TEAMS_PER_TASK = 2_000
+TEAMS_PER_TASK = 2_000
 
 
 def win_distribution(decided: DataFrame, forecasts: DataFrame, games_per_block: int = GAMES_PER_BLOCK) -> DataFrame:
@@ -95,7 +95,7 @@ def round_robin_shares(teams: DataFrame, bundle: Bundle, max_error: float) -> Da
     cells = points.groupBy("league", F.col("own_cell").alias("cell")).agg(
         F.count("*").alias("n_members"), F.array(*[F.sum(F.col("strength")[n]) for n in axes]).alias("mass")
     )
-    parts = materialize(points.groupBy("league").agg(F.ceil(F.count("*") / _TEAMS_PER_TASK).alias("n_parts")))
+    parts = materialize(points.groupBy("league").agg(F.ceil(F.count("*") / TEAMS_PER_TASK).alias("n_parts")))
     cells = cells.join(parts, "league").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
     points = points.join(parts, "league").withColumn("part", F.pmod(F.xxhash64("team"), F.col("n_parts")))
     meetings = points.join(cells.hint("merge"), ["league", "part"])
