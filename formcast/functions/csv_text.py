@@ -14,7 +14,7 @@ _CELL_AFTER_COMMA = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
 
 def split_lines(body: Column) -> Column:
     """The non-empty lines of a file, without a leading byte-order mark."""
-    lines = F.split(F.regexp_replace(body, r"\A﻿", ""), r"\r?\n")
+    lines = F.split(F.regexp_replace(body, r"\A\x{FEFF}", ""), r"\r?\n")
     return F.array_remove(lines, "")
 
 

@@ -26,7 +26,7 @@ MAX_ITERATIONS = 10_000
 _TOLERANCE = 1e-6
 
 # A prior game's loss differs from the quadratic penalty by a share of (weight * _NUDGE)^2 / 24.
-_NUDGE = 1e-3
+_NUDGE = 1e-4
 
 
 def count_games(train: DataFrame) -> int:

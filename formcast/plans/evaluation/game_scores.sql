@@ -1,15 +1,5 @@
 -- Every training game scored by every bundle that has models and a calibrator.
--- uses: labelled_games, game_feature_values, calibrator_terms
-WITH sums AS (
-    SELECT g.season, g.week, g.home_team, g.away_team, g.home_win, t.bundle, t.component,
-           sum(t.weight * if(t.term = 'intercept', 1, coalesce(v.value, 0))) AS z
-    FROM labelled_games AS g
-    JOIN model_terms AS t ON t.component <> 'calibrator'
-    LEFT JOIN game_feature_values AS v
-        ON v.season = g.season AND v.week = g.week AND v.home_team = g.home_team AND v.away_team = g.away_team
-       AND v.feature = t.term
-    GROUP BY ALL
-)
+-- uses: base_model_scores, calibrator_terms
 SELECT raw.*, 1 / (1 + exp(-(slope * p_raw + intercept))) AS p_home
-FROM (SELECT * EXCLUDE (component, z), avg(1 / (1 + exp(-z))) AS p_raw FROM sums GROUP BY ALL) AS raw
+FROM (SELECT * EXCLUDE (component, prob), avg(prob) AS p_raw FROM base_model_scores GROUP BY ALL) AS raw
 JOIN calibrator_terms USING (bundle)

@@ -121,14 +121,16 @@ def bracket_paths(
     spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON, bundle: str = LIVE_BUNDLE
 ) -> DataFrame:
     """List the eight ways that each four-team bracket can end, with the chance of each."""
-    return brackets.bracket_paths(_scored_draws(Inputs(spark, data_dir), season, bundle)).drop("side", "reach_prob")
+    data = Inputs(spark, data_dir)
+    return brackets.bracket_paths(data.scored_draws(data.bundle(bundle), season)).drop("side", "reach_prob")
 
 
 def bracket_picks(
     spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON, bundle: str = LIVE_BUNDLE
 ) -> DataFrame:
     """Pick each bracket's semifinal winners and likeliest champion, with percentages."""
-    return brackets.bracket_picks(materialize(_scored_draws(Inputs(spark, data_dir), season, bundle)))
+    data = Inputs(spark, data_dir)
+    return brackets.bracket_picks(materialize(data.scored_draws(data.bundle(bundle), season)))
 
 
 def neutral_final_odds(
@@ -149,11 +151,6 @@ def knockout_round_odds(
     return knockout.round_odds(data.brackets, data.snapshot_for(model, season), model)
 
 
-def _scored_draws(data: Inputs, season: int, bundle: str) -> DataFrame:
-    model = data.bundle(bundle)
-    return brackets.score_draws(brackets.four_team_draws(data.brackets), data.snapshot_for(model, season), model)
-
-
 def _upcoming_forecasts(data: Inputs, season: int, bundle: str) -> DataFrame:
     model = data.bundle(bundle)
     at_home = (F.col("game_type") != FINAL).cast("int")

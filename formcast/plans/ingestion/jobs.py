@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,26 +46,30 @@ def load_schedule_files(spark: SparkSession, data_dir: str, *, out_dir: str | No
     return _store(games, rejected, "schedules", output_folder(spark, "load_schedule_files", out_dir))
 
 
-def load_stat_files(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def load_stat_files(
+    spark: SparkSession, data_dir: str, *, metrics: Sequence[str] = BOX_SCORE_METRICS, out_dir: str | None = None
+) -> DataFrame:
     """Load the downloaded statistics files into one typed table, and quarantine their bad lines."""
-    stats, rejected = downloads.load_team_stats(Inputs(spark, data_dir).raw_files)
+    stats, rejected = downloads.load_team_stats(Inputs(spark, data_dir).raw_files, metrics)
     table = _store(unpack(stats), rejected, "team_stats", output_folder(spark, "load_stat_files", out_dir))
-    return pack(table, BOX_SCORE_METRICS, METRIC_VALUES)
+    return pack(table, metrics, METRIC_VALUES)
 
 
-def training_set_from_files(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def training_set_from_files(
+    spark: SparkSession, data_dir: str, *, metrics: Sequence[str] = BOX_SCORE_METRICS, out_dir: str | None = None
+) -> DataFrame:
     """Save the downloads as files, and build and write the training table from those files alone."""
     out = output_folder(spark, "training_set_from_files", out_dir)
     downloads.save_downloads(Inputs(spark, data_dir).raw_files, f"{out}/downloads")
     files = downloads.read_downloads(spark, f"{out}/downloads")
-
-    def load(loader: Callable[[DataFrame], downloads.Loaded], name: str) -> DataFrame:
-        rows, rejected = loader(files)
-        _quarantine(rejected, name, out)
-        return rows
-
-    loads = [partial(load, downloads.load_schedules, "schedules"), partial(load, downloads.load_team_stats, "team_stats")]
-    stages.write_training_set(build_training_set(*run_together(spark, loads)), out)
+    loads = [partial(downloads.load_schedules, files), partial(downloads.load_team_stats, files, metrics)]
+    games, stats = run_together(spark, loads)
+    writes = [
+        partial(stages.write_training_set, build_training_set(games.rows, stats.rows), out),
+        partial(_quarantine, games.rejected, "schedules", out),
+        partial(_quarantine, stats.rejected, "team_stats", out),
+    ]
+    run_together(spark, writes)
     return stages.read_training_set(spark, out)
 
 

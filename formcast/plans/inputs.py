@@ -8,11 +8,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.models.bundle import Bundle, calibrated_prob
-from formcast.models.store import registered_bundle
-from formcast.operators.form import rolling_features, team_snapshot
+from formcast.models.store import load_model_bundle, registered_bundle
+from formcast.operators.brackets import four_team_draws, score_draws
+from formcast.operators.form import rolling_features, season_stats, team_snapshot
 from formcast.operators.games import completed_games
 from formcast.operators.splits import tag_split, training_rule
 from formcast.operators.training_set import attach_side_features, game_inputs, labelled_games, training_matrix
+from formcast.schema import TEAM_SEASON
 from formcast.sources.tables import read_table
 
 
@@ -38,7 +40,9 @@ class Inputs:
         self.data_dir = data_dir
 
     def bundle(self, name: str) -> Bundle:
-        """The named bundle of the registry."""
+        """The named bundle of the registry, or, given a path with a slash, the bundle saved there."""
+        if "/" in name:
+            return load_model_bundle(self.spark, name)
         return registered_bundle(self.model_terms, self.bundle_features, name)
 
     def requests(self) -> DataFrame:
@@ -49,8 +53,16 @@ class Inputs:
         """The team snapshot, with only the form that the bundle uses."""
         return team_snapshot(self.team_stats, season, include_latest, only=bundle.form)
 
-    def games_with_form(self, form: Collection[str]) -> DataFrame:
-        """The training games, with the named form means of both teams."""
+    def snapshot_teams(self, season: int) -> DataFrame:
+        """The teams that the season's snapshot has, found without computing their form."""
+        return season_stats(self.team_stats, season).select(*TEAM_SEASON).distinct()
+
+    def scored_draws(self, bundle: Bundle, season: int) -> DataFrame:
+        """The four-team brackets that can be forecast, with the probabilities of their games."""
+        return score_draws(four_team_draws(self.brackets), self.snapshot_for(bundle, season), bundle)
+
+    def games_with_form(self, form: Collection[str] | None = None) -> DataFrame:
+        """The training games with both teams' form: all of it, or only the named means."""
         return attach_side_features(labelled_games(self.schedules), rolling_features(self.team_stats, only=form))
 
     def scored_games(self, bundle: Bundle) -> DataFrame:

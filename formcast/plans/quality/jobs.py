@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from formcast.models.store import check_bundles
 from formcast.operators import quality
 from formcast.operators.brackets import check_brackets
-from formcast.operators.form import season_stats
 from formcast.plans.inputs import Inputs
-from formcast.schema import CURRENT_SEASON, TEAM_SEASON
+from formcast.schema import CURRENT_SEASON
 
 
 def validate_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def reconcile_stats_with_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_brackets(spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON) -> DataFrame:
     """Tell whether each bracket can be forecast, and name its entrants that have no snapshot."""
     data = Inputs(spark, data_dir)
-    return check_brackets(data.brackets, season_stats(data.team_stats, season).select(*TEAM_SEASON).distinct())
+    return check_brackets(data.brackets, data.snapshot_teams(season))
 
 
 def validate_model_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
