@@ -9,9 +9,10 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from formcast.plans.definitions import definition
+from formcast.sources.tables import summary_table
 
 TOLERANCE = 1e-9
 
@@ -25,16 +26,21 @@ def run_definition(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that a SQL definition gives for a data folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in Path(data_dir).glob("*.parquet"):
-            files = f"{table}/*.parquet" if table.is_dir() else table
-            database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = f"{path}/*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = database.sql(definition(name))
         return list(result.columns), result.fetchall()
 
 
-def rows_of(table: DataFrame) -> list[tuple]:
+def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small DataFrame from literal rows."""
+    return summary_table(spark, list(rows), schema)
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
     """All rows as tuples of plain Python values."""
-    columns = [column.to_pylist() for column in table.toArrow().columns]
+    columns = [column.to_pylist() for column in result.toArrow().columns]
     return list(zip(*columns))
 
 
