@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.numbers import sigmoid
-from formcast.operators.packing import FEATURES, packed_names, quoted
+from formcast.operators.packing import FEATURES, constant_array, packed_names, quoted
+
+# A longer sum is quicker as a loop than as generated code, which the JVM would refuse to compile.
+MAX_INLINE_TERMS = 32
 
 
 @dataclass(frozen=True)
@@ -21,12 +24,12 @@ class LinearModel:
 
     def weighted_sum(self, names: Sequence[str], column: str = FEATURES) -> Column:
         """The sum of weight times value over an array column whose elements are `names`."""
-        terms = [
-            f"double('{float(self.weights[name])!r}') * {quoted(column)}[{slot}]"
-            for slot, name in enumerate(names)
-            if name in self.weights
-        ]
-        return F.expr(_balanced_sum(terms))
+        weights = [float(self.weights.get(name, 0)) for name in names]
+        terms = [f"double('{weight!r}') * {quoted(column)}[{slot}]" for slot, weight in enumerate(weights) if weight]
+        if len(terms) <= MAX_INLINE_TERMS:
+            return F.expr(" + ".join(["0d", *terms]))
+        products = F.zip_with(column, constant_array(weights), lambda value, weight: value * weight)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     def log_odds(self, names: Sequence[str]) -> Column:
         """The log-odds of a home win, from `features` whose elements are `names`."""
@@ -47,11 +50,3 @@ class Calibrator:
     def apply(self, p_raw: Column) -> Column:
         """The calibrated probability."""
         return sigmoid(p_raw * self.slope + self.intercept)
-
-
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """Nest the additions evenly; a chain of hundreds is slow to analyse."""
-    if len(terms) < 2:
-        return terms[0] if terms else "0d"
-    middle = len(terms) // 2
-    return f"({_balanced_sum(terms[:middle])} + {_balanced_sum(terms[middle:])})"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from formcast.models.linear import LinearModel
 from formcast.operators.feature_stats import feature_scales
-from formcast.operators.packing import FEATURES, double_array, packed_names, with_packed
+from formcast.operators.packing import FEATURES, constant_array, packed_names, with_packed
 from formcast.schema import LABEL
 
 MAX_ITERATIONS = 10_000
@@ -45,7 +45,7 @@ def fit_scales(train: DataFrame) -> dict[str, float]:
 def scale_features(games: DataFrame, scales: Mapping[str, float]) -> DataFrame:
     """Divide every feature by its scale, without centring."""
     names = packed_names(games)
-    divisors = double_array(f"'{scales[name]!r}'" for name in names)
+    divisors = constant_array(scales[name] for name in names)
     return with_packed(games, FEATURES, F.zip_with(FEATURES, divisors, lambda value, scale: value / scale), names)
 
 

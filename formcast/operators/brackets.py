@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from formcast.functions.numbers import comparable
 from formcast.models.bundle import Bundle
 from formcast.operators.games import each_team, has_result
+from formcast.operators.lookup import Lookup
 from formcast.operators.matchups import percentage, pick_winner, score_matchups
 from formcast.schema import FINAL, GAME, SEMIFINAL, SIDES
 
@@ -38,7 +39,7 @@ def bracket_entrants(brackets: DataFrame) -> DataFrame:
 
 def missing_entrants(entrants: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The entrants whose team the snapshot lacks."""
-    return entrants.join(snapshot.select("team"), "team", "left_anti").select(*entrants.columns)
+    return _with_known(entrants, snapshot).where(F.col("known").isNull()).select(*entrants.columns)
 
 
 def require_known_entrants(brackets: DataFrame, snapshot: DataFrame) -> None:
@@ -56,8 +57,7 @@ def check_brackets(brackets: DataFrame, snapshot: DataFrame) -> DataFrame:
     shapes = games.groupBy("bracket_id").agg(
         F.count("*").alias("n_games"), ((F.count("*") == 2) & (F.min(side) == 0) & (F.max(side) == 1)).alias("paired")
     )
-    known = snapshot.select("team", F.lit(True).alias("known"))
-    entrants = bracket_entrants(brackets).join(known, "team", "left").groupBy("bracket_id")
+    entrants = _with_known(bracket_entrants(brackets), snapshot).groupBy("bracket_id")
     fields = entrants.agg(
         F.count("*").alias("n_entrants"),
         F.sort_array(F.collect_list(F.when(F.col("known").isNull(), F.col("team")))).alias("missing_teams"),
@@ -239,6 +239,10 @@ def champion_odds(schedules: DataFrame, snapshots: DataFrame, bundle: Bundle) ->
     )
 
 
+def _with_known(entrants: DataFrame, snapshot: DataFrame) -> DataFrame:
+    return Lookup(snapshot.select("team", F.lit(True).alias("known"))).attach(entrants, ["team"], "left")
+
+
 def _has_four_teams() -> Column:
     return F.size(F.array_distinct(F.array_compact(F.array(*SEATS)))) == len(SEATS)
 

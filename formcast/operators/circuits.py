@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.operators.games import each_team
+from formcast.operators.lookup import Lookup
 from formcast.session import materialize, materialize_with
 
 # About 30 MB as a pandas frame.
@@ -33,10 +34,10 @@ def split_circuits(games: DataFrame, max_games: int, within: Sequence[str] = ())
     nodes = sizes.join(_joined_leagues(games, within), "node", "left")
     nodes = nodes.withColumn("circuit", F.coalesce("circuit", "node"))
     circuits = nodes.groupBy("circuit").agg((F.sum("n_games") > max_games).alias("is_large"))
-    nodes, any_large = materialize_with(nodes.join(circuits, "circuit").drop("n_games"), F.bool_or("is_large"))
-    placed = games.join(nodes, "node").drop("node", "league")
+    nodes = Lookup(nodes.join(circuits, "circuit").drop("n_games"))
+    placed = nodes.attach(games, ["node"]).drop("node", "league")
     small, large = (placed.where(F.col("is_large") == flag).drop("is_large") for flag in (False, True))
-    return Circuits(small, large.drop("circuit") if any_large else None)
+    return Circuits(small, None if nodes.table.where("is_large").isEmpty() else large.drop("circuit"))
 
 
 def _joined_leagues(games: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -45,10 +46,9 @@ def _joined_leagues(games: DataFrame, within: Sequence[str]) -> DataFrame:
     Each pass hooks a label onto the least one next to it and then skips a link of the chain, so
     long chains of leagues collapse in few passes.
     """
-    team = [*within, "team"]
-    members = games.select(*within, "node", each_team())
-    shared = members.groupBy(*team).agg(F.min("node").alias("other"), F.max("node").alias("last")).where("other < last")
-    links = members.join(shared, team).where("node != other").select("node", "other").distinct()
+    members = games.select(*within, "node", each_team()).distinct()
+    least_league = F.min("node").over(Window.partitionBy(*within, "team"))
+    links = members.select("node", least_league.alias("other")).where("node != other").distinct()
     both_ways = F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other")
     links, n_changed = materialize_with(links.select(both_ways), F.count("*"))
     labels = links.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("circuit"))

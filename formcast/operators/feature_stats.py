@@ -13,7 +13,7 @@ from formcast.operators.ordering import running_totals
 from formcast.operators.packing import FEATURES, name_of_slot, packed_names
 from formcast.operators.splits import TRAIN, VAL
 from formcast.schema import LABEL
-from formcast.session import materialize_with
+from formcast.session import materialize
 from formcast.sources.tables import summary_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -51,8 +51,8 @@ def correlated_pairs(games: DataFrame, threshold: float) -> DataFrame:
     MLlib sums one Gram matrix per task, so only features-by-features numbers leave the executors.
     """
     names, pairs = packed_names(games), []
-    vectors, n_games = materialize_with(games.select(array_to_vector(FEATURES).alias("vector")), F.count("*"))
-    if n_games > 1:
+    vectors = materialize(games.select(array_to_vector(FEATURES).alias("vector")))
+    if len(vectors.take(2)) == 2:
         matrix = Correlation.corr(vectors, "vector").first()[0].toArray()
         strong = np.triu(np.abs(matrix.round(COMPARED_DECIMALS)) >= threshold, k=1)
         pairs = [(*sorted((names[a], names[b])), float(matrix[a, b])) for a, b in np.argwhere(strong)]

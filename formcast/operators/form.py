@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType, NumericType, StructType
 from formcast.functions.numbers import coerce_numeric, finite_or_null, finite_or_zero
 from formcast.functions.windows import lagged_expanding_mean, lagged_rolling_mean
 from formcast.kernels import forecast_error_batches, form_batches
-from formcast.operators.packing import double_array, name_of_slot, packed, packed_names, quoted, with_packed
+from formcast.operators.packing import arrange, double_array, name_of_slot, packed, packed_names, quoted
 from formcast.schema import REGULAR, TEAM_SEASON, TEAM_WEEK, require_columns
 
 METRIC_VALUES = "metric_values"
@@ -64,20 +64,23 @@ def numeric_metrics(stats: DataFrame, metrics: Sequence[str] | None = None) -> D
     """Pack the metrics into `metric_values` as doubles, with NaN and infinities as null.
 
     A text column that is named in `metrics` is read cell by cell, so junk costs only its own cell.
+    A table that already has `metric_values` is only narrowed to `metrics`.
     """
     found = metric_names(stats)
     metrics = found if metrics is None else list(metrics)
     if METRIC_VALUES in stats.columns:
-        slots = [f"{METRIC_VALUES}[{found.index(name)}]" for name in metrics]
-        values = F.col(METRIC_VALUES) if metrics == found else double_array(slots)
-    else:
-        texts = [name for name in metrics if name not in found]
-        if texts:
-            stats = stats.withColumns({name: coerce_numeric(F.col(quoted(name))) for name in texts})
-        values = double_array(map(quoted, metrics))
-    replaced = {METRIC_VALUES, *found, *metrics}
-    others = [quoted(name) for name in stats.columns if name not in replaced]
-    return stats.select(*others, packed(F.transform(values, finite_or_null), METRIC_VALUES, metrics))
+        return arrange(stats, metrics, METRIC_VALUES, absent="null")
+    kinds = dict(stats.dtypes)
+    cleaned = {name: finite_or_null(F.col(quoted(name))) for name in metrics if kinds.get(name) in ("float", "double")}
+    cleaned |= {name: coerce_numeric(F.col(quoted(name))) for name in metrics if name not in found}
+    others = [quoted(name) for name in kinds if name not in {*found, *metrics}]
+    values = packed(double_array(map(quoted, metrics)), METRIC_VALUES, metrics)
+    return stats.withColumns(cleaned).select(*others, values)
+
+
+def distinct_metrics(stats: DataFrame) -> DataFrame:
+    """The `numeric_metrics` of each team-week once. Rows with the same key are copies of each other."""
+    return numeric_metrics(stats).dropDuplicates(list(TEAM_WEEK))
 
 
 def season_histories(stats: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
@@ -118,6 +121,11 @@ def team_snapshot(
     return _snapshot(season_histories(season_stats(stats, season), _metrics_of(means)), means, include_latest)
 
 
+def form_of_histories(histories: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The default `rolling_features` of the teams in `season_histories` rows that hold `metrics`."""
+    return _form(histories, _means(metrics), lag=1, last_only=False)
+
+
 def snapshot_of_histories(histories: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The default `team_snapshot` of the teams in `season_histories` rows that hold `metrics`."""
     return _snapshot(histories, _means(metrics), include_latest=False)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.models.bundle import Bundle, calibrated_prob
-from formcast.operators.form import FORM_MEANS
-from formcast.operators.matchups import serving_inputs
+from formcast.operators.lookup import Lookup
+from formcast.operators.matchups import form_lookup, serving_inputs
 from formcast.session import materialize, materialize_with
 
 # The halves of a large game meet in blocks of 2^6 seats, which spreads it over many tasks.
@@ -30,7 +30,7 @@ def round_odds(brackets: DataFrame, snapshot: DataFrame, bundle: Bundle, block_b
     for round_no in range(1, (most_teams or 2).bit_length()):
         survivors = materialize(_play_round(alive, bundle, round_no, block_bits))
         results.append(survivors.withColumn("round_no", F.lit(round_no)))
-        alive = seats.where(F.col("n_teams") > 2**round_no).join(survivors, ["bracket_id", "team"])
+        alive = seats.where(F.col("n_teams") > 2**round_no).join(survivors.hint("merge"), ["bracket_id", "team"])
     return reduce(DataFrame.unionByName, results).select("bracket_id", "team", "round_no", "win_prob")
 
 
@@ -39,7 +39,7 @@ def _seated_teams(brackets: DataFrame, snapshot: DataFrame) -> DataFrame:
     games = brackets.select("bracket_id", "side", "home_team", "away_team").distinct()
     seats = games.select("bracket_id", "side", F.posexplode(F.array("home_team", "away_team")).alias("venue", "team"))
     seats = seats.select("bracket_id", "team", (F.col("side").cast("bigint") * 2 + F.col("venue")).alias("seat"))
-    seats = materialize(seats.join(snapshot.select("team", FORM_MEANS), "team", "left"))
+    seats = form_lookup(snapshot).attach(seats, ["team"], "left")
     n_teams = F.count("*")
     is_well_formed = (
         (n_teams >= 4)
@@ -47,10 +47,10 @@ def _seated_teams(brackets: DataFrame, snapshot: DataFrame) -> DataFrame:
         & (F.min("seat") == 0)
         & (F.max("seat") == n_teams - 1)
         & (F.count_distinct("seat") == n_teams)
-        & (F.count_distinct(F.when(F.col(FORM_MEANS).isNotNull(), F.col("team"))) == n_teams)
+        & (F.count_distinct(F.when(F.col("form").isNotNull(), F.col("team"))) == n_teams)
     )
     sizes = seats.groupBy("bracket_id").agg(F.when(is_well_formed, n_teams).alias("n_teams"))
-    return seats.join(materialize(sizes.dropna()), "bracket_id")
+    return Lookup(sizes.dropna()).attach(seats, ["bracket_id"])
 
 
 def _play_round(alive: DataFrame, bundle: Bundle, round_no: int, block_bits: int) -> DataFrame:
@@ -64,15 +64,13 @@ def _play_round(alive: DataFrame, bundle: Bundle, round_no: int, block_bits: int
             F.shiftright(seat, round_no).alias("game_no"),
             (F.shiftright(seat, block_bits) % n_blocks).cast("int").alias(f"{side}_block"),
             F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias(f"{other}_block"),
-            F.col("team").alias(f"{side}_team"),
-            F.col(FORM_MEANS).alias(f"{side}_form"),
-            F.col("win_prob").alias(f"{side}_prob"),
+            *[F.col(name).alias(f"{side}_{name}") for name in ("team", "form", "win_prob")],
         )
 
     keys = ["bracket_id", "game_no", "home_block", "away_block"]
     games = half(0, "home", "away").join(half(1, "away", "home").hint("merge"), keys)
     inputs = serving_inputs(games.withColumn("home_field", F.lit(float(round_no == 1))), bundle.inputs)
-    takes_place, p_home = F.col("home_prob") * F.col("away_prob"), F.col("p_home")
+    takes_place, p_home = F.col("home_win_prob") * F.col("away_win_prob"), F.col("p_home")
     outcomes = F.stack(F.lit(2), "home_team", takes_place * p_home, "away_team", takes_place * (1 - p_home))
     wins = calibrated_prob(bundle, inputs).select("bracket_id", outcomes.alias("team", "win_prob"))
     return wins.groupBy("bracket_id", "team").agg(F.sum("win_prob").alias("win_prob"))

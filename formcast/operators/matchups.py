@@ -11,6 +11,7 @@ from formcast.functions.losses import favours_home
 from formcast.functions.numbers import comparable, finite_or_zero
 from formcast.models.bundle import Bundle, calibrated_prob
 from formcast.operators.form import FORM_MEANS
+from formcast.operators.lookup import Lookup
 from formcast.operators.packing import FEATURES, arrange, pack, packed_names
 from formcast.operators.training_set import FORM_DIFFS, side_differentials
 from formcast.schema import SIDES
@@ -18,12 +19,18 @@ from formcast.schema import SIDES
 SCORED = "scored"
 
 
-def attach_snapshots(games: DataFrame, snapshot: DataFrame, how: str = "inner", by: Sequence[str] = ()) -> DataFrame:
+def form_lookup(snapshot: DataFrame | Lookup, by: Sequence[str] = ()) -> Lookup:
+    """Prepare a snapshot for scoring. Doing so once pays off when many tables are scored from it."""
+    if isinstance(snapshot, Lookup):
+        return snapshot
+    return Lookup(snapshot.select(*by, "team", F.col(FORM_MEANS).alias("form")))
+
+
+def attach_snapshots(
+    games: DataFrame, snapshot: DataFrame | Lookup, how: str = "inner", by: Sequence[str] = ()
+) -> DataFrame:
     """Add `home_form` and `away_form`, matching on the team and any further columns `by`."""
-    for side in SIDES:
-        keys = [*by, f"{side}_team"]
-        games = games.join(snapshot.select(*by, "team", FORM_MEANS).toDF(*keys, f"{side}_form"), keys, how)
-    return games
+    return form_lookup(snapshot, by).attach_sides(games, by, how)
 
 
 def serving_inputs(games: DataFrame, feature_cols: Sequence[str], fill_first: bool = False) -> DataFrame:
@@ -32,7 +39,8 @@ def serving_inputs(games: DataFrame, feature_cols: Sequence[str], fill_first: bo
     A matchup is not a scheduled game, so its rest, division and market features are all 0.
     """
     known = games.withColumn("home_field", finite_or_zero(F.col("home_field").cast("double")))
-    return arrange(pack(side_differentials(known, fill_first), [FORM_DIFFS, "home_field"]), feature_cols)
+    inputs = pack(side_differentials(known, fill_first), [FORM_DIFFS, "home_field"], keep=["home_field"])
+    return arrange(inputs, feature_cols)
 
 
 def matchup_features(
@@ -47,7 +55,7 @@ def score_matchups(matchups: DataFrame, snapshot: DataFrame, bundle: Bundle, by:
     return calibrated_prob(bundle, matchup_features(matchups, snapshot, bundle.inputs, by)).drop(FEATURES)
 
 
-def answer_matchups(matchups: DataFrame, snapshot: DataFrame, bundle: Bundle) -> DataFrame:
+def answer_matchups(matchups: DataFrame, snapshot: DataFrame | Lookup, bundle: Bundle) -> DataFrame:
     """Score every matchup that can be scored, and keep the rest with a `status` and `missing_teams`."""
     games = attach_snapshots(matchups, snapshot, "left")
     no_home, no_away = F.col("home_form").isNull(), F.col("away_form").isNull()
@@ -70,13 +78,13 @@ def score_as_of(matchups: DataFrame, history: DataFrame, bundle: Bundle) -> Data
 
     The join is an equi-join on the team; the time range only chooses among its few versions.
     """
-    asked = F.col("requested_at")
+    versions = Lookup(history.drop("season").withColumnRenamed(FORM_MEANS, "form"))
+    games, asked = versions.attach_sides(matchups), F.col("requested_at")
     for side in SIDES:
-        versions = history.withColumnsRenamed({"week": f"{side}_week", FORM_MEANS: f"{side}_form"})
-        held = (F.col("valid_from") <= asked) & F.coalesce(asked < F.col("valid_to"), F.lit(True))
-        matched = matchups.join(versions, (F.col(f"{side}_team") == F.col("team")) & held)
-        matchups = matched.drop("team", "season", "valid_from", "valid_to")
-    return calibrated_prob(bundle, serving_inputs(matchups, bundle.inputs)).drop(FEATURES, "home_form", "away_form")
+        has_ended = F.coalesce(F.col(f"{side}_valid_to") <= asked, F.lit(False))
+        games = games.where((F.col(f"{side}_valid_from") <= asked) & ~has_ended)
+        games = games.drop(f"{side}_valid_from", f"{side}_valid_to")
+    return calibrated_prob(bundle, serving_inputs(games, bundle.inputs)).drop(FEATURES, "home_form", "away_form")
 
 
 def pick_winner(scored: DataFrame) -> DataFrame:

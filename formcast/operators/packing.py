@@ -28,6 +28,11 @@ def double_array(items: Iterable[str]) -> Column:
     return F.expr(f"cast(array({', '.join(f'cast({item} as double)' for item in items)}) as array<double>)")
 
 
+def constant_array(values: Iterable[float]) -> Column:
+    """A literal array of doubles."""
+    return double_array(f"'{float(value)!r}'" for value in values)
+
+
 def packed(values: Column, column: str, names: Sequence[str]) -> Column:
     """Name an array column and each of its elements."""
     return values.alias(column, metadata={_NAMES: list(names)})
@@ -51,8 +56,8 @@ def with_packed(rows: DataFrame, column: str, values: Column, names: Sequence[st
     return rows.withColumn(column, values).withMetadata(column, {_NAMES: list(names)})
 
 
-def pack(rows: DataFrame, columns: Sequence[str], into: str = FEATURES) -> DataFrame:
-    """Replace numeric and packed columns with one packed column, in the given order."""
+def pack(rows: DataFrame, columns: Sequence[str], into: str = FEATURES, keep: Sequence[str] = ()) -> DataFrame:
+    """Join numeric and packed columns into one packed column, in order, and drop all but those to `keep`."""
     names, parts, scalars = [], [], []
     for column in columns:
         if is_packed(rows, column):
@@ -62,7 +67,7 @@ def pack(rows: DataFrame, columns: Sequence[str], into: str = FEATURES) -> DataF
         else:
             scalars.append(quoted(column))
             names.append(column)
-    kept = [quoted(name) for name in rows.columns if name not in columns]
+    kept = [quoted(name) for name in rows.columns if name not in columns or name in keep]
     return rows.select(*kept, packed(F.concat(*parts, double_array(scalars)), into, names))
 
 
@@ -83,13 +88,13 @@ def element(rows: DataFrame, column: str, name: str) -> Column:
     return F.col(column)[packed_names(rows, column).index(name)]
 
 
-def arrange(rows: DataFrame, names: Sequence[str], column: str = FEATURES) -> DataFrame:
-    """Make a packed column hold exactly `names`, in order. A name that it lacks is 0."""
+def arrange(rows: DataFrame, names: Sequence[str], column: str = FEATURES, absent: str = "0") -> DataFrame:
+    """Make a packed column hold exactly `names`, in order. A name that it lacks gets the SQL value `absent`."""
     present = packed_names(rows, column)
     if present == list(names):
         return rows
     items = {name: f"{quoted(column)}[{slot}]" for slot, name in enumerate(present)}
-    return with_packed(rows, column, double_array(items.get(name, "0") for name in names), names)
+    return with_packed(rows, column, double_array(items.get(name, absent) for name in names), names)
 
 
 def name_of_slot(names: Sequence[str], slot: Column) -> Column:

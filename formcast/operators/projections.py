@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from formcast.models.bundle import Bundle
 from formcast.operators.form import FORM_MEANS
+from formcast.operators.lookup import Lookup
 from formcast.operators.packing import packed_names
 from formcast.operators.training_set import diff_names
 from formcast.session import materialize, materialize_with
@@ -95,9 +96,9 @@ def round_robin_shares(teams: DataFrame, bundle: Bundle, max_error: float) -> Da
     cells = points.groupBy("league", F.col("own_cell").alias("cell")).agg(
         F.count("*").alias("n_members"), F.array(*[F.sum(F.col("strength")[n]) for n in axes]).alias("mass")
     )
-    parts = materialize(points.groupBy("league").agg(F.ceil(F.count("*") / TEAMS_PER_TASK).alias("n_parts")))
-    cells = cells.join(parts, "league").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    points = points.join(parts, "league").withColumn("part", F.pmod(F.xxhash64("team"), F.col("n_parts")))
+    parts = Lookup(points.groupBy("league").agg(F.ceil(F.count("*") / TEAMS_PER_TASK).alias("n_parts")))
+    cells = parts.attach(cells, ["league"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    points = parts.attach(points, ["league"]).withColumn("part", F.pmod(F.xxhash64("team"), F.col("n_parts")))
     meetings = points.join(cells.hint("merge"), ["league", "part"])
 
     is_own = (F.col("cell") == F.col("own_cell")).cast("int")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from formcast.functions.numbers import coerce_numeric, finite_or_null, is_present
 from formcast.operators.form import metric_names
 from formcast.operators.games import each_team, has_result
+from formcast.operators.lookup import Lookup
 from formcast.operators.market import LINES
 from formcast.operators.packing import double_array, name_of_slot, quoted
-from formcast.schema import GAME, PLAYOFF_TYPES, REGULAR, TEAM_WEEK
+from formcast.schema import CONTEXT, GAME, PLAYOFF_TYPES, REGULAR, TEAM_WEEK
 from formcast.session import materialize
 
 
@@ -21,7 +22,7 @@ def schedule_problems(schedules: DataFrame) -> DataFrame:
         "self_play": F.col("home_team") == F.col("away_team"),
         "unknown_game_type": ~F.col("game_type").isin(REGULAR, *PLAYOFF_TYPES),
         "one_score": is_present(F.col("home_score")) != is_present(F.col("away_score")),
-        "missing_context": F.greatest(*[F.col(name).isNull() for name in ("home_rest", "away_rest", "div_game")]),
+        "missing_context": F.greatest(*[F.col(name).isNull() for name in CONTEXT]),
         "unreadable_line": F.greatest(*[F.col(line).isNotNull() & ~is_number[line] for line in LINES]),
         "one_moneyline": is_number["home_moneyline"] != is_number["away_moneyline"],
     }
@@ -30,8 +31,8 @@ def schedule_problems(schedules: DataFrame) -> DataFrame:
     games = materialize(schedules.groupBy(*GAME).agg(problems.alias("problems")))
 
     bookings = games.select(*GAME, each_team())
-    overbooked = materialize(bookings.groupBy(*TEAM_WEEK).count().where("count > 1"))
-    clashes = bookings.join(overbooked, list(TEAM_WEEK), "left_semi").select(*GAME).distinct()
+    overbooked = Lookup(bookings.groupBy(*TEAM_WEEK).count().where("count > 1"))
+    clashes = overbooked.attach(bookings, TEAM_WEEK).select(*GAME).distinct()
     return games.select(*GAME, F.explode("problems").alias("problem")).unionByName(
         clashes.withColumn("problem", F.lit("double_booked"))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,13 @@ TRAIN, VAL = "train", "val"
 TRAIN_FRACTION = 0.8
 
 
+class Holdout(NamedTuple):
+    """Conditions on the key alone, which reach the scans: the games to fit on, and the seasons they are of."""
+
+    is_train: Column
+    in_train_season: Column
+
+
 def ordered_split(games: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Number the games in key order as `row_no`, and tag the first `fraction` of them 'train'."""
     n_train = F.floor(F.col("n_rows") * F.lit(fraction).cast("decimal(10, 9)"))
@@ -21,24 +30,20 @@ def ordered_split(games: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFra
     return tag_split(numbered, F.col("row_no") <= n_train).drop("n_rows")
 
 
-def training_rule(games: DataFrame) -> Column:
-    """A condition on the game key that holds for the games to fit on.
-
-    The latest season is held out. If there is only one, the end of `ordered_split` is instead.
-    """
+def find_holdout(games: DataFrame) -> Holdout:
+    """Hold out the latest season or, if there is only one, the end of `ordered_split`."""
     first, last = games.agg(F.min("season"), F.max("season")).first()
-    if first is None:
-        return F.lit(False)
-    if first < last:
-        return F.col("season") < last
-    held_out = val_games(ordered_split(games.select(*GAME)))
-    boundary = held_out.agg(F.min(F.struct(*GAME))).first()[0]
-    return F.struct(*GAME) < F.struct(*[F.lit(boundary[key]).alias(key) for key in GAME])
+    if first is None or first < last:
+        is_earlier = F.col("season") < F.lit(last)
+        return Holdout(is_train=is_earlier, in_train_season=is_earlier)
+    boundary = val_games(ordered_split(games.select(*GAME))).agg(F.min(F.struct(*GAME))).first()[0]
+    is_before = F.struct(*GAME) < F.struct(*[F.lit(boundary[key]).alias(key) for key in GAME])
+    return Holdout(is_train=is_before, in_train_season=F.lit(True))
 
 
 def temporal_split(games: DataFrame) -> DataFrame:
-    """Add `split`: 'val' for the held-out games of `training_rule` and 'train' for the rest."""
-    return tag_split(games, training_rule(games))
+    """Add `split`: 'val' for the games that `find_holdout` holds out and 'train' for the rest."""
+    return tag_split(games, find_holdout(games).is_train)
 
 
 def tag_split(games: DataFrame, is_train: Column) -> DataFrame:

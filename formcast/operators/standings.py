@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from formcast.functions.numbers import comparable
 from formcast.operators.form import FORM_MEANS, rolling_features
 from formcast.operators.games import completed_games, contested_games, each_team, has_margin, home_margin
+from formcast.operators.lookup import Lookup
 from formcast.operators.ordering import number_rows, running_totals
 from formcast.operators.packing import element
-from formcast.schema import GAME, PLAYOFF_TYPES, SIDES, TEAM_WEEK
+from formcast.schema import GAME, PLAYOFF_TYPES, TEAM_WEEK
 from formcast.session import materialize
 
 LEAGUE_SEASON = ("league", "season")
@@ -29,14 +30,14 @@ def ranked_records(schedules: DataFrame) -> DataFrame:
         ((wins + ties / 2) / F.count("*")).alias("win_share"),
     )
     ranked = number_rows(records, LEAGUE_SEASON, [F.desc("win_share"), F.desc("point_diff"), "team"])
-    return materialize(ranked.select(*records.columns, F.col("row_no").alias("league_rank")))
+    return ranked.select(*records.columns, F.col("row_no").alias("league_rank"))
 
 
 def league_standings(schedules: DataFrame) -> DataFrame:
     """The ranked records with strength of schedule: the mean win share of the opponents met."""
     records = ranked_records(schedules)
-    opponents = records.select(*LEAGUE_SEASON, F.col("team").alias("opponent"), "win_share")
-    met = _results(schedules).join(opponents, [*LEAGUE_SEASON, "opponent"]).groupBy(*LEAGUE_SEASON, "team")
+    opponents = Lookup(records.select(*LEAGUE_SEASON, F.col("team").alias("opponent"), "win_share"))
+    met = opponents.attach(_results(schedules), [*LEAGUE_SEASON, "opponent"]).groupBy(*LEAGUE_SEASON, "team")
     standings = records.join(met.agg(F.avg("win_share").alias("opponent_win_share")), [*LEAGUE_SEASON, "team"])
     return standings.select(*records.drop("league_rank").columns, "opponent_win_share", "league_rank")
 
@@ -48,12 +49,9 @@ def playoff_features(schedules: DataFrame) -> DataFrame:
     seasons = games.select("season", "played", each_team()).groupBy("season", "team")
     n_played = F.count_if("played")
     so_far = F.sum(n_played).over(Window.partitionBy("team").orderBy("season"))
-    experience = materialize(seasons.agg((so_far - n_played).alias("experience")))
-    ranks = ranked_records(schedules).select(*LEAGUE_SEASON, "team", "league_rank")
-    for side in SIDES:
-        keys = ["season", f"{side}_team"]
-        games = games.join(ranks.toDF("league", *keys, f"{side}_rank"), ["league", *keys], "left")
-        games = games.join(experience.toDF(*keys, f"{side}_experience"), keys)
+    experience = Lookup(seasons.agg((so_far - n_played).alias("experience")))
+    ranks = Lookup(ranked_records(schedules).select(*LEAGUE_SEASON, "team", F.col("league_rank").alias("rank")))
+    games = experience.attach_sides(ranks.attach_sides(games, LEAGUE_SEASON, "left"), ["season"])
     return games.select(*GAME, "game_type", "home_rank", "away_rank", "home_experience", "away_experience")
 
 

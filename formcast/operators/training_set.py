@@ -12,7 +12,7 @@ from formcast.operators.form import FORM_MEANS, rolling_features
 from formcast.operators.games import completed_games, context_features, label_home_win
 from formcast.operators.market import market_features
 from formcast.operators.packing import FEATURES, is_packed, pack, packed_names, quoted, with_packed
-from formcast.schema import GAME, LABEL, SIDES, TEAM_WEEK, require_columns
+from formcast.schema import CONTEXT, GAME, LABEL, SCORES, SIDES, TEAM_WEEK, require_columns
 
 FORM_DIFFS = "form_diffs"
 GAME_FEATURES = ("rest_diff", "div_game", "home_field", "spread_line_home", "market_prob_diff")
@@ -32,8 +32,7 @@ def form_behind(features: Iterable[str]) -> set[str]:
 
 def labelled_games(schedules: DataFrame) -> DataFrame:
     """The completed regular-season games with their label, context and market features."""
-    needed = (*GAME, "game_type", "home_score", "away_score", "home_rest", "away_rest", "div_game")
-    require_columns(schedules, needed, "the schedule table")
+    require_columns(schedules, (*GAME, "game_type", *SCORES, *CONTEXT), "the schedule table")
     return market_features(context_features(label_home_win(completed_games(schedules))))
 
 

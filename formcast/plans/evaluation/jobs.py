@@ -11,7 +11,6 @@ from formcast.operators import evaluation
 from formcast.operators.brackets import champion_odds
 from formcast.operators.matchups import serving_inputs
 from formcast.operators.packing import FEATURES
-from formcast.operators.splits import val_games
 from formcast.operators.training_set import game_inputs
 from formcast.plans.inputs import Inputs
 from formcast.schema import GAME, LABEL, LIVE_BUNDLE
@@ -48,7 +47,7 @@ def evaluate_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibration_table(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUNDLE) -> DataFrame:
     """Show whether forecast chances match observed win rates on the held-out games."""
     data = Inputs(spark, data_dir)
-    return evaluation.calibration_table(val_games(data.with_split(data.scored_games(data.bundle(bundle)))))
+    return evaluation.calibration_table(data.scored_games(data.bundle(bundle)).where(~data.holdout.is_train))
 
 
 def ranking_quality(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUNDLE) -> DataFrame:

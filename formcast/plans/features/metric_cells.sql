@@ -4,7 +4,9 @@ SELECT season, week, team, season_type, league, opponent_team, published_at, met
        CASE WHEN isfinite(given) THEN given END AS value
 FROM (
     SELECT DISTINCT season, week, team, season_type, league, opponent_team, published_at,
-           COLUMNS(* EXCLUDE (season, week, team, season_type, league, opponent_team, published_at, is_official))::DOUBLE
+           COLUMNS(
+               * EXCLUDE (season, week, team, season_type, league, opponent_team, published_at, is_official)
+           )::DOUBLE
     FROM team_stats
 ) UNPIVOT INCLUDE NULLS (
     given FOR metric IN (COLUMNS(* EXCLUDE (season, week, team, season_type, league, opponent_team, published_at)))

@@ -2,7 +2,8 @@
 WITH requests AS (
     SELECT DISTINCT * FROM matchups
 ), known AS (
-    SELECT matchup_id, sign, s.team, s.week, row_number() OVER (PARTITION BY matchup_id, sign ORDER BY week DESC) - 1 AS age
+    SELECT matchup_id, sign, s.team, s.week,
+           row_number() OVER (PARTITION BY matchup_id, sign ORDER BY week DESC) - 1 AS age
     FROM (SELECT *, unnest([home_team, away_team]) AS team, unnest([1, -1]) AS sign FROM requests) AS r
     JOIN (SELECT DISTINCT team, week, published_at FROM team_stats WHERE season = 2025 AND season_type = 'REG') AS s
         ON s.team = r.team AND s.published_at <= r.requested_at

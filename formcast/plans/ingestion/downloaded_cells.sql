@@ -1,7 +1,8 @@
 -- One row per cell of every line that has as many cells as its file's header, which is line 1.
 WITH files AS (
     SELECT * EXCLUDE (body),
-           list_filter(regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n'), lambda l: l <> '') AS lines
+           list_filter(regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n'),
+                       lambda l: l <> '') AS lines
     FROM raw_files
 ), records AS (
     SELECT * EXCLUDE (line),

@@ -12,7 +12,7 @@ from formcast.models.store import load_model_bundle, registered_bundle
 from formcast.operators.brackets import four_team_draws, score_draws
 from formcast.operators.form import rolling_features, season_stats, team_snapshot
 from formcast.operators.games import completed_games
-from formcast.operators.splits import tag_split, training_rule
+from formcast.operators.splits import Holdout, find_holdout, tag_split
 from formcast.operators.training_set import attach_side_features, game_inputs, labelled_games, training_matrix
 from formcast.schema import TEAM_SEASON
 from formcast.sources.tables import read_table
@@ -69,10 +69,16 @@ class Inputs:
         """The training games with their schedule columns and the bundle's `p_raw` and `p_home`."""
         return calibrated_prob(bundle, game_inputs(self.games_with_form(bundle.form)))
 
-    def with_split(self, games: DataFrame) -> DataFrame:
-        """Tag training games with their `split`, which the schedule alone decides."""
-        return tag_split(games, training_rule(completed_games(self.schedules)))
+    @cached_property
+    def holdout(self) -> Holdout:
+        """Which training games are fitted on. The schedule alone decides that."""
+        return find_holdout(completed_games(self.schedules))
 
     def split_matrix(self) -> DataFrame:
         """The training games with all their `features` and their `split`."""
-        return self.with_split(training_matrix(self.schedules, self.team_stats))
+        return tag_split(training_matrix(self.schedules, self.team_stats), self.holdout.is_train)
+
+    def train_matrix(self) -> DataFrame:
+        """The 'train' games with all their `features`, built without reading a held-out season."""
+        is_train, in_train_season = self.holdout
+        return training_matrix(self.schedules.where(is_train), self.team_stats.where(in_train_season))

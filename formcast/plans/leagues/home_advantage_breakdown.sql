@@ -1,6 +1,8 @@
 WITH games AS (
     SELECT season::VARCHAR AS by_season, if(div_game <> 0, 'division', 'other') AS by_division,
-           CASE WHEN home_rest > away_rest THEN 'home' WHEN home_rest < away_rest THEN 'away' ELSE 'even' END AS by_rest,
+           CASE WHEN home_rest > away_rest THEN 'home'
+                WHEN home_rest < away_rest THEN 'away'
+                ELSE 'even' END AS by_rest,
            home_score - away_score AS margin
     FROM (SELECT DISTINCT * FROM schedules)
     WHERE game_type = 'REG' AND isfinite(home_score) AND isfinite(away_score)

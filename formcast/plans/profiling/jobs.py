@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from formcast.operators import feature_stats
 from formcast.operators.demand import weekly_demand
 from formcast.operators.form import window_errors
-from formcast.operators.splits import train_games
 from formcast.operators.training_set import training_matrix
 from formcast.plans.inputs import Inputs
 
@@ -27,12 +26,12 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the features by how strongly each goes with home wins in the 'train' games."""
-    return feature_stats.label_correlations(train_games(Inputs(spark, data_dir).split_matrix()))
+    return feature_stats.label_correlations(Inputs(spark, data_dir).train_matrix())
 
 
 def redundant_features(spark: SparkSession, data_dir: str, *, threshold: float = 0.95) -> DataFrame:
     """Find the pairs of features that carry almost the same information in the 'train' games."""
-    return feature_stats.correlated_pairs(train_games(Inputs(spark, data_dir).split_matrix()), threshold)
+    return feature_stats.correlated_pairs(Inputs(spark, data_dir).train_matrix(), threshold)
 
 
 def window_length_sweep(spark: SparkSession, data_dir: str, *, windows: Sequence[int] = (1, 3, 5, 8, 12)) -> DataFrame:

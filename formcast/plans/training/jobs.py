@@ -17,7 +17,7 @@ from formcast.models.tuning import TreeGrid, tune_trees
 from formcast.operators.brackets import four_team_draws
 from formcast.operators.evaluation import losses, split_sizes
 from formcast.operators.form import team_snapshot
-from formcast.operators.splits import TRAIN, train_games, val_games
+from formcast.operators.splits import TRAIN, tag_split, train_games, val_games
 from formcast.operators.training_set import build_training_set
 from formcast.plans import stages
 from formcast.plans.inputs import Inputs
@@ -55,7 +55,7 @@ def forest_feature_importance(
     spark: SparkSession, data_dir: str, *, settings: ForestSettings = STUDY_ENSEMBLE.forest
 ) -> DataFrame:
     """Rank the features by their share of a random forest's decrease in impurity."""
-    forest = trees.fit_forest(materialize(train_games(Inputs(spark, data_dir).split_matrix())), settings)
+    forest = trees.fit_forest(materialize(Inputs(spark, data_dir).train_matrix()), settings)
     ranked = sorted(forest.importances().items(), key=lambda item: (-item[1], item[0]))
     rows = [(feature, importance, rank) for rank, (feature, importance) in enumerate(ranked, start=1)]
     return summary_table(spark, rows, "feature string, importance double, importance_rank int")
@@ -66,11 +66,12 @@ def fit_calibrator(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUN
 
     If the 'train' games have only one label there is no curve, and only the counts are filled.
     """
-    scored = _split_scores(Inputs(spark, data_dir), bundle).select("split", LABEL, "p_raw")
+    data = Inputs(spark, data_dir)
+    scored = tag_split(data.scored_games(data.bundle(bundle)), data.holdout.is_train).select("split", LABEL, "p_raw")
     train_wins = F.count_if((F.col("split") == TRAIN) & (F.col(LABEL) == 1))
     games, n_train, n_val, n_wins = materialize_with(scored, *split_sizes(), train_wins)
     fitted = (None,) * 4
-    if n_train and 0 < n_wins < n_train:
+    if 0 < n_wins < n_train:
         curve = calibration.fit_calibrator(train_games(games))
         fitted = (curve.slope, curve.intercept, *val_games(games).agg(*losses(curve.apply(F.col("p_raw")))).first())
     schema = "n_train bigint, n_val bigint, slope double, intercept double, log_loss double, brier double"
@@ -79,7 +80,8 @@ def fit_calibrator(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUN
 
 def league_calibrators(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUNDLE) -> DataFrame:
     """Fit a calibrator of its own to each league's 'train' games, however few or many they are."""
-    return calibration.fit_calibrators(train_games(_split_scores(Inputs(spark, data_dir), bundle)), "league")
+    data = Inputs(spark, data_dir)
+    return calibration.fit_calibrators(data.scored_games(data.bundle(bundle)).where(data.holdout.is_train), "league")
 
 
 def holdout_calibration(
@@ -110,7 +112,7 @@ def tune_tree_models(
     spark: SparkSession, data_dir: str, *, grid: TreeGrid = TreeGrid(), out_dir: str | None = None
 ) -> DataFrame:
     """Search the trees' depth, size and rate by season-by-season validation, and save the best bundle."""
-    train = materialize(train_games(Inputs(spark, data_dir).split_matrix()))
+    train = materialize(Inputs(spark, data_dir).train_matrix())
     best, candidates = tune_trees(train, grid)
     path = f"{output_folder(spark, 'tune_tree_models', out_dir)}/tuned_bundle"
     save_model_bundle(spark, fit_bundle(train, best), path)
@@ -127,7 +129,7 @@ def title_odds_intervals(
 ) -> DataFrame:
     """Put 95% intervals on title odds, by refitting the ensemble to resamples of the training games."""
     data = Inputs(spark, data_dir)
-    train = materialize(train_games(data.split_matrix()))
+    train = materialize(data.train_matrix())
     draws = materialize(four_team_draws(data.brackets))
     snapshot = materialize(team_snapshot(data.team_stats, season))
     return uncertainty.title_odds_intervals(train, draws, snapshot, n_refits, settings=settings)
@@ -137,10 +139,6 @@ def _matrix(data: Inputs) -> DataFrame:
     return materialize(data.split_matrix())
 
 
-def _split_scores(data: Inputs, bundle: str) -> DataFrame:
-    return data.with_split(data.scored_games(data.bundle(bundle)))
-
-
 def _fit_and_predict(data: Inputs, fit: Callable[[DataFrame], Model]) -> DataFrame:
     games = _matrix(data)
     return fit(train_games(games)).predict(games, "p_home").select(*GAME, "split", LABEL, "p_home")

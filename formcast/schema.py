@@ -10,6 +10,8 @@ GAME = ("season", "week", "home_team", "away_team")
 TEAM_WEEK = ("season", "week", "team")
 TEAM_SEASON = ("season", "team")
 SIDES = ("home", "away")
+SCORES = ("home_score", "away_score")
+CONTEXT = ("home_rest", "away_rest", "div_game")
 LABEL = "home_win"
 
 REGULAR = "REG"

@@ -4,24 +4,29 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# These change only speed, and can be given to a session that is already running.
+TUNING = {
+    # The JVM never compiles longer methods, which projections of a hundred metrics would produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 RECOMMENDED_SETTINGS = {
+    **TUNING,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins on a team or a game count on adaptive execution to split a hot key.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles longer methods, which projections of a hundred metrics produce.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python line of every column expression about doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state has one entry per team or game, which need not fit the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,6 +46,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def tune_session(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere those `TUNING` settings that nobody has set."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a `with` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`, which every executor can reach.
 
@@ -72,10 +100,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
-    """Return the materialized `rows`, followed by aggregates over them from the same pass."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, *[value.alias(str(n)) for n, value in enumerate(aggregates)]))
-    return stored, *[seen.get[str(n)] for n in range(len(aggregates))]
+    """Return the materialized `rows`, followed by the values of aggregates over them."""
+    stored = materialize(rows)
+    return stored, *stored.agg(*aggregates).first()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from formcast.operators.packing import quoted
 from formcast.sources.folders import read_text, write_text
+from formcast.sources.tables import replacing_writer
 
 _SCHEMA_FILE = "_schema.json"
 
@@ -34,7 +35,7 @@ def write_csv_table(rows: DataFrame, path: str) -> None:
 
     The schema is stored beside the files, so that readers need not infer it.
     """
-    rows.write.mode("overwrite").options(**_WRITTEN_DIALECT).csv(path)
+    replacing_writer(rows, path).options(**_WRITTEN_DIALECT).csv(path)
     write_text(rows.sparkSession, f"{path}/{_SCHEMA_FILE}", rows.schema.json())
 
 

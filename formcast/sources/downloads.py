@@ -7,7 +7,7 @@ and its lines are then spread over the cluster, so one large file is parsed by m
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +20,12 @@ from formcast.operators.market import moneyline_aliases
 from formcast.operators.ordering import latest_per_key
 from formcast.operators.packing import packed
 from formcast.schema import GAME, SIDES, TEAM_WEEK
-from formcast.session import materialize
+from formcast.session import materialize, settings_changed
 from formcast.sources.box_score_layout import BOX_SCORE_METRICS
+from formcast.sources.tables import replacing_writer
 
 _FITS_INTEGER, _FITS_DOUBLE, _FITS_BOOLEAN = 1, 2, 4
+_SAVED_PATH = r"/dataset=([^/]+)/download=(-?\d+)_(-?\d+)/[^/]+$"
 
 
 class Loaded(NamedTuple):
@@ -37,19 +39,22 @@ def save_downloads(files: DataFrame, folder: str) -> None:
     """Write every body as a file of its own, under a name that keeps its id and fetch time."""
     download = F.concat_ws("_", F.unix_micros("fetched_at"), "file_id")
     bodies = files.select("dataset", download.alias("download"), "body")
-    spread = bodies.repartition(_n_tasks(files), "download")
-    spread.write.mode("overwrite").partitionBy("dataset", "download").text(folder, lineSep="\r\n")
+    spread = bodies.repartition(_n_tasks(files.sparkSession), "download")
+    replacing_writer(spread, folder).partitionBy("dataset", "download").text(folder, lineSep="\r\n")
 
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder laid out as dataset=<name>/download=<fetch time in microseconds>_<file id>."""
-    files = spark.read.schema("value string, dataset string, download string").text(folder, wholetext=True)
-    name = F.split("download", "_")
+    # By default Spark would start a task to list each download's folder.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(_n_tasks(spark))}
+    with settings_changed(spark, listing):
+        files = spark.read.schema("body string").text(folder, wholetext=True, recursiveFileLookup=True)
+    dataset, fetched, file_id = (F.regexp_extract("_metadata.file_path", _SAVED_PATH, group) for group in (1, 2, 3))
     return files.select(
-        name[1].cast("bigint").alias("file_id"),
-        "dataset",
-        F.timestamp_micros(name[0].cast("bigint")).alias("fetched_at"),
-        F.col("value").alias("body"),
+        file_id.cast("bigint").alias("file_id"),
+        dataset.alias("dataset"),
+        F.timestamp_micros(fetched.cast("bigint")).alias("fetched_at"),
+        "body",
     )
 
 
@@ -129,9 +134,9 @@ def _slot(*names: Column) -> Column:
     return (F.coalesce(*[F.when(place > 0, place) for place in places]) - 1).cast("int")
 
 
-def _n_tasks(files: DataFrame) -> int:
+def _n_tasks(spark: SparkSession) -> int:
     """A fixed count, since adaptive execution would merge text that is small but slow to handle."""
-    return int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _lines(files: DataFrame, per_file: Sequence[Column]) -> DataFrame:
@@ -141,7 +146,7 @@ def _lines(files: DataFrame, per_file: Sequence[Column]) -> DataFrame:
         "file_id", "fetched_at", "lines", F.size("header").alias("width"), *per_file
     )
     lines = described.select("*", F.posexplode_outer("lines").alias("line_no", "line")).drop("lines")
-    spread = lines.where(F.col("line").isNotNull()).repartition(_n_tasks(files), "file_id", "line_no")
+    spread = lines.where(F.col("line").isNotNull()).repartition(_n_tasks(files.sparkSession), "file_id", "line_no")
     return spread.withColumn("cells", split_cells(F.col("line")))
 
 

@@ -22,6 +22,13 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise a FileExistsError unless the folder is absent, empty, or what an earlier Spark write left."""
+    was_written = is_finished(spark, folder) or exists(spark, f"{folder}/_temporary")
+    if not was_written and child_names(spark, folder):
+        raise FileExistsError(f"{folder} holds something other than earlier output, so it is not replaced")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create the folder unless it exists."""
     file_system, location = _locate(spark, folder)

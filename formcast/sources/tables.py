@@ -6,13 +6,18 @@ import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from formcast.session import tune_session
+from formcast.sources.folders import require_replaceable
+
 log = logging.getLogger(__name__)
 
+_NAMES_IN_LOG = 4
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table, as one file or a folder of files."""
@@ -20,25 +25,26 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the named table of a data folder."""
+    """Read the named table of a data folder. Every job starts here, so this also tunes the session."""
+    tune_session(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at `path`, with all of its partitions, and nothing else."""
+    require_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows in place of any earlier output and return the written table."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replacing_writer(rows, path).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def ingest_seasons(source: DataFrame, seasons: Sequence[int], dest: str) -> DataFrame:
-    """Land the chosen seasons unchanged, one folder per season, and return the landed table.
-
-    The overwrite is static, so a season that an earlier run landed does not linger.
-    """
-    chosen = source.where(F.col("season").isin(list(seasons)))
-    writer = chosen.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("season").parquet(dest)
-    return source.sparkSession.read.schema(source.schema).parquet(dest)
+    """Land the chosen seasons unchanged, one folder per season, and return the landed table."""
+    return write_table(source.where(F.col("season").isin(list(seasons))), dest, partition_by=["season"])
 
 
 def write_report(rows: DataFrame, path: str, what: str, names: str | None = None) -> int:
@@ -46,10 +52,8 @@ def write_report(rows: DataFrame, path: str, what: str, names: str | None = None
 
     `names` is an array column of which the log shows one value as an example.
     """
-    seen = Observation()
-    example = F.max(F.array_join(names, ", ") if names else F.lit(""))
-    write_table(rows.observe(seen, F.count("*").alias("n_rows"), example.alias("example")), path)
-    n_rows, example = seen.get["n_rows"], seen.get["example"]
+    one_value = F.max(F.array_join(F.slice(names, 1, _NAMES_IN_LOG), ", ") if names else F.lit(""))
+    n_rows, example = write_table(rows, path).agg(F.count("*"), one_value).first()
     detail = f" ({names} such as {example})" if example else ""
     log.log(logging.WARNING if n_rows else logging.INFO, "%d %s%s; see %s", n_rows, what, detail, path)
     return n_rows
