@@ -238,7 +238,8 @@ def _downloads(rng: random.Random, games: list[dict], stats: list[dict]) -> list
             rng.shuffle(columns)
             lines = [[renaming.get(name, name) for name in columns]]
             for row in rng.choices(rows, k=len(rows)):
-                cells = [_sometimes(rng, row[c], "x", "NA", " 7 ") if c in ("week", "yards") else row[c] for c in columns]
+                spoiled = {c: _sometimes(rng, row[c], "x", "NA", " 7 ") for c in columns if c in ("week", "yards")}
+                cells = [spoiled.get(name, row[name]) for name in columns]
                 lines.append(_sometimes(rng, cells, cells[1:], [*cells, ""], [], lines[0]))
             body = io.StringIO()
             csv.writer(body, lineterminator=rng.choice(["\n", "\r\n"])).writerows(lines)

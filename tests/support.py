@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -44,6 +46,13 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*columns))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; once the rows have been fetched, the plan that really ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = TOLERANCE):
     """Assert that both hold the same rows in any order, with floats equal within the tolerance."""
     got = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)

@@ -84,7 +84,9 @@ def test_both_calibrations_are_logistic_curves_of_the_raw_forecast(spark, league
 
 
 def test_tuning_saves_the_candidates_with_the_least_loss(spark, league, matrix, base_brier, tmp_path):
-    grid = TreeGrid(forest_depths=[4], forest_sizes=[1, 20], boosting_depths=[1], boosting_rates=[0.2], boosting_sizes=[1, 3])
+    grid = TreeGrid(
+        forest_depths=[4], forest_sizes=[1, 20], boosting_depths=[1], boosting_rates=[0.2], boosting_sizes=[1, 3]
+    )
     candidates = jobs.tune_tree_models(spark, league, grid=grid, out_dir=str(tmp_path)).toPandas()
     assert list(candidates.n_folds) == [3] * 4
     best = candidates[candidates.is_best].set_index("model")

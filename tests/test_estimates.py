@@ -27,7 +27,8 @@ def check_profile(profile, games, features):
     assert len(rows) == games.season.nunique() * len(features.columns)
     for season, name, n_games, least, *quartiles, greatest, zero_share in rows:
         values = features[name][games.season == season]
-        assert_rows([(n_games, least, greatest, zero_share)], [(len(values), min(values), max(values), np.mean(values == 0))])
+        exact = (len(values), min(values), max(values), np.mean(values == 0))
+        assert_rows([(n_games, least, greatest, zero_share)], [exact])
         for fraction, quartile in zip((0.25, 0.5, 0.75), quartiles):
             assert (values < quartile).sum() <= (fraction + 0.001) * n_games + 1
             assert (values <= quartile).sum() >= (fraction - 0.001) * n_games - 1
@@ -49,7 +50,10 @@ def test_profile_and_drift_of_flawed_leagues(spark, league):
 
 def test_profile_and_drift_of_more_games_than_a_sketch_holds(spark):
     is_val = F.col("id") % 4 == 0
-    columns = {"shifted": F.randn(1) + is_val.cast("int") / 10, "lumpy": F.floor(F.rand(2) * F.when(is_val, 4).otherwise(3))}
+    columns = {
+        "shifted": F.randn(1) + is_val.cast("int") / 10,
+        "lumpy": F.floor(F.rand(2) * F.when(is_val, 4).otherwise(3)),
+    }
     rows = spark.range(200_000).withColumns(
         {"season": F.lit(2025), "split": F.when(is_val, "val").otherwise("train"), **columns}
     )

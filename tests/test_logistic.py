@@ -90,7 +90,8 @@ def test_calibrators_of_degenerate_groups(spark):
     rows = [(name, *game) for name, games in groups.items() for game in games] + [("won", 0.3, 1), ("lost", 0.3, 0)]
     expected = [(name, len(g), sum(y for _, y in g), *newton_logistic(*zip(*g))) for name, g in groups.items()]
     expected += [("won", 1, 1, None, None), ("lost", 1, 0, None, None)]
-    assert_rows(fit_calibrators(table(spark, "name string, p_raw double, home_win int", rows), "name"), expected, PRECISION)
+    scored = table(spark, "name string, p_raw double, home_win int", rows)
+    assert_rows(fit_calibrators(scored, "name"), expected, PRECISION)
 
 
 def test_games_of_one_label_cannot_be_fitted(spark, league, tmp_path):

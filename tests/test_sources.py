@@ -30,12 +30,26 @@ def test_csv_keeps_any_text(spark, tmp_path_factory, texts):
 
 
 def test_csv_keeps_numbers_and_instants_and_replaces_earlier_output(spark, tmp_path):
-    rows = [(1, 0.1 + 0.2, LATE), (2, -math.inf, datetime(1850, 1, 1, tzinfo=UTC)), (3, math.nan, None), (4, None, None)]
+    long_ago = datetime(1850, 1, 1, tzinfo=UTC)
+    rows = [(1, 0.1 + 0.2, LATE), (2, -math.inf, long_ago), (3, math.nan, None), (4, None, None)]
     for _ in range(2):
         write_csv_table(table(spark, "n int, x double, at timestamp", rows), str(tmp_path / "t"))
     assert_rows(read_csv_table(spark, str(tmp_path / "t")), rows, tolerance=0)
 
 
+def test_a_folder_that_is_not_earlier_output_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_no_downloads_give_an_empty_table(spark, tmp_path):
+    downloads.save_downloads(table(spark, FILES, []), str(tmp_path))
+    assert_rows(downloads.load_schedules(downloads.read_downloads(spark, str(tmp_path))).rows, [])
+
+
 def test_foreign_csv_types_are_inferred_so_that_only_junk_drops_a_metric(spark, tmp_path):
     path = tmp_path / "stats.csv"
     path.write_text("season,team,yards,pct,untracked,junk\r\n2025,A,NA,inf,,7\r\n2025,B,3,0.5,,x\r\n")
