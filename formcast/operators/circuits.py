@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from formcast.operators.games import each_team
 from formcast.operators.lookup import Lookup
-from formcast.session import materialize, materialize_with
+from formcast.session import carry_over, materialize, materialize_with
 
-# About 30 MB as a pandas frame.
-MAX_GAMES_PER_TASK = 200_000
+# About 100 MB as a pandas frame.
+MAX_GAMES_PER_TASK = 500_000
 
 
 class Circuits(NamedTuple):
@@ -58,7 +58,7 @@ def _joined_leagues(games: DataFrame, within: Sequence[str]) -> DataFrame:
         offers = neighbours.select(F.explode(F.array("node", "circuit")).alias("node"), "offer")
         skips = labels.join(theirs, F.col("circuit") == F.col("other")).select("node", "offer", "circuit")
         merged = offers.unionByName(skips, allowMissingColumns=True).groupBy("node")
-        merged = merged.agg(F.min("offer").alias("least"), F.min("circuit").alias("previous"))
-        merged, n_changed = materialize_with(merged, F.count_if(F.col("least") != F.col("previous")))
+        merged = carry_over(merged.agg(F.min("offer").alias("least"), F.min("circuit").alias("previous")))
+        n_changed = merged.where("least != previous").count()
         labels = merged.select("node", F.col("least").alias("circuit"))
     return labels

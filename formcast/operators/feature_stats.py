@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from formcast.functions.numbers import COMPARED_DECIMALS, comparable
 from formcast.operators.ordering import running_totals
-from formcast.operators.packing import FEATURES, name_of_slot, packed_names
+from formcast.operators.packing import FEATURES, constant_array, name_of_slot, packed_names
 from formcast.operators.splits import TRAIN, VAL
 from formcast.schema import LABEL
-from formcast.session import materialize
+from formcast.session import materialize, settings_changed, shuffle_partitions
 from formcast.sources.tables import summary_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -24,6 +24,10 @@ SKETCH_SIZE = 8192
 # Distributions are compared at this many quantiles each, which adds at most 0.002 to a distance.
 DRIFT_POINTS = 500
 
+# A full sketch takes about 200 kB.
+_SKETCHES_HELD = 2048
+_PARTITIONS_PER_SKETCH = 32
+
 
 def feature_scales(games: DataFrame) -> DataFrame:
     """Each feature's population standard deviation as `scale`, or 1 if it does not vary."""
@@ -61,8 +65,9 @@ def correlated_pairs(games: DataFrame, threshold: float) -> DataFrame:
 
 def feature_profile(games: DataFrame) -> DataFrame:
     """Per season and feature: exact count, range and share of zeros, and sketched quartiles."""
-    features = _values(games, "season").groupBy("season", "slot")
-    profiles = features.agg(
+    profiles = _sketch_features(
+        games,
+        "season",
         F.count("*").alias("n_games"),
         F.min("value").alias("min_value"),
         _sketched_quantiles(list(QUARTILES.values())).alias("quartiles"),
@@ -80,8 +85,9 @@ def feature_drift(games: DataFrame) -> DataFrame:
     Each split is reduced to evenly spaced quantiles in one pass, so the games are never sorted by value.
     """
     fractions = [(n + 0.5) / DRIFT_POINTS for n in range(DRIFT_POINTS)]
-    features = _values(games, "split").groupBy("slot", "split")
-    summaries = features.agg(_sketched_quantiles(fractions).alias("points"), zero_share(F.col("value")).alias("zeros"))
+    summaries = _sketch_features(
+        games, "split", _sketched_quantiles(fractions).alias("points"), zero_share(F.col("value")).alias("zeros")
+    )
     points = summaries.select("slot", "split", "zeros", F.explode_outer("points").alias("value"))
     up_to_value = Window.partitionBy("slot").orderBy(comparable(F.col("value")))
     gaps = points.withColumn("gap", F.sum(F.when(F.col("split") == TRAIN, 1).otherwise(-1)).over(up_to_value))
@@ -146,5 +152,17 @@ def _varies(column: str) -> Column:
     return F.min(column) < F.max(column)
 
 
+def _sketch_features(games: DataFrame, group: str, *aggregates: Column) -> DataFrame:
+    """Aggregate per group and feature, with all of a task's sketches held in memory.
+
+    By default Spark holds 128 of them, and sorts all remaining values by key. A sketch only shrinks
+    its input beyond tens of thousands of values, so partitions are also merged into fewer tasks.
+    """
+    spark = games.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // _PARTITIONS_PER_SKETCH)
+    with settings_changed(spark, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_SKETCHES_HELD)}):
+        return materialize(_values(games.coalesce(n_tasks), group).groupBy(group, "slot").agg(*aggregates))
+
+
 def _sketched_quantiles(fractions: list[float]) -> Column:
-    return F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("value", SKETCH_SIZE), F.lit(fractions))
+    return F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("value", SKETCH_SIZE), constant_array(fractions))

@@ -12,7 +12,7 @@ from formcast.operators.form import FORM_MEANS
 from formcast.operators.lookup import Lookup
 from formcast.operators.packing import packed_names
 from formcast.operators.training_set import diff_names
-from formcast.session import materialize, materialize_with
+from formcast.session import carry_over, materialize, materialize_with
 
 GAMES_PER_BLOCK = 128
 
@@ -48,7 +48,7 @@ def win_distribution(decided: DataFrame, forecasts: DataFrame, games_per_block:
     folded = F.aggregate(F.sort_array(F.collect_list("chance")), F.array(F.lit(1.0)), _add_game)
     totals = blocks.agg(folded.alias("probs")).select("team", "block", F.posexplode("probs").alias("wins", "prob"))
     for _ in range(n_merges):
-        totals = _merge_blocks(materialize(totals))
+        totals = _merge_blocks(carry_over(totals))
 
     outcomes = records.withColumn("wins", F.explode(F.sequence(F.lit(0), "n_open")))
     return outcomes.join(totals, ["team", "wins"], "left").select(

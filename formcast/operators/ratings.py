@@ -15,7 +15,7 @@ from formcast.kernels import elo_of_circuit, margin_edges_of_circuit
 from formcast.operators.circuits import MAX_GAMES_PER_TASK, split_circuits
 from formcast.operators.games import contested_games
 from formcast.schema import GAME, SIDES, TEAM_SEASON
-from formcast.session import materialize, materialize_with, output_folder
+from formcast.session import carry_over, materialize, materialize_with, output_folder
 from formcast.sources.tables import write_table
 
 # A new team's rating, the most that one game can move it, and the gap that means ten-to-one odds.
@@ -63,7 +63,7 @@ def _elo_week_by_week(games: DataFrame) -> DataFrame:
         rated = materialize(rated)
         weeks.append(rated.drop("result"))
         changes = rated.select(F.stack(F.lit(2), "home_team", change, "away_team", -change).alias("team", "gained"))
-        ratings = materialize(ratings.unionByName(changes).groupBy("team").agg(F.sum("gained").alias("gained")))
+        ratings = carry_over(ratings.unionByName(changes).groupBy("team").agg(F.sum("gained").alias("gained")))
     return reduce(DataFrame.unionByName, weeks)
 
 
@@ -102,7 +102,8 @@ def _margin_edges_by_joins(games: DataFrame) -> DataFrame:
         pulls = pairs.join(theirs, ["season", "opponent"]).groupBy(*TEAM_SEASON)
         pulled = state.join(pulls.agg(F.sum(F.col("n_met") * direction).alias("pull")), list(TEAM_SEASON))
         image = diagonal * direction - F.col("pull")
-        pulled, curvature = materialize_with(pulled, F.sum(direction * image))
+        pulled = carry_over(pulled)
+        (curvature,) = pulled.agg(F.sum(direction * image)).first()
         stride, previous = energy / curvature, energy
         moved = {"edge": F.col("edge") + stride * direction, "residual": residual - stride * image}
         state = pulled.withColumns(moved).drop("pull")

@@ -69,6 +69,11 @@ def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`, which every executor can reach.
 
@@ -105,6 +110,17 @@ def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
     return stored, *stored.agg(*aggregates).first()
 
 
+def carry_over(rows: DataFrame) -> DataFrame:
+    """Materialize the state of a loop as a Parquet table in the shared folder.
+
+    A checkpoint keeps its plan's size estimate. A loop that joins its state to itself squares that
+    estimate in every pass, and after a few dozen the optimizer stalls on the number's sheer length.
+    """
+    path = output_folder(rows.sparkSession, "state")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -20,7 +20,7 @@ from formcast.operators.market import moneyline_aliases
 from formcast.operators.ordering import latest_per_key
 from formcast.operators.packing import packed
 from formcast.schema import GAME, SIDES, TEAM_WEEK
-from formcast.session import materialize, settings_changed
+from formcast.session import materialize, settings_changed, shuffle_partitions
 from formcast.sources.box_score_layout import BOX_SCORE_METRICS
 from formcast.sources.tables import replacing_writer
 
@@ -39,14 +39,14 @@ def save_downloads(files: DataFrame, folder: str) -> None:
     """Write every body as a file of its own, under a name that keeps its id and fetch time."""
     download = F.concat_ws("_", F.unix_micros("fetched_at"), "file_id")
     bodies = files.select("dataset", download.alias("download"), "body")
-    spread = bodies.repartition(_n_tasks(files.sparkSession), "download")
-    replacing_writer(spread, folder).partitionBy("dataset", "download").text(folder, lineSep="\r\n")
+    writer = replacing_writer(_spread(bodies, "download"), folder)
+    writer.partitionBy("dataset", "download").text(folder, lineSep="\r\n")
 
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder laid out as dataset=<name>/download=<fetch time in microseconds>_<file id>."""
     # By default Spark would start a task to list each download's folder.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(_n_tasks(spark))}
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
     with settings_changed(spark, listing):
         files = spark.read.schema("body string").text(folder, wholetext=True, recursiveFileLookup=True)
     dataset, fetched, file_id = (F.regexp_extract("_metadata.file_path", _SAVED_PATH, group) for group in (1, 2, 3))
@@ -134,9 +134,9 @@ def _slot(*names: Column) -> Column:
     return (F.coalesce(*[F.when(place > 0, place) for place in places]) - 1).cast("int")
 
 
-def _n_tasks(spark: SparkSession) -> int:
-    """A fixed count, since adaptive execution would merge text that is small but slow to handle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle to a fixed number of tasks; adaptive execution would merge text that is small but slow to handle."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def _lines(files: DataFrame, per_file: Sequence[Column]) -> DataFrame:
@@ -146,7 +146,7 @@ def _lines(files: DataFrame, per_file: Sequence[Column]) -> DataFrame:
         "file_id", "fetched_at", "lines", F.size("header").alias("width"), *per_file
     )
     lines = described.select("*", F.posexplode_outer("lines").alias("line_no", "line")).drop("lines")
-    spread = lines.where(F.col("line").isNotNull()).repartition(_n_tasks(files.sparkSession), "file_id", "line_no")
+    spread = _spread(lines.where(F.col("line").isNotNull()), "file_id", "line_no")
     return spread.withColumn("cells", split_cells(F.col("line")))
 
 

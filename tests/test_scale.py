@@ -1,5 +1,6 @@
 """Properties of plans and storage that only start to matter on large data."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,7 @@ from formcast.operators.lookup import Lookup
 from formcast.operators.training_set import attach_side_features, build_training_set
 from formcast.plans.inputs import Inputs
 from formcast.schema import TEAM_SEASON
-from formcast.session import materialize, output_folder, shared_folder
+from formcast.session import carry_over, materialize, output_folder, shared_folder
 from tests.support import assert_matches_definition, assert_rows, plan_of, rows_of, sample_data, table
 
 
@@ -86,6 +87,14 @@ def test_a_small_change_filters_the_statistics_before_they_are_shuffled(spark, l
     assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
 
 
+def test_size_estimates_do_not_compound_in_a_loop(spark, capsys):
+    state = spark.range(100)
+    for _ in range(3):
+        state = carry_over(state.join(state, "id"))
+    state.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
+
+
 def test_output_goes_to_the_shared_folder_that_the_session_names(spark, configure):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     shared_folder(spark)
