@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import is_dataclass, replace
 
 from formcast.catalog import JOBS
 from formcast.plans.season import STAGES, SeasonRun
@@ -26,10 +27,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif args.command == "stage":
         SeasonRun(build_session(), args.data_dir, args.out_dir, args.seasons).run(args.stage)
     else:
-        job, options = JOBS[args.job], dict(args.options)
-        accepted = inspect.getfullargspec(job).kwonlyargs
-        if not options.keys() <= set(accepted):
-            parser.error(f"{args.job} takes these options: {', '.join(accepted) or 'none'}")
+        job, given = JOBS[args.job], dict(args.options)
+        defaults = job.__kwdefaults__ or {}
+        if not given.keys() <= defaults.keys():
+            parser.error(f"{args.job} takes these options: {', '.join(defaults) or 'none'}")
+        options = {name: _override(defaults[name], value) for name, value in given.items()}
         result = job(build_session(), args.data_dir, **options)
         if args.save:
             result.write.parquet(args.save)
@@ -56,6 +58,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _override(default: object, value: object) -> object:
+    """A JSON object changes only the named fields of a settings class."""
+    if is_dataclass(default):
+        return replace(default, **{name: _override(getattr(default, name), part) for name, part in value.items()})
+    return value
+
+
 def _option(text: str) -> tuple[str, object]:
     """Read name=value, where the value is JSON or else plain text."""
     name, value = text.split("=", maxsplit=1)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from formcast.functions.numbers import sigmoid
 from formcast.models.linear import Calibrator, LinearModel
 from formcast.models.trees import TreeModel
-from formcast.operators.packing import quoted
 from formcast.operators.training_set import form_behind
+from formcast.packing import quoted
 
 Model = LinearModel | TreeModel
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.numbers import sigmoid
-from formcast.operators.packing import FEATURES, constant_array, packed_names, quoted
+from formcast.packing import FEATURES, constant_array, packed_names, quoted
 
 # A longer sum is quicker as a loop than as generated code, which the JVM would refuse to compile.
 MAX_INLINE_TERMS = 32

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from formcast.models.linear import LinearModel
 from formcast.operators.feature_stats import feature_scales
-from formcast.operators.packing import FEATURES, constant_array, packed_names, with_packed
+from formcast.packing import FEATURES, constant_array, packed_names, with_packed
 from formcast.schema import LABEL
 
 MAX_ITERATIONS = 10_000

@@ -90,12 +90,12 @@ def _require_parts(parts: Mapping, what: str) -> None:
 
 def _registered_parts(terms: DataFrame, features: DataFrame) -> dict[str, dict]:
     registry = terms.unionByName(features, allowMissingColumns=True)
-    rows = registry.orderBy("bundle", "slot", "component", "term").take(MAX_REGISTRY_ROWS + 1)
+    rows = registry.coalesce(1).take(MAX_REGISTRY_ROWS + 1)
     if len(rows) > MAX_REGISTRY_ROWS:
         raise ValueError(f"cannot load more than {MAX_REGISTRY_ROWS} registry rows at once; choose fewer bundles")
     weights = defaultdict(lambda: defaultdict(dict))
     bundles = defaultdict(lambda: {"models": {}, "calibrator": None, "feature_cols": []})
-    for row in rows:
+    for row in sorted(rows, key=lambda row: (row.bundle, row.slot or 0, row.component or "", row.term or "")):
         if row.component is None:
             bundles[row.bundle]["feature_cols"].append(row.feature)
         else:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from formcast.functions.numbers import COMPARED_DECIMALS, comparable
 from formcast.operators.ordering import running_totals
-from formcast.operators.packing import FEATURES, constant_array, name_of_slot, packed_names
 from formcast.operators.splits import TRAIN, VAL
+from formcast.packing import FEATURES, constant_array, name_of_slot, packed_names
 from formcast.schema import LABEL
 from formcast.session import materialize, settings_changed, shuffle_partitions
 from formcast.sources.tables import summary_table
@@ -82,12 +82,12 @@ def feature_profile(games: DataFrame) -> DataFrame:
 def feature_drift(games: DataFrame) -> DataFrame:
     """Per feature, the Kolmogorov-Smirnov distance between the splits, within 0.005, and their zero shares.
 
-    Each split is reduced to evenly spaced quantiles in one pass, so the games are never sorted by value.
+    Values are compared as `comparable` rounds them. Each split is reduced to evenly spaced quantiles
+    in one pass, so the games are never sorted by value.
     """
     fractions = [(n + 0.5) / DRIFT_POINTS for n in range(DRIFT_POINTS)]
-    summaries = _sketch_features(
-        games, "split", _sketched_quantiles(fractions).alias("points"), zero_share(F.col("value")).alias("zeros")
-    )
+    zeros = zero_share(F.rint(F.col("value") * 10**COMPARED_DECIMALS)).alias("zeros")
+    summaries = _sketch_features(games, "split", _sketched_quantiles(fractions).alias("points"), zeros)
     points = summaries.select("slot", "split", "zeros", F.explode_outer("points").alias("value"))
     up_to_value = Window.partitionBy("slot").orderBy(comparable(F.col("value")))
     gaps = points.withColumn("gap", F.sum(F.when(F.col("split") == TRAIN, 1).otherwise(-1)).over(up_to_value))

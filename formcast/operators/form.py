@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType, NumericType, StructType
 from formcast.functions.numbers import coerce_numeric, finite_or_null, finite_or_zero
 from formcast.functions.windows import lagged_expanding_mean, lagged_rolling_mean
 from formcast.kernels import forecast_error_batches, form_batches
-from formcast.operators.packing import arrange, double_array, name_of_slot, packed, packed_names, quoted
+from formcast.packing import arrange, double_array, name_of_slot, packed, packed_names, quoted
 from formcast.schema import REGULAR, TEAM_SEASON, TEAM_WEEK, require_columns
 
 METRIC_VALUES = "metric_values"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from formcast.operators.packing import quoted
+from formcast.packing import quoted
 from formcast.schema import SIDES
 from formcast.session import materialize_with
 

@@ -12,8 +12,8 @@ from formcast.functions.numbers import comparable, finite_or_zero
 from formcast.models.bundle import Bundle, calibrated_prob
 from formcast.operators.form import FORM_MEANS
 from formcast.operators.lookup import Lookup
-from formcast.operators.packing import FEATURES, arrange, pack, packed_names
 from formcast.operators.training_set import FORM_DIFFS, side_differentials
+from formcast.packing import FEATURES, arrange, pack, packed_names
 from formcast.schema import SIDES
 
 SCORED = "scored"

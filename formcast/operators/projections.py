@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from formcast.models.bundle import Bundle
 from formcast.operators.form import FORM_MEANS
 from formcast.operators.lookup import Lookup
-from formcast.operators.packing import packed_names
 from formcast.operators.training_set import diff_names
+from formcast.packing import packed_names
 from formcast.session import carry_over, materialize, materialize_with
 
 GAMES_PER_BLOCK = 128

@@ -10,7 +10,7 @@ from formcast.operators.form import metric_names
 from formcast.operators.games import each_team, has_result
 from formcast.operators.lookup import Lookup
 from formcast.operators.market import LINES
-from formcast.operators.packing import double_array, name_of_slot, quoted
+from formcast.packing import double_array, name_of_slot, quoted
 from formcast.schema import CONTEXT, GAME, PLAYOFF_TYPES, REGULAR, TEAM_WEEK
 from formcast.session import materialize
 

@@ -10,7 +10,7 @@ from formcast.operators.form import FORM_MEANS, rolling_features
 from formcast.operators.games import completed_games, contested_games, each_team, has_margin, home_margin
 from formcast.operators.lookup import Lookup
 from formcast.operators.ordering import number_rows, running_totals
-from formcast.operators.packing import element
+from formcast.packing import element
 from formcast.schema import GAME, PLAYOFF_TYPES, TEAM_WEEK
 from formcast.session import materialize
 

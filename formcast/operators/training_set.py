@@ -11,7 +11,7 @@ from formcast.functions.numbers import finite_or_zero
 from formcast.operators.form import FORM_MEANS, rolling_features
 from formcast.operators.games import completed_games, context_features, label_home_win
 from formcast.operators.market import market_features
-from formcast.operators.packing import FEATURES, is_packed, pack, packed_names, quoted, with_packed
+from formcast.packing import FEATURES, is_packed, pack, packed_names, quoted, with_packed
 from formcast.schema import CONTEXT, GAME, LABEL, SCORES, SIDES, TEAM_WEEK, require_columns
 
 FORM_DIFFS = "form_diffs"

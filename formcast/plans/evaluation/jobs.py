@@ -10,8 +10,8 @@ from formcast.models.store import load_model_bundle, loadable_bundles, save_mode
 from formcast.operators import evaluation
 from formcast.operators.brackets import champion_odds
 from formcast.operators.matchups import serving_inputs
-from formcast.operators.packing import FEATURES
 from formcast.operators.training_set import game_inputs
+from formcast.packing import FEATURES
 from formcast.plans.inputs import Inputs
 from formcast.schema import GAME, LABEL, LIVE_BUNDLE
 from formcast.session import output_folder

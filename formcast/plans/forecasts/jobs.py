@@ -10,8 +10,8 @@ from formcast.operators import brackets, knockout, matchups, projections
 from formcast.operators.form import season_stats, snapshot_history
 from formcast.operators.games import completed_games, context_features, upcoming_games
 from formcast.operators.market import market_features
-from formcast.operators.packing import FEATURES
 from formcast.operators.training_set import game_inputs
+from formcast.packing import FEATURES
 from formcast.plans import stages
 from formcast.plans.inputs import Inputs
 from formcast.schema import CURRENT_SEASON, FINAL, GAME, LIVE_BUNDLE, REGULAR

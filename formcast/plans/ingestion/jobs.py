@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.operators.form import METRIC_VALUES
-from formcast.operators.packing import pack, unpack
 from formcast.operators.training_set import build_training_set
+from formcast.packing import pack, unpack
 from formcast.plans import stages
 from formcast.plans.inputs import Inputs
 from formcast.schema import GAME, LANDED_SEASONS, TEAM_WEEK

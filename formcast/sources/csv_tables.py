@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formcast.operators.packing import quoted
-from formcast.sources.folders import read_text, write_text
-from formcast.sources.tables import replacing_writer
+from formcast.packing import quoted
+from formcast.sources.folders import read_text, replacing_writer, write_text
 
 _SCHEMA_FILE = "_schema.json"
 

@@ -18,11 +18,11 @@ from formcast.functions.numbers import DECIMAL, INTEGER, coerce_integer, coerce_
 from formcast.operators.form import METRIC_VALUES, NOT_METRICS
 from formcast.operators.market import moneyline_aliases
 from formcast.operators.ordering import latest_per_key
-from formcast.operators.packing import packed
+from formcast.packing import packed
 from formcast.schema import GAME, SIDES, TEAM_WEEK
 from formcast.session import materialize, settings_changed, shuffle_partitions
 from formcast.sources.box_score_layout import BOX_SCORE_METRICS
-from formcast.sources.tables import replacing_writer
+from formcast.sources.folders import replacing_writer
 
 _FITS_INTEGER, _FITS_DOUBLE, _FITS_BOOLEAN = 1, 2, 4
 _SAVED_PATH = r"/dataset=([^/]+)/download=(-?\d+)_(-?\d+)/[^/]+$"

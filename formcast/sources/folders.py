@@ -1,8 +1,8 @@
-"""Markers and small manifests on whatever file system Spark can write to."""
+"""Output folders, their markers and small manifests, on whatever file system Spark can write to."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -22,11 +22,17 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Raise a FileExistsError unless the folder is absent, empty, or what an earlier Spark write left."""
+def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces earlier output, with all of its partitions, and marks its own as finished.
+
+    Raises a FileExistsError unless the folder is absent, empty, or what an earlier Spark write left.
+    """
+    spark = rows.sparkSession
     was_written = is_finished(spark, folder) or exists(spark, f"{folder}/_temporary")
     if not was_written and child_names(spark, folder):
         raise FileExistsError(f"{folder} holds something other than earlier output, so it is not replaced")
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.mode("overwrite").options(**options)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

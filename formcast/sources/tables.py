@@ -6,34 +6,35 @@ import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from formcast.session import tune_session
-from formcast.sources.folders import require_replaceable
+from formcast.sources.csv_tables import read_csv_table
+from formcast.sources.folders import exists, replacing_writer
 
 log = logging.getLogger(__name__)
 
 _NAMES_IN_LOG = 4
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str, extension: str = "parquet") -> str:
     """Where a data folder keeps the named table, as one file or a folder of files."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{name}.{extension}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the named table of a data folder. Every job starts here, so this also tunes the session."""
-    tune_session(spark)
-    return spark.read.parquet(table_path(data_dir, name))
-
+    """Read the named table of a data folder, from `<name>.csv` if there is no Parquet table.
 
-def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier output at `path`, with all of its partitions, and nothing else."""
-    require_replaceable(rows.sparkSession, path)
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    Every job starts here, so this also tunes the session.
+    """
+    tune_session(spark)
+    parquet, csv = table_path(data_dir, name), table_path(data_dir, name, "csv")
+    if not exists(spark, parquet) and exists(spark, csv):
+        return read_csv_table(spark, csv)
+    return spark.read.parquet(parquet)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from formcast.models.bundle import Bundle
 from formcast.models.linear import Calibrator, LinearModel
 from formcast.operators.form import FORM_MEANS
-from formcast.operators.packing import packed
+from formcast.packing import packed
 from tests.support import run_definition, table
 
 SIMPLE_FORM = ["w3_yards", "w8_yards", "s_yards"]

@@ -1,7 +1,10 @@
+import pandas as pd
 import pytest
 
 from formcast import cli
 from formcast.catalog import JOBS
+from formcast.sources.csv_tables import read_csv_table
+from tests.league import read_rows
 
 
 @pytest.fixture(autouse=True)
@@ -22,6 +25,20 @@ def test_a_job_runs_with_options_and_saves_its_result(spark, league, tmp_path):
     assert (tmp_path / "snapshot" / "_SUCCESS").exists()
 
 
+def test_title_odds_come_from_three_plain_csv_files(spark, league, tmp_path, capsys):
+    unneeded = ["league", "kickoff", "game_notes", "published_at", "spread_line"]
+    for name in ("schedules", "team_stats"):
+        rows = pd.DataFrame(read_rows(league, name)).query("league == 'NORTH'")
+        rows.drop(columns=unneeded, errors="ignore").to_csv(tmp_path / f"{name}.csv", index=False)
+    (tmp_path / "brackets.csv").write_text("bracket_id,side,home_team,away_team\n1,0,A,B\n1,1,C,D\n")
+    settings = 'settings={"forest": {"n_trees": 3}, "boosting": {"n_trees": 2}}'
+    cli.main(["run", "season_forecast_end_to_end", str(tmp_path), settings, f"out_dir={tmp_path}/out"])
+    assert "title_prob" in capsys.readouterr().out
+    odds = read_csv_table(spark, f"{tmp_path}/out/title_odds").toPandas()
+    assert sorted(odds.team) == ["A", "B", "C", "D"]
+    assert odds.title_prob.sum() == pytest.approx(1)
+
+
 def test_an_unknown_option_names_the_known_ones(league, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "team_snapshot", league, "year=2022"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from formcast.catalog import JOBS
 from formcast.operators import feature_stats
-from formcast.operators.packing import pack
+from formcast.packing import pack
 from tests.brute_force import training_games
 from tests.league import read_rows
 from tests.support import assert_rows, rows_of, run_definition

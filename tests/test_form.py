@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formcast.operators import form
-from formcast.operators.packing import packed_names, unpack
+from formcast.packing import packed_names, unpack
 from formcast.sources.tables import read_table
 from tests.support import assert_rows, rows_of, table
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from formcast.operators.form import team_snapshot
 from formcast.operators.market import resolve_moneylines
 from formcast.operators.matchups import matchup_features
-from formcast.operators.packing import packed_names, unpack
 from formcast.operators.splits import ordered_split, temporal_split
 from formcast.operators.training_set import build_training_set, feature_matrix, sanitize_features
+from formcast.packing import packed_names, unpack
 from formcast.plans import stages
 from formcast.plans.features import jobs
 from tests.support import assert_rows, rows_of, table
