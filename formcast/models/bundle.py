@@ -14,10 +14,12 @@ from formcast.functions.numbers import sigmoid
 from formcast.models.linear import Calibrator, LinearModel
 from formcast.models.trees import TreeModel
 from formcast.operators.training_set import form_behind
-from formcast.packing import quoted
+from formcast.packing import packed
 
 Model = LinearModel | TreeModel
 
+MODEL_PROBS = "model_probs"
+
 
 @dataclass(frozen=True)
 class Bundle:
@@ -50,21 +52,18 @@ class Bundle:
         return self.calibrator.apply(_mean([sigmoid(value) for value in log_odds]))
 
 
-def model_column(name: str) -> str:
-    """The column in which `ensemble_prob` leaves a base model's probability."""
-    return f"p_of_{name}"
-
-
 def ensemble_prob(models: Mapping[str, Model], games: DataFrame) -> DataFrame:
-    """Add each model's home-win probability and their unweighted mean `p_raw`."""
-    for name, model in models.items():
-        games = model.predict(games, model_column(name))
-    return games.withColumn("p_raw", _mean([F.col(quoted(model_column(name))) for name in models]))
+    """Add each model's home-win probability, packed in `model_probs`, and their unweighted mean `p_raw`."""
+    columns = [f"_prob_{number}" for number in range(len(models))]
+    for column, model in zip(columns, models.values()):
+        games = model.predict(games, column)
+    each, mean = packed(F.array(*columns), MODEL_PROBS, list(models)), _mean([F.col(name) for name in columns])
+    return games.select("*", each, mean.alias("p_raw")).drop(*columns)
 
 
 def calibrated_prob(bundle: Bundle, games: DataFrame) -> DataFrame:
     """Add the ensemble's `p_raw` and the calibrated `p_home` to games that have `features`."""
-    scored = ensemble_prob(bundle.models, games).drop(*map(model_column, bundle.models))
+    scored = ensemble_prob(bundle.models, games.drop("p_raw", "p_home")).drop(MODEL_PROBS)
     return scored.withColumn("p_home", bundle.calibrator.apply(F.col("p_raw")))
 
 

@@ -24,6 +24,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return rows.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
 
 
+def one_per_key(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] = ()) -> DataFrame:
+    """Keep one row per key: the first in the order `prefer`, or any.
+
+    Spark applies the rank filter within each task before the shuffle as well. For wide rows this is
+    about twice as fast as `dropDuplicates`, which aggregates every column.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*prefer, *keys))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def ordered_slices(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """Add a slice number that never decreases along each group's order.
 

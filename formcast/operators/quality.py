@@ -10,6 +10,7 @@ from formcast.operators.form import metric_names
 from formcast.operators.games import each_team, has_result
 from formcast.operators.lookup import Lookup
 from formcast.operators.market import LINES
+from formcast.operators.ordering import one_per_key
 from formcast.packing import double_array, name_of_slot, quoted
 from formcast.schema import CONTEXT, GAME, PLAYOFF_TYPES, REGULAR, TEAM_WEEK
 from formcast.session import materialize
@@ -41,7 +42,7 @@ def schedule_problems(schedules: DataFrame) -> DataFrame:
 def metric_quality(stats: DataFrame) -> DataFrame:
     """Per season and metric, counts of null, NaN, infinite and zero values, and the finite ones' range."""
     metrics = metric_names(stats)
-    rows = stats.select(*TEAM_WEEK, double_array(map(quoted, metrics)).alias("values")).dropDuplicates(list(TEAM_WEEK))
+    rows = one_per_key(stats.select(*TEAM_WEEK, double_array(map(quoted, metrics)).alias("values")), TEAM_WEEK)
     value = F.col("value")
     cells = rows.select("season", F.posexplode_outer("values").alias("slot", "value")).dropna(subset="slot")
     report = cells.groupBy("season", "slot").agg(

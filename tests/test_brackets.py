@@ -4,10 +4,13 @@ from collections import Counter
 
 import pytest
 
+from formcast.models.bundle import Bundle
+from formcast.models.linear import Calibrator, LinearModel
+from formcast.models.store import save_model_bundle
 from formcast.operators import brackets, knockout
 from formcast.operators.matchups import pick_winner
 from formcast.plans.forecasts import jobs
-from tests.brute_force import SIMPLE_BUNDLE, simple_chance, simple_snapshot
+from tests.brute_force import SIMPLE_BUNDLE, sigmoid, simple_chance, simple_snapshot
 from tests.support import assert_rows, run_definition, table
 
 BRACKETS = "bracket_id bigint, side int, home_team string, away_team string"
@@ -45,6 +48,16 @@ def test_a_strict_forecast_names_unknown_entrants(spark):
         brackets.forecast_brackets(draw, snapshot, SIMPLE_BUNDLE, strict=True)
 
 
+def test_a_bundle_without_form_features_still_needs_known_teams(spark, league, tmp_path):
+    venue_only = Bundle({"venue": LinearModel(0.0, {"home_field": 50.0})}, Calibrator(2.0, -1.0), ["home_field"])
+    save_model_bundle(spark, venue_only, str(tmp_path))
+    odds = jobs.forecast_brackets(spark, league, bundle=str(tmp_path)).where("title_rank = 1")
+    forecastable = [row[0] for row in run_definition("validate_brackets", league)[1] if row[-1] == "ok"]
+    assert_rows(odds.select("bracket_id", "title_prob"), [(number, sigmoid(1) / 2) for number in forecastable])
+    for job in (jobs.score_matchups, jobs.score_matchups_as_of):
+        assert job(spark, league, bundle=str(tmp_path)).count() == len(run_definition(job.__name__, league)[1])
+
+
 def test_brackets_left_out_are_reported_with_their_missing_teams(spark, league, tmp_path, caplog):
     jobs.forecast_brackets(spark, league, out_dir=str(tmp_path))
     flawed = [row for row in run_definition("validate_brackets", league)[1] if row[-1] != "ok"]

@@ -10,6 +10,7 @@ from formcast.catalog import JOBS
 from formcast.operators import lookup
 from formcast.operators.form import rolling_features, season_histories
 from formcast.operators.lookup import Lookup
+from formcast.operators.ordering import one_per_key
 from formcast.operators.training_set import attach_side_features, build_training_set
 from formcast.plans.inputs import Inputs
 from formcast.schema import TEAM_SEASON
@@ -64,6 +65,11 @@ def test_form_takes_one_shuffle_and_drops_repeats_before_it(spark, only):
     assert "partial_collect_set" in plan
 
 
+def test_repeats_of_a_key_are_dropped_before_the_shuffle(spark):
+    plan = plan_of(one_per_key(spark.range(10).selectExpr("id % 2 as key"), ["key"]))
+    assert "Partial" in plan.partition("Exchange")[2]
+
+
 def test_form_is_computed_once_for_both_sides_of_the_training_set(spark):
     data = Inputs(spark, sample_data("sf0.001"))
     games = build_training_set(data.schedules, data.team_stats)
