@@ -1 +1,33 @@
-"""Form-based forecasts of games, seasons and knockout brackets, on Spark."""
+"""Form-based forecasts of games, seasons and knockout brackets, on Spark.
+
+The names here are the main path from tables to title odds. `formcast.catalog` lists the whole jobs.
+"""
+
+from formcast.models.bundle import Bundle
+from formcast.models.ensemble import EnsembleSettings, train_and_evaluate
+from formcast.models.store import load_model_bundle, save_model_bundle
+from formcast.operators.brackets import forecast_brackets
+from formcast.operators.form import rolling_features, team_snapshot
+from formcast.operators.matchups import score_matchups
+from formcast.operators.splits import temporal_split
+from formcast.operators.training_set import build_training_set, feature_matrix
+from formcast.packing import unpack
+from formcast.session import build_session, materialize
+
+__all__ = [
+    "Bundle",
+    "EnsembleSettings",
+    "build_session",
+    "build_training_set",
+    "feature_matrix",
+    "forecast_brackets",
+    "load_model_bundle",
+    "materialize",
+    "rolling_features",
+    "save_model_bundle",
+    "score_matchups",
+    "team_snapshot",
+    "temporal_split",
+    "train_and_evaluate",
+    "unpack",
+]

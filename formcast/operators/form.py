@@ -162,9 +162,8 @@ def form_by_metric(form: DataFrame) -> DataFrame:
     metrics = F.lit([name.removeprefix("s_") for name in season_means]).cast("array<string>")
     rows = form.select("*", F.posexplode(metrics).alias("slot", "metric"))
     first = F.col("slot") * len(columns)
-    return rows.withColumns({name: F.col(FORM_MEANS)[first + n] for n, name in enumerate(columns)}).drop(
-        FORM_MEANS, "slot"
-    )
+    means = {name: F.col(FORM_MEANS)[first + n] for n, name in enumerate(columns)}
+    return rows.withColumns(means).drop(FORM_MEANS, "slot")
 
 
 def allowed_form(stats: DataFrame, metrics: Sequence[str]) -> DataFrame:

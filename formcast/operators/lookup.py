@@ -14,7 +14,8 @@ from formcast.session import materialize_with
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-# A key with more rows than this is split, up to a number of keys that is itself safe to broadcast.
+# A key with more rows than this is split. The list of such keys is broadcast, so only the largest
+# are on it; any others join unsplit, and each then holds at most 1 / MAX_HOT_KEYS of the rows.
 ROWS_PER_PART = 100_000
 MAX_HOT_KEYS = 100_000
 

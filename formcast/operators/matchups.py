@@ -43,16 +43,14 @@ def serving_inputs(games: DataFrame, feature_cols: Sequence[str], fill_first: bo
     return arrange(inputs, feature_cols)
 
 
-def matchup_features(
-    matchups: DataFrame, snapshot: DataFrame, feature_cols: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
+def matchup_features(matchups: DataFrame, snapshot: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
     """Add the model input `features` to each matchup whose teams are both in the snapshot."""
-    return serving_inputs(attach_snapshots(matchups, snapshot, by=by), feature_cols).drop("home_form", "away_form")
+    return serving_inputs(attach_snapshots(matchups, snapshot), feature_cols).drop("home_form", "away_form")
 
 
 def score_matchups(matchups: DataFrame, snapshot: DataFrame, bundle: Bundle, by: Sequence[str] = ()) -> DataFrame:
     """Add `p_raw` and `p_home` to each matchup whose teams are both in the snapshot."""
-    return calibrated_prob(bundle, matchup_features(matchups, snapshot, bundle.inputs, by)).drop(FEATURES)
+    return _score_forms(attach_snapshots(matchups, snapshot, by=by), bundle)
 
 
 def answer_matchups(matchups: DataFrame, snapshot: DataFrame | Lookup, bundle: Bundle) -> DataFrame:
@@ -66,11 +64,8 @@ def answer_matchups(matchups: DataFrame, snapshot: DataFrame | Lookup, bundle: B
         .otherwise(SCORED)
     )
     missing = F.filter(F.array("home_team", "away_team"), lambda _, side: F.array(no_home, no_away)[side])
-    probs = {name: F.when(~no_home & ~no_away, F.col(name)) for name in ("p_raw", "p_home")}
-    scored = calibrated_prob(bundle, serving_inputs(games, bundle.inputs))
-    return scored.withColumns({"status": status, "missing_teams": missing, **probs}).drop(
-        FEATURES, "home_form", "away_form"
-    )
+    probs = {name: F.when(F.col("status") == SCORED, F.col(name)) for name in ("p_raw", "p_home")}
+    return _score_forms(games.withColumns({"status": status, "missing_teams": missing}), bundle).withColumns(probs)
 
 
 def score_as_of(matchups: DataFrame, history: DataFrame, bundle: Bundle) -> DataFrame:
@@ -84,7 +79,7 @@ def score_as_of(matchups: DataFrame, history: DataFrame, bundle: Bundle) -> Data
         has_ended = F.coalesce(F.col(f"{side}_valid_to") <= asked, F.lit(False))
         games = games.where((F.col(f"{side}_valid_from") <= asked) & ~has_ended)
         games = games.drop(f"{side}_valid_from", f"{side}_valid_to")
-    return calibrated_prob(bundle, serving_inputs(games, bundle.inputs)).drop(FEATURES, "home_form", "away_form")
+    return _score_forms(games, bundle)
 
 
 def pick_winner(scored: DataFrame) -> DataFrame:
@@ -127,3 +122,7 @@ def largest_effects(games: DataFrame, bundle: Bundle, top: int) -> DataFrame:
         *games.drop(FEATURES).columns, F.posexplode(F.slice(F.sort_array(entries), 1, top)).alias("place", "entry")
     )
     return ranked.select("*", (F.col("place") + 1).alias("effect_rank"), "entry.*").drop("place", "entry", "order")
+
+
+def _score_forms(games: DataFrame, bundle: Bundle) -> DataFrame:
+    return calibrated_prob(bundle, serving_inputs(games, bundle.inputs)).drop(FEATURES, "home_form", "away_form")

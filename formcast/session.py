@@ -23,32 +23,38 @@ TUNING = {
 
 RECOMMENDED_SETTINGS = {
     **TUNING,
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python line of every column expression about doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state has one entry per team or game, which need not fit the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These only take effect when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of a column expression costs several calls to the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session that has the recommended settings; `settings` override them."""
+    """Start or join a session with `settings`, and the recommended ones where nothing else is set."""
     builder = SparkSession.builder.appName("formcast")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    tune_session(spark, RECOMMENDED_SETTINGS)
+    return spark
 
 
-def tune_session(spark: SparkSession) -> None:
-    """Give a session that was started elsewhere those `TUNING` settings that nobody has set."""
-    for name, value in TUNING.items():
+def tune_session(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> None:
+    """Give a running session those of the settings that nobody has set."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
