@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from formcast.packing import quoted
 from formcast.schema import SIDES
@@ -72,7 +72,9 @@ def _size(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_size(value[field.name], field.dataType) for field in kind), start=F.lit(16))
     if isinstance(kind, ArrayType):
-        return 24 + 8 * F.coalesce(F.array_size(value), F.lit(0))
-    if isinstance(kind, StringType):
+        elements = F.aggregate(value, F.lit(0).cast("long"), lambda total, one: total + _size(one, kind.elementType))
+        is_flat = isinstance(kind.elementType, NumericType)
+        return 24 + F.coalesce(8 * F.array_size(value) if is_flat else elements, F.lit(0))
+    if isinstance(kind, StringType | BinaryType):
         return 16 + F.coalesce(F.octet_length(value), F.lit(0))
     return F.lit(8)
