@@ -50,13 +50,14 @@ _SUMS = "digest binary, n_predicted long, weight long"
 class ModelSettings:
     """A word is modelled by itself if it makes up `min_word_share` of its language and occurs `min_word_count`
     times. Rarer words form one class, whose probability they share equally. N-grams of the highest order that
-    occur less than `min_gram_count` times give their mass to the back-off, so that a text does not vouch for itself.
+    occur less than `min_gram_count` times give their mass to the back-off. The two counts keep a text and its
+    near copies from vouching for each other.
     """
 
     order: int = 3
     min_word_share: float = 1e-4
-    min_word_count: int = 5
-    min_gram_count: int = 3
+    min_word_count: int = 50
+    min_gram_count: int = 10
 
     @property
     def word_bits(self) -> int:

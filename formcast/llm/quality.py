@@ -37,7 +37,7 @@ class Bands:
     """
 
     lower_ratio: float = 2.0
-    upper_ratio: float = 2.0
+    upper_ratio: float = 1.5
     n_errors: float = 3.0
 
 
