@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from formcast.plans import season
+from formcast.plans import refresh, season
 from formcast.plans.evaluation import jobs as evaluation
 from formcast.plans.features import jobs as features
 from formcast.plans.forecasts import jobs as forecasts
@@ -23,6 +23,7 @@ from formcast.streaming import jobs as streaming
 
 JOB_MODULES = (
     season,
+    refresh,
     ingestion,
     quality,
     features,

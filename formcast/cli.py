@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import is_dataclass, replace
 
 from formcast.catalog import JOBS
+from formcast.models.ensemble import EnsembleSettings
 from formcast.plans.season import STAGES, SeasonRun
 from formcast.schema import LANDED_SEASONS
 from formcast.session import build_session
@@ -25,7 +26,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
     elif args.command == "stage":
-        SeasonRun(build_session(), args.data_dir, args.out_dir, args.seasons).run(args.stage)
+        settings = _override(EnsembleSettings(), args.settings)
+        SeasonRun(build_session(), args.data_dir, args.out_dir, args.seasons, settings, args.strict).run(args.stage)
     else:
         job, given = JOBS[args.job], dict(args.options)
         defaults = job.__kwdefaults__ or {}
@@ -55,6 +57,8 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("data_dir", help="folder of the input tables")
     stage.add_argument("out_dir", help="folder that holds the output of all stages")
     stage.add_argument("--seasons", type=int, nargs="+", default=LANDED_SEASONS)
+    stage.add_argument("--settings", type=json.loads, default={}, help="changes to the model settings, as JSON")
+    stage.add_argument("--strict", action="store_true", help="fail if a bracket's entrant has no snapshot")
     return parser
 
 

@@ -107,7 +107,7 @@ def elo_of_circuit(games: pd.DataFrame, start: float, step: float, spread: float
     return games[["season", "week", "home_team", "away_team"]].assign(home_rating=before[0], away_rating=before[1])
 
 
-def margin_edges_of_circuit(games: pd.DataFrame, tolerance: float) -> pd.DataFrame:
+def margin_edges_of_circuit(games: pd.DataFrame, tolerance: float, max_steps: int) -> pd.DataFrame:
     """Solve one season's ridge regression of margins on teams by conjugate gradients."""
     (home, away), n_teams = _team_numbers(games)
     n_games = np.bincount(np.concatenate([home, away]))
@@ -115,7 +115,9 @@ def margin_edges_of_circuit(games: pd.DataFrame, tolerance: float) -> pd.DataFra
     residual = _net_per_team(home, away, games["margin"].to_numpy(), n_teams)
     direction = residual / (n_games + 1)
     energy = residual @ direction
-    while np.abs(residual).max() > tolerance:
+    for _ in range(max_steps):
+        if np.abs(residual).max() <= tolerance:
+            break
         image = direction + _net_per_team(home, away, direction[home] - direction[away], n_teams)
         stride = energy / (direction @ image)
         edge += stride * direction
@@ -123,6 +125,8 @@ def margin_edges_of_circuit(games: pd.DataFrame, tolerance: float) -> pd.DataFra
         scaled = residual / (n_games + 1)
         energy, previous = residual @ scaled, energy
         direction = scaled + energy / previous * direction
+    else:
+        raise RuntimeError(f"the ratings did not converge in {max_steps} steps")
     teams = pd.concat([games["home_team"], games["away_team"]]).unique()
     return pd.DataFrame({"season": games["season"].iloc[0], "team": teams, "n_games": n_games, "edge": edge})
 

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.models.linear import LinearModel
-from formcast.operators.feature_stats import feature_scales
-from formcast.packing import FEATURES, constant_array, packed_names, with_packed
+from formcast.operators.feature_stats import fit_scales, scale_features
+from formcast.packing import FEATURES, packed_names
 from formcast.schema import LABEL
 
 MAX_ITERATIONS = 10_000
@@ -27,6 +27,7 @@ _TOLERANCE = 1e-6
 
 # A prior game's loss differs from the quadratic penalty by a share of (weight * _NUDGE)^2 / 24.
 _NUDGE = 1e-4
+_DRAW = 0.5
 
 
 def count_games(train: DataFrame) -> int:
@@ -37,25 +38,12 @@ def count_games(train: DataFrame) -> int:
     return n_games
 
 
-def fit_scales(train: DataFrame) -> dict[str, float]:
-    """Each feature's divisor: its standard deviation over the games, or 1 if it is constant."""
-    return dict(feature_scales(train).select("feature", "scale").collect())
-
-
-def scale_features(games: DataFrame, scales: Mapping[str, float]) -> DataFrame:
-    """Divide every feature by its scale, without centring."""
-    names = packed_names(games)
-    divisors = constant_array(scales[name] for name in names)
-    return with_packed(games, FEATURES, F.zip_with(FEATURES, divisors, lambda value, scale: value / scale), names)
-
-
 def fit_logistic(train: DataFrame, penalty: float = 1.0, scales: Mapping[str, float] | None = None) -> LinearModel:
     """Minimise the games' summed log loss plus `penalty` times half the squared scaled weights.
 
     The intercept is not penalised. `scales` default to those of `train`, and are folded into the
-    returned weights. `train` is read several times, so it should be materialized.
+    returned weights. `train` is read once for the scales and once into the solver's cache.
     """
-    count_games(train)
     names = packed_names(train)
     scales = scales or fit_scales(train)
     games = scale_features(train, scales).select(
@@ -68,6 +56,7 @@ def fit_logistic(train: DataFrame, penalty: float = 1.0, scales: Mapping[str, fl
     )
     rows = games.unionByName(_prior_games(train.sparkSession, len(names), penalty)).persist()
     try:
+        count_games(rows.where(F.col("label") != _DRAW).withColumnRenamed("label", LABEL))
         *weights, intercept = solver.fit(rows).coefficients.toArray().tolist()
     finally:
         rows.unpersist()
@@ -80,6 +69,6 @@ def _prior_games(spark: SparkSession, n_features: int, penalty: float) -> DataFr
     inputs = F.transform(slots, lambda slot: F.when(slot == F.col("id"), _NUDGE).otherwise(0.0))
     return spark.range(0, n_features, numPartitions=1).select(
         array_to_vector(inputs).alias("features"),
-        F.lit(0.5).alias("label"),
+        F.lit(_DRAW).alias("label"),
         F.lit(4 * penalty / _NUDGE**2).alias("weight"),
     )

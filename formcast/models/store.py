@@ -8,8 +8,9 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import partial, reduce
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from formcast.models.bundle import Bundle, Model
 from formcast.models.linear import Calibrator, LinearModel
 from formcast.models.trees import TreeModel
+from formcast.session import run_together
 from formcast.sources.folders import read_text, write_text
 
 PARTS = ("models", "calibrator", "feature_cols")
@@ -37,7 +39,7 @@ def save_model_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
     loadable until this one is complete.
     """
     manifest = {
-        "models": {name: _save_model(model, path) for name, model in bundle.models.items()},
+        "models": {name: _save_model(spark, model, path) for name, model in bundle.models.items()},
         "calibrator": asdict(bundle.calibrator),
         "feature_cols": list(bundle.feature_cols),
     }
@@ -48,7 +50,7 @@ def load_model_bundle(spark: SparkSession, path: str) -> Bundle:
     """Load a saved bundle. If a part is absent, raise a KeyError that lists the parts found."""
     manifest = json.loads(read_text(spark, f"{path}/{_MANIFEST}") or "{}")
     _require_parts(manifest, f"the bundle at {path}")
-    models = {name: _load_model(entry, path) for name, entry in manifest["models"].items()}
+    models = {name: _load_model(spark, entry, path) for name, entry in manifest["models"].items()}
     return Bundle(models, Calibrator(**manifest["calibrator"]), manifest["feature_cols"])
 
 
@@ -60,6 +62,20 @@ def registered_bundle(terms: DataFrame, features: DataFrame, name: str) -> Bundl
     return Bundle(**parts)
 
 
+def registered_models(terms: DataFrame, name: str) -> Bundle:
+    """Load a bundle's models and calibrator alone. Their weights name their inputs, so they can score games."""
+    parts = _registered_parts(terms.where(F.col("bundle") == name)).get(name, {})
+    _require_parts(parts, f"bundle {name}", ("models", "calibrator"))
+    return Bundle(**parts)
+
+
+def registered_features(features: DataFrame, name: str) -> list[str]:
+    """Load a bundle's saved feature order alone."""
+    parts = _registered_parts(features.where(F.col("bundle") == name)).get(name, {})
+    _require_parts(parts, f"bundle {name}", ("feature_cols",))
+    return parts["feature_cols"]
+
+
 def loadable_bundles(terms: DataFrame, features: DataFrame) -> dict[str, Bundle]:
     """Load every bundle of the registry that has all of its parts."""
     return {name: Bundle(**parts) for name, parts in _registered_parts(terms, features).items() if all(parts.values())}
@@ -82,14 +98,15 @@ def check_bundles(terms: DataFrame, features: DataFrame) -> DataFrame:
     return counts.withColumns({"found": found, "loadable": F.least(*sizes) > 0}).drop("n_calibrator_terms")
 
 
-def _require_parts(parts: Mapping, what: str) -> None:
-    found = [part for part in PARTS if parts.get(part)]
-    if len(found) < len(PARTS):
-        raise KeyError(f"{what} needs {', '.join(PARTS)}; found: {', '.join(found) or 'nothing'}")
+def _require_parts(parts: Mapping, what: str, needed: Sequence[str] = PARTS) -> None:
+    found = [part for part in needed if parts.get(part)]
+    if len(found) < len(needed):
+        raise KeyError(f"{what} needs {', '.join(needed)}; found: {', '.join(found) or 'nothing'}")
 
 
-def _registered_parts(terms: DataFrame, features: DataFrame) -> dict[str, dict]:
-    registry = terms.unionByName(features, allowMissingColumns=True)
+def _registered_parts(*tables: DataFrame) -> dict[str, dict]:
+    registry = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+    registry = registry.withColumns(dict.fromkeys({"slot", "component", "term"} - set(registry.columns), F.lit(None)))
     rows = registry.coalesce(1).take(MAX_REGISTRY_ROWS + 1)
     if len(rows) > MAX_REGISTRY_ROWS:
         raise ValueError(f"cannot load more than {MAX_REGISTRY_ROWS} registry rows at once; choose fewer bundles")
@@ -110,16 +127,17 @@ def _registered_parts(terms: DataFrame, features: DataFrame) -> dict[str, dict]:
     return dict(bundles)
 
 
-def _save_model(model: Model, path: str) -> dict:
+def _save_model(spark: SparkSession, model: Model, path: str) -> dict:
     if isinstance(model, LinearModel):
         return {"kind": "linear", "intercept": model.intercept, "weights": dict(model.weights)}
-    kind = next(kind for kind, cls in _TREE_KINDS.items() if isinstance(model.trees, cls))
-    folder = f"{kind}-{uuid.uuid4().hex}"
-    model.trees.save(f"{path}/{folder}")
-    return {"kind": kind, "folder": folder, "feature_names": list(model.feature_names)}
+    kind = next(kind for kind, cls in _TREE_KINDS.items() if isinstance(model.groves[0], cls))
+    folders = [f"{kind}-{uuid.uuid4().hex}" for _ in model.groves]
+    run_together(spark, [partial(grove.save, f"{path}/{folder}") for grove, folder in zip(model.groves, folders)])
+    return {"kind": kind, "folders": folders, "feature_names": list(model.feature_names)}
 
 
-def _load_model(entry: Mapping, path: str) -> Model:
+def _load_model(spark: SparkSession, entry: Mapping, path: str) -> Model:
     if entry["kind"] == "linear":
         return LinearModel(entry["intercept"], entry["weights"])
-    return TreeModel(_TREE_KINDS[entry["kind"]].load(f"{path}/{entry['folder']}"), entry["feature_names"])
+    loads = [partial(_TREE_KINDS[entry["kind"]].load, f"{path}/{folder}") for folder in entry["folders"]]
+    return TreeModel(run_together(spark, loads), entry["feature_names"])

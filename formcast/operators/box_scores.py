@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.operators.games import has_result, label_home_win
+from formcast.operators.lookup import Lookup
 from formcast.schema import GAME, LABEL, SIDES, TEAM_WEEK
 
 REPORTED_METRICS = ("yards", "turnovers")
@@ -26,6 +27,13 @@ def team_reports(stats: DataFrame) -> DataFrame:
     return stats.select(*TEAM_WEEK, "published_at", *REPORTED_METRICS)
 
 
+def games_of(results: DataFrame, team_weeks: DataFrame) -> DataFrame:
+    """The games in which one of the (season, week, team) rows played, on either side."""
+    wanted = Lookup(team_weeks.distinct().withColumn("is_wanted", F.lit(True)))
+    games = wanted.attach_sides(results, ["season", "week"], "left")
+    return games.where("home_is_wanted OR away_is_wanted").select(*results.columns)
+
+
 def reported_games(results: DataFrame, reports: DataFrame) -> DataFrame:
     """The games whose two box scores both came in time, with `ready_at` for when the second did."""
     for side in SIDES:

@@ -15,11 +15,12 @@ import itertools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formcast.functions.losses import favours_home
 from formcast.functions.numbers import comparable
 from formcast.models.bundle import Bundle
 from formcast.operators.games import each_team, has_result
 from formcast.operators.lookup import Lookup
-from formcast.operators.matchups import percentage, pick_winner, score_matchups
+from formcast.operators.matchups import percentage, pick_winner, require_scored, score_matchups
 from formcast.schema import FINAL, GAME, SEMIFINAL, SIDES
 
 OK = "ok"
@@ -29,8 +30,6 @@ SEATS = ("home_0", "away_0", "home_1", "away_1")
 _SEMIFINALS = (SEATS[:2], SEATS[2:])
 _FINALS = tuple(itertools.product(*_SEMIFINALS))
 
-_TEAMS_NAMED_IN_ERRORS = 20
-
 
 def bracket_entrants(brackets: DataFrame) -> DataFrame:
     """The distinct (bracket_id, team) pairs, without null teams."""
@@ -44,10 +43,7 @@ def missing_entrants(entrants: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def require_known_entrants(brackets: DataFrame, snapshot: DataFrame) -> None:
     """Raise a ValueError naming unknown teams, for callers that must not skip any bracket."""
-    missing = missing_entrants(bracket_entrants(brackets), snapshot).select("team").distinct()
-    teams = [row.team for row in missing.orderBy("team").take(_TEAMS_NAMED_IN_ERRORS)]
-    if teams:
-        raise ValueError(f"the snapshot lacks entrants, among them: {', '.join(teams)}")
+    require_scored(missing_entrants(bracket_entrants(brackets), snapshot).selectExpr("array(team) AS missing_teams"))
 
 
 def check_brackets(brackets: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -205,6 +201,22 @@ def bracket_picks(scored_draws: DataFrame) -> DataFrame:
     return semifinals.select("bracket_id", "stage", "pick", "win_pct").unionByName(title)
 
 
+def picks_from_odds(odds: DataFrame, draws: DataFrame) -> DataFrame:
+    """The `bracket_picks` behind ranked title odds, as one row per bracket."""
+    teams = odds.join(draws, "bracket_id")
+    reach, is_home = F.col("reach_prob"), F.col("team").isin(F.col("home_0"), F.col("home_1"))
+    p_home = F.max(F.when(is_home, reach)).over(Window.partitionBy("bracket_id", "side"))
+    teams = teams.withColumn("is_picked", favours_home(p_home) == is_home)
+    picks = [(F.col("is_picked") & (F.col("side") == n), f"pick_{n}", reach, f"pct_{n}") for n in (0, 1)]
+    picks.append((F.col("title_rank") == 1, "favourite", F.col("title_prob"), "title_pct"))
+    columns = [
+        F.max(F.when(is_chosen, value)).alias(name)
+        for is_chosen, team_name, prob, pct_name in picks
+        for name, value in ((team_name, F.col("team")), (pct_name, percentage(prob)))
+    ]
+    return teams.groupBy("bracket_id").agg(*columns)
+
+
 def neutral_title_odds(draws: DataFrame, snapshot: DataFrame, bundle: Bundle) -> DataFrame:
     """Title odds with either side's finalist in the home slot, and the mean of the two.
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.functions.numbers import COMPARED_DECIMALS, comparable
 from formcast.operators.ordering import running_totals
 from formcast.operators.splits import TRAIN, VAL
-from formcast.packing import FEATURES, constant_array, name_of_slot, packed_names
+from formcast.packing import FEATURES, constant_array, name_of_slot, packed_names, with_packed
 from formcast.schema import LABEL
 from formcast.session import materialize, settings_changed, shuffle_partitions
 from formcast.sources.tables import summary_table
@@ -37,6 +39,25 @@ def feature_scales(games: DataFrame) -> DataFrame:
     return scales.fillna({"n_train": 0, "scale": 1.0})
 
 
+def fit_scales(games: DataFrame) -> dict[str, float]:
+    """The `feature_scales` by name, from one pass that keeps each game's features together."""
+    names = packed_names(games)
+    if games.isEmpty():
+        return dict.fromkeys(names, 1.0)
+    summary = Summarizer.metrics("count", "variance", "min", "max").summary(array_to_vector(FEATURES))
+    n_games, *vectors = games.agg(summary).first()[0]
+    variance, low, high = (vector.toArray() for vector in vectors)
+    scales = np.sqrt(variance * (n_games - 1) / n_games)
+    return dict(zip(names, np.where((low < high) & (scales > 0), scales, 1.0).tolist()))
+
+
+def scale_features(games: DataFrame, scales: Mapping[str, float]) -> DataFrame:
+    """Divide every feature by its scale, without centring."""
+    names = packed_names(games)
+    divisors = constant_array(scales[name] for name in names)
+    return with_packed(games, FEATURES, F.zip_with(FEATURES, divisors, lambda value, scale: value / scale), names)
+
+
 def label_correlations(games: DataFrame) -> DataFrame:
     """Each feature's Pearson correlation with `home_win`; null if either does not vary."""
     correlation = F.try_divide(F.covar_pop("value", LABEL), F.stddev_pop("value") * F.stddev_pop(LABEL))
@@ -52,11 +73,13 @@ def label_correlations(games: DataFrame) -> DataFrame:
 def correlated_pairs(games: DataFrame, threshold: float) -> DataFrame:
     """The pairs of features whose correlation is at least `threshold` in size.
 
-    MLlib sums one Gram matrix per task, so only features-by-features numbers leave the executors.
+    MLlib sums one Gram matrix per task, so only features-by-features numbers leave the executors. It
+    takes a tiny variance for none, so the features are scaled first.
     """
     names, pairs = packed_names(games), []
-    vectors = materialize(games.select(array_to_vector(FEATURES).alias("vector")))
-    if len(vectors.take(2)) == 2:
+    games = materialize(games.select(FEATURES))
+    if len(games.take(2)) == 2:
+        vectors = scale_features(games, fit_scales(games)).select(array_to_vector(FEATURES).alias("vector"))
         matrix = Correlation.corr(vectors, "vector").first()[0].toArray()
         strong = np.triu(np.abs(matrix.round(COMPARED_DECIMALS)) >= threshold, k=1)
         pairs = [(*sorted((names[a], names[b])), float(matrix[a, b])) for a, b in np.argwhere(strong)]

@@ -18,6 +18,8 @@ from formcast.schema import SIDES
 
 SCORED = "scored"
 
+_TEAMS_NAMED_IN_ERRORS = 20
+
 
 def form_lookup(snapshot: DataFrame | Lookup, by: Sequence[str] = ()) -> Lookup:
     """Prepare a snapshot for scoring. Doing so once pays off when many tables are scored from it."""
@@ -68,6 +70,14 @@ def answer_matchups(matchups: DataFrame, snapshot: DataFrame | Lookup, bundle: B
     return _score_forms(games.withColumns({"status": status, "missing_teams": missing}), bundle).withColumns(probs)
 
 
+def require_scored(unscored: DataFrame) -> None:
+    """Raise a ValueError naming the rows' `missing_teams`, for callers that must not skip any game."""
+    missing = unscored.select(F.explode("missing_teams").alias("team")).distinct()
+    teams = [str(row.team) for row in missing.orderBy("team").take(_TEAMS_NAMED_IN_ERRORS)]
+    if teams:
+        raise ValueError(f"the snapshot lacks teams, among them: {', '.join(teams)}")
+
+
 def score_as_of(matchups: DataFrame, history: DataFrame, bundle: Bundle) -> DataFrame:
     """Score each request from the rows of `form.snapshot_history` that held at its `requested_at`.
 

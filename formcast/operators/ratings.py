@@ -6,7 +6,7 @@ Larger ones take the same steps as joins and aggregates over the cluster, and ge
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from formcast.kernels import elo_of_circuit, margin_edges_of_circuit
 from formcast.operators.circuits import MAX_GAMES_PER_TASK, split_circuits
 from formcast.operators.games import contested_games
 from formcast.schema import GAME, SIDES, TEAM_SEASON
-from formcast.session import carry_over, materialize, materialize_with, output_folder
+from formcast.session import carry_over_with, materialize, output_folder
 from formcast.sources.tables import write_table
 
 # A new team's rating, the most that one game can move it, and the gap that means ten-to-one odds.
@@ -25,6 +25,7 @@ AVERAGE_RATING = 100.0
 
 # No rating can be further from the exact solution than the greatest residual.
 RESIDUAL_TOLERANCE = 1e-9
+MAX_STEPS = 10_000
 
 
 def elo_ratings(schedules: DataFrame, max_games_per_task: int = MAX_GAMES_PER_TASK) -> DataFrame:
@@ -49,63 +50,72 @@ def _elo_chance() -> Column:
 
 
 def _elo_week_by_week(games: DataFrame) -> DataFrame:
-    """Store the games by week, so that each step reads only its own games and one row per team."""
-    spark = games.sparkSession
-    games = write_table(games.hint("rebalance", "season", "week"), output_folder(spark, "elo"), ("season", "week"))
+    """Each week is one write, of its rated games and of all teams' ratings before it. It reads only the week before."""
+    spark, folder = games.sparkSession, output_folder(games.sparkSession, "elo")
+    games = write_table(games.hint("rebalance", "season", "week"), f"{folder}/games", ("season", "week"))
     ratings = games.where(F.lit(False)).select(F.col("home_team").alias("team"), F.lit(0.0).alias("gained"))
     change = ELO_STEP * (F.col("result") - _elo_chance())
-    weeks = []
-    for season, week in sorted(games.select("season", "week").distinct().collect()):
+    gains = F.stack(F.lit(3), "team", "gained", "home_team", change, "away_team", -change).alias("team", "gained")
+    for step, (season, week) in enumerate(sorted(games.select("season", "week").distinct().collect())):
         rated = games.where((F.col("season") == season) & (F.col("week") == week))
         for side in SIDES:
-            rated = rated.join(ratings.withColumnRenamed("team", f"{side}_team"), f"{side}_team", "left")
-            rated = rated.withColumn(f"{side}_rating", ELO_START + F.coalesce("gained", F.lit(0.0))).drop("gained")
-        rated = materialize(rated)
-        weeks.append(rated.drop("result"))
-        changes = rated.select(F.stack(F.lit(2), "home_team", change, "away_team", -change).alias("team", "gained"))
-        ratings = carry_over(ratings.unionByName(changes).groupBy("team").agg(F.sum("gained").alias("gained")))
-    return reduce(DataFrame.unionByName, weeks)
-
-
-def margin_ratings(schedules: DataFrame, max_games_per_task: int = MAX_GAMES_PER_TASK) -> DataFrame:
+            rated = rated.join(ratings.toDF(f"{side}_team", f"{side}_rating"), f"{side}_team", "left")
+        totals = {f"{side}_rating": ELO_START + F.coalesce(f"{side}_rating", F.lit(0.0)) for side in SIDES}
+        state = rated.withColumns(totals).unionByName(ratings, allowMissingColumns=True)
+        state.write.parquet(f"{folder}/steps/step={step}")
+        reader = spark.read.schema(state.schema)
+        ratings = reader.parquet(f"{folder}/steps/step={step}").select(gains).where("team IS NOT NULL")
+        ratings = ratings.groupBy("team").agg(F.sum("gained").alias("gained"))
+    return reader.parquet(f"{folder}/steps").where("team IS NULL").select(*GAME, "home_rating", "away_rating")
+
+
+def margin_ratings(
+    schedules: DataFrame, max_games_per_task: int = MAX_GAMES_PER_TASK, max_steps: int = MAX_STEPS
+) -> DataFrame:
     """Rate teams per season so that rating gaps predict regular-season margins in points.
 
     The ratings minimise the squared errors of those predictions plus each rating's squared distance
-    from the average, which makes them unique and pulls teams with few games towards the middle.
+    from the average, which makes them unique and pulls teams with few games towards the middle. A solver
+    that has not converged after `max_steps` raises an error.
     """
     games = contested_games(schedules).select("season", "league", "home_team", "away_team", "margin")
     small, large = split_circuits(games, max_games_per_task, within=["season"])
     edges = small.groupBy("circuit").applyInPandas(
-        lambda circuit: margin_edges_of_circuit(circuit, RESIDUAL_TOLERANCE),
+        lambda circuit: margin_edges_of_circuit(circuit, RESIDUAL_TOLERANCE, max_steps),
         games.select("season").schema.add("team", "string").add("n_games", "long").add("edge", "double"),
     )
     if large is not None:
-        edges = edges.unionByName(_margin_edges_by_joins(large))
+        edges = edges.unionByName(_margin_edges_by_joins(large, max_steps))
     return edges.select(*TEAM_SEASON, "n_games", (AVERAGE_RATING + F.col("edge")).alias("rating"))
 
 
-def _margin_edges_by_joins(games: DataFrame) -> DataFrame:
-    """Conjugate gradients with one row per team as the vectors, and a join as the matrix product."""
+def _margin_edges_by_joins(games: DataFrame, max_steps: int) -> DataFrame:
+    """Conjugate gradients with one row per team as the vectors, and a join as the matrix product.
+
+    In the arrangement of Chronopoulos and Gear (1989), a step needs its sums at one moment, so it is one action.
+    """
     margin = F.col("margin")
     views = F.stack(F.lit(2), "home_team", "away_team", margin, "away_team", "home_team", -margin)
     pairs = games.select("season", views.alias("team", "opponent", "margin")).groupBy(*TEAM_SEASON, "opponent")
     pairs = materialize(pairs.agg(F.count("*").alias("n_met"), F.sum(margin).alias("margin")))
-
-    residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("n_games") + 1
-    progress = (F.sum(residual * residual / diagonal), F.max(F.abs(residual)))
-    start = pairs.groupBy(*TEAM_SEASON).agg(F.sum("n_met").alias("n_games"), F.sum(margin).alias("residual"))
-    state, energy, worst = materialize_with(start.withColumns({"edge": F.lit(0.0), "direction": F.lit(0.0)}), *progress)
-    previous = energy
-    while worst > RESIDUAL_TOLERANCE:
-        state = state.withColumn("direction", residual / diagonal + energy / previous * direction)
-        theirs = state.select("season", F.col("team").alias("opponent"), "direction")
-        pulls = pairs.join(theirs, ["season", "opponent"]).groupBy(*TEAM_SEASON)
-        pulled = state.join(pulls.agg(F.sum(F.col("n_met") * direction).alias("pull")), list(TEAM_SEASON))
-        image = diagonal * direction - F.col("pull")
-        pulled = carry_over(pulled)
-        (curvature,) = pulled.agg(F.sum(direction * image)).first()
-        stride, previous = energy / curvature, energy
+    state = pairs.groupBy(*TEAM_SEASON).agg(F.sum("n_met").alias("n_games"), F.sum(margin).alias("residual"))
+    state = state.withColumns(dict.fromkeys(("edge", "direction", "image"), F.lit(0.0)))
+
+    residual = F.col("residual")
+    scaled, scaled_image = residual / (F.col("n_games") + 1), residual - F.col("pull")
+    sums = (F.sum(residual * scaled), F.sum(scaled_image * scaled), F.max(F.abs(residual)))
+    gathered = [F.sum(name).alias(name) for name in (*state.drop(*TEAM_SEASON).columns, "pull")]
+    previous_energy, stride = math.inf, 1.0
+    for _ in range(max_steps):
+        theirs = state.select("season", F.col("team").alias("opponent"), scaled.alias("scaled"))
+        pulls = pairs.join(theirs, ["season", "opponent"]).selectExpr(*TEAM_SEASON, "n_met * scaled AS pull")
+        pulled = state.unionByName(pulls, allowMissingColumns=True).groupBy(*TEAM_SEASON).agg(*gathered)
+        state, energy, curvature, worst = carry_over_with(pulled, *sums)
+        if worst <= RESIDUAL_TOLERANCE:
+            return state.select(*TEAM_SEASON, "n_games", "edge")
+        kept, previous_energy = energy / previous_energy, energy
+        stride = energy / (curvature - kept * energy / stride)
+        direction, image = scaled + kept * F.col("direction"), scaled_image + kept * F.col("image")
         moved = {"edge": F.col("edge") + stride * direction, "residual": residual - stride * image}
-        state = pulled.withColumns(moved).drop("pull")
-        energy, worst = state.agg(*progress).first()
-    return state.select(*TEAM_SEASON, "n_games", "edge")
+        state = state.withColumns({"direction": direction, "image": image, **moved}).drop("pull")
+    raise RuntimeError(f"the ratings did not converge in {max_steps} steps")

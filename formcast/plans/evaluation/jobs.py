@@ -47,19 +47,19 @@ def evaluate_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibration_table(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUNDLE) -> DataFrame:
     """Show whether forecast chances match observed win rates on the held-out games."""
     data = Inputs(spark, data_dir)
-    return evaluation.calibration_table(data.scored_games(data.bundle(bundle)).where(~data.holdout.is_train))
+    return evaluation.calibration_table(data.scored_games(data.models(bundle)).where(~data.holdout.is_train))
 
 
 def ranking_quality(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUNDLE) -> DataFrame:
     """Measure per season how well forecasts separate home wins from other games."""
     data = Inputs(spark, data_dir)
-    return evaluation.ranking_quality(data.scored_games(data.bundle(bundle)))
+    return evaluation.ranking_quality(data.scored_games(data.models(bundle)))
 
 
 def brier_confidence_intervals(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUNDLE) -> DataFrame:
     """Put a 95% bootstrap interval on each season's Brier score, to tell real changes from noise."""
     data = Inputs(spark, data_dir)
-    return evaluation.brier_intervals(data.scored_games(data.bundle(bundle)))
+    return evaluation.brier_intervals(data.scored_games(data.models(bundle)))
 
 
 def train_serve_gap(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUNDLE) -> DataFrame:
@@ -68,7 +68,7 @@ def train_serve_gap(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BU
     Serving has no rest, division or market values, and it fills missing form before subtracting.
     """
     data = Inputs(spark, data_dir)
-    model = data.bundle(bundle)
+    model = data.models(bundle)
     full = calibrated_prob(model, game_inputs(data.games_with_form(model.form)))
     games = full.select(
         "season", LABEL, "home_form", "away_form", F.lit(1).alias("home_field"), F.col("p_home").alias("p_full")
@@ -80,5 +80,5 @@ def train_serve_gap(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BU
 def playoff_backtest(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUNDLE) -> DataFrame:
     """Forecast past playoffs from their semifinals, and show the chance that the real champion was given."""
     data = Inputs(spark, data_dir)
-    model = data.bundle(bundle)
+    model = data.models(bundle)
     return champion_odds(data.schedules, data.snapshot_for(model, season=None), model)

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.models.bundle import calibrated_prob
-from formcast.operators import brackets, knockout, matchups, projections
-from formcast.operators.form import season_stats, snapshot_history
-from formcast.operators.games import completed_games, context_features, upcoming_games
-from formcast.operators.market import market_features
-from formcast.operators.training_set import game_inputs
+from formcast.operators import brackets, knockout, matchups, playoff_race, projections
+from formcast.operators.form import season_stats, snapshot_history, team_snapshot
+from formcast.operators.games import completed_games, contested_games
+from formcast.operators.training_set import form_behind
 from formcast.packing import FEATURES
 from formcast.plans import stages
 from formcast.plans.inputs import Inputs
-from formcast.schema import CURRENT_SEASON, FINAL, GAME, LIVE_BUNDLE, REGULAR
+from formcast.schema import CURRENT_SEASON, GAME, LIVE_BUNDLE, REGULAR
 from formcast.session import materialize, output_folder
 from formcast.sources.tables import write_report
 
@@ -24,9 +22,9 @@ def matchup_features(
 ) -> DataFrame:
     """Build each requested matchup's model input, in the bundle's saved feature order."""
     data = Inputs(spark, data_dir)
-    model = data.bundle(bundle)
-    inputs = matchups.matchup_features(data.requests(), data.snapshot_for(model, season), model.feature_cols)
-    return inputs.select("matchup_id", FEATURES)
+    features = data.feature_order(bundle)
+    snapshot = team_snapshot(data.team_stats, season, only=form_behind(features))
+    return matchups.matchup_features(data.requests(), snapshot, features).select("matchup_id", FEATURES)
 
 
 def score_matchups(
@@ -35,13 +33,19 @@ def score_matchups(
     *,
     season: int = CURRENT_SEASON,
     bundle: str = LIVE_BUNDLE,
+    strict: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Give each requested matchup its home-win probability, and report those with unknown teams."""
+    """Give each requested matchup its home-win probability, and report those with unknown teams.
+
+    With `strict`, an unknown team is an error instead.
+    """
     data = Inputs(spark, data_dir)
     model = data.bundle(bundle)
     answers = materialize(matchups.answer_matchups(data.requests(), data.snapshot_for(model, season), model))
     is_scored = F.col("status") == matchups.SCORED
+    if strict:
+        matchups.require_scored(answers.where(~is_scored))
     report = f"{output_folder(spark, 'score_matchups', out_dir)}/unscored_matchups"
     write_report(answers.where(~is_scored).drop("p_raw", "p_home"), report, "matchups left unscored", "missing_teams")
     return answers.where(is_scored).select("matchup_id", "home_team", "away_team", "p_raw", "p_home")
@@ -52,7 +56,7 @@ def score_matchups_as_of(
 ) -> DataFrame:
     """Reproduce the answer that each request would have had from the statistics known when it was made."""
     data = Inputs(spark, data_dir)
-    model = data.bundle(bundle)
+    model = data.models(bundle)
     scored = matchups.score_as_of(data.requests(), snapshot_history(data.team_stats, season, model.form), model)
     return scored.select("matchup_id", "home_week", "away_week", "p_home")
 
@@ -62,7 +66,7 @@ def explain_matchups(
 ) -> DataFrame:
     """Name the inputs that move each matchup's forecast most."""
     data = Inputs(spark, data_dir)
-    model = data.bundle(bundle)
+    model = data.models(bundle)
     inputs = matchups.matchup_features(data.requests(), data.snapshot_for(model, season), model.inputs)
     effects = matchups.largest_effects(inputs, model, top)
     return effects.select("matchup_id", "effect_rank", "feature", "input_value", "effect")
@@ -72,7 +76,8 @@ def score_upcoming_games(
     spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON, bundle: str = LIVE_BUNDLE
 ) -> DataFrame:
     """Forecast the season's games still without a result, from current form and their real context."""
-    games = _upcoming_forecasts(Inputs(spark, data_dir), season, bundle)
+    data = Inputs(spark, data_dir)
+    games = data.upcoming_forecasts(data.models(bundle), season)
     return matchups.pick_winner(games).select(*GAME, "game_type", "p_home", "pick")
 
 
@@ -81,8 +86,7 @@ def season_win_projection(
 ) -> DataFrame:
     """Give the exact distribution of each team's final number of regular-season wins."""
     data = Inputs(spark, data_dir)
-    counts = (F.col("season") == season) & (F.col("game_type") == REGULAR) & (F.col("home_team") != F.col("away_team"))
-    forecasts = _upcoming_forecasts(data, season, bundle)
+    counts, forecasts = _counts_in_table(season), data.upcoming_forecasts(data.models(bundle), season)
     return projections.win_distribution(completed_games(data.schedules.where(counts)), forecasts.where(counts))
 
 
@@ -96,7 +100,7 @@ def round_robin_strength(
 ) -> DataFrame:
     """Rate each team by the share of neutral games that it would win against the rest of its league."""
     data = Inputs(spark, data_dir)
-    model = data.bundle(bundle)
+    model = data.models(bundle)
     leagues = season_stats(data.team_stats, season).groupBy("team").agg(F.max_by("league", "week").alias("league"))
     return projections.round_robin_shares(data.snapshot_for(model, season).join(leagues, "team"), model, max_error)
 
@@ -107,14 +111,18 @@ def forecast_brackets(
     *,
     season: int = CURRENT_SEASON,
     bundle: str = LIVE_BUNDLE,
+    strict: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Write the team snapshot, and from it the exact ranked title odds of every four-team bracket."""
+    """Write the team snapshot, and from it the exact ranked title odds of every four-team bracket.
+
+    With `strict`, an entrant without a snapshot is an error, and no odds are written.
+    """
     data = Inputs(spark, data_dir)
     model = data.bundle(bundle)
     out = output_folder(spark, "forecast_brackets", out_dir)
     stages.write_snapshot(data.team_stats, season, out)
-    return stages.write_title_odds(data.brackets, model, out)
+    return stages.write_title_odds(data.brackets, model, out, strict)
 
 
 def bracket_paths(
@@ -122,7 +130,7 @@ def bracket_paths(
 ) -> DataFrame:
     """List the eight ways that each four-team bracket can end, with the chance of each."""
     data = Inputs(spark, data_dir)
-    return brackets.bracket_paths(data.scored_draws(data.bundle(bundle), season)).drop("side", "reach_prob")
+    return brackets.bracket_paths(data.scored_draws(data.models(bundle), season)).drop("side", "reach_prob")
 
 
 def bracket_picks(
@@ -130,7 +138,7 @@ def bracket_picks(
 ) -> DataFrame:
     """Pick each bracket's semifinal winners and likeliest champion, with percentages."""
     data = Inputs(spark, data_dir)
-    return brackets.bracket_picks(materialize(data.scored_draws(data.bundle(bundle), season)))
+    return brackets.bracket_picks(materialize(data.scored_draws(data.models(bundle), season)))
 
 
 def neutral_final_odds(
@@ -138,7 +146,7 @@ def neutral_final_odds(
 ) -> DataFrame:
     """Show how title odds depend on which finalist takes the home slot, and give odds free of that choice."""
     data = Inputs(spark, data_dir)
-    model = data.bundle(bundle)
+    model = data.models(bundle)
     return brackets.neutral_title_odds(brackets.four_team_draws(data.brackets), data.snapshot_for(model, season), model)
 
 
@@ -147,13 +155,25 @@ def knockout_round_odds(
 ) -> DataFrame:
     """Give each team's exact chance of surviving every round, in brackets of 4, 8, 16 or more teams."""
     data = Inputs(spark, data_dir)
-    model = data.bundle(bundle)
+    model = data.models(bundle)
     return knockout.round_odds(data.brackets, data.snapshot_for(model, season), model)
 
 
-def _upcoming_forecasts(data: Inputs, season: int, bundle: str) -> DataFrame:
+def playoff_race_odds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    season: int = CURRENT_SEASON,
+    bundle: str = LIVE_BUNDLE,
+    n_outcomes: int = playoff_race.N_OUTCOMES,
+) -> DataFrame:
+    """Give each team's chances of the top seed, its league's playoff and the title, while games remain."""
+    data = Inputs(spark, data_dir)
     model = data.bundle(bundle)
-    at_home = (F.col("game_type") != FINAL).cast("int")
-    games = market_features(context_features(upcoming_games(data.schedules, season), home_field=at_home))
-    form = data.snapshot_for(model, season, include_latest=True)
-    return calibrated_prob(model, game_inputs(matchups.attach_snapshots(games, form)))
+    played = contested_games(data.schedules.where(F.col("season") == season))
+    forecasts = data.upcoming_forecasts(model, season).where(_counts_in_table(season))
+    return playoff_race.playoff_race_odds(played, forecasts, data.snapshot_for(model, season), model, n_outcomes)
+
+
+def _counts_in_table(season: int) -> Column:
+    return (F.col("season") == season) & (F.col("game_type") == REGULAR) & (F.col("home_team") != F.col("away_team"))

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formcast.models.bundle import Bundle, calibrated_prob
-from formcast.models.store import load_model_bundle, registered_bundle
+from formcast.models.store import load_model_bundle, registered_bundle, registered_features, registered_models
 from formcast.operators.brackets import four_team_draws, score_draws
 from formcast.operators.form import rolling_features, season_stats, team_snapshot
-from formcast.operators.games import completed_games
+from formcast.operators.games import completed_games, context_features, upcoming_games
+from formcast.operators.market import market_features
+from formcast.operators.matchups import attach_snapshots
 from formcast.operators.splits import Holdout, find_holdout, tag_split
 from formcast.operators.training_set import attach_side_features, game_inputs, labelled_games, training_matrix
-from formcast.schema import TEAM_SEASON
-from formcast.sources.tables import read_table
+from formcast.schema import FINAL, TEAM_SEASON
+from formcast.sources.tables import read_table, table_version
 
 
 def _table(name: str) -> cached_property:
@@ -45,6 +48,18 @@ class Inputs:
             return load_model_bundle(self.spark, name)
         return registered_bundle(self.model_terms, self.bundle_features, name)
 
+    def models(self, name: str) -> Bundle:
+        """Like `bundle`, for jobs that only score games and so do not need the registry's feature lists."""
+        return self.bundle(name) if "/" in name else registered_models(self.model_terms, name)
+
+    def feature_order(self, name: str) -> Sequence[str]:
+        """A bundle's saved feature order, found without the registry's weights."""
+        return self.bundle(name).feature_cols if "/" in name else registered_features(self.bundle_features, name)
+
+    def version(self, *tables: str) -> str:
+        """A text that changes whenever a file of the named tables does."""
+        return table_version(self.spark, self.data_dir, *tables)
+
     def requests(self) -> DataFrame:
         """The matchup requests, each once."""
         return self.matchups.distinct()
@@ -69,6 +84,13 @@ class Inputs:
         """The training games with their schedule columns and the bundle's `p_raw` and `p_home`."""
         return calibrated_prob(bundle, game_inputs(self.games_with_form(bundle.form)))
 
+    def upcoming_forecasts(self, bundle: Bundle, season: int) -> DataFrame:
+        """The season's games without a result, with `p_home` from both teams' current form."""
+        at_home = (F.col("game_type") != FINAL).cast("int")
+        games = market_features(context_features(upcoming_games(self.schedules, season), home_field=at_home))
+        form = self.snapshot_for(bundle, season, include_latest=True)
+        return calibrated_prob(bundle, game_inputs(attach_snapshots(games, form)))
+
     @cached_property
     def holdout(self) -> Holdout:
         """Which training games are fitted on. The schedule alone decides that."""

@@ -39,7 +39,7 @@ def closing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_vs_market(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUNDLE) -> DataFrame:
     """Compare the model's accuracy with the margin-free market's, per league and season."""
     data = Inputs(spark, data_dir)
-    return evaluation.compare_with_market(data.scored_games(data.bundle(bundle)))
+    return evaluation.compare_with_market(data.scored_games(data.models(bundle)))
 
 
 def market_edge_backtest(
@@ -47,4 +47,4 @@ def market_edge_backtest(
 ) -> DataFrame:
     """Test whether backing the model against the moneyline would have paid, per season and least edge."""
     data = Inputs(spark, data_dir)
-    return evaluation.edge_backtest(data.scored_games(data.bundle(bundle)), min_edges_pct)
+    return evaluation.edge_backtest(data.scored_games(data.models(bundle)), min_edges_pct)

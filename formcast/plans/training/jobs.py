@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from formcast.models import calibration, logistic, studies, trees, uncertainty
 from formcast.models.bundle import Model
-from formcast.models.ensemble import STUDY_ENSEMBLE, EnsembleSettings, fit_bundle
+from formcast.models.ensemble import EnsembleSettings, fit_bundle
 from formcast.models.store import save_model_bundle
 from formcast.models.trees import BoostingSettings, ForestSettings
 from formcast.models.tuning import TreeGrid, tune_trees
@@ -52,7 +52,7 @@ def fit_boosted(spark: SparkSession, data_dir: str, *, settings: BoostingSetting
 
 
 def forest_feature_importance(
-    spark: SparkSession, data_dir: str, *, settings: ForestSettings = STUDY_ENSEMBLE.forest
+    spark: SparkSession, data_dir: str, *, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Rank the features by their share of a random forest's decrease in impurity."""
     forest = trees.fit_forest(materialize(Inputs(spark, data_dir).train_matrix()), settings)
@@ -67,7 +67,7 @@ def fit_calibrator(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUN
     If the 'train' games have only one label there is no curve, and only the counts are filled.
     """
     data = Inputs(spark, data_dir)
-    scored = tag_split(data.scored_games(data.bundle(bundle)), data.holdout.is_train).select("split", LABEL, "p_raw")
+    scored = tag_split(data.scored_games(data.models(bundle)), data.holdout.is_train).select("split", LABEL, "p_raw")
     train_wins = F.count_if((F.col("split") == TRAIN) & (F.col(LABEL) == 1))
     games, n_train, n_val, n_wins = materialize_with(scored, *split_sizes(), train_wins)
     fitted = (None,) * 4
@@ -81,11 +81,11 @@ def fit_calibrator(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUN
 def league_calibrators(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUNDLE) -> DataFrame:
     """Fit a calibrator of its own to each league's 'train' games, however few or many they are."""
     data = Inputs(spark, data_dir)
-    return calibration.fit_calibrators(data.scored_games(data.bundle(bundle)).where(data.holdout.is_train), "league")
+    return calibration.fit_calibrators(data.scored_games(data.models(bundle)).where(data.holdout.is_train), "league")
 
 
 def holdout_calibration(
-    spark: SparkSession, data_dir: str, *, settings: EnsembleSettings = STUDY_ENSEMBLE
+    spark: SparkSession, data_dir: str, *, settings: EnsembleSettings = EnsembleSettings()
 ) -> DataFrame:
     """Compare calibrating the ensemble on its own games with calibrating it on a season it has not seen."""
     return studies.compare_calibrations(_matrix(Inputs(spark, data_dir)), settings)
@@ -125,7 +125,7 @@ def title_odds_intervals(
     *,
     season: int = CURRENT_SEASON,
     n_refits: int = uncertainty.N_REFITS,
-    settings: EnsembleSettings = STUDY_ENSEMBLE,
+    settings: EnsembleSettings = EnsembleSettings(),
 ) -> DataFrame:
     """Put 95% intervals on title odds, by refitting the ensemble to resamples of the training games."""
     data = Inputs(spark, data_dir)

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
@@ -40,6 +40,8 @@ STARTUP_SETTINGS = {
 }
 
 MAX_CONCURRENT_ACTIONS = 8
+# A tree fit is a long chain of small jobs, and so leaves more room for others.
+MAX_CONCURRENT_FITS = 12
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -127,8 +129,18 @@ def carry_over(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def carry_over_with(rows: DataFrame, *aggregates: Column) -> tuple:
+    """Return the carried-over `rows`, of which there must be some, and aggregates taken while they were written."""
+    observation = Observation()
+    named = [aggregate.alias(f"value_{number}") for number, aggregate in enumerate(aggregates)]
+    stored = carry_over(rows.observe(observation, *named))
+    return stored, *[observation.get[f"value_{number}"] for number in range(len(named))]
+
+
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

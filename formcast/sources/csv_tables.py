@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formcast.packing import quoted
-from formcast.sources.folders import read_text, replacing_writer, write_text
+from formcast.sources.folders import read_json, replacing_writer, write_text
 
 _SCHEMA_FILE = "_schema.json"
 
@@ -32,21 +32,34 @@ _NEVER_A_CELL = "\0null\0"
 def write_csv_table(rows: DataFrame, path: str) -> None:
     """Write the rows as a folder of CSV files, in place of any earlier output.
 
-    The schema is stored beside the files, so that readers need not infer it.
+    The schema is stored beside the files, so that readers need not infer it, along with whether any
+    text holds a line break.
     """
+    texts = [F.lit("".join(rows.columns)), *[F.col(quoted(name)) for name, kind in rows.dtypes if kind == "string"]]
+    written = Observation()
+    rows = rows.observe(written, F.count_if(F.concat_ws("", *texts).rlike("[\r\n]")).alias("n_broken"))
     replacing_writer(rows, path).options(**_WRITTEN_DIALECT).csv(path)
-    write_text(rows.sparkSession, f"{path}/{_SCHEMA_FILE}", rows.schema.json())
+    # Read line by line, a row whose only cell is blank would be taken for a blank line.
+    multi_line = len(rows.columns) == 1 or written.get.get("n_broken", 0) > 0
+    layout = {**rows.schema.jsonValue(), "multi_line": multi_line}
+    write_text(rows.sparkSession, f"{path}/{_SCHEMA_FILE}", json.dumps(layout))
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool | None = None
+) -> DataFrame:
     """Read CSV files that share one header. Empty cells are missing.
 
-    Types come from `schema`, else from what `write_csv_table` stored, else from the cells.
+    Types come from `schema`, else from what `write_csv_table` stored, else from the cells. A large file
+    is split over tasks unless its quoted cells hold line breaks. `multi_line` says whether they do; for
+    foreign files it is otherwise found out by a quick pass over their lines.
     """
-    reader = spark.read.option("multiLine", True)
-    stored = read_text(spark, f"{path}/{_SCHEMA_FILE}")
+    stored = read_json(spark, f"{path}/{_SCHEMA_FILE}")
+    if multi_line is None:
+        multi_line = stored["multi_line"] if "multi_line" in stored else _has_open_quotes(spark, path)
+    reader = spark.read.option("multiLine", multi_line)
     if stored:
-        schema = schema or StructType.fromJson(json.loads(stored))
+        schema = schema or StructType.fromJson(stored)
         return reader.options(**_WRITTEN_DIALECT, nullValue=_NEVER_A_CELL).csv(path, schema)
     if schema:
         return reader.options(**_DIALECT, enforceSchema=False).csv(path, schema)
@@ -62,6 +75,12 @@ def blank_missing(rows: DataFrame) -> DataFrame:
     )
 
 
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether some line ends inside a quoted cell, and so has an odd number of quotes."""
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+
+
 def _empty_columns_as_numbers(rows: DataFrame) -> DataFrame:
     """Spark infers text for a column without values, which would drop an untracked metric."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -41,6 +44,22 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the names, lengths and modification times of the files at or below the path."""
+    file_system, location = _locate(spark, path)
+    entries, files = [], file_system.listFiles(location, True)
+    while files.hasNext():
+        status = files.next()
+        entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(json.dumps(sorted(entries)).encode()).hexdigest()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
@@ -71,6 +90,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The object in a small JSON file; empty if the file is absent or was not written to its end."""
+    try:
+        return json.loads(read_text(spark, path) or "")
+    except json.JSONDecodeError:
+        return {}
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from formcast.session import tune_session
 from formcast.sources.csv_tables import read_csv_table
-from formcast.sources.folders import exists, replacing_writer
+from formcast.sources.folders import exists, listing_digest, replacing_writer
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(parquet)
 
 
+def table_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A text that changes whenever a file of one of the named tables is added, removed or written again."""
+    paths = [table_path(data_dir, name, extension) for name in names for extension in ("parquet", "csv")]
+    return " ".join(listing_digest(spark, path) for path in paths if exists(spark, path))
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows in place of any earlier output and return the written table."""
     replacing_writer(rows, path).partitionBy(*partition_by).parquet(path)

@@ -34,6 +34,7 @@ def test_title_odds_come_from_three_plain_csv_files(spark, league, tmp_path, cap
     settings = 'settings={"forest": {"n_trees": 3}, "boosting": {"n_trees": 2}}'
     cli.main(["run", "season_forecast_end_to_end", str(tmp_path), settings, f"out_dir={tmp_path}/out"])
     assert "title_prob" in capsys.readouterr().out
+    cli.main(["stage", "forecast", str(tmp_path), f"{tmp_path}/out", f"--{settings}", "--strict"])
     odds = read_csv_table(spark, f"{tmp_path}/out/title_odds").toPandas()
     assert sorted(odds.team) == ["A", "B", "C", "D"]
     assert odds.title_prob.sum() == pytest.approx(1)

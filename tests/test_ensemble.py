@@ -1,24 +1,28 @@
 """Tree fits have no exact answer, so they are held to held-out accuracy and to their invariants."""
 
 import json
+import shutil
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from formcast.models import store, studies, trees
+from formcast.models import store, studies, trees, uncertainty
 from formcast.models.bundle import calibrated_prob
 from formcast.models.ensemble import EnsembleSettings
 from formcast.models.trees import BoostingSettings, ForestSettings
 from formcast.models.tuning import TreeGrid
 from formcast.operators.splits import train_games, val_games
 from formcast.plans import stages
-from formcast.plans.forecasts.jobs import explain_matchups, forecast_brackets
+from formcast.plans.forecasts.jobs import bracket_picks, explain_matchups, forecast_brackets
 from formcast.plans.inputs import Inputs
-from formcast.plans.season import SeasonRun, season_forecast_end_to_end
+from formcast.plans.season import SeasonRun, season_forecast_end_to_end, season_forecast_report
 from formcast.plans.training import jobs
 from formcast.session import materialize
+from formcast.sources.csv_tables import read_csv_table
 from tests.brute_force import SIMPLE_BUNDLE, log_loss_and_brier, logistic_probs, training_games
+from tests.league import METRICS, read_rows, write_rows
 from tests.support import assert_rows, rows_of, run_definition
 
 SMALL = EnsembleSettings(forest=ForestSettings(n_trees=15, depth=4), boosting=BoostingSettings(n_trees=3, depth=2))
@@ -43,14 +47,49 @@ def test_trees_beat_the_base_rate_on_held_out_games(spark, league, base_brier, j
     assert log_loss_and_brier(val.home_win, val.p_home)[1] < 0.9 * base_brier
 
 
-def test_a_forest_does_not_depend_on_how_the_games_are_laid_out(matrix):
-    train = train_games(matrix)
-    one, other = (trees.fit_forest(games, SMALL.forest) for games in (train, train.repartition(7)))
-    assert one.importances() == other.importances()
+def test_the_default_learners_have_their_full_sizes():
+    groves, booster = trees.forest_learners(ForestSettings()), trees.boosting_learner(BoostingSettings())
+    assert sum(grove.getNumTrees() for grove in groves) == 300
+    assert len({grove.getSeed() for grove in groves}) == len(groves)
+    assert {(g.getMaxDepth(), g.getMinInstancesPerNode(), g.getFeatureSubsetStrategy()) for g in groves} == {
+        (30, 2, "sqrt")
+    }
+    assert (booster.getMaxIter(), booster.getStepSize(), booster.getMaxDepth(), booster.getSeed()) == (700, 0.03, 4, 42)
+    assert (booster.getSubsamplingRate(), booster.getFeatureSubsetStrategy()) == (0.9, "0.9")
+
+
+def test_every_job_fits_the_models_in_use():
+    fitting = (jobs.train_and_evaluate, jobs.holdout_calibration, jobs.title_odds_intervals, season_forecast_report)
+    assert {job.__kwdefaults__["settings"] for job in fitting} == {EnsembleSettings()}
+    assert jobs.forest_feature_importance.__kwdefaults__["settings"] == ForestSettings()
+    assert ForestSettings() in TreeGrid().forests() and BoostingSettings() in TreeGrid().boosters()
+
+
+@pytest.mark.parametrize(("fit", "settings"), [(trees.fit_forest, SMALL.forest), (trees.fit_boosted, SMALL.boosting)])
+def test_trees_depend_on_neither_the_layout_nor_the_cluster(matrix, monkeypatch, configure, fit, settings):
+    monkeypatch.setattr(trees, "MAX_GAMES_PER_TASK", 250)
+    monkeypatch.setattr(trees, "TREES_PER_GROVE", 10)
+    probs = []
+    for n_cores in (2, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        configure({"spark.sql.shuffle.partitions": str(n_cores)})
+        model = fit(train_games(matrix).repartition(n_cores), settings)
+        probs.append(rows_of(model.predict(val_games(matrix), "prob").drop("features")))
+    assert sum(model.sizes) == settings.n_trees
+    assert_rows(*probs)
+
+
+@pytest.mark.parametrize(("job", "settings"), [(jobs.fit_forest, SMALL.forest), (jobs.fit_boosted, SMALL.boosting)])
+def test_held_out_games_never_affect_the_trees(spark, league, tmp_path, job, settings):
+    games, stats = read_rows(league, "schedules"), read_rows(league, "team_stats")
+    write_rows(tmp_path / "schedules.parquet", [g | {"away_score": 9.0} if g["season"] == 2025 else g for g in games])
+    write_rows(tmp_path / "team_stats.parquet", [s | {"yards": s["week"]} if s["season"] == 2025 else s for s in stats])
+    given, changed = (job(spark, folder, settings=settings) for folder in (league, str(tmp_path)))
+    assert_rows(train_games(changed), rows_of(train_games(given)), tolerance=0)
 
 
 def test_importances_are_ranked_shares(spark, league):
-    ranked = jobs.forest_feature_importance(spark, league).toPandas().set_index("feature")
+    ranked = jobs.forest_feature_importance(spark, league, settings=ForestSettings(60)).toPandas().set_index("feature")
     assert ranked.importance.sum() == pytest.approx(1)
     assert ranked.sort_values("importance_rank").importance.is_monotonic_decreasing
     assert ranked.importance["home_field"] == 0
@@ -84,15 +123,15 @@ def test_both_calibrations_are_logistic_curves_of_the_raw_forecast(spark, league
 
 
 def test_tuning_saves_the_candidates_with_the_least_loss(spark, league, matrix, base_brier, tmp_path):
-    grid = TreeGrid(
-        forest_depths=[4], forest_sizes=[1, 20], boosting_depths=[1], boosting_rates=[0.2], boosting_sizes=[1, 3]
-    )
+    grid = TreeGrid(SMALL, forest_depths=[4], forest_sizes=[1], boosting_depths=[], boosting_sizes=[1])
     candidates = jobs.tune_tree_models(spark, league, grid=grid, out_dir=str(tmp_path)).toPandas()
-    assert list(candidates.n_folds) == [3] * 4
+    assert list(candidates.n_folds) == [3] * 6
+    tried = set(candidates[["model", "depth", "n_trees", "rate"]].fillna(0).itertuples(index=False, name=None))
+    assert {("forest", 4, 15, 0), ("boosted", 2, 3, 0.03)} < tried
     best = candidates[candidates.is_best].set_index("model")
     assert best.log_loss.to_dict() == candidates.groupby("model").log_loss.min().to_dict()
     bundle = store.load_model_bundle(spark, f"{tmp_path}/tuned_bundle")
-    assert {name: bundle.models[name].trees.getNumTrees for name in best.index} == best.n_trees.to_dict()
+    assert {name: sum(bundle.models[name].sizes) for name in best.index} == best.n_trees.to_dict()
     scored = calibrated_prob(bundle, val_games(matrix)).toPandas()
     assert log_loss_and_brier(scored.home_win, scored.p_home)[1] < 0.9 * base_brier
 
@@ -104,8 +143,16 @@ def test_the_loss_of_all_boosted_trees_is_the_models_log_loss(matrix):
     assert model.log_loss_by_size(val_games(matrix))[-1] == pytest.approx(log_loss)
 
 
-def test_title_odds_lie_inside_their_intervals(spark, league):
+@pytest.mark.parametrize(("degrees", "margin"), [(1, 12.7062), (2, 4.3027), (10, 2.2281), (1000, 1.9623)])
+def test_margins_are_those_of_students_table(degrees, margin):
+    assert uncertainty.student_margin(0.95, degrees) == pytest.approx(margin, abs=1e-4)
+
+
+def test_intervals_lie_around_the_odds_of_the_saved_bundle(spark, league, tmp_path):
     odds = jobs.title_odds_intervals(spark, league, n_refits=3, settings=SMALL).toPandas()
+    jobs.train_and_evaluate(spark, league, settings=SMALL, out_dir=str(tmp_path))
+    saved = forecast_brackets(spark, league, bundle=f"{tmp_path}/bundle").select("bracket_id", "team", "title_prob")
+    assert_rows(saved, odds[saved.columns].itertuples(index=False), tolerance=1e-7)
     stored = {row[:3]: row[4] for row in run_definition("forecast_brackets", league)[1]}
     keys = list(zip(odds.bracket_id, odds.team, odds.side))
     assert sorted(keys) == sorted(stored)
@@ -141,6 +188,31 @@ def test_the_season_forecast_carries_on_after_a_stop(spark, league, tmp_path, mo
     assert not with_other_settings.is_finished("forecast")
 
 
+def test_the_report_follows_its_own_run_and_the_current_input(spark, league, tmp_path):
+    data_dir, out = shutil.copytree(league, tmp_path / "data"), str(tmp_path / "out")
+    run = SeasonRun(spark, str(data_dir), out, settings=SMALL)
+    with pytest.raises(ValueError, match="NOBODY"):
+        season_forecast_report(spark, str(data_dir), settings=SMALL, strict=True, out_dir=out)
+    assert not (tmp_path / "out" / "title_odds").exists()
+
+    report = season_forecast_report(spark, str(data_dir), settings=SMALL, out_dir=out)
+    statuses = [(row[0], row[-1]) for row in run_definition("validate_brackets", league)[1]]
+    assert_rows(report.select("bracket_id", "status"), statuses)
+    stacked = "stack(3, 'semifinal_0', pick_0, pct_0, 'semifinal_1', pick_1, pct_1, 'title', favourite, title_pct)"
+    picks = report.selectExpr("bracket_id", stacked).dropna(thresh=3)
+    assert_rows(picks, rows_of(bracket_picks(spark, league, bundle=f"{out}/bundle")))
+    losses = {row[0]: row[-2:] for row in rows_of(read_csv_table(spark, f"{out}/validation"))}
+    figures = (3 * len(METRICS) + 5, SMALL.forest.depth, *losses["raw"], *losses["calibrated"])
+    assert_rows(report.select(report.columns[-6:]).distinct(), [figures])
+
+    write_rows(data_dir / "brackets.parquet", [row for row in read_rows(league, "brackets") if row["bracket_id"] == 1])
+    assert run.run_unfinished() == ["forecast"]
+    assert season_forecast_report(spark, str(data_dir), settings=SMALL, out_dir=out).count() == 1
+    assert season_forecast_end_to_end(spark, str(data_dir), settings=SMALL, out_dir=out).count() == 4
+    write_rows(data_dir / "team_stats.parquet", read_rows(league, "team_stats")[1:])
+    assert not run.is_finished("ingest") and not run.is_finished("forecast")
+
+
 def test_a_bundle_survives_saving_and_an_incomplete_one_lists_its_parts(spark, league, tmp_path):
     data = Inputs(spark, league)
     for bundle in (data.bundle("live"), SIMPLE_BUNDLE):

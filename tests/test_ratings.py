@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from formcast.operators import ratings
 from formcast.operators.circuits import split_circuits
@@ -75,6 +76,13 @@ def test_a_circuit_too_large_for_a_task_gets_the_same_ratings(spark, rate, by_ha
     assert_rows(rate(schedules, max_games_per_task=1), by_hand(GAMES))
 
 
+@pytest.mark.parametrize("max_games_per_task", [1, 100])
+def test_a_solver_that_does_not_converge_says_so(spark, max_games_per_task):
+    schedules = table(spark, ", ".join(map(" ".join, zip(COLUMNS, TYPES))), GAMES)
+    with pytest.raises((RuntimeError, PySparkException), match="did not converge in 1 steps"):
+        ratings.margin_ratings(schedules, max_games_per_task, max_steps=1).collect()
+
+
 def test_chains_of_shared_teams_make_one_circuit(spark):
     leagues = random.Random(2).sample(range(100), 30)
     links = [(f"L{league}", f"T{n}", f"T{n + 1}") for n, league in enumerate(leagues) if n != 20]

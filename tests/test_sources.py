@@ -1,4 +1,5 @@
 import math
+import shutil
 from datetime import UTC, datetime
 
 import pytest
@@ -6,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from formcast.operators.form import metric_names
@@ -29,6 +31,33 @@ def test_csv_keeps_any_text(spark, tmp_path_factory, texts):
     assert_rows(read_csv_table(spark, path), rows)
 
 
+@settings(max_examples=3, deadline=None, database=None)
+@given(st.lists(st.text(' a,"\\\t#\0雨\N{BYTE ORDER MARK}', max_size=6), min_size=60, max_size=100))
+def test_csv_that_is_read_line_by_line_keeps_any_text(spark, tmp_path_factory, texts):
+    rows = [(text, text) for text in [*texts, None, "", " ", "NA", "\0", "#", "\N{BYTE ORDER MARK}"]]
+    path = str(tmp_path_factory.mktemp("csv") / "texts")
+    write_csv_table(table(spark, "first string, last string", [*rows, ("first", "last")]), path)
+    assert_rows(read_csv_table(spark, path), [*rows, ("first", "last")])
+
+
+def test_a_large_csv_file_is_split_unless_its_cells_hold_line_breaks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.files.openCostInBytes": "1"})
+    for note, is_split in (('a "b", c', True), ("a\nb", False)):
+        rows, own = [(n, note) for n in range(5_000)], tmp_path / f"own-{is_split}"
+        write_csv_table(table(spark, "n int, note string", rows).coalesce(1), str(own))
+        foreign = shutil.copy(*own.glob("*.csv"), tmp_path / f"foreign-{is_split}.csv")
+        for path in (own, foreign):
+            read = read_csv_table(spark, str(path))
+            assert (read.select(F.spark_partition_id()).distinct().count() > 3) == is_split
+            assert_rows(read, rows)
+
+
+def test_a_csv_table_may_be_empty(spark, tmp_path):
+    for rows in (pairs(spark), pairs(spark, a=1).repartition(2).where("rand() > 1").distinct()):
+        write_csv_table(rows, str(tmp_path))
+        assert_rows(read_csv_table(spark, str(tmp_path)), [])
+
+
 def test_csv_keeps_numbers_and_instants_and_replaces_earlier_output(spark, tmp_path):
     long_ago = datetime(1850, 1, 1, tzinfo=UTC)
     rows = [(1, 0.1 + 0.2, LATE), (2, -math.inf, long_ago), (3, math.nan, None), (4, None, None)]
@@ -98,10 +127,24 @@ def test_a_keyed_table_takes_upserts_and_deletes_across_compaction(spark, tmp_pa
         stored.upsert(pairs(spark, **batch), delete_where=F.col("value") < 0)
         expected = {key: value for key, value in (expected | batch).items() if value != -1}
         assert_rows(stored.read(), expected.items())
-    assert len(list(tmp_path.glob("*-full"))) == 2
+    assert len(list(tmp_path.glob("*-folded"))) == 1
     assert_rows(at_first, [("a", 1), ("b", 1), ("c", 1)])
 
 
+def test_compaction_rewrites_only_touched_parts_and_retention_drops_only_own_folders(spark, tmp_path):
+    stored = KeyedTable.open(str(tmp_path), ["key", "value"], pairs(spark, a=1, b=2, c=3), partition_by=["value"])
+    stored.upsert(pairs(spark, d=2))
+    untouched = {name for name in stored.read().inputFiles() if "=1/" in name}
+    later_run = KeyedTable(spark, str(tmp_path), stored.keys, ["value"], max_batches=2)
+    later_run.upsert(pairs(spark, c=3, e=4), delete_where=F.col("key") == "c")
+    later_run.drop_own_superseded()
+    assert_rows(stored.read(), [("a", 1), ("b", 2), ("d", 2), ("e", 4)])
+    assert untouched and untouched < set(stored.read().inputFiles())
+    assert sorted(path.name for path in tmp_path.glob("*-folded/*=*")) == ["table_part=2", "table_part=4"]
+    assert stored.superseded_folders() == ["0000000002-changes"]
+    assert_rows(stored.starting_rows(), [("a", 1), ("b", 2), ("c", 3)])
+
+
 def test_a_failed_write_leaves_the_keyed_table_as_it_was(spark, tmp_path):
     stored = KeyedTable.open(str(tmp_path), ["key"], pairs(spark, a=1))
     with pytest.raises((PySparkException, Py4JJavaError)):
@@ -116,6 +159,7 @@ def test_a_failed_write_leaves_the_keyed_table_as_it_was(spark, tmp_path):
 def test_an_append_table_takes_each_key_once(spark, tmp_path):
     stored = AppendTable(str(tmp_path / "t"), ["key"], like=pairs(spark), partition_by=["value"])
     assert_rows(stored.read(), [])
-    stored.add_new(pairs(spark, a=1, b=2).union(pairs(spark, a=1)), F.lit(True))
-    assert_rows(stored.add_new(pairs(spark, b=2, c=2), F.col("value") == 2), [("b", 2), ("c", 2)])
+    stored.add_new(pairs(spark, a=1, b=2).union(pairs(spark, a=1)), [Row(value=1), Row(value=2)])
+    stored.add_new(pairs(spark, b=2, c=2), [Row(value=2)])
+    assert_rows(stored.read([Row(value=2), Row(value=9)]), [("b", 2), ("c", 2)])
     assert_rows(stored.read(), [("a", 1), ("b", 2), ("c", 2)])
