@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of the file system that Spark takes it to be on."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file rather than a folder."""
     file_system, location = _locate(spark, path)
