@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -34,7 +35,7 @@ from formcast.llm.tables import stored, whole_text
 from formcast.llm.tokenizing import TokenizerFile
 from formcast.operators.lookup import Lookup
 from formcast.session import shuffle_partitions
-from formcast.sources.folders import child_names, make_folder, write_text
+from formcast.sources.folders import child_names, make_folder, qualified, write_text
 from formcast.sources.tables import summary_table
 
 KEYS_PER_INDEX_PART = 50_000
@@ -116,7 +117,7 @@ def write_token_store(
 
     `path` must be new or empty, on a file system that both Spark and PyArrow reach from every executor.
     """
-    spark, path = docs.sparkSession, str(path).rstrip("/")
+    spark, path = docs.sparkSession, qualified(docs.sparkSession, path)
     if child_names(spark, path):
         raise FileExistsError(f"{path} is not empty")
     for folder in ("ids", "index"):
@@ -276,6 +277,6 @@ def _create(path: str) -> pa.NativeFile:
 
 
 def _file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if ":/" not in path:
-        return pyarrow.fs.LocalFileSystem(), path
+    if path.startswith("file:") or ":/" not in path:
+        return pyarrow.fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
     return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
