@@ -9,6 +9,10 @@ from formcast.llm.html_tree import BLOCKS, TABLE_PARTS
 from formcast.llm.tables import stored, whole_text
 from formcast.operators.lookup import Lookup
 
+# Text on over a tenth of a site's pages is part of its template (Gibson, Punera and Tomkins, 2005).
+MAX_RATIO = 0.1
+MIN_PAGES = 3
+
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?|(?=[\w-]+\.[\w-]))(\[[^\]/]*\]|[^/?#:\s]+)"
 _NOT_TEXT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|title|template|noscript)\b.*?(?:</\1\s*>|\z))"
 _LINE_BREAK = rf"(?i)</?(?:{'|'.join(sorted(BLOCKS | TABLE_PARTS | {'br'}))})(?=[\s/>])[^<>]*+>"
@@ -41,11 +45,11 @@ def markup_lines(html: Column) -> Column:
     return F.array_join(F.array_remove(F.transform(F.split(text, "\n"), _trimmed), ""), "\n")
 
 
-def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.5, min_pages: int = 2) -> DataFrame:
+def drop_site_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Drop from each (page_id, url, text) row the lines found on more than `max_ratio` of its host's pages.
 
     Lines are compared without the white space at their ends, by a 64-bit hash, and count once per page.
-    A line must be on `min_pages` pages to go, so the only page of a host keeps everything. Blank lines stay.
+    A line must be on `min_pages` pages to go, so a host with few pages keeps their text. Blank lines stay.
 
     Returns page_id, url, host, text, n_lines and n_dropped for every row. A null text is read as empty
     and has no lines, but counts among its host's pages. A page without a host is left as it is. Repeated

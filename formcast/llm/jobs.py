@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm.boilerplate import drop_site_boilerplate, markup_lines
+from formcast.llm.boilerplate import MAX_RATIO, drop_site_boilerplate, markup_lines
 from formcast.llm.decontamination import find_benchmark_items
 from formcast.llm.html_text import extract_text
 from formcast.llm.jaccard_join import similarity_classes
@@ -73,7 +73,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_table(spark, data_dir, "documents")).drop("lang", "digest")
 
 
-def pages_without_boilerplate(spark: SparkSession, data_dir: str, max_ratio: float = 0.5) -> DataFrame:
+def pages_without_boilerplate(spark: SparkSession, data_dir: str, max_ratio: float = MAX_RATIO) -> DataFrame:
     """The lines of every web page, without those that over `max_ratio` of its host's pages have."""
     pages = read_table(spark, data_dir, "pages")
     return drop_site_boilerplate(pages.select("page_id", "url", markup_lines(F.col("html")).alias("text")), max_ratio)

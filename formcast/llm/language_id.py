@@ -28,7 +28,7 @@ SCRIPTS = (
     "Kannada Malayalam Sinhala Thai Lao Tibetan Myanmar Georgian Hangul Ethiopic Khmer Mongolian Hiragana Katakana Han"
 ).split()
 _NO_LETTER, _MARK, _OTHER_SCRIPT = 0, 1, 2
-_N_SCRIPTS = 3 + len(SCRIPTS)
+_N_SCRIPTS = _OTHER_SCRIPT + 1 + len(SCRIPTS)
 
 # Together these bound the model, which is broadcast, at 64 MB.
 MAX_LANGUAGES = 256

@@ -2,9 +2,10 @@ import random
 from collections import Counter
 from urllib.parse import urlsplit
 
+import pytest
 from pyspark.sql import functions as F
 
-from formcast.llm.boilerplate import drop_site_boilerplate, host_of, markup_lines
+from formcast.llm.boilerplate import MAX_RATIO, MIN_PAGES, drop_site_boilerplate, host_of, markup_lines
 from tests.llm.corpus import corpus, prose
 from tests.support import assert_rows, rows_of, table
 
@@ -30,22 +31,25 @@ def made_up_pages():
     ]
 
 
-def by_hand(rows):
+def by_hand(rows, max_ratio, min_pages):
     pages = [(n, url, urlsplit(url or "").hostname, text.split("\n") if text else []) for n, url, text in rows]
     totals = Counter(host for _, _, host, _ in pages)
     counts = Counter((host, line) for _, _, host, lines in pages if host for line in {*map(str.strip, lines)} - {""})
-    common = {(host, line) for (host, line), n_pages in counts.items() if n_pages > max(totals[host] / 2, 1)}
+    common = {(host, line) for (host, line), n in counts.items() if n / totals[host] > max_ratio and n >= min_pages}
     for n, url, host, lines in pages:
         kept = [line for line in lines if (host, line.strip()) not in common]
         yield n, url, host, "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def test_lines_on_most_pages_of_a_host_go(spark):
-    assert_rows(drop_site_boilerplate(corpus(spark, made_up_pages(), PAGES)), by_hand(made_up_pages()))
+@pytest.mark.parametrize("limits", [(0.5, 2), (MAX_RATIO, MIN_PAGES)])
+def test_lines_on_too_many_pages_of_a_host_go(spark, limits):
+    rows = made_up_pages()
+    assert_rows(drop_site_boilerplate(corpus(spark, rows, PAGES), *limits), by_hand(rows, *limits))
 
 
 def test_a_hot_host_without_broadcasts(spark, beyond_bounds):
-    assert_rows(drop_site_boilerplate(corpus(spark, made_up_pages(), PAGES)), by_hand(made_up_pages()))
+    rows = made_up_pages()
+    assert_rows(drop_site_boilerplate(corpus(spark, rows, PAGES), 0.5, 2), by_hand(rows, 0.5, 2))
 
 
 def test_no_pages(spark):
