@@ -28,12 +28,17 @@ def sample_data(scale: str) -> str:
 
 def run_definition(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that a SQL definition gives for a data folder."""
+    return run_sql(definition(name), data_dir)
+
+
+def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows that DuckDB gives for a statement over a data folder's tables."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        result = database.sql(definition(name))
+        result = database.sql(sql)
         return list(result.columns), result.fetchall()
 
 
