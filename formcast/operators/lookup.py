@@ -26,11 +26,12 @@ class Lookup:
     A table of at most `MAX_BROADCAST_BYTES` is broadcast, so the other rows stay where they are.
     A larger one is joined by a shuffle in which the rows of each hot key are hashed into parts and
     the key's table row is copied to every part. Exact copies of a row hash alike, so drop them first.
+    A table that is about as long as the rows that will meet it gains nothing from `may_broadcast`.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, may_broadcast: bool = True):
         self.table, n_bytes = materialize_with(table, F.sum(_size(F.struct("*"), table.schema)))
-        self.is_small = (n_bytes or 0) <= MAX_BROADCAST_BYTES
+        self.is_small = may_broadcast and (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Add the table's other columns to the rows, by an inner or left join."""
