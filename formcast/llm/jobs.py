@@ -11,7 +11,7 @@ from formcast.llm.html_text import extract_text
 from formcast.llm.jaccard_join import similarity_classes
 from formcast.llm.language_id import fit_language_model, identify_languages
 from formcast.llm.mixing import plan_mix
-from formcast.llm.quality import judge_quality
+from formcast.llm.quality import COUNTS, judge_quality
 from formcast.llm.repeated_passages import remove_repeated_passages
 from formcast.llm.token_counts import count_tokens
 from formcast.llm.token_store import fetch_tokens, stored_keys, write_token_store
@@ -70,7 +70,8 @@ def store_and_verify(docs: DataFrame, tokenizer: str = TRAINING_TOKENIZER, out_d
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and say whether the base rules and its language's perplexity band keep it."""
-    return judge_quality(read_table(spark, data_dir, "documents")).drop("lang", "digest")
+    judged = judge_quality(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity")
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str, max_ratio: float = MAX_RATIO) -> DataFrame:
