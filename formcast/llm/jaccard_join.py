@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from formcast.llm.arrays import Ragged, chunks, offsets_of, run_starts, shingle_hashes, word_hashes
 from formcast.llm.components import connected_components
-from formcast.llm.parcels import exchange, shard_count
+from formcast.llm.parcels import PARCEL_SCHEMA, add_up, deliver, exchange, pack, shard_count
 from formcast.llm.prefix_tree import Sets, similar_pairs
 from formcast.llm.tables import digest_of, digested, join_counted, one_per_digest, stored, whole_text, without
 from formcast.operators.lookup import Lookup
@@ -38,6 +38,7 @@ SETS_PER_BLOCK = 512
 _SCREENING_MARGIN = 1.5
 _POSTING = np.dtype([("hash", "<u8"), ("owner", "<i8")])
 _SHARED = 0
+_LONE = np.dtype([("hash", "<u8"), ("n_lone", "<u4")])
 
 
 def similarity_classes(docs: DataFrame, min_percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -124,10 +125,17 @@ def _screened(texts: DataFrame, copies: DataFrame, min_percent: int, width: int)
             sets = _shingle_sets(chunk["text"], width, share)
             yield np.rec.fromarrays([sets.values, np.repeat(chunk["owner"].to_numpy(), sets.lengths)], _POSTING)
 
-    n_shards = shard_count(share * (copies.agg(F.sum("size")).first()[0] or 0), _POSTING)
-    owned = texts.select(owner, "text")
-    lone = exchange(owned, _POSTING, n_shards, postings, _mark_shared, _count_lone, "owner long, n_lone long")
-    lone = stored(lone.groupBy("owner").agg(F.sum("n_lone").alias("n_lone")))
+    def count_lone(shard):
+        owners, counts = np.unique(shard["owner"][shard["owner"] != _SHARED], return_counts=True)
+        return pack(np.rec.fromarrays([owners.view(np.uint64), counts], _LONE), n_shards)
+
+    def totals(shard):
+        return pa.record_batch({"owner": shard["hash"].astype(np.int64), "n_lone": shard["n_lone"].astype(np.int64)})
+
+    (n_shingles,) = copies.agg(F.sum("size")).first()
+    n_shards = shard_count(share * (n_shingles or 0), _POSTING)
+    lone = exchange(texts.select(owner, "text"), _POSTING, n_shards, postings, _mark_shared, count_lone, PARCEL_SCHEMA)
+    lone = stored(deliver(lone, _LONE, add_up, totals, "owner long, n_lone long"))
     counted = copies.select("*", owner).join(lone.hint("merge"), "owner", "left")
     # Should two texts ever hash to one owner, their counts are mixed up and prove nothing.
     is_proof = F.count("*").over(Window.partitionBy("owner")) == 1
@@ -143,11 +151,6 @@ def _mark_shared(postings: np.ndarray) -> np.ndarray:
     return distinct
 
 
-def _count_lone(postings: np.ndarray) -> pa.RecordBatch:
-    owners, counts = np.unique(postings["owner"][postings["owner"] != _SHARED], return_counts=True)
-    return pa.record_batch({"owner": owners, "n_lone": counts})
-
-
 def _token_sets(sets: DataFrame, min_percent: int) -> DataFrame:
     """Each set's shared tokens in the global order, and the buckets of its front tokens.
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.arrays import Ragged, chunks, find_sorted, mix, offsets_of, ranges, run_starts, word_hashes
-from formcast.llm.parcels import PARCEL_SCHEMA, exchange, gathered, pack, shard_count, unpack
+from formcast.llm.parcels import PARCEL_SCHEMA, add_up, exchange, gathered, pack, shard_count, unpack
 from formcast.llm.tables import DIGEST_BYTES, bounded_rows, digest_of, one_per_digest, stored, whole_text
 from formcast.operators.lookup import Lookup
 from formcast.session import shuffle_partitions
@@ -115,7 +115,7 @@ def fit_kneser_ney(texts: DataFrame, settings: ModelSettings = ModelSettings())
     weights = stored(_weights(counts, summary_table(texts.sparkSession, priors, "gram long, p double"), settings))
 
     n_shards = shard_count(weights.count(), _ENTRY)
-    shards = exchange(weights, _ENTRY, n_shards, _entries, _add_up, lambda held: pack(held, n_shards), PARCEL_SCHEMA)
+    shards = exchange(weights, _ENTRY, n_shards, _entries, add_up, lambda held: pack(held, n_shards), PARCEL_SCHEMA)
     return KneserNeyModel(settings, vocabulary, stored(shards), n_shards)
 
 
@@ -261,16 +261,9 @@ def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.rec.fromarrays([mix(batch["gram"].to_numpy().view(np.uint64)), batch["weight"].to_numpy()], _ENTRY)
 
 
-def _add_up(entries: np.ndarray) -> np.ndarray:
-    """One entry per hash, in ascending order."""
-    entries = entries.take(np.argsort(entries["hash"]))
-    firsts = np.flatnonzero(run_starts(entries["hash"]))
-    return np.rec.fromarrays([entries["hash"][firsts], np.add.reduceat(entries["weight"], firsts)], _ENTRY)
-
-
 def _sums_in_place(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
     settings, vocabulary = model.settings, model.vocabulary
-    entries = _add_up(unpack(model.shards.toArrow()["parcel"].combine_chunks(), _ENTRY))
+    entries = add_up(unpack(model.shards.toArrow()["parcel"].combine_chunks(), _ENTRY))
     arrays = texts.sparkSession.sparkContext.broadcast((entries["hash"].copy(), entries["weight"].copy()))
 
     def score(batches):

@@ -19,6 +19,7 @@ PARCEL_SCHEMA = "shard int, parcel binary"
 SHARD_BYTES = 2**24
 
 Combine = Callable[[np.ndarray], np.ndarray]
+Finish = Callable[[np.ndarray], pa.RecordBatch]
 
 
 def shard_count(n_records: float, record: np.dtype) -> int:
@@ -32,7 +33,7 @@ def exchange(
     n_shards: int,
     produce: Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]],
     combine: Combine,
-    finish: Callable[[np.ndarray], pa.RecordBatch],
+    finish: Finish,
     schema: str,
 ) -> DataFrame:
     """Make records from rows, bring those of equal hash together, and make rows of each shard's records.
@@ -40,19 +41,24 @@ def exchange(
     `combine` merges records of equal hash. It runs before the shuffle and again while a shard is read,
     so however often one hash occurs, it takes little room in the shuffle and in its task.
     """
-    buffered = SHARD_BYTES // record.itemsize
 
     def send(batches):
-        for records in gathered(produce(batches), buffered):
+        for records in gathered(produce(batches), SHARD_BYTES // record.itemsize):
             yield pack(combine(records), n_shards)
 
+    return deliver(rows.mapInArrow(send, PARCEL_SCHEMA), record, combine, finish, schema)
+
+
+def deliver(parcels: DataFrame, record: np.dtype, combine: Combine, finish: Finish, schema: str) -> DataFrame:
+    """The second half of `exchange`, for records that are already packed."""
+
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty(0, record)
-        for records in gathered((unpack(batch["parcel"], record) for batch in batches), buffered):
+        held, arriving = np.empty(0, record), (unpack(batch["parcel"], record) for batch in batches)
+        for records in gathered(arriving, SHARD_BYTES // record.itemsize):
             held = combine(np.concatenate([held, records]))
         yield finish(held)
 
-    return rows.mapInArrow(send, PARCEL_SCHEMA).groupBy("shard").applyInArrow(receive, schema)
+    return parcels.groupBy("shard").applyInArrow(receive, schema)
 
 
 def pack(records: np.ndarray, n_shards: int) -> pa.RecordBatch:
@@ -70,6 +76,14 @@ def unpack(parcels: pa.Array, record: np.dtype) -> np.ndarray:
     return text_bytes(parcels).values.view(record)
 
 
+def add_up(records: np.ndarray) -> np.ndarray:
+    """Combine (hash, amount) records into one per hash, in ascending order."""
+    hashes, amounts = (records[field] for field in records.dtype.names)
+    order = np.argsort(hashes)
+    firsts = np.flatnonzero(run_starts(hashes[order]))
+    return np.rec.fromarrays([hashes[order[firsts]], np.add.reduceat(amounts[order], firsts)], records.dtype)
+
+
 def gathered(parts: Iterable[np.ndarray], n_records: int) -> Iterator[np.ndarray]:
     """Concatenate consecutive arrays until each result but the last has `n_records` elements or more."""
     held, n_held = [], 0
