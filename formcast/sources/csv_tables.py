@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from formcast.packing import quoted
 from formcast.sources.folders import read_json, replacing_writer, write_text
 
 _SCHEMA_FILE = "_schema.json"
+_LINE_BREAK = "[\r\n]"
 
 _DIALECT = {
     "header": True,
@@ -35,13 +37,13 @@ def write_csv_table(rows: DataFrame, path: str) -> None:
     The schema is stored beside the files, so that readers need not infer it, along with whether any
     text holds a line break.
     """
-    texts = [F.lit("".join(rows.columns)), *[F.col(quoted(name)) for name, kind in rows.dtypes if kind == "string"]]
+    texts = [quoted(name) for name, kind in rows.dtypes if kind == "string"]
     written = Observation()
-    rows = rows.observe(written, F.count_if(F.concat_ws("", *texts).rlike("[\r\n]")).alias("n_broken"))
+    rows = rows.observe(written, F.count_if(F.concat_ws("", *texts).rlike(_LINE_BREAK)).alias("n_broken"))
     replacing_writer(rows, path).options(**_WRITTEN_DIALECT).csv(path)
+    has_breaks = written.get.get("n_broken") or re.search(_LINE_BREAK, "".join(rows.columns))
     # Read line by line, a row whose only cell is blank would be taken for a blank line.
-    multi_line = len(rows.columns) == 1 or written.get.get("n_broken", 0) > 0
-    layout = {**rows.schema.jsonValue(), "multi_line": multi_line}
+    layout = {**rows.schema.jsonValue(), "multi_line": bool(has_breaks) or len(rows.columns) == 1}
     write_text(rows.sparkSession, f"{path}/{_SCHEMA_FILE}", json.dumps(layout))
 
 
