@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from formcast.llm.arrays import Ragged, chunks, find_sorted, mix, offsets_of, ranges, run_starts, word_hashes
 from formcast.llm.parcels import PARCEL_SCHEMA, add_up, exchange, gathered, pack, shard_count, unpack
 from formcast.llm.tables import DIGEST_BYTES, bounded_rows, digest_of, one_per_digest, stored, whole_text
-from formcast.operators.lookup import Lookup
 from formcast.session import shuffle_partitions
 from formcast.sources.tables import summary_table
 
@@ -40,6 +39,7 @@ _WEIGHT_UNIT = 2**20
 # For counts of 1, 2 and more, where a language's counts of counts are too few to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _KEYS_PER_TALLY = 2**22
+_ROWS_PER_BATCH = 2**16
 
 _ENTRY = np.dtype([("hash", "<u8"), ("weight", "<i4")])
 _REQUEST = np.dtype([("hash", "<u8"), ("count", "<i4"), ("digest", f"V{DIGEST_BYTES}")])
@@ -180,7 +180,10 @@ def _tally(texts: DataFrame, keys_of) -> DataFrame:
 
     def tally(batches):
         for keys in gathered(keys_of(batches), _KEYS_PER_TALLY):
-            yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
+            keys.sort()
+            firsts = np.flatnonzero(run_starts(keys))
+            tallied = pa.table({"key": keys[firsts], "count": np.diff(firsts, append=len(keys))})
+            yield from tallied.to_batches(_ROWS_PER_BATCH)
 
     tallied = texts.select("lang", "text").mapInArrow(tally, "key long, count long")
     return tallied.repartition("key").groupBy("key").agg(F.sum("count").alias("count"))
@@ -236,12 +239,14 @@ def _weights(counts: DataFrame, priors: DataFrame, settings: ModelSettings) -> D
         # Summed as decimals, so that the model does not depend on the order of the rows.
         kept_mass = F.coalesce(F.sum(F.col("mass").cast("decimal(28, 12)")), F.lit(0))
         spare = (F.sum("count") - kept_mass).cast("double")
-        contexts = Lookup(grams.groupBy("context").agg(F.sum("count").alias("total"), spare.alias("spare")))
-        kept = contexts.attach(grams.where("mass IS NOT NULL"), ["context"]).withColumn("suffix", suffix(order))
-        kept = Lookup(lower.selectExpr("gram AS suffix", "p AS lower_p")).attach(kept, ["suffix"])
-        lower = kept.selectExpr("gram", "(mass + spare * lower_p) / total AS p")
-        terms.append(kept.selectExpr("gram", "log1p(mass / (spare * lower_p)) AS weight"))
-        terms.append(contexts.table.selectExpr("context AS gram", "log(spare / total) AS weight"))
+        contexts = grams.groupBy("context").agg(F.sum("count").alias("total"), spare.alias("spare"))
+        contexts = stored(contexts.where("spare < total"))
+        # No key is hot: a context or a suffix has at most one n-gram for each word of the vocabulary.
+        kept = grams.where("mass IS NOT NULL").join(contexts.hint("merge"), "context", "left")
+        kept = kept.withColumn("suffix", suffix(order)).join(lower.toDF("suffix", "lower_p").hint("merge"), "suffix")
+        lower = kept.selectExpr("gram", "coalesce((mass + spare * lower_p) / total, lower_p) AS p")
+        terms.append(kept.selectExpr("gram", "coalesce(log1p(mass / (spare * lower_p)), 0) AS weight"))
+        terms.append(contexts.selectExpr("context AS gram", "log(spare / total) AS weight"))
     weights = reduce(DataFrame.unionByName, terms)
     return weights.withColumn("weight", F.rint(F.col("weight") * _WEIGHT_UNIT).cast("int"))
 
@@ -261,10 +266,15 @@ def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.rec.fromarrays([mix(batch["gram"].to_numpy().view(np.uint64)), batch["weight"].to_numpy()], _ENTRY)
 
 
+def _sorted_arrays(parcel: bytes) -> tuple[np.ndarray, np.ndarray]:
+    entries = np.frombuffer(parcel, _ENTRY)
+    return entries["hash"].copy(), entries["weight"].copy()
+
+
 def _sums_in_place(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
-    settings, vocabulary = model.settings, model.vocabulary
-    entries = add_up(unpack(model.shards.toArrow()["parcel"].combine_chunks(), _ENTRY))
-    arrays = texts.sparkSession.sparkContext.broadcast((entries["hash"].copy(), entries["weight"].copy()))
+    settings, vocabulary, n_shards = model.settings, model.vocabulary, model.n_shards
+    fetched = {shard: _sorted_arrays(parcel) for shard, parcel in model.shards.toLocalIterator()}
+    shards = texts.sparkSession.sparkContext.broadcast(fetched)
 
     def score(batches):
         coder = _Coder(vocabulary.value, settings)
@@ -274,7 +284,11 @@ def _sums_in_place(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
             weights = np.zeros(len(distinct), dtype=np.int64)
             for has_suffix, hashes in coder.suffixes(distinct):
                 hashes, places = np.unique(hashes, return_inverse=True)
-                weights[has_suffix] += find_sorted(*arrays.value, hashes, 0)[places]
+                found = np.zeros(len(hashes), dtype=np.int64)
+                for shard, arrays in shards.value.items():
+                    is_here = hashes % np.uint64(n_shards) == shard
+                    found[is_here] = find_sorted(*arrays, hashes[is_here], 0)
+                weights[has_suffix] += found[places]
             sums = {"n_predicted": grams.lengths - 1, "weight": grams.sums(weights[which])}
             yield pa.record_batch({"digest": chunk["digest"], **sums})
 
@@ -299,19 +313,18 @@ def _sums_by_shard(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
                 yield pack(np.rec.fromarrays(requests, _REQUEST), n_shards)
 
     def answer(batches):
-        held_shard, hashes, weights = None, None, None
+        held_shard = arrays = None
         for batch in batches:
             for shard, is_request, parcel in zip(*[batch[name].to_pylist() for name in batch.schema.names]):
                 if not is_request:
-                    entries = np.frombuffer(parcel, _ENTRY)
-                    held_shard, hashes, weights = shard, entries["hash"].copy(), entries["weight"].astype(np.int64)
+                    held_shard, arrays = shard, _sorted_arrays(parcel)
                 elif shard == held_shard:
                     asked = np.frombuffer(parcel, _REQUEST)
                     counts, firsts = asked["count"].astype(np.int64), np.flatnonzero(run_starts(asked["digest"]))
                     sums = {
                         "digest": pa.array(asked["digest"][firsts].tolist(), pa.binary()),
                         "n_predicted": np.add.reduceat(counts * np.isin(asked["hash"], mix(languages)), firsts),
-                        "weight": np.add.reduceat(counts * find_sorted(hashes, weights, asked["hash"], 0), firsts),
+                        "weight": np.add.reduceat(counts * find_sorted(*arrays, asked["hash"], 0), firsts),
                     }
                     yield pa.record_batch(sums)
 

@@ -91,7 +91,7 @@ def gathered(parts: Iterable[np.ndarray], n_records: int) -> Iterator[np.ndarray
         held.append(part)
         n_held += len(part)
         if n_held >= n_records:
-            yield np.concatenate(held)
-            held, n_held = [], 0
+            joined, held, n_held = np.concatenate(held), [], 0
+            yield joined
     if n_held:
         yield np.concatenate(held)

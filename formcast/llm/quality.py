@@ -74,7 +74,7 @@ def judge_quality(docs: DataFrame, bands: Bands = Bands(), model: KneserNeyModel
     is_inside = F.coalesce(F.expr("perplexity BETWEEN min_perplexity AND max_perplexity"), F.lit(True))
     judged = judged.withColumn("kept", ~F.col("base_failed") & is_inside)
     rows = docs.select("doc_id", "lang", digest_of(whole_text()).alias("digest"), text_key().alias("key"))
-    return Lookup(judged).attach(stored(rows), ["key"]).drop("key")
+    return Lookup(judged, may_broadcast=False).attach(stored(rows), ["key"]).drop("key")
 
 
 def drop_low_quality(docs: DataFrame, bands: Bands = Bands(), model: KneserNeyModel | None = None) -> DataFrame:
