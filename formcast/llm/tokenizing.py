@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import os
+import re
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
@@ -20,9 +23,15 @@ Encode = Callable[[pa.Array], Ragged]
 
 _LIBRARIES = {".json": tokenizers, ".model": sentencepiece}
 _MAX_REMEMBERED = 500_000
-_SEGMENTS_AT_A_TIME = 2_000
+_LONGEST_REMEMBERED = 32
 _PUNCTUATION = b",.!?;:"
 
+# Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſα-ωА-я]+")
+# A byte-level vocabulary spells each byte that is not a printable Latin-1 character with a letter from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SIGNS = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
 
 @dataclass(frozen=True)
 class TokenizerFile:
@@ -69,12 +78,12 @@ class TokenizerFile:
         return lambda texts: _ragged(_encode(tokenizer, texts.to_pylist()))
 
 
-class _SegmentEncoder:
-    """Cuts texts where the tokenizer would cut them too, and encodes each distinct segment only once."""
+class _SegmentEncoder(dict):
+    """Cuts texts where the tokenizer would cut them too, and remembers the packed ids of each segment."""
 
     def __init__(self, tokenizer: tokenizers.Tokenizer):
-        self.tokenizer = tokenizer
-        self.remembered: dict[str, bytes] = {}
+        super().__init__()
+        self.tokenizer, self.tokenize_word = tokenizer, tokenizer.model.tokenize
 
     def __call__(self, texts: pa.Array) -> Ragged:
         data, offsets = text_bytes(texts)
@@ -89,21 +98,23 @@ class _SegmentEncoder:
         return Ragged(ids, offsets_of(lengths)[np.searchsorted(cuts, offsets)])
 
     def _ids_of(self, segments: np.ndarray) -> Ragged:
-        if len(self.remembered) > _MAX_REMEMBERED:
-            self.remembered.clear()
-        new = [segment for segment in segments if segment not in self.remembered]
-        for first in range(0, len(new), _SEGMENTS_AT_A_TIME):
-            some = new[first : first + _SEGMENTS_AT_A_TIME]
-            ids, offsets = _ragged(_encode(self.tokenizer, some))
-            packed, ends = ids.tobytes(), (4 * offsets).tolist()
-            self.remembered.update(zip(some, [packed[start:end] for start, end in zip(ends, ends[1:])]))
-        packed, offsets = text_bytes(pa.array([self.remembered[segment] for segment in segments], pa.binary()))
-        # Text without spaces makes long segments that will not come again.
-        for segment in new:
-            if len(segment) > 32:
-                del self.remembered[segment]
+        if len(self) > _MAX_REMEMBERED:
+            self.clear()
+        packed, offsets = text_bytes(pa.array(list(map(self.__getitem__, segments)), pa.binary()))
         return Ragged(packed.view(np.uint32), offsets // 4)
 
+    def __missing__(self, segment: str) -> bytes:
+        if _ONE_WORD.fullmatch(segment):
+            # The pattern would leave it whole, so it goes straight to the tokenizer's model, at a third of the cost.
+            signs, _ = codecs.charmap_decode(segment.encode(), "strict", _BYTE_SIGNS)
+            ids = [token.id for token in self.tokenize_word(signs)]
+        else:
+            (ids,) = _encode(self.tokenizer, [segment])
+        packed = array("I", ids).tobytes()
+        if len(segment) <= _LONGEST_REMEMBERED:
+            self[segment] = packed
+        return packed
+
 
 def _splits_at_words(tokenizer: tokenizers.Tokenizer) -> bool:
     """Whether this is a plain byte-level tokenizer, none of whose tokens can span one of `_safe_cuts`."""

@@ -20,7 +20,7 @@ from formcast.llm.tokenizing import TokenizerFile
 from tests.llm.corpus import ODD_TEXTS, corpus, prose
 from tests.support import assert_rows, table
 
-FRAGMENTS = [*"aZ9 \n\t\r,.!'s\x1c\x85\xa0 　 éд雨😀", "  ", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ9 \n\t\r,.!'s\x1c\x85\xa0 　 éàíдπ×雨😀", "  ", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
