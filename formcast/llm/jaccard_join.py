@@ -26,7 +26,7 @@ from formcast.llm.arrays import Ragged, chunks, offsets_of, run_starts, shingle_
 from formcast.llm.components import connected_components
 from formcast.llm.parcels import PARCEL_SCHEMA, add_up, deliver, exchange, pack, shard_count
 from formcast.llm.prefix_tree import Sets, similar_pairs
-from formcast.llm.tables import digest_of, digested, join_counted, one_per_digest, stored, whole_text, without
+from formcast.llm.tables import digest_of, digested, join_counted, one_per_digest, stored, tidy, whole_text, without
 from formcast.operators.lookup import Lookup
 from formcast.session import shuffle_partitions
 
@@ -41,6 +41,7 @@ _SHARED = 0
 _LONE = np.dtype([("hash", "<u8"), ("n_lone", "<u4")])
 
 
+@tidy
 def similarity_classes(docs: DataFrame, min_percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """Link the (doc_id, text) rows whose shingle sets have a Jaccard similarity of `min_percent` or more.
 

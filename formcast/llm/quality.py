@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm.arrays import Ragged, chunks, is_space, offsets_of, shingle_hashes, text_bytes, word_hashes
 from formcast.llm.kneser_ney import KneserNeyModel, distinct_texts, fit_kneser_ney, log_perplexities, text_key
-from formcast.llm.tables import WORD, digest_of, stored, whole_text, without
+from formcast.llm.tables import WORD, digest_of, stored, tidy, whole_text, without
 from formcast.operators.lookup import Lookup
 
 MIN_WORDS = 10
@@ -41,6 +41,7 @@ class Bands:
     n_errors: float = 3.0
 
 
+@tidy
 def judge_quality(docs: DataFrame, bands: Bands = Bands(), model: KneserNeyModel | None = None) -> DataFrame:
     """Judge each (doc_id, text, lang) row, by default under a model fitted to all of them.
 

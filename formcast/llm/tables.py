@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import reduce, wraps
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from formcast.operators.lookup import MAX_HOT_KEYS, ROWS_PER_PART, Lookup
 from formcast.session import output_folder, settings_changed
+from formcast.sources.folders import remove_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 DIGEST_BYTES = 16
@@ -17,6 +20,8 @@ DIGEST_BYTES = 16
 # Once a result is in the shared folder, nothing reads the shuffle files that led to it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_WORKING_TABLES: ContextVar[list[str]] = ContextVar("working_tables")
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as empty."""
@@ -39,12 +44,32 @@ def digested(docs: DataFrame, *columns: str | Column) -> DataFrame:
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the rows once into a Parquet table, by default a new one in the shared folder."""
     spark = rows.sparkSession
-    path = output_folder(spark, "corpus", path)
+    if path is None:
+        path = output_folder(spark, "corpus")
+        _WORKING_TABLES.get([]).append(path)
     with settings_changed(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def tidy(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step store its result, and then remove the working tables that it stored on the way."""
+
+    @wraps(step)
+    def tidy_step(*args, **kwargs) -> DataFrame:
+        outer = _WORKING_TABLES.set(own := [])
+        try:
+            result = stored(step(*args, **kwargs))
+        finally:
+            _WORKING_TABLES.reset(outer)
+        _WORKING_TABLES.get([]).append(own.pop())
+        for path in own:
+            remove_folder(result.sparkSession, path)
+        return result
+
+    return tidy_step
+
+
 def bounded_rows(rows: DataFrame, most: int, what: str) -> list[Row]:
     """Fetch a summary table. Raises a ValueError, rather than fetch them, if it has over `most` rows."""
     fetched = rows.limit(most + 1).collect()
