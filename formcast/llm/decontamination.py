@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.tables import digest_of, digested, stored, without
+from formcast.llm.tables import digest_of, digested, stored, tidy, without
 from formcast.operators.lookup import Lookup
 
 # Signatures are this much longer than the most that an item may lack, so one common phrase makes no candidate.
@@ -53,6 +53,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, min_percent: int = 80, shin
     return without(docs, _contained(docs, items, min_percent, shingle_words).select("digest"))
 
 
+@tidy
 def _contained(docs: DataFrame, items: DataFrame, min_percent: int, width: int) -> DataFrame:
     """The digest, item_ids and containment of each distinct text that holds an item."""
     if not 0 < min_percent <= 100 or width < 1:

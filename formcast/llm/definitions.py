@@ -6,12 +6,13 @@ WITH RECURSIVE texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
+), places AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
 ), shingles AS (
-    SELECT doc_id, unnest(list_distinct(
-        [array_to_string(words[n : n + 4], ' ') FOR n IN generate_series(1, greatest(len(words) - 4, 1))]
-    )) AS shingle
-    FROM texts
-    WHERE len(words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
+    FROM places
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place = 0 OR count(*) OVER ahead = 5
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (
@@ -37,12 +38,13 @@ BENCHMARK_LEAKS = r"""
 WITH texts AS (
     SELECT doc_id, item_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
     FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), places AS (
+    SELECT doc_id, item_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
 ), shingles AS (
-    SELECT doc_id, item_id, unnest(list_distinct(
-        [array_to_string(words[n : n + 4], ' ') FOR n IN generate_series(1, greatest(len(words) - 4, 1))]
-    )) AS shingle
-    FROM texts
-    WHERE len(words) > 0
+    SELECT DISTINCT doc_id, item_id, string_agg(word, ' ') OVER ahead AS shingle
+    FROM places
+    WINDOW ahead AS (PARTITION BY doc_id, item_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place = 0 OR count(*) OVER ahead = 5
 ), items AS (
     SELECT item_id, shingle, count(*) OVER (PARTITION BY item_id) AS size FROM shingles WHERE item_id IS NOT NULL
 ), found AS (

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from formcast.llm.arrays import ODD_MULTIPLIER, chunks, mix, ranges, run_starts, text_bytes
 from formcast.llm.bwt import repeated_runs
 from formcast.llm.parcels import exchange, shard_count
-from formcast.llm.tables import DIGEST_BYTES, copy_counts, digested, join_counted, one_per_digest, stored
+from formcast.llm.tables import DIGEST_BYTES, copy_counts, digested, join_counted, one_per_digest, stored, tidy
 from formcast.operators.lookup import Lookup
 from formcast.session import shuffle_partitions
 
@@ -66,7 +66,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400) -> DataFrame
     copied = stored(copy_counts(long_enough).where("n_copies > 1"))
     texts = one_per_digest(long_enough, copied)
 
-    regions = stored(_regions(texts, min_bytes))
+    regions = _regions(texts, min_bytes)
     is_crowded = F.col("bucket") == _CROWDED
     runs = _merged_runs(regions.where(~is_crowded), min_bytes)
     runs = runs.unionByName(_crowded_runs(regions.where(is_crowded), min_bytes))
@@ -79,6 +79,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400) -> DataFrame
     return marked.mapInArrow(lambda batches: _cut(batches, min_bytes), schema)
 
 
+@tidy
 def _regions(texts: DataFrame, min_bytes: int) -> DataFrame:
     """The (bucket, digest, first, text) of runs of windows that may be repeated. No window is in two."""
     schema = f"{_RUNS}, anchor long"
