@@ -16,15 +16,18 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.arrays import Ragged, chunks, find_sorted, mix, offsets_of, ranges, run_starts, word_hashes
+from formcast.llm.files import open_file
 from formcast.llm.parcels import PARCEL_SCHEMA, add_up, exchange, gathered, pack, shard_count, unpack
 from formcast.llm.tables import DIGEST_BYTES, bounded_rows, digest_of, one_per_digest, stored, whole_text
 from formcast.session import shuffle_partitions
@@ -32,7 +35,7 @@ from formcast.sources.tables import summary_table
 
 # A vocabulary has at most 1 / min_word_share words, so this bounds the vocabularies, which are broadcast.
 MAX_LANGUAGES = 512
-MAX_BROADCAST_MODEL_BYTES = 64 * 2**20
+MAX_MODEL_BYTES_PER_TASK = 64 * 2**20
 
 _BEGIN, _END, _RARE, _FIRST_WORD = 1, 2, 3, 4
 _WEIGHT_UNIT = 2**20
@@ -122,14 +125,15 @@ def fit_kneser_ney(texts: DataFrame, settings: ModelSettings = ModelSettings())
 def log_perplexities(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
     """Return digest and log_perplexity, in nats per word and end of text, for each of the `distinct_texts`.
 
-    A model of at most `MAX_BROADCAST_MODEL_BYTES` is sent to the texts. Beyond that, each text's distinct
-    n-grams are sent to the model's shards. Both give the same bits. Texts of other languages get no row.
+    Each task reads a model of at most `MAX_MODEL_BYTES_PER_TASK` from the shared folder. Beyond that, each
+    text's distinct n-grams are sent to the model's shards. Both give the same bits. Texts of other languages
+    get no row.
     """
     languages = model.vocabulary.value[0]
     is_known = F.when(F.col("lang").isNull(), None in languages).otherwise(F.col("lang").isin(languages))
     texts = texts.where(is_known)
     n_bytes = model.shards.agg(F.sum(F.length("parcel"))).first()[0] or 0
-    sums = (_sums_in_place if n_bytes <= MAX_BROADCAST_MODEL_BYTES else _sums_by_shard)(texts, model)
+    sums = (_sums_in_place if n_bytes <= MAX_MODEL_BYTES_PER_TASK else _sums_by_shard)(texts, model)
     return sums.select("digest", (-F.col("weight") / F.col("n_predicted") / _WEIGHT_UNIT).alias("log_perplexity"))
 
 
@@ -271,13 +275,21 @@ def _sorted_arrays(parcel: bytes) -> tuple[np.ndarray, np.ndarray]:
     return entries["hash"].copy(), entries["weight"].copy()
 
 
+def _read_shards(paths: list[str]) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+    for path in paths:
+        with open_file(path) as file:
+            rows = pq.ParquetFile(file).read(use_threads=False)
+        for shard, parcel in zip(rows["shard"], rows["parcel"]):
+            yield shard.as_py(), _sorted_arrays(parcel.as_buffer())
+        pa.default_memory_pool().release_unused()
+
+
 def _sums_in_place(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
     settings, vocabulary, n_shards = model.settings, model.vocabulary, model.n_shards
-    fetched = {shard: _sorted_arrays(parcel) for shard, parcel in model.shards.toLocalIterator()}
-    shards = texts.sparkSession.sparkContext.broadcast(fetched)
+    paths = [unquote(uri) for uri in model.shards.inputFiles()]
 
     def score(batches):
-        coder = _Coder(vocabulary.value, settings)
+        coder, shards = _Coder(vocabulary.value, settings), dict(_read_shards(paths))
         for chunk in chunks(batches):
             grams = coder.grams(chunk)
             which, distinct = pd.factorize(grams.values)
@@ -285,7 +297,7 @@ def _sums_in_place(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
             for has_suffix, hashes in coder.suffixes(distinct):
                 hashes, places = np.unique(hashes, return_inverse=True)
                 found = np.zeros(len(hashes), dtype=np.int64)
-                for shard, arrays in shards.value.items():
+                for shard, arrays in shards.items():
                     is_here = hashes % np.uint64(n_shards) == shard
                     found[is_here] = find_sorted(*arrays, hashes[is_here], 0)
                 weights[has_suffix] += found[places]

@@ -17,19 +17,18 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-import os
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.llm.arrays import chunks, offsets_of, run_starts, text_bytes
+from formcast.llm.files import create_file, open_file
 from formcast.llm.perfect_hash import PerfectHash
 from formcast.llm.tables import stored, whole_text
 from formcast.llm.tokenizing import TokenizerFile
@@ -55,7 +54,7 @@ class TokenStore:
 
     def __init__(self, path: str):
         self.path = str(path).rstrip("/")
-        with _open(f"{self.path}/manifest.json") as file:
+        with open_file(f"{self.path}/manifest.json") as file:
             self.manifest = json.loads(file.read())
         self.id_type = np.dtype(self.manifest["id_type"])
         self.shards = {shard["shard"]: shard for shard in self.manifest["shards"]}
@@ -87,14 +86,14 @@ class TokenStore:
         firsts = np.flatnonzero(run_starts(offsets - offsets_of(lengths)[:-1]))
         width = self.id_type.itemsize
         reads = zip((width * np.add.reduceat(lengths, firsts)).tolist(), (width * offsets[firsts]).tolist())
-        with _open(f"{self.path}/{self.shards[shard]['file']}") as file:
+        with open_file(f"{self.path}/{self.shards[shard]['file']}") as file:
             ids = np.frombuffer(b"".join(file.read_at(n_bytes, start) for n_bytes, start in reads), self.id_type)
         if len(ids) != lengths.sum():
             raise OSError(f"{self.shards[shard]['file']} of {self.path} is cut short")
         return ids
 
     def _entries(self, part: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        with _open(f"{self.path}/{self.manifest['index'][part]}") as file:
+        with open_file(f"{self.path}/{self.manifest['index'][part]}") as file:
             if part not in self._functions:
                 n_bytes = int.from_bytes(file.read(8), "little")
                 self._functions[part] = PerfectHash.from_bytes(file.read(n_bytes)), 8 + n_bytes
@@ -206,7 +205,7 @@ def _write_shard(
     shard, encode = TaskContext.get().partitionId(), tokenizer.encoder()
     name = f"ids/{shard:06d}-{uuid.uuid4().hex}.bin"
     n_docs = n_ids = 0
-    with _create(f"{path}/{name}") as file:
+    with create_file(f"{path}/{name}") as file:
         for chunk in chain([first], pending):
             ids, offsets = encode(chunk["text"])
             if end_id is not None:
@@ -238,7 +237,7 @@ def _write_index(catalog: DataFrame, path: str, n_docs: int) -> list[str | None]
             entries[field][slots] = keys[field].to_numpy()
         part, content = keys["part"][0].as_py(), function.to_bytes()
         name = f"index/{part:06d}-{uuid.uuid4().hex}.mph"
-        with _create(f"{path}/{name}") as file:
+        with create_file(f"{path}/{name}") as file:
             file.write(len(content).to_bytes(8, "little") + content + entries.tobytes())
         return pa.table({"part": [part], "file": [name]})
 
@@ -264,19 +263,3 @@ def _read_documents(batches: Iterable[pa.RecordBatch], store: TokenStore, packed
             keys = {"doc_id": some["doc_id"], "occurrence": some["occurrence"]}
             starts = store.shards[shard]["start"] + offsets
             yield pa.record_batch({**keys, "start": starts, "n_tokens": lengths, "ids": ids})
-
-
-def _open(path: str) -> pa.NativeFile:
-    file_system, location = _file_system(path)
-    return file_system.open_input_file(location)
-
-
-def _create(path: str) -> pa.NativeFile:
-    file_system, location = _file_system(path)
-    return file_system.open_output_stream(location, compression=None)
-
-
-def _file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if path.startswith("file:") or ":/" not in path:
-        return pyarrow.fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
-    return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))

@@ -58,7 +58,7 @@ class ModelByHand:
         return -sum(map(math.log, probs)) / len(probs)
 
 
-def test_perplexities_follow_the_definition_whether_the_model_is_broadcast_or_not(spark, beyond_bounds, monkeypatch):
+def test_perplexities_follow_the_definition_whether_or_not_the_model_fits_a_task(spark, beyond_bounds, monkeypatch):
     rng = random.Random(1)
     vocabulary = invented_words(rng, 300)
     texts = {lang: {fluent(rng, vocabulary, rng.randint(0, 90)) for _ in range(25)} for lang in ("aa", None)}
@@ -76,7 +76,7 @@ def test_perplexities_follow_the_definition_whether_the_model_is_broadcast_or_no
     in_place = log_perplexities(scored, model)
     expected = [(text, lang, by_hand[lang].log_perplexity(text)) for _, text, lang in rows]
     assert_rows(in_place.join(scored, "digest").select("text", "lang", "log_perplexity"), expected, tolerance=1e-5)
-    monkeypatch.setattr(kneser_ney, "MAX_BROADCAST_MODEL_BYTES", 0)
+    monkeypatch.setattr(kneser_ney, "MAX_MODEL_BYTES_PER_TASK", 0)
     assert_rows(log_perplexities(scored, model), rows_of(in_place), tolerance=0)
 
 
