@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.operators.games import has_result, label_home_win
-from formcast.operators.lookup import Lookup
+from formcast.operators.games import each_team, has_result, label_home_win
+from formcast.operators.lookup import Lookup, hot_keys, salted_join
 from formcast.schema import GAME, LABEL, SIDES, TEAM_WEEK
 
 REPORTED_METRICS = ("yards", "turnovers")
@@ -36,10 +36,12 @@ def games_of(results: DataFrame, team_weeks: DataFrame) -> DataFrame:
 
 def reported_games(results: DataFrame, reports: DataFrame) -> DataFrame:
     """The games whose two box scores both came in time, with `ready_at` for when the second did."""
+    hot = hot_keys(results.select("season", "week", each_team()))
     for side in SIDES:
         keys = ["season", "week", f"{side}_team"]
         own = reports.withColumnsRenamed({name: f"{side}_{name}" for name in reports.columns if name not in keys})
         delay = F.unix_micros(f"{side}_published_at") - F.unix_micros("kickoff")
-        results = results.join(own, keys).where(delay.between(0, REPORTING_TIME // timedelta(microseconds=1)))
+        results = salted_join(results, own, keys, "inner", GAME, hot)
+        results = results.where(delay.between(0, REPORTING_TIME // timedelta(microseconds=1)))
     ready_at = F.greatest("home_published_at", "away_published_at").alias("ready_at")
     return results.select(*GAME, ready_at, LABEL, *[f"{side}_{name}" for name in REPORTED_METRICS for side in SIDES])

@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType, NumericType, StructType
 from formcast.functions.numbers import coerce_numeric, finite_or_null, finite_or_zero
 from formcast.functions.windows import lagged_expanding_mean, lagged_rolling_mean
 from formcast.kernels import forecast_error_batches, form_batches
+from formcast.operators.lookup import salted_join
 from formcast.packing import arrange, double_array, name_of_slot, packed, packed_names, quoted
 from formcast.schema import REGULAR, TEAM_SEASON, TEAM_WEEK, require_columns
 
@@ -170,7 +171,7 @@ def allowed_form(stats: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Defensive form: the rolling features of what each week's opponent achieved."""
     own = stats.select(*TEAM_WEEK, "opponent_team").distinct()
     achieved = stats.select("season", "week", F.col("team").alias("opponent_team"), *metrics).distinct()
-    return rolling_features(own.join(achieved, ["season", "week", "opponent_team"], "left"), metrics)
+    return rolling_features(salted_join(own, achieved, ["season", "week", "opponent_team"], "left"), metrics)
 
 
 def window_errors(stats: DataFrame, windows: Sequence[int]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 
 from formcast.packing import quoted
 from formcast.schema import SIDES
-from formcast.session import materialize_with
+from formcast.session import materialize, materialize_with
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -24,25 +25,26 @@ class Lookup:
     """A table with one row, or a few, per key. It is computed once, and its size is measured then.
 
     A table of at most `MAX_BROADCAST_BYTES` is broadcast, so the other rows stay where they are.
-    A larger one is joined by a shuffle in which the rows of each hot key are hashed into parts and
-    the key's table row is copied to every part. Exact copies of a row hash alike, so drop them first.
-    A table that is about as long as the rows that will meet it gains nothing from `may_broadcast`.
+    A larger one takes a `salted_join`. A table that is about as long as the rows that will meet it
+    gains nothing from `may_broadcast`.
     """
 
     def __init__(self, table: DataFrame, may_broadcast: bool = True):
         self.table, n_bytes = materialize_with(table, F.sum(_size(F.struct("*"), table.schema)))
         self.is_small = may_broadcast and (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
-    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Add the table's other columns to the rows, by an inner or left join."""
-        return self._join(rows, self.table, list(keys), how, counted=rows)
+    def attach(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join the rows to the table, by an inner, left or left anti join."""
+        return self._join(rows, self.table, list(keys), how, spread_by, counted=rows)
 
     def attach_sides(self, games: DataFrame, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
         """Join on `by` and `team` once per side, adding each other column c as home_c and away_c."""
         joined = games
         for side in SIDES:
             table = self.table.toDF(*[name if name in by else f"{side}_{name}" for name in self.table.columns])
-            joined = self._join(joined, table, [*by, f"{side}_team"], how, counted=games)
+            joined = self._join(joined, table, [*by, f"{side}_team"], how, games.columns, counted=games)
         return joined
 
     def keep(self, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,20 +54,55 @@ class Lookup:
         """
         return groups.join(self.table.hint("broadcast" if self.is_small else "merge"), list(keys), "left_semi")
 
-    def _join(self, rows: DataFrame, table: DataFrame, keys: list[str], how: str, counted: DataFrame) -> DataFrame:
+    def _join(
+        self, rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: Sequence[str], counted: DataFrame
+    ) -> DataFrame:
         if self.is_small:
             return rows.join(F.broadcast(table), keys, how)
-        parts = counted.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_PART).alias("_n_parts"))
-        hot = F.broadcast(parts.where("_n_parts > 1").orderBy(F.desc("_n_parts"), *keys).limit(MAX_HOT_KEYS))
-        hot = hot.select(F.struct(*keys).alias("_key"), "_n_parts")
-        is_hot, n_parts = F.struct(*keys) == F.col("_key"), F.coalesce("_n_parts", F.lit(1))
-        own_part = F.pmod(F.xxhash64(*map(quoted, counted.columns)), n_parts)
-        every_part = F.explode(F.sequence(F.lit(0), n_parts - 1))
-        rows, table = (
-            side.join(hot, is_hot, "left").withColumn("_part", part).drop("_key", "_n_parts")
-            for side, part in ((rows, own_part), (table, every_part))
-        )
-        return rows.join(table.hint("merge"), [*keys, "_part"], how).drop("_part")
+        return salted_join(rows, table, keys, how, spread_by, hot_keys(counted.select(*keys)))
+
+
+def hot_keys(keys: DataFrame) -> DataFrame:
+    """Those of the rows of key columns that occur too often for one task, and how many parts each needs."""
+    parts = keys.groupBy(*keys.columns).agg(F.ceil(F.count("*") / ROWS_PER_PART).alias("_n_parts"))
+    largest = parts.where("_n_parts > 1").orderBy(F.desc("_n_parts"), *keys.columns).limit(MAX_HOT_KEYS)
+    return largest.select(_as_one(keys.columns).alias("_key"), "_n_parts")
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """Join by a shuffle that hashes the rows of each hot key into parts, and copies its table rows to every part.
+
+    The hash is of the columns `spread_by`, by default all. Exact copies of a row hash alike, so drop them first.
+    `hot` is by default the rows' own `hot_keys`. Any other list changes the balance of the tasks, not the result.
+    """
+    hot = F.broadcast(hot_keys(rows.select(*keys)) if hot is None else hot)
+    is_hot, n_parts = _as_one(keys) == F.col("_key"), F.coalesce("_n_parts", F.lit(1))
+    own_part = F.pmod(F.xxhash64(*map(quoted, spread_by or rows.columns)), n_parts)
+    every_part = F.explode(F.sequence(F.lit(0), n_parts - 1))
+    rows, table = (
+        side.join(hot, is_hot, "left").withColumn("_part", part).drop("_key", "_n_parts")
+        for side, part in ((rows, own_part), (table, every_part))
+    )
+    # Spark sizes an array as one element, and so might broadcast a table that is far too large.
+    return rows.join(table.hint("merge"), [*keys, "_part"], how).drop("_part")
+
+
+def join_for_loop(keys: DataFrame) -> Callable[..., DataFrame]:
+    """A join of (rows, table, keys, how) for a loop over rows with these keys. They are counted only once."""
+    hot = materialize(hot_keys(keys))
+    return type(keys).join if hot.isEmpty() else partial(salted_join, hot=hot)
+
+
+def _as_one(keys: Sequence[str]) -> Column:
+    """The keys as one value, in which nulls match and names do not matter."""
+    return F.struct(*[F.col(name).alias(f"key_{place}") for place, name in enumerate(keys)])
 
 
 def _size(value: Column, kind: DataType) -> Column:

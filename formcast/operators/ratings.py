@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from formcast.kernels import elo_of_circuit, margin_edges_of_circuit
 from formcast.operators.circuits import MAX_GAMES_PER_TASK, split_circuits
-from formcast.operators.games import contested_games
+from formcast.operators.games import contested_games, each_team
+from formcast.operators.lookup import join_for_loop
 from formcast.schema import GAME, SIDES, TEAM_SEASON
 from formcast.session import carry_over_with, materialize, output_folder
 from formcast.sources.tables import write_table
@@ -54,12 +55,13 @@ def _elo_week_by_week(games: DataFrame) -> DataFrame:
     spark, folder = games.sparkSession, output_folder(games.sparkSession, "elo")
     games = write_table(games.hint("rebalance", "season", "week"), f"{folder}/games", ("season", "week"))
     ratings = games.where(F.lit(False)).select(F.col("home_team").alias("team"), F.lit(0.0).alias("gained"))
+    join = join_for_loop(games.select(each_team()))
     change = ELO_STEP * (F.col("result") - _elo_chance())
     gains = F.stack(F.lit(3), "team", "gained", "home_team", change, "away_team", -change).alias("team", "gained")
     for step, (season, week) in enumerate(sorted(games.select("season", "week").distinct().collect())):
         rated = games.where((F.col("season") == season) & (F.col("week") == week))
         for side in SIDES:
-            rated = rated.join(ratings.toDF(f"{side}_team", f"{side}_rating"), f"{side}_team", "left")
+            rated = join(rated, ratings.toDF(f"{side}_team", f"{side}_rating"), [f"{side}_team"], "left")
         totals = {f"{side}_rating": ELO_START + F.coalesce(f"{side}_rating", F.lit(0.0)) for side in SIDES}
         state = rated.withColumns(totals).unionByName(ratings, allowMissingColumns=True)
         state.write.parquet(f"{folder}/steps/step={step}")
@@ -100,6 +102,7 @@ def _margin_edges_by_joins(games: DataFrame, max_steps: int) -> DataFrame:
     pairs = materialize(pairs.agg(F.count("*").alias("n_met"), F.sum(margin).alias("margin")))
     state = pairs.groupBy(*TEAM_SEASON).agg(F.sum("n_met").alias("n_games"), F.sum(margin).alias("residual"))
     state = state.withColumns(dict.fromkeys(("edge", "direction", "image"), F.lit(0.0)))
+    join = join_for_loop(pairs.select("season", "opponent"))
 
     residual = F.col("residual")
     scaled, scaled_image = residual / (F.col("n_games") + 1), residual - F.col("pull")
@@ -108,7 +111,7 @@ def _margin_edges_by_joins(games: DataFrame, max_steps: int) -> DataFrame:
     previous_energy, stride = math.inf, 1.0
     for _ in range(max_steps):
         theirs = state.select("season", F.col("team").alias("opponent"), scaled.alias("scaled"))
-        pulls = pairs.join(theirs, ["season", "opponent"]).selectExpr(*TEAM_SEASON, "n_met * scaled AS pull")
+        pulls = join(pairs, theirs, ["season", "opponent"]).selectExpr(*TEAM_SEASON, "n_met * scaled AS pull")
         pulled = state.unionByName(pulls, allowMissingColumns=True).groupBy(*TEAM_SEASON).agg(*gathered)
         state, energy, curvature, worst = carry_over_with(pulled, *sums)
         if worst <= RESIDUAL_TOLERANCE:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from formcast.functions.numbers import finite_or_zero
 from formcast.operators.form import FORM_MEANS, rolling_features
-from formcast.operators.games import completed_games, context_features, label_home_win
+from formcast.operators.games import completed_games, context_features, each_team, label_home_win
+from formcast.operators.lookup import hot_keys, salted_join
 from formcast.operators.market import market_features
 from formcast.packing import FEATURES, is_packed, pack, packed_names, quoted, with_packed
 from formcast.schema import CONTEXT, GAME, LABEL, SCORES, SIDES, TEAM_WEEK, require_columns
@@ -38,11 +39,12 @@ def labelled_games(schedules: DataFrame) -> DataFrame:
 
 def attach_side_features(games: DataFrame, form: DataFrame) -> DataFrame:
     """Add `home_form` and `away_form` from exactly the game's week; null if the team has no such row."""
+    # With one list of hot keys for both sides, both joins read the same shuffle of the form.
+    hot = hot_keys(games.select("season", "week", each_team()))
     for side in SIDES:
         keys = ["season", "week", f"{side}_team"]
-        # Spark sizes an array as one element, and so might broadcast form that is far too large.
-        side_form = form.select(*TEAM_WEEK, FORM_MEANS).toDF(*keys, f"{side}_form").hint("merge")
-        games = games.join(side_form, keys, "left")
+        side_form = form.select(*TEAM_WEEK, FORM_MEANS).toDF(*keys, f"{side}_form")
+        games = salted_join(games, side_form, keys, "left", GAME, hot)
     return games
 
 

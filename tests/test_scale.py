@@ -1,6 +1,7 @@
 """Properties of plans and storage that only start to matter on large data."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from formcast.operators import lookup
 from formcast.operators.form import rolling_features, season_histories
 from formcast.operators.lookup import Lookup
 from formcast.operators.ordering import one_per_key
+from formcast.operators.ratings import elo_ratings, margin_ratings
 from formcast.operators.training_set import attach_side_features, build_training_set
 from formcast.plans.inputs import Inputs
 from formcast.schema import TEAM_SEASON
@@ -47,6 +49,31 @@ def test_jobs_give_the_same_rows_without_any_broadcast(spark, league, nothing_fi
     assert_matches_definition(JOBS[name](spark, league), name, league)
 
 
+@pytest.mark.parametrize("name", ["build_training_set", "opponent_allowed_form", "stream_game_box_scores"])
+def test_jobs_give_the_same_rows_when_every_key_is_hot(spark, league, monkeypatch, name):
+    monkeypatch.setattr(lookup, "ROWS_PER_PART", 0.5)
+    assert_matches_definition(JOBS[name](spark, league), name, league)
+
+
+def test_a_team_in_most_games_of_a_week_is_split_without_adaptive_execution(spark, configure, monkeypatch):
+    monkeypatch.setattr(lookup, "ROWS_PER_PART", 20)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "13"})
+    games = spark.range(3000).selectExpr("2024 as season", "3 as week", "string(id) as home_team", "'A' as away_team")
+    form = table(spark, "season int, week int, team string, form_means array<double>", [(2024, 3, "A", [1.5])])
+    joined = attach_side_features(materialize(games), form).select(F.spark_partition_id(), F.col("away_form")[0])
+    tasks, means = zip(*rows_of(joined))
+    assert means == (1.5,) * 3000
+    assert max(Counter(tasks).values()) < 600
+
+
+@pytest.mark.parametrize("rate", [elo_ratings, margin_ratings])
+def test_ratings_by_joins_are_the_same_with_a_team_in_every_game(spark, nothing_fits_a_broadcast, rate):
+    schema = "season int, week int, game_type string, league string, home_team string, away_team string"
+    games = [(2024, 1 + n % 2, "REG", "L", "A", f"T{n}", float(n), 7.0) for n in range(20)]
+    schedules = table(spark, f"{schema}, home_score double, away_score double", games)
+    assert_rows(rate(schedules, max_games_per_task=1), rows_of(rate(schedules)))
+
+
 def test_a_team_in_most_games_of_a_week_is_split_by_adaptive_execution(spark, league, configure):
     sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     configure({f"spark.sql.adaptive.{name}": "1k" for name in sizes})
@@ -70,11 +97,12 @@ def test_repeats_of_a_key_are_dropped_before_the_shuffle(spark):
     assert "Partial" in plan.partition("Exchange")[2]
 
 
-def test_form_is_computed_once_for_both_sides_of_the_training_set(spark):
+def test_form_and_hot_keys_are_computed_once_for_both_sides_of_the_training_set(spark):
     data = Inputs(spark, sample_data("sf0.001"))
     games = build_training_set(data.schedules, data.team_stats)
     rows_of(games)
     assert plan_of(games).count("MapInArrow") == 1
+    assert plan_of(games).count("TakeOrderedAndProject") <= 1
 
 
 def test_scans_read_only_the_season_and_metrics_that_a_bundle_needs(spark, league, configure):
@@ -84,7 +112,8 @@ def test_scans_read_only_the_season_and_metrics_that_a_bundle_needs(spark, leagu
     assert "EqualTo(season,2025)" in scan
     assert "turnovers" in scan
     assert "pass_yards" not in scan
-    assert plan_of(data.train_matrix()).count("LessThan(season,2025)") == 3
+    plan = plan_of(data.train_matrix())
+    assert plan.count("LessThan(season,2025)") == plan.count("PushedFilters") >= 3
 
 
 def test_a_small_change_filters_the_statistics_before_they_are_shuffled(spark, league):
