@@ -105,6 +105,9 @@ def _candidates(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     hashes = hashes.where(F.col("hash") <= F.greatest(F.lit(_NO_HASH), F.lit(None), *ceilings)).drop("n_places")
 
     signatures = Lookup(sets.select(F.explode("signature").alias("hash"), "item", "min_agreeing"))
+    if not signatures.is_small:
+        # The hashes will be shuffled, and those of a text's copies would all meet in the same tasks.
+        hashes = stored(hashes.distinct())
     pairs = signatures.attach(hashes, ["hash"]).groupBy("digest", "item", "min_agreeing")
     pairs = pairs.agg(F.count_distinct("hash").alias("n_agreeing"))
     return pairs.where("n_agreeing >= min_agreeing").select("digest", "item")

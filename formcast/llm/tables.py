@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable
 from contextvars import ContextVar
-from functools import reduce, wraps
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -113,10 +112,11 @@ def join_counted(rows: DataFrame, counts: DataFrame, key: str, spread_by: Column
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents that equal no rejected row. Nulls match, and `digest` stands for the text."""
-    lookup = Lookup(rejected)
-    table = lookup.table.hint("broadcast" if lookup.is_small else "merge")
-    own = {name: digest_of(whole_text()) if name == "digest" else F.col(name) for name in table.columns}
-    rows = docs.select(F.struct("*").alias("row"), *[value.alias(f"own_{name}") for name, value in own.items()])
-    same = reduce(operator.and_, [F.col(f"own_{name}").eqNullSafe(F.col(name)) for name in own])
-    return rows.join(table, same, "left_anti").select("row.*")
+    """The documents that equal no rejected row. Nulls match, and `digest` stands for the text.
+
+    If the rejected rows are too many to broadcast, a large group of copies is spread over tasks by doc_id.
+    """
+    own = [digest_of(whole_text()).alias(name) if name == "digest" else F.col(name) for name in rejected.columns]
+    rows = docs.select(F.struct("*").alias("row"), F.struct(*own).alias("key"), "doc_id")
+    keys = Lookup(rejected.select(F.struct("*").alias("key")))
+    return keys.attach(rows, ["key"], "left_anti", spread_by=["doc_id"]).select("row.*")

@@ -1,10 +1,12 @@
 import os
+from collections import Counter
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
-from formcast.llm.tables import bounded_rows, stored, tidy
-from tests.support import assert_rows
+from formcast.llm.tables import bounded_rows, digested, stored, tidy, without
+from tests.support import assert_rows, rows_of
 
 
 def test_a_tidy_step_removes_its_own_working_tables_and_nothing_else(spark, tmp_path):
@@ -26,6 +28,15 @@ def test_a_tidy_step_removes_its_own_working_tables_and_nothing_else(spark, tmp_
     assert {name for name, path in files.items() if os.path.exists(path)} == {"given", "named", "result"}
 
 
+def test_copies_are_spread_over_tasks_when_the_rejected_cannot_be_broadcast(spark, beyond_bounds, many_slices):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "if(id < 10, NULL, 'a copy') AS text", "map(1, id) AS key")
+    kept = without(docs, digested(docs.where("doc_id = 0")).select("digest"))
+    assert kept.dtypes == docs.dtypes
+    tasks, doc_ids = zip(*rows_of(kept.select(F.spark_partition_id(), "doc_id")))
+    assert sorted(doc_ids) == list(range(10, 2000))
+    assert max(Counter(tasks).values()) < 400
+
+
 def test_a_summary_beyond_its_bound_is_refused_rather_than_cut(spark):
     assert len(bounded_rows(spark.range(3), 3, "sources")) == 3
     with pytest.raises(ValueError, match="more than 2 sources"):
