@@ -1,4 +1,4 @@
-"""Published tokenizers, read once from their file and rebuilt inside each task."""
+"""Published tokenizers, read once from their file and rebuilt once in each Python worker."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import re
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -22,7 +23,9 @@ from formcast.llm.arrays import Ragged, offsets_of, ranges, text_bytes
 Encode = Callable[[pa.Array], Ragged]
 
 _LIBRARIES = {".json": tokenizers, ".model": sentencepiece}
-_MAX_REMEMBERED = 500_000
+# About 100 MB. When that is full, the segments that were met first stay, as the frequent ones are among them.
+_MAX_REMEMBERED = 600_000
+_NEVER_FORGOTTEN = 450_000
 _LONGEST_REMEMBERED = 32
 _PUNCTUATION = b",.!?;:"
 
@@ -65,17 +68,25 @@ class TokenizerFile:
         return max(tokenizers.Tokenizer.from_buffer(self.content).get_vocab().values())
 
     def encoder(self) -> Encode:
-        """A function from non-null texts to their ids. It uses one thread, as a task has one core."""
-        if self.suffix == ".model":
-            pieces = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: _ragged(pieces.encode(texts.to_pylist(), num_threads=1))
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        if _splits_at_words(tokenizer):
-            return _SegmentEncoder(tokenizer)
-        return lambda texts: _ragged(_encode(tokenizer, texts.to_pylist()))
+        """A function from non-null texts to their ids. It uses one thread, as a task has one core.
+
+        A process keeps its latest encoder, so a worker's next task finds it built and knowing the common words.
+        """
+        return _encoder_of(self)
+
+
+@lru_cache(maxsize=1)
+def _encoder_of(file: TokenizerFile) -> Encode:
+    if file.suffix == ".model":
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=file.content)
+        return lambda texts: _ragged(pieces.encode(texts.to_pylist(), num_threads=1))
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = tokenizers.Tokenizer.from_buffer(file.content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if _splits_at_words(tokenizer):
+        return _SegmentEncoder(tokenizer)
+    return lambda texts: _ragged(_encode(tokenizer, texts.to_pylist()))
 
 
 class _SegmentEncoder(dict):
@@ -99,7 +110,8 @@ class _SegmentEncoder(dict):
 
     def _ids_of(self, segments: np.ndarray) -> Ragged:
         if len(self) > _MAX_REMEMBERED:
-            self.clear()
+            for _ in range(len(self) - _NEVER_FORGOTTEN):
+                self.popitem()
         packed, offsets = text_bytes(pa.array(list(map(self.__getitem__, segments)), pa.binary()))
         return Ragged(packed.view(np.uint32), offsets // 4)
 

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from formcast.llm import jobs, token_store
+from formcast.llm import jobs, token_store, tokenizing
 from formcast.llm.perfect_hash import PerfectHash
 from formcast.llm.token_counts import count_tokens, unify_line_ends
 from formcast.llm.token_store import TokenStore, fetch_tokens, stored_keys, write_token_store
@@ -138,3 +138,14 @@ def test_repeated_and_null_keys_are_told_apart_by_occurrence(spark, byte_level,
         (str(key), [*encode(text), 70_000]) for key, text in rows
     )
     assert store.get(None).tolist() == [*encode("b"), 70_000]
+
+
+def test_a_kept_encoder_stays_within_its_bound_and_gives_the_same_ids(byte_level, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED", 60)
+    monkeypatch.setattr(tokenizing, "_NEVER_FORGOTTEN", 40)
+    encode, expected = byte_level.encoder(), library_encoder(byte_level)
+    assert TokenizerFile(byte_level.suffix, byte_level.content).encoder() is encode
+    for first in range(0, 300, 20):
+        text = " ".join(f"word{number}" for number in range(first, first + 30))
+        assert encode(pa.array([text])).values.tolist() == expected(text)
+        assert len(encode) <= 60 + 30
