@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.tables import WORD, bounded_rows, stored, whole_text
+from formcast.session import shuffle_partitions
 from formcast.sources.tables import summary_table
 
 Source = str | None
@@ -59,17 +60,20 @@ def plan_mix(
     Repeated rows are separate documents. An empty table gives an empty plan.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)) if size is None else F.greatest(size, F.lit(0))
-    sized = stored(docs.select("doc_id", *_identity(seed), size.cast("long").alias("size")))
+    sized = docs.select("doc_id", *_identity(seed), size.cast("long").alias("size"))
+    sized = stored(sized.withColumn("part", F.spark_partition_id()))
     budgets = F.broadcast(_budgets(sized, weights, total_ratio, max_epochs))
-    rows = sized.join(budgets, F.col("source").eqNullSafe(F.col("listed_source")))
+    # Repeats of a row share its key, so those of each part are summed as one stack.
+    stacks = sized.groupBy(*sized.columns).agg(F.count("*").alias("n_rows"))
+    stacks = stacks.join(budgets, F.col("source").eqNullSafe(F.col("listed_source")))
     # Hashes are uniform, so ranges of equal width are balanced without sampling.
-    rows = rows.withColumn("range", F.expr("shiftrightunsigned(sort_key, 31) * n_ranges DIV 4294967296"))
+    stacks = stacks.withColumn("range", F.expr("shiftrightunsigned(sort_key, 31) * n_ranges DIV 4294967296"))
 
     epochs = F.coalesce(F.expr("budget DIV nullif(source_size, 0)"), F.lit(0))
     room = F.col("budget") - epochs * F.col("source_size") - F.col("tokens_before")
     taken = epochs * F.col("size") + F.least("size", F.greatest(room, F.lit(0)))
     columns = ["doc_id", "source", "sort_key", "size", "source_size", "target"]
-    return _with_tokens_before(rows).select(*columns, taken.alias("taken"))
+    return _unstacked(_with_tokens_before(stacks)).select(*columns, taken.alias("taken"))
 
 
 def mix_documents(
@@ -131,12 +135,19 @@ def _budgets(
     return summary_table(sized.sparkSession, rows, schema)
 
 
-def _with_tokens_before(rows: DataFrame) -> DataFrame:
-    """Add each source's exclusive prefix sum of sizes in key order: over its ranges, then within each."""
-    keys = ["source_number", "range"]
+def _with_tokens_before(stacks: DataFrame) -> DataFrame:
+    """Add each source's exclusive prefix sum of tokens in key order: over its ranges, then within each."""
+    keys, tokens = ["source_number", "range"], F.col("size") * F.col("n_rows")
     over_ranges = Window.partitionBy("source_number").orderBy("range")
-    starts = rows.groupBy(*keys).agg(F.sum("size").alias("range_size"))
+    starts = stacks.groupBy(*keys).agg(F.sum(tokens).alias("range_size"))
     starts = starts.select(*keys, (F.sum("range_size").over(over_ranges) - F.col("range_size")).alias("range_start"))
-    within = Window.partitionBy(*keys).orderBy("sort_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("range_start") + F.sum("size").over(within) - F.col("size")
-    return rows.join(starts.hint("merge"), keys).withColumn("tokens_before", before)
+    within = Window.partitionBy(*keys).orderBy("sort_key", "doc_id", "size", "part")
+    before = F.col("range_start") + F.sum(tokens).over(within.rowsBetween(Window.unboundedPreceding, 0)) - tokens
+    return stacks.join(starts.hint("merge"), keys).withColumn("tokens_before", before)
+
+
+def _unstacked(stacks: DataFrame) -> DataFrame:
+    """Spread the stacks over tasks, and give each of their rows its own `tokens_before`."""
+    rows = stacks.repartition(shuffle_partitions(stacks.sparkSession), "sort_key", "part")
+    rows = rows.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)))
+    return rows.withColumn("tokens_before", F.expr("tokens_before + repeat * size"))

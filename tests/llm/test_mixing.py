@@ -64,6 +64,14 @@ def test_the_plan_depends_on_the_seed_but_not_on_the_layout(spark):
     assert Counter(rows_of(plan_mix(docs, **MIX, seed=1).select("doc_id", "taken"))) != Counter(plan)
 
 
+def test_the_repeats_of_a_row_are_cut_among_themselves_and_spread_over_tasks(spark, many_slices):
+    docs = spark.range(0, 4_000, 1, 40).selectExpr("7 AS doc_id", "'ba ke li' AS text", "'a' AS source")
+    plan = plan_mix(docs, {"a": 1}, total_ratio=Fraction(3_001, 12_000)).select("taken", F.spark_partition_id())
+    taken, tasks = map(Counter, zip(*plan.collect()))
+    assert taken == {3: 1_000, 1: 1, 0: 2_999}
+    assert max(tasks.values()) <= 1_000
+
+
 def test_the_mixed_documents_hold_the_planned_words(spark):
     docs = corpus(spark, made_up_rows(), DOCS).withColumn("n_chars", F.length("text").cast("long"))
     mixed = mix_documents(docs, **MIX)
