@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.tables import WORD, bounded_rows, stored, whole_text
+from formcast.operators.lookup import Lookup
 from formcast.session import shuffle_partitions
 from formcast.sources.tables import summary_table
 
@@ -87,20 +88,37 @@ def mix_documents(
 
     A document appears once for each epoch that takes it. The one at a source's cut ends after its
     last taken word, and `n_chars`, if there is such a column, follows. Documents without words go.
+
+    The plan comes down to one cut per source, so all other documents are repeated or dropped where
+    they lie, and their texts are never shuffled.
     """
-    plan = plan_mix(docs, weights, total_ratio, max_epochs, seed).where("taken > 0")
-    takes = F.sequence(F.lit(0), F.expr("(taken - 1) DIV size"))
-    takes = plan.select("sort_key", "doc_id", "size", "taken", F.explode(takes).alias("epoch"))
-    takes = takes.select(_row_key(), "size", F.least("size", F.expr("taken - epoch * size")).alias("n_words"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", *_identity(seed)).select(_row_key(), "row")
-    mixed = rows.dropDuplicates(["key"]).join(takes.hint("merge"), "key")
+    plan = plan_mix(docs, weights, total_ratio, max_epochs, seed).where("size > 0")
+    plan = stored(plan.select("doc_id", "source", "sort_key", "size", "taken"))
+    # The cut is the first key that the last, partial epoch does not take whole.
+    first_short = F.min(F.struct(F.expr("taken DIV size AS epochs"), "sort_key")).alias("cut")
+    cuts = F.broadcast(plan.groupBy(F.col("source").alias("listed_source")).agg(first_short))
+    rows = docs.where(whole_text().rlike(WORD)).select(F.struct("*").alias("row"), "doc_id", *_identity(seed))
+    rows, plan = (side.join(cuts, F.col("source").eqNullSafe(F.col("listed_source"))) for side in (rows, plan))
+
+    is_at_cut = F.col("sort_key") == F.col("cut.sort_key")
+    n_epochs = (F.col("cut.epochs") + (F.col("sort_key") < F.col("cut.sort_key")).cast("long")).cast("int")
+    whole = rows.where(~is_at_cut).select("row", F.explode(F.array_repeat(F.lit(0), n_epochs))).select("row")
+    return whole.union(_cut_documents(rows.where(is_at_cut), plan.where(is_at_cut))).select("row.*")
+
+
+def _cut_documents(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each `row` once for every epoch that the plan gives it, ending after the last word taken."""
+    epochs = F.explode(F.sequence(F.lit(0), F.expr("(taken - 1) DIV size"))).alias("epoch")
+    takes = plan.where("taken > 0").select(_row_key(), "size", "taken", epochs)
+    takes = takes.withColumn("n_words", F.least("size", F.expr("taken - epoch * size")))
+    taken = Lookup(rows.select(_row_key(), "row").dropDuplicates(["key"])).attach(takes, ["key"])
 
     words_and_rest = F.split("row.text", F.lit(WORD), (F.col("n_words") + 1).cast("int"))
     n_chars = F.length("row.text") - F.length(F.element_at(words_and_rest, -1))
-    cut = F.col("row").withField("text", F.left("row.text", n_chars))
-    if "n_chars" in docs.columns:
-        cut = cut.withField("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
-    return mixed.select(F.inline(F.array(F.when(F.col("n_words") < F.col("size"), cut).otherwise(F.col("row")))))
+    cut, fields = F.col("row").withField("text", F.left("row.text", n_chars)), rows.schema["row"].dataType
+    if "n_chars" in fields.names:
+        cut = cut.withField("n_chars", n_chars.cast(fields["n_chars"].dataType))
+    return taken.select(F.when(F.col("n_words") < F.col("size"), cut).otherwise(F.col("row")).alias("row"))
 
 
 def _identity(seed: int) -> list[Column]:

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -84,6 +85,21 @@ def test_the_mixed_documents_hold_the_planned_words(spark):
     assert taken == Counter(dict(rows_of(plan_mix(docs, **MIX).groupBy("doc_id").sum("taken"))))
 
 
+@pytest.mark.parametrize("n_words", [0, 6, 7, 15, 20])
+def test_a_cut_may_fall_among_the_repeats_of_a_row(spark, n_words):
+    docs = corpus(spark, [(7, "ba ke li", None)] * 5, DOCS)
+    mixed = mix_documents(docs, [1], total_ratio=Fraction(n_words, 15), max_epochs=2)
+    texts = [" ".join(["ba", "ke", "li"][: n_words - before]) for before in range(0, n_words, 3)]
+    assert_rows(mixed.select("text"), [(text,) for text in texts])
+
+
+def test_the_mixed_documents_are_not_shuffled(spark, tmp_path, capsys):
+    corpus(spark, made_up_rows(), DOCS).write.parquet(f"{tmp_path}/docs")
+    mix_documents(spark.read.parquet(f"{tmp_path}/docs"), **MIX).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\b(row|text)#", columns)]
+
+
 def test_named_weights_and_given_sizes(spark):
     docs = corpus(spark, [(1, "", "a", 30), (2, "", "a", None), (3, "", "b", 10)], f"{DOCS}, n_tokens int")
     plan = plan_mix(docs, {"a": 1}, total_ratio=0.5, size=F.col("n_tokens"))
