@@ -1,7 +1,12 @@
 """Interpolated modified Kneser-Ney models of words, one per language (Chen and Goodman, 1998).
 
 Spark counts the n-grams of all texts and estimates the model by aggregates and joins. An n-gram is one
-integer: its language, then the ids of its words, with zeros in the leading places that it does not fill.
+integer: its language, then a hash of its words. Every word is modelled by itself, and no list of words is
+ever gathered, so the vocabulary grows with the corpus.
+
+A text is read as two sequences that together spell it out, each with n-grams of its own: its layout, which has
+the free-standing punctuation marks and a slot for each other word, and the words in those slots. So a table's
+separators are predictable even though its cells are all different.
 
 The model is stored as sorted arrays of n-gram hashes, each with one weight: the log of what the n-gram adds
 to its suffix's probability, plus the log of its own back-off. The log probability of a text is then the sum
@@ -12,9 +17,10 @@ fixed-point integers, so the sum can be split over shards of the model without c
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -22,63 +28,70 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.arrays import Ragged, chunks, find_sorted, mix, offsets_of, ranges, run_starts, word_hashes
+from formcast.llm.arrays import (
+    Ragged,
+    chunks,
+    find_sorted,
+    is_space,
+    mix,
+    offsets_of,
+    ranges,
+    run_starts,
+    text_bytes,
+    word_hashes,
+)
 from formcast.llm.files import open_file
-from formcast.llm.parcels import PARCEL_SCHEMA, add_up, exchange, gathered, pack, shard_count, unpack
+from formcast.llm.parcels import PARCEL_SCHEMA, add_up, exchange, pack, shard_count, unpack
 from formcast.llm.tables import DIGEST_BYTES, bounded_rows, digest_of, one_per_digest, stored, whole_text
+from formcast.operators.lookup import hot_keys, salted_join
 from formcast.session import shuffle_partitions
 from formcast.sources.tables import summary_table
 
-# A vocabulary has at most 1 / min_word_share words, so this bounds the vocabularies, which are broadcast.
+# A language's number takes the bits of an n-gram that its hash leaves.
 MAX_LANGUAGES = 512
 MAX_MODEL_BYTES_PER_TASK = 64 * 2**20
 
-_BEGIN, _END, _RARE, _FIRST_WORD = 1, 2, 3, 4
+# The layouts of language n are modelled as language 2n, and its words as language 2n + 1.
+_LANGUAGE_BITS = (2 * MAX_LANGUAGES - 1).bit_length()
+_HASH_BITS = 64 - _LANGUAGE_BITS
+_BEGIN, _END, _SLOT = 1, 2, 3
+_IS_WORD_BYTE = ~np.isin(np.arange(256), list((string.punctuation + string.whitespace).encode()))
 _WEIGHT_UNIT = 2**20
 # For counts of 1, 2 and more, where a language's counts of counts are too few to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_KEYS_PER_TALLY = 2**22
-_ROWS_PER_BATCH = 2**16
+# Only sets the number of shards in which the n-grams are counted.
+_USUAL_WORD_BYTES = 6
+# N-grams take several times the room of their text, so those of a large corpus are shuffled a part at a time.
+_MAX_PASSES = 4
+_MIN_SHARDS_PER_PASS = 16
 
 _ENTRY = np.dtype([("hash", "<u8"), ("weight", "<i4")])
 _REQUEST = np.dtype([("hash", "<u8"), ("count", "<i4"), ("digest", f"V{DIGEST_BYTES}")])
 _SUMS = "digest binary, n_predicted long, weight long"
+_TALLIES = "kind int, order int, key long, count long, context long, suffix long"
+_GRAM, _CONTEXT, _COUNT_OF_COUNTS = range(3)
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """A word is modelled by itself if it makes up `min_word_share` of its language and occurs `min_word_count`
-    times. Rarer words form one class, whose probability they share equally. N-grams of the highest order that
-    occur less than `min_gram_count` times give their mass to the back-off. The two counts keep a text and its
-    near copies from vouching for each other.
+    """N-grams of the highest order that occur less than `min_gram_count` times give their mass to the back-off.
+
+    So do shorter ones that are as rare and always follow the same word, or any text, even noise, would vouch for
+    itself. They all still count in the totals, continuation counts and discounts. Single words are always kept.
     """
 
     order: int = 3
-    min_word_share: float = 1e-4
-    min_word_count: int = 50
     min_gram_count: int = 10
 
-    @property
-    def word_bits(self) -> int:
-        return (_FIRST_WORD + math.ceil(1 / self.min_word_share)).bit_length()
-
-    @property
-    def language_shift(self) -> int:
-        return self.order * self.word_bits
-
 
 class KneserNeyModel(NamedTuple):
-    """`vocabulary` holds the languages, the keys of their words and those words' ids.
-
-    `shards` has a (shard, parcel) row for each sorted array of (hash, weight) entries.
-    """
+    """`shards` has a (shard, parcel) row for each sorted array of (hash, weight) entries."""
 
     settings: ModelSettings
-    vocabulary: Broadcast
+    languages: list[str | None]
     shards: DataFrame
     n_shards: int
 
@@ -96,30 +109,16 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
 
 def fit_kneser_ney(texts: DataFrame, settings: ModelSettings = ModelSettings()) -> KneserNeyModel:
     """Estimate a model for each language, null included, from all words of the `distinct_texts`."""
-    languages = [lang for (lang,) in bounded_rows(texts.select("lang").distinct(), MAX_LANGUAGES, "languages")]
-    languages.sort(key=lambda lang: (lang is None, lang))
-    if settings.order < 2 or settings.language_shift + len(languages).bit_length() > 63:
-        raise ValueError("the order must be 2 or more, and an n-gram's word ids must fit 63 bits with its language")
-    keys, ids, n_rare_words = _fit_vocabulary(texts, languages, settings)
-    vocabulary = texts.sparkSession.sparkContext.broadcast((languages, keys, ids))
-
-    def longest_grams(batches):
-        coder = _Coder(vocabulary.value, settings)
-        for chunk in chunks(batches):
-            grams = coder.grams(chunk)
-            yield np.delete(grams.values, grams.offsets[:-1])
-
-    counts = stored(_tally(texts, longest_grams).withColumnRenamed("key", "gram"))
-    priors = []
-    for number, n_rare in enumerate(n_rare_words):
-        n_choices = int(np.count_nonzero(keys % MAX_LANGUAGES == number)) + 2
-        language = number << settings.language_shift
-        priors += [(language, 1 / n_choices), (language | _RARE, 1 / (n_rare + 1))]
-    weights = stored(_weights(counts, summary_table(texts.sparkSession, priors, "gram long, p double"), settings))
+    if settings.order < 2:
+        raise ValueError("the order must be 2 or more")
+    sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text") / _USUAL_WORD_BYTES + 1))
+    sizes = dict(bounded_rows(sizes, MAX_LANGUAGES, "languages"))
+    languages = sorted(sizes, key=lambda lang: (lang is None, lang))
+    weights = stored(_weights(_tallies(texts, languages, settings, sum(sizes.values())), settings))
 
     n_shards = shard_count(weights.count(), _ENTRY)
     shards = exchange(weights, _ENTRY, n_shards, _entries, add_up, lambda held: pack(held, n_shards), PARCEL_SCHEMA)
-    return KneserNeyModel(settings, vocabulary, stored(shards), n_shards)
+    return KneserNeyModel(settings, languages, stored(shards), n_shards)
 
 
 def log_perplexities(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
@@ -129,7 +128,7 @@ def log_perplexities(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
     text's distinct n-grams are sent to the model's shards. Both give the same bits. Texts of other languages
     get no row.
     """
-    languages = model.vocabulary.value[0]
+    languages = model.languages
     is_known = F.when(F.col("lang").isNull(), None in languages).otherwise(F.col("lang").isin(languages))
     texts = texts.where(is_known)
     n_bytes = model.shards.agg(F.sum(F.length("parcel"))).first()[0] or 0
@@ -137,137 +136,199 @@ def log_perplexities(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
     return sums.select("digest", (-F.col("weight") / F.col("n_predicted") / _WEIGHT_UNIT).alias("log_perplexity"))
 
 
-class _Coder:
-    """Turns (lang, text) rows into n-grams."""
-
-    def __init__(self, vocabulary: tuple, settings: ModelSettings):
-        self.languages, keys, ids = vocabulary
-        self.keys, self.ids, self.settings = pd.Index(keys), np.append(ids, _RARE), settings
-
-    def grams(self, chunk: pa.RecordBatch) -> Ragged:
-        """The longest n-gram that ends at each text's begin, at each of its words, and at its end."""
-        words, numbers = _word_keys(chunk, self.languages)
-        offsets = offsets_of(words.lengths + 2)
-        ids = np.full(offsets[-1], _END, dtype=np.int64)
-        ids[offsets[:-1]] = _BEGIN
-        ids[ranges(offsets[:-1] + 1, words.lengths)] = self.ids[self.keys.get_indexer(words.values)]
-        grams = ids | np.repeat(numbers << self.settings.language_shift, np.diff(offsets))
-        for back in range(1, self.settings.order):
-            ids = np.roll(ids, 1)
-            ids[offsets[:-1]] = 0
-            grams |= ids << (back * self.settings.word_bits)
-        return Ragged(grams, offsets)
-
-    def suffixes(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order, which n-grams have a suffix of that order, and those suffixes' hashes.
-
-        Order 0 is the language alone. It weighs on every word and end, but not on a begin.
-        """
-        bits, shift = self.settings.word_bits, self.settings.language_shift
-        words, languages = grams & (2**shift - 1), grams & (-1 << shift)
-        for order in range(self.settings.order + 1):
-            has_suffix = words >> ((order - 1) * bits) > 0 if order else words != _BEGIN
-            yield has_suffix, mix((languages | (words & (2 ** (order * bits) - 1)))[has_suffix].view(np.uint64))
-
-
-def _word_keys(chunk: pa.RecordBatch, languages: list[str | None]) -> tuple[Ragged, np.ndarray]:
-    """Each word's hash with its language's number in the lowest bits, and each text's language number."""
-    number_of = {lang: number for number, lang in enumerate(languages)}
-    numbers = np.array([number_of[lang] for lang in chunk["lang"].to_pylist()], dtype=np.int64)
-    words = word_hashes(chunk["text"])
-    keys = (words.values.view(np.int64) & -MAX_LANGUAGES) | np.repeat(numbers, words.lengths)
-    return Ragged(keys, words.offsets), numbers
-
-
-def _tally(texts: DataFrame, keys_of) -> DataFrame:
-    """Count the integer keys that a function makes of the texts, first in each task. Returns (key, count)."""
-
-    def tally(batches):
-        for keys in gathered(keys_of(batches), _KEYS_PER_TALLY):
-            keys.sort()
-            firsts = np.flatnonzero(run_starts(keys))
-            tallied = pa.table({"key": keys[firsts], "count": np.diff(firsts, append=len(keys))})
-            yield from tallied.to_batches(_ROWS_PER_BATCH)
-
-    tallied = texts.select("lang", "text").mapInArrow(tally, "key long, count long")
-    return tallied.repartition("key").groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _fit_vocabulary(
-    texts: DataFrame, languages: list[str | None], settings: ModelSettings
-) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """The keys of the frequent words, their ids within their language, and each language's number of rare words."""
-    words = _tally(texts, lambda batches: (_word_keys(chunk, languages)[0].values for chunk in chunks(batches)))
-    words = stored(words).withColumn("language", F.pmod("key", F.lit(MAX_LANGUAGES)))
-    totals = words.groupBy("language").agg(F.sum("count"), F.count("*")).collect()
-    least = [(number, max(settings.min_word_share * n, float(settings.min_word_count))) for number, n, _ in totals]
-    least = F.broadcast(summary_table(texts.sparkSession, least, "language long, least double"))
-    keys = words.join(least, "language").where("count >= least").select("key").toArrow()["key"].to_numpy()
-
-    keys = keys[np.lexsort((keys, keys % MAX_LANGUAGES))]
-    sizes = np.bincount(keys % MAX_LANGUAGES, minlength=len(languages))
-    n_distinct = {number: n for number, _, n in totals}
-    n_rare_words = [n_distinct.get(number, 0) - size for number, size in enumerate(sizes.tolist())]
-    return keys, ranges(np.full(len(sizes), _FIRST_WORD), sizes), n_rare_words
-
-
-def _weights(counts: DataFrame, priors: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Estimate the model from raw counts. Returns (gram, weight) terms, of which an n-gram may have several.
-
-    `priors` gives each language's uniform probability, and a rare word's share of its class.
+def _windows(chunk: pa.RecordBatch, languages: list[str | None], order: int) -> tuple[Ragged, np.ndarray]:
+    """Two rows per text, its layout and then its words.
+
+    Each has the `order` words that end at its begin, at each of its words, and at its end. Zeros pad the front.
+    A run of equal windows is given once, and the second result has the lengths of the runs.
     """
-    bits, shift = settings.word_bits, settings.language_shift
-    words, language = F.col("gram").bitwiseAND(2**shift - 1), F.col("gram").bitwiseAND(-1 << shift)
+    numbers_of = {lang: (2 * number, 2 * number + 1) for number, lang in enumerate(languages)}
+    numbers = np.array([numbers_of[lang] for lang in chunk["lang"].to_pylist()], dtype=np.uint64).ravel()
+    words, in_slot = word_hashes(chunk["text"]), _fill_slots(chunk["text"])
+    hashes, n_slots = words.values >> _LANGUAGE_BITS, words.counts(in_slot)
+    offsets = offsets_of(np.column_stack([words.lengths, n_slots]).ravel() + 2)
+    keys = np.full(offsets[-1], _END, dtype=np.uint64)
+    keys[offsets[:-1]] = _BEGIN
+    keys[ranges(offsets[:-1:2] + 1, words.lengths)] = np.where(in_slot, _SLOT, hashes)
+    keys[ranges(offsets[1::2] + 1, n_slots)] = hashes[in_slot]
+    columns = [keys | np.repeat(numbers << _HASH_BITS, np.diff(offsets))]
+    for _ in range(1, order):
+        columns.insert(0, np.roll(columns[0], 1))
+        columns[0][offsets[:-1]] = 0
+    firsts = np.flatnonzero(reduce(np.logical_or, map(run_starts, columns)))
+    windows = np.stack([column[firsts] for column in columns]).T
+    return Ragged(windows, np.searchsorted(firsts, offsets)), np.diff(firsts, append=len(keys))
 
-    def of_order(order: int) -> DataFrame:
-        return counts.where(words.between(2 ** ((order - 1) * bits), 2 ** (order * bits) - 1))
 
-    def suffix(order: int) -> Column:
-        return language + words.bitwiseAND(2 ** ((order - 1) * bits) - 1)
+def _fill_slots(texts: pa.Array) -> np.ndarray:
+    """Marks the words that have anything but ASCII punctuation."""
+    data, offsets = text_bytes(texts)
+    spaces = is_space(data)
+    may_start = np.append(True, spaces)
+    may_start[offsets] = True
+    return np.logical_or.reduceat(_IS_WORD_BYTE.take(data), np.flatnonzero(may_start[:-1] & ~spaces))
+
+
+def _extended(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The n-grams of contexts and the words after them. Given those n-grams instead, it returns the words."""
+    return words ^ (mix(contexts) >> _LANGUAGE_BITS)
+
+
+def _grams(windows: np.ndarray) -> np.ndarray:
+    return reduce(_extended, windows.T)
 
-    # Below the highest order, an n-gram counts the different words before it, unless it begins a text.
-    adjusted = {settings.order: of_order(settings.order)}
-    for order in range(settings.order, 1, -1):
-        continuations = adjusted[order].groupBy(suffix(order).alias("gram")).count()
-        adjusted[order - 1] = stored(continuations.unionByName(of_order(order - 1)))
 
-    terms, lower = [priors.select("gram", F.log("p").alias("weight"))], priors
+def _language_of(grams: np.ndarray) -> np.ndarray:
+    return grams >> _HASH_BITS << _HASH_BITS
+
+
+def _suffixes(windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, which windows have a suffix of that order, and those suffixes' n-grams.
+
+    Order 0 is the language alone. It weighs on every word and end, but not on a begin.
+    """
+    languages = _language_of(windows[:, -1])
+    is_predicted = windows[:, -1] != languages | _BEGIN
+    yield is_predicted, languages[is_predicted]
+    for order in range(1, windows.shape[1] + 1):
+        has_suffix = windows[:, -order] != 0
+        yield has_suffix, _grams(windows[:, -order:])[has_suffix]
+
+
+def _tallies(texts: DataFrame, languages: list[str | None], settings: ModelSettings, n_words: float) -> DataFrame:
+    """Count all n-grams. Windows meet by their last two words, so one shuffle serves every order from 2 up."""
+    record = np.dtype([("hash", "<u8"), ("before", "<u8", (settings.order - 1,)), ("count", "<i8")])
+    n_passes = min(_MAX_PASSES, math.ceil(shard_count(n_words, record) / _MIN_SHARDS_PER_PASS))
+    n_shards, finish = shard_count(n_words / n_passes, record), partial(_shard_tallies, settings=settings)
+
+    def produce(part, batches):
+        for chunk in chunks(batches):
+            (windows, _), counts = _windows(chunk, languages, settings.order)
+            hashes = _grams(windows[:, -2:])
+            places = np.flatnonzero((windows[:, -2] != 0) & (mix(hashes) % n_passes == part))
+            records = np.empty(len(places), record)
+            records["hash"], records["before"], records["count"] = hashes[places], windows[places, :-1], counts[places]
+            yield records
+
+    rows, producers = texts.select("lang", "text"), [partial(produce, part) for part in range(n_passes)]
+    parts = [stored(exchange(rows, record, n_shards, own, _merged, finish, _TALLIES)) for own in producers]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _grouped(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A place of each distinct key, and the key's sum of each amount."""
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(run_starts(keys[order]))
+    return order[firsts], *[np.add.reduceat(amount[order], firsts) for amount in amounts]
+
+
+def _merged(records: np.ndarray) -> np.ndarray:
+    places, counts = _grouped(mix(records["hash"]) + _grams(records["before"]), records["count"])
+    records = records.take(places)
+    records["count"] = counts
+    return records
+
+
+def _shard_tallies(records: np.ndarray, settings: ModelSettings) -> pa.RecordBatch:
+    """A shard's kept n-grams, and its share of the words' counts, the contexts' totals and the counts of counts."""
+    parts = []
+
+    def report(kind, order, key, count, context=None, suffix=None):
+        columns = {"kind": np.full(len(key), kind, np.int32), "order": np.full(len(key), order, np.int32)}
+        for name, values in {"key": key, "count": count, "context": context, "suffix": suffix}.items():
+            columns[name] = pa.nulls(len(key), pa.int64()) if values is None else values.astype(np.int64)
+        parts.append(pa.record_batch(columns))
+
+    def report_sums(kind, order, keys, amounts):
+        places, sums = _grouped(keys, amounts)
+        report(kind, order, keys[places], sums)
+
+    windows = np.column_stack([records["before"], _extended(records["before"][:, -1], records["hash"])])
+    counts = times = records["count"]
+    for order in range(settings.order, 1, -1):
+        is_full, grams = windows[:, 0] != 0, _grams(windows)
+        contexts, suffixes = _grams(windows[:, :-1]), _grams(windows[:, 1:])
+        kept = is_full & ((times >= settings.min_gram_count) | ((order < settings.order) & (counts > 1)))
+        report(_GRAM, order, grams[kept], counts[kept], contexts[kept], suffixes[kept])
+        few = is_full & (counts <= 4)
+        classes = _language_of(grams[few]) | counts[few].astype(np.uint64)
+        report_sums(_COUNT_OF_COUNTS, order, classes, np.ones_like(classes))
+        if order < settings.order or order == 2:
+            report_sums(_CONTEXT, order, contexts[is_full], counts[is_full])
+        if order == settings.order - 1:
+            # In the highest order, a context's total is how often it occurs itself.
+            often = is_full & (times >= settings.min_gram_count)
+            report(_CONTEXT, settings.order, grams[often], times[often])
+        # Below the highest order, an n-gram counts the different words before it, unless it begins a text.
+        places, counts, times = _grouped(suffixes, np.where(is_full, 1, times), times)
+        windows = windows[places, 1:]
+    report(_GRAM, 1, windows[:, 0], counts)
+    return pa.concat_batches(parts)
+
+
+def _weights(tallies: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Estimate the model. Returns (gram, weight) terms, of which an n-gram may have several."""
+    language = F.col("key").bitwiseAND(-1 << _HASH_BITS)
+
+    def tallied(kind: int, order: int) -> DataFrame:
+        return tallies.where((F.col("kind") == kind) & (F.col("order") == order))
+
+    def summed(rows: DataFrame, key: Column) -> DataFrame:
+        return rows.groupBy(key.alias("key")).agg(F.sum("count").alias("count"))
+
+    words = stored(summed(tallied(_GRAM, 1), F.col("key")))
+    # One more choice stands for a word that the corpus lacks.
+    lower = stored(words.groupBy(language.alias("gram")).agg((1 / (F.count("*") + 1)).alias("p")))
+    terms = [lower.select("gram", F.log("p").alias("weight"))]
     for order in range(1, settings.order + 1):
-        grams = adjusted[order].withColumn("language", language)
-        grams = grams.join(F.broadcast(_discounts(grams)), "language")
-        is_kept = F.col("count") >= (settings.min_gram_count if order == settings.order else 1)
-        discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-        mass = F.when(is_kept, F.col("count") - discount).alias("mass")
-        grams = grams.select("gram", "count", mass, (language + F.shiftright(words, bits)).alias("context"))
+        if order == 1:
+            grams, totals = words.withColumns({"context": language, "suffix": language}), summed(words, language)
+            classes = words.where("count <= 4").groupBy((language + F.col("count")).alias("key")).count()
+        else:
+            grams, totals = tallied(_GRAM, order), tallied(_CONTEXT, order)
+            classes = summed(tallied(_COUNT_OF_COUNTS, order), F.col("key"))
+        grams = grams.withColumn("language", language).join(F.broadcast(_discounts(classes)), "language", "left")
+        discounts = F.coalesce("discounts", F.lit(list(_FALLBACK_DISCOUNTS)))
+        mass = F.col("count") - F.element_at(discounts, F.least("count", F.lit(3)).cast("int"))
+        grams = grams.select(F.col("key").alias("gram"), "context", "suffix", mass.alias("mass"))
 
         # Summed as decimals, so that the model does not depend on the order of the rows.
-        kept_mass = F.coalesce(F.sum(F.col("mass").cast("decimal(28, 12)")), F.lit(0))
-        spare = (F.sum("count") - kept_mass).cast("double")
-        contexts = grams.groupBy("context").agg(F.sum("count").alias("total"), spare.alias("spare"))
-        contexts = stored(contexts.where("spare < total"))
-        # No key is hot: a context or a suffix has at most one n-gram for each word of the vocabulary.
-        kept = grams.where("mass IS NOT NULL").join(contexts.hint("merge"), "context", "left")
-        kept = kept.withColumn("suffix", suffix(order)).join(lower.toDF("suffix", "lower_p").hint("merge"), "suffix")
-        lower = kept.selectExpr("gram", "coalesce((mass + spare * lower_p) / total, lower_p) AS p")
-        terms.append(kept.selectExpr("gram", "coalesce(log1p(mass / (spare * lower_p)), 0) AS weight"))
-        terms.append(contexts.selectExpr("context AS gram", "log(spare / total) AS weight"))
+        masses = grams.selectExpr("context", "CAST(mass AS decimal(28, 12)) AS mass")
+        masses = masses.unionByName(totals.selectExpr("key AS context", "count"), allowMissingColumns=True)
+        spare = (F.sum("count") - F.sum("mass")).cast("double")
+        contexts = masses.groupBy("context").agg(F.sum("count").alias("total"), spare.alias("spare"))
+        contexts = stored(contexts.where("spare IS NOT NULL"))
+        kept = grams
+        for key, table in (("context", contexts), ("suffix", lower.selectExpr("gram AS suffix", "p AS lower_p"))):
+            # Below the words there is one row per language. Above them, a common word is a hot key.
+            if order == 1:
+                kept = kept.join(F.broadcast(table), key)
+            else:
+                kept = salted_join(kept, table, [key], spread_by=["gram"], hot=hot_keys(grams.select(key)))
+        p, weight = "(mass + spare * lower_p) / total AS p", "log1p(mass / (spare * lower_p)) AS weight"
+        lower = stored(kept.selectExpr("gram", p, weight))
+        terms += [lower.drop("p"), contexts.selectExpr("context AS gram", "log(spare / total) AS weight")]
     weights = reduce(DataFrame.unionByName, terms)
     return weights.withColumn("weight", F.rint(F.col("weight") * _WEIGHT_UNIT).cast("int"))
 
 
-def _discounts(grams: DataFrame) -> DataFrame:
-    """Each language's three discounts, from how many of its n-grams have a count of 1, 2, 3 and 4."""
-    counts_of_counts = grams.groupBy("language").agg(*[F.count_if(F.col("count") == k) for k in (1, 2, 3, 4)])
-    rows = []
-    for language, *n in counts_of_counts.collect():
+def _discounts(classes: DataFrame) -> DataFrame:
+    """Each language's three discounts, from how many of its n-grams have a count of 1, 2, 3 and 4.
+
+    The key of a (key, count) row of `classes` is the language plus one of those four counts.
+    """
+    sizes, rows = dict(classes.collect()), []
+    for language in {key & (-1 << _HASH_BITS) for key in sizes}:
+        n = [sizes.get(language + k, 0) for k in (1, 2, 3, 4)]
         discounts = [k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[k] / n[k - 1] for k in (1, 2, 3)] if all(n) else [0]
-        rows.append((language, discounts if min(discounts) > 0 else list(_FALLBACK_DISCOUNTS)))
-    return summary_table(grams.sparkSession, rows, "language long, discounts array<double>")
+        if min(discounts) > 0:
+            rows.append((language, discounts))
+    return summary_table(classes.sparkSession, rows, "language long, discounts array<double>")
 
 
 def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
-        yield np.rec.fromarrays([mix(batch["gram"].to_numpy().view(np.uint64)), batch["weight"].to_numpy()], _ENTRY)
+        yield np.rec.fromarrays([batch["gram"].to_numpy().view(np.uint64), batch["weight"].to_numpy()], _ENTRY)
 
 
 def _sorted_arrays(parcel: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -285,23 +346,23 @@ def _read_shards(paths: list[str]) -> Iterator[tuple[int, tuple[np.ndarray, np.n
 
 
 def _sums_in_place(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
-    settings, vocabulary, n_shards = model.settings, model.vocabulary, model.n_shards
+    order, languages, n_shards = model.settings.order, model.languages, model.n_shards
     paths = [unquote(uri) for uri in model.shards.inputFiles()]
 
     def score(batches):
-        coder, shards = _Coder(vocabulary.value, settings), dict(_read_shards(paths))
+        shards = dict(_read_shards(paths))
         for chunk in chunks(batches):
-            grams = coder.grams(chunk)
-            which, distinct = pd.factorize(grams.values)
-            weights = np.zeros(len(distinct), dtype=np.int64)
-            for has_suffix, hashes in coder.suffixes(distinct):
+            grams, repeats = _windows(chunk, languages, order)
+            weights = np.zeros(len(grams.values), dtype=np.int64)
+            for has_suffix, hashes in _suffixes(grams.values):
                 hashes, places = np.unique(hashes, return_inverse=True)
-                found = np.zeros(len(hashes), dtype=np.int64)
+                found, homes = np.zeros(len(hashes), dtype=np.int64), hashes % np.uint64(n_shards)
                 for shard, arrays in shards.items():
-                    is_here = hashes % np.uint64(n_shards) == shard
+                    is_here = homes == shard
                     found[is_here] = find_sorted(*arrays, hashes[is_here], 0)
                 weights[has_suffix] += found[places]
-            sums = {"n_predicted": grams.lengths - 1, "weight": grams.sums(weights[which])}
+            totals = grams.sums(weights * repeats)
+            sums = {"n_predicted": grams.sums(repeats)[::2] - 1, "weight": totals[::2] + totals[1::2]}
             yield pa.record_batch({"digest": chunk["digest"], **sums})
 
     return texts.mapInArrow(score, _SUMS)
@@ -309,19 +370,18 @@ def _sums_in_place(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
 
 def _sums_by_shard(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
     """Stream requests past the shards. A shard is copied into several lanes if there are tasks to spare."""
-    settings, vocabulary, n_shards = model.settings, model.vocabulary, model.n_shards
+    order, languages, n_shards = model.settings.order, model.languages, model.n_shards
     n_tasks = shuffle_partitions(texts.sparkSession)
     n_lanes = math.ceil(n_tasks / n_shards)
-    languages = np.arange(len(vocabulary.value[0]), dtype=np.uint64) << np.uint64(settings.language_shift)
+    layouts = np.arange(0, 2 * len(languages), 2, dtype=np.uint64) << _HASH_BITS
 
     def ask(batches):
-        coder = _Coder(vocabulary.value, settings)
         for chunk in chunks(batches):
-            grams, digests = coder.grams(chunk), unpack(chunk["digest"], _REQUEST["digest"])
-            for has_suffix, hashes in coder.suffixes(grams.values):
-                which, hashes = pd.factorize(hashes)
-                pairs, counts = np.unique((grams.owners[has_suffix] << 32) | which, return_counts=True)
-                requests = [hashes[pairs & (2**32 - 1)], counts, digests[pairs >> 32]]
+            grams, repeats = _windows(chunk, languages, order)
+            owners, digests = grams.owners // 2, unpack(chunk["digest"], _REQUEST["digest"])
+            for has_suffix, hashes in _suffixes(grams.values):
+                places, counts = _grouped((owners[has_suffix] << 32) | pd.factorize(hashes)[0], repeats[has_suffix])
+                requests = [hashes[places], counts, digests[owners[has_suffix][places]]]
                 yield pack(np.rec.fromarrays(requests, _REQUEST), n_shards)
 
     def answer(batches):
@@ -335,7 +395,7 @@ def _sums_by_shard(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
                     counts, firsts = asked["count"].astype(np.int64), np.flatnonzero(run_starts(asked["digest"]))
                     sums = {
                         "digest": pa.array(asked["digest"][firsts].tolist(), pa.binary()),
-                        "n_predicted": np.add.reduceat(counts * np.isin(asked["hash"], mix(languages)), firsts),
+                        "n_predicted": np.add.reduceat(counts * np.isin(asked["hash"], layouts), firsts),
                         "weight": np.add.reduceat(counts * find_sorted(*arrays, asked["hash"], 0), firsts),
                     }
                     yield pa.record_batch(sums)

@@ -1,5 +1,6 @@
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,7 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, corpus, edited, invented_words, words_of
 from tests.support import assert_rows, rows_of, sample_data
 
 DOCS = "doc_id long, text string, lang string"
-SMALL = ModelSettings(min_word_share=1e-3, min_word_count=2, min_gram_count=2)
+SMALL = ModelSettings(min_gram_count=2)
 
 
 def fluent(rng, vocabulary, n_words):
@@ -23,10 +24,9 @@ class ModelByHand:
     """Interpolated modified Kneser-Ney trigrams of one language, straight from the definition."""
 
     def __init__(self, texts):
-        words = Counter(word for text in texts for word in words_of(text))
-        self.known = {word for word, n in words.items() if n >= max(2, SMALL.min_word_share * words.total())}
-        self.n_rare = len(words) - len(self.known)
+        self.known = {word for text in texts for word in words_of(text)}
         counts = Counter(gram for text in texts for gram in self.grams(text))
+        self.times = Counter(gram[n:] for gram in counts.elements() for n in range(len(gram)))
         for order in (3, 2):
             counts.update([gram[1:] for gram in counts if len(gram) == order])
         self.followers, self.discounts = defaultdict(dict), {}
@@ -41,45 +41,72 @@ class ModelByHand:
                 self.discounts[order] = estimated if min(estimated) > 0 else self.discounts[order]
 
     def grams(self, text):
-        tokens = [" begin", *[word if word in self.known else " rare" for word in words_of(text)], " end"]
+        tokens = [" begin", *words_of(text), " end"]
         return [tuple(tokens[max(0, n - 2) : n + 1]) for n in range(1, len(tokens))]
 
     def prob(self, gram):
         lower = self.prob(gram[1:]) if len(gram) > 1 else 1 / (len(self.known) + 2)
-        seen, least = self.followers.get(gram[:-1]), SMALL.min_gram_count if len(gram) == 3 else 1
+        seen, least = self.followers.get(gram[:-1]), SMALL.min_gram_count if len(gram) > 1 else 1
         if not seen:
             return lower
-        masses = {word: n - self.discounts[len(gram)][min(n, 3) - 1] for word, n in seen.items() if n >= least}
+        kept = {word: n for word, n in seen.items() if self.times[(*gram[:-1], word)] >= least}
+        kept |= {word: n for word, n in seen.items() if len(gram) == 2 and n > 1}
+        masses = {word: n - self.discounts[len(gram)][min(n, 3) - 1] for word, n in kept.items()}
         total = sum(seen.values())
         return masses.get(gram[-1], 0) / total + (1 - sum(masses.values()) / total) * lower
 
-    def log_perplexity(self, text):
-        probs = [self.prob(gram) / (self.n_rare + 1 if gram[-1] == " rare" else 1) for gram in self.grams(text)]
-        return -sum(map(math.log, probs)) / len(probs)
+    def log_prob(self, text):
+        return sum(math.log(self.prob(gram)) for gram in self.grams(text))
+
+
+def layout_of(text):
+    return " ".join("slot" if word.strip(string.punctuation) else word for word in words_of(text))
+
+
+def wording_of(text):
+    return " ".join(word for word in words_of(text) if word.strip(string.punctuation))
 
 
 def test_perplexities_follow_the_definition_whether_or_not_the_model_fits_a_task(spark, beyond_bounds, monkeypatch):
     rng = random.Random(1)
     vocabulary = invented_words(rng, 300)
+    vocabulary[3:3] = ["|", "--", "é."]
     texts = {lang: {fluent(rng, vocabulary, rng.randint(0, 90)) for _ in range(25)} for lang in ("aa", None)}
     texts["tiny"] = {"x x"}
     rows = [(0, text, lang) for lang, own in texts.items() for text in own]
     model = fit_kneser_ney(distinct_texts(corpus(spark, rows + rows[:5] * 3, DOCS)), SMALL)
     assert model.n_shards > 1
 
-    by_hand = {lang: ModelByHand(own) for lang, own in texts.items()}
-    choices = [*by_hand["aa"].known, " rare", " end"]
+    by_hand = {lang: ModelByHand([*map(wording_of, own)]) for lang, own in texts.items()}
+    layouts = {lang: ModelByHand([*map(layout_of, own)]) for lang, own in texts.items()}
+
+    def log_perplexity(text, lang):
+        log_prob = by_hand[lang].log_prob(wording_of(text)) + layouts[lang].log_prob(layout_of(text))
+        return -log_prob / (len(words_of(text)) + 1)
+
+    choices = [*by_hand["aa"].known, " unseen", " end"]
     assert sum(by_hand["aa"].prob((*vocabulary[:2], word)) for word in choices) == pytest.approx(1)
 
     rows += [(0, text, lang) for lang in texts for text in ("never seen", fluent(rng, vocabulary, 50))]
     scored = distinct_texts(corpus(spark, [*rows, (0, "a", "unknown")], DOCS))
     in_place = log_perplexities(scored, model)
-    expected = [(text, lang, by_hand[lang].log_perplexity(text)) for _, text, lang in rows]
+    expected = [(text, lang, log_perplexity(text, lang)) for _, text, lang in rows]
     assert_rows(in_place.join(scored, "digest").select("text", "lang", "log_perplexity"), expected, tolerance=1e-5)
     monkeypatch.setattr(kneser_ney, "MAX_MODEL_BYTES_PER_TASK", 0)
     assert_rows(log_perplexities(scored, model), rows_of(in_place), tolerance=0)
 
 
+def test_every_word_of_a_large_vocabulary_is_told_from_an_unseen_one(spark):
+    rng = random.Random(3)
+    words = [f"w{n}" for n in range(20_000)]
+    rows = [(0, " ".join(rng.sample(own, len(own))), "aa") for own in [words] * 3 + [words[:10_000]] * 3]
+    model = fit_kneser_ney(distinct_texts(corpus(spark, [*rows, (0, "w1 once w2", "aa")], DOCS)))
+    probes = [f"? {word} ?" for word in ("w5", "w15000", "once", "never")]
+    scored = distinct_texts(corpus(spark, [(0, text, "aa") for text in probes], DOCS))
+    scores = dict(rows_of(log_perplexities(scored, model).join(scored, "digest").select("text", "log_perplexity")))
+    assert all(scores[likelier] < scores[rarer] for likelier, rarer in zip(probes, probes[1:]))
+
+
 def counts_by_hand(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[n : n + 5]) for n in range(len(words) - 4)]
