@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.arrays import Ragged, chunks, is_space, offsets_of, shingle_hashes, text_bytes, word_hashes
+from formcast.llm.jaccard_join import similarity_classes
 from formcast.llm.kneser_ney import KneserNeyModel, distinct_texts, fit_kneser_ney, log_perplexities, text_key
 from formcast.llm.tables import WORD, digest_of, stored, tidy, whole_text, without
 from formcast.operators.lookup import Lookup
@@ -55,16 +57,18 @@ def judge_quality(docs: DataFrame, bands: Bands = Bands(), model: KneserNeyModel
 
     Bands come from all distinct texts of a language that pass the base rules. A null language has a model and
     band of its own. Without either, the base rules alone decide. A null text has no words, and so fails them.
-    Repeated rows each get their row, and copies of a text count once in the model and the bands.
+    Repeated rows each get their row. A family of copies and near copies, as `similarity_classes` links them,
+    counts once in each language's model and band, so it cannot vouch for itself. Each member is still scored.
     """
     texts = distinct_texts(docs)
-    scores = log_perplexities(texts, fit_kneser_ney(texts) if model is None else model)
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    measured = _counted(texts).withColumn("base_failed", base_failed)
-    measured = stored(measured.join(scores.hint("merge"), "digest", "left").withColumn("language", F.struct("lang")))
+    measured = stored(_counted(texts).withColumns({"base_failed": base_failed, "language": F.struct("lang")}))
+    once_per_family = partial(Lookup(_spare_copies(texts, measured)).attach, keys=["digest"], how="left_anti")
+    scores = log_perplexities(texts, fit_kneser_ney(once_per_family(texts)) if model is None else model)
+    measured = stored(measured.join(scores.hint("merge"), "digest", "left"))
 
     slack = bands.n_errors * F.col("word_deviation") / F.sqrt(F.col("n_words") + 1)
-    judged = measured.join(F.broadcast(_usual_perplexities(measured)), "language", "left").select(
+    judged = measured.join(F.broadcast(_usual_perplexities(once_per_family(measured))), "language", "left").select(
         F.col("digest").alias("key"),
         *COUNTS,
         "base_failed",
@@ -83,6 +87,15 @@ def drop_low_quality(docs: DataFrame, bands: Bands = Bands(), model: KneserNeyMo
     return without(docs, judge_quality(docs, bands, model).where("NOT kept").select("doc_id", "lang", "digest"))
 
 
+def _spare_copies(texts: DataFrame, measured: DataFrame) -> DataFrame:
+    """The digests of all but one text of each family and language. That one passes the base rules, if any does."""
+    classes = similarity_classes(texts.select(F.col("digest").alias("doc_id"), "text")).where("n_links > 0")
+    members = classes.select(F.col("doc_id").alias("digest"), "component_id").join(measured.hint("merge"), "digest")
+    first = F.min(F.struct("base_failed", "digest"))["digest"].alias("digest")
+    firsts = members.groupBy("language", "component_id").agg(first)
+    return members.select("digest").join(firsts.hint("merge"), "digest", "left_anti")
+
+
 def _usual_perplexities(measured: DataFrame) -> DataFrame:
     """Per language of the model: the median log perplexity, and the standard deviation of one word's share in it."""
     sound = measured.where("NOT base_failed AND log_perplexity IS NOT NULL")
