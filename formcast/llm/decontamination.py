@@ -10,11 +10,15 @@ one length for all sets would miss it. Here the length follows the size:
 3. A document that contains an item lacks at most m of its shingles, so at most m of the k. Pairs that
    agree on fewer than k - m hashes are ruled out, and no true pair is.
 4. The remaining pairs are verified on the shingles themselves.
+
+Items with fewer words than a shingle have partitions of their own, searched with shingles of their own width.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from formcast.llm.tables import digest_of, digested, stored, tidy, without
@@ -32,8 +36,7 @@ def find_benchmark_items(
     """Report, for each (doc_id, text) row, the (item_id, text) rows of which it holds `min_percent` of the shingles.
 
     Words are runs of letters and digits in lower case, so case, punctuation and spacing hide nothing.
-    A text with fewer words than a shingle has one shingle, its whole sequence: so short an item is
-    found only in a document that is nothing else.
+    An item with fewer words than a shingle is found wherever a document has all its words in a row.
 
     Returns doc_id, contaminated, item_ids (ascending) and containment (the highest share among those
     items, or 0) for every row, repeated ones too. Null texts and texts without words match nothing.
@@ -60,11 +63,16 @@ def _contained(docs: DataFrame, items: DataFrame, min_percent: int, width: int)
         raise ValueError("min_percent must lie in 1 to 100, and a shingle needs a word")
     sets = stored(_item_sets(items, min_percent, width))
     texts = digested(docs)
-    candidates = stored(_candidates(texts, sets, width))
+    partitions = sets.groupBy("width", "upper_bound").agg(F.min("min_shared"), F.max(F.array_max("signature")))
+    partitions = partitions.collect()
+    widths = sorted({partition.width for partition in partitions}) or [width]
+    hashes = reduce(DataFrame.unionByName, [_signatures(texts, partitions, own) for own in widths])
+    candidates = stored(_candidates(hashes, sets))
 
     suspects = Lookup(candidates.select("digest").distinct())
     suspects = suspects.keep(texts.groupBy("digest").agg(F.first("text").alias("text")), ["digest"])
-    shingles = _places(suspects, ["digest"], width).select("digest", _shingle(width).alias("shingle"))
+    shingles = [_places(suspects, ["digest"], own).select("digest", _shingle(own).alias("shingle")) for own in widths]
+    shingles = reduce(DataFrame.unionByName, shingles)
     known = Lookup(sets.select(F.explode("shingles").alias("shingle"), "item"))
     shared = known.attach(shingles, ["shingle"]).join(candidates.hint("merge"), ["digest", "item"], "left_semi")
     shared = shared.groupBy("digest", "item").agg(F.count_distinct("shingle").alias("n_shared"))
@@ -78,8 +86,9 @@ def _item_sets(items: DataFrame, min_percent: int, width: int) -> DataFrame:
     """Each item's shingles, size, partition and signature, and how many of its hashes a candidate must share."""
     named = digested(items, "item_id").withColumn("item", digest_of(F.to_json(F.struct("item_id", "digest"))))
     shingles = _places(named, ["item", "item_id"], width)
-    shingles = shingles.select("item", "item_id", _shingle(width).alias("shingle"), _hash(width).alias("hash"))
-    sets = shingles.distinct().groupBy("item", "item_id")
+    shingles = shingles.withColumn("width", F.least(F.size("words"), F.lit(width)))
+    shingles = shingles.select("item", "item_id", "width", _shingle(width).alias("shingle"), _hash(width).alias("hash"))
+    sets = shingles.distinct().groupBy("item", "item_id", "width")
     sets = sets.agg(F.collect_list("shingle").alias("shingles"), F.sort_array(F.collect_list("hash")).alias("hashes"))
     sets = sets.withColumn("size", F.size("shingles").cast("long"))
     sets = sets.withColumn("upper_bound", F.pow(2, F.ceil(F.log2("size"))).cast("long"))
@@ -97,13 +106,16 @@ def _item_sets(items: DataFrame, min_percent: int, width: int) -> DataFrame:
     ).drop("hashes")
 
 
-def _candidates(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
-    """The (digest, item) pairs whose signatures agree on enough hashes."""
-    partitions = sets.groupBy("upper_bound").agg(F.min("min_shared"), F.max(F.array_max("signature"))).collect()
-    ceilings = [F.when(F.col("n_places") >= smallest, F.lit(ceiling)) for _, smallest, ceiling in partitions]
+def _signatures(texts: DataFrame, partitions: list[Row], width: int) -> DataFrame:
+    """The (digest, hash) rows of the texts' signatures for the partitions of one width."""
+    bounds = [(smallest, ceiling) for own, _, smallest, ceiling in partitions if own == width]
+    ceilings = [F.when(F.col("n_places") >= smallest, F.lit(ceiling)) for smallest, ceiling in bounds]
     hashes = _places(texts, ["digest"], width).select("digest", "n_places", _hash(width).alias("hash"))
-    hashes = hashes.where(F.col("hash") <= F.greatest(F.lit(_NO_HASH), F.lit(None), *ceilings)).drop("n_places")
+    return hashes.where(F.col("hash") <= F.greatest(F.lit(_NO_HASH), F.lit(None), *ceilings)).drop("n_places")
 
+
+def _candidates(hashes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The (digest, item) pairs whose signatures agree on enough hashes."""
     signatures = Lookup(sets.select(F.explode("signature").alias("hash"), "item", "min_agreeing"))
     if not signatures.is_small:
         # The hashes will be shuffled, and those of a text's copies would all meet in the same tasks.

@@ -45,6 +45,11 @@ WITH texts AS (
     FROM places
     WINDOW ahead AS (PARTITION BY doc_id, item_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY place = 0 OR count(*) OVER ahead = 5
+    UNION
+    SELECT doc.doc_id, NULL, array_to_string(item.words, ' ')
+    FROM texts AS doc, texts AS item
+    WHERE doc.doc_id IS NOT NULL AND item.item_id IS NOT NULL AND len(item.words) BETWEEN 1 AND 4
+      AND contains(' ' || array_to_string(doc.words, ' ') || ' ', ' ' || array_to_string(item.words, ' ') || ' ')
 ), items AS (
     SELECT item_id, shingle, count(*) OVER (PARTITION BY item_id) AS size FROM shingles WHERE item_id IS NOT NULL
 ), found AS (

@@ -1,9 +1,11 @@
 import random
 import re
 
+import duckdb
 import pytest
 
 from formcast.llm.decontamination import decontaminate, find_benchmark_items
+from formcast.llm.definitions import BENCHMARK_LEAKS
 from tests.llm.corpus import ODD_TEXTS, corpus, edited, prose
 from tests.support import assert_rows
 
@@ -23,15 +25,15 @@ def made_up_rows():
     return [*enumerate(texts), (10, tests[0]), (None, tests[1])], items
 
 
-def shingles(text):
+def shingles(text, width=5):
     words = re.findall(r"\w+", (text or "").lower())
-    return {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))} if words else set()
+    return {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1))} if words else set()
 
 
 def by_hand(docs, items, min_percent):
     tests = [(item_id, shingles(text)) for item_id, text in items if shingles(text)]
     for doc_id, text in docs:
-        own = shingles(text)
+        own = {shingle for width in range(1, 6) for shingle in shingles(text, width)}
         shared = [(n, len(test & own), len(test)) for n, test in tests]
         found = [(n, n_shared / size) for n, n_shared, size in shared if 100 * n_shared >= min_percent * size]
         item_ids = sorted({n for n, _ in found}, key=lambda n: (n is not None, n))
@@ -53,6 +55,27 @@ def test_clean_documents_keep_their_columns_without_broadcasts(spark, beyond_bou
     assert_rows(clean.select("doc_id", "text"), [doc for doc, row in zip(docs, by_hand(docs, items, 80)) if not row[1]])
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    # Items and documents made up for the test.
+    items = [(1, "zu"), (2, "ba ke"), (3, "li mo nu"), (4, "ra se ti vo"), (5, "雨山，川木")]
+    found = {
+        "a b c d e f Zu": [1],
+        "BA, ke a b c li mo nu d": [2, 3],
+        "a b ra se ti vo": [4],
+        "a ba ke": [2],
+        "日。月。雨山，川木。火。水": [5],
+        "zuzu ke ba li mo a nu ra se ti": [],
+    }
+    docs = list(enumerate(found))
+    expected = [(n, bool(ids), ids, float(bool(ids))) for n, ids in enumerate(found.values())]
+    assert_rows(find_benchmark_items(corpus(spark, docs), corpus(spark, items, ITEMS)), expected)
+    with duckdb.connect() as sql:
+        for name, key, rows in (("documents", "doc_id", docs), ("benchmark", "item_id", items)):
+            sql.execute(f"CREATE TABLE {name} ({key} bigint, text varchar)")
+            sql.executemany(f"INSERT INTO {name} VALUES (?, ?)", rows)
+        assert sorted(sql.execute(BENCHMARK_LEAKS).fetchall()) == expected
+
+
 def test_empty_tables(spark):
     rows = [(1, "a b c d e")]
     assert_rows(find_benchmark_items(corpus(spark, rows), corpus(spark, [], ITEMS)), [(1, False, [], 0.0)])
