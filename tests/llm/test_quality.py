@@ -74,6 +74,7 @@ def test_perplexities_follow_the_definition_whether_or_not_the_model_fits_a_task
     texts = {lang: {fluent(rng, vocabulary, rng.randint(0, 90)) for _ in range(25)} for lang in ("aa", None)}
     texts["tiny"] = {"x x"}
     rows = [(0, text, lang) for lang, own in texts.items() for text in own]
+    monkeypatch.setattr(kneser_ney, "_MIN_SHARDS_PER_PASS", 2)
     model = fit_kneser_ney(distinct_texts(corpus(spark, rows + rows[:5] * 3, DOCS)), SMALL)
     assert model.n_shards > 1
 
