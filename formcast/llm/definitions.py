@@ -65,3 +65,37 @@ SELECT doc_id, count(item_id) > 0 AS contaminated,
 FROM documents LEFT JOIN found USING (doc_id)
 GROUP BY doc_id
 """
+
+BENCHMARK_SEARCH = r"""
+WITH terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), postings AS (
+    SELECT doc_id, term, count(*) AS tf, CAST(sum(count(*)) OVER (PARTITION BY doc_id) AS BIGINT) AS n
+    FROM terms
+    WHERE doc_id IS NOT NULL
+    GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, CAST(sum(tf) AS BIGINT) AS n_terms FROM postings
+), weights AS (
+    SELECT term, CAST(floor(1000 * ln(CAST(2 * n_docs + 2 AS DOUBLE) / (2 * count(*) + 1))) AS BIGINT) AS weight
+    FROM postings, corpus
+    GROUP BY term, n_docs
+), scores AS (
+    SELECT item_id, doc_id, CAST(
+        sum(weight * ((1000000000 * tf) // (1000 * tf + 20 * (50 + (50 * n * n_docs) // n_terms)))) AS BIGINT
+    ) AS score
+    FROM (SELECT DISTINCT item_id, term FROM terms WHERE doc_id IS NULL)
+    JOIN postings USING (term)
+    JOIN weights USING (term), corpus
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
+       doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 50
+"""

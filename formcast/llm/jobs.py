@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.llm.boilerplate import MAX_RATIO, drop_site_boilerplate, markup_lines
+from formcast.llm.conversation_repair import repair_edits, repair_report, repaired_turns
 from formcast.llm.decontamination import find_benchmark_items
 from formcast.llm.html_text import extract_text
 from formcast.llm.jaccard_join import similarity_classes
 from formcast.llm.language_id import fit_language_model, identify_languages
 from formcast.llm.mixing import plan_mix
 from formcast.llm.quality import COUNTS, judge_quality
+from formcast.llm.ranked_search import search
 from formcast.llm.repeated_passages import remove_repeated_passages
+from formcast.llm.search_index import build_search_index
+from formcast.llm.simhash import simhash_classes
 from formcast.llm.token_counts import count_tokens
 from formcast.llm.token_store import fetch_tokens, stored_keys, write_token_store
 from formcast.llm.tokenizing import TokenizerFile
@@ -106,3 +110,25 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Plan a mix of 150% of the corpus, in which no source is repeated more than twice."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), **MIX, seed=seed)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, top: int = 50, index_dir: str | None = None) -> DataFrame:
+    """Index all documents, and rank them by BM25 for every benchmark item. `index_dir` keeps the index."""
+    index = build_search_index(read_table(spark, data_dir, "documents"), path=index_dir)
+    return search(index, read_table(spark, data_dir, "benchmark"), top)
+
+
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint in hexadecimal, and its class of close fingerprints."""
+    classes = simhash_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after its cheapest repair."""
+    return repaired_turns(repair_edits(read_table(spark, data_dir, "conversations")))
+
+
+def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every conversation's faults, and list the edits of its cheapest repair."""
+    return repair_report(repair_edits(read_table(spark, data_dir, "conversations")))

@@ -15,8 +15,9 @@ from tests.support import assert_rows, run_sql, sample_data
     [
         (jobs.near_duplicate_classes, definitions.NEAR_DUPLICATE_CLASSES),
         (jobs.benchmark_leaks, definitions.BENCHMARK_LEAKS),
+        (jobs.benchmark_search, definitions.BENCHMARK_SEARCH),
     ],
-    ids=["near_duplicate_classes", "benchmark_leaks"],
+    ids=["near_duplicate_classes", "benchmark_leaks", "benchmark_search"],
 )
 def test_job_matches_its_definition(spark, job, sql):
     data_dir = sample_data("sf0.01")
