@@ -5,7 +5,7 @@ The names here are the main path from tables to title odds. `formcast.catalog` l
 
 from formcast.models.bundle import Bundle
 from formcast.models.ensemble import EnsembleSettings, train_and_evaluate
-from formcast.models.store import load_model_bundle, save_model_bundle
+from formcast.models.store import describe_bundle, load_model_bundle, save_model_bundle
 from formcast.operators.brackets import forecast_brackets
 from formcast.operators.form import rolling_features, team_snapshot
 from formcast.operators.matchups import score_matchups
@@ -19,6 +19,7 @@ __all__ = [
     "EnsembleSettings",
     "build_session",
     "build_training_set",
+    "describe_bundle",
     "feature_matrix",
     "forecast_brackets",
     "load_model_bundle",

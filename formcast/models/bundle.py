@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formcast.functions.numbers import sigmoid
 from formcast.models.linear import Calibrator, LinearModel
-from formcast.models.trees import TreeModel
+from formcast.models.voting import TreeModel, tree_probs
 from formcast.operators.training_set import form_behind
 from formcast.packing import packed
 
@@ -54,9 +54,10 @@ class Bundle:
 
 def ensemble_prob(models: Mapping[str, Model], games: DataFrame) -> DataFrame:
     """Add each model's home-win probability, packed in `model_probs`, and their unweighted mean `p_raw`."""
-    columns = [f"_prob_{number}" for number in range(len(models))]
-    for column, model in zip(columns, models.values()):
-        games = model.predict(games, column)
+    columns = {f"_prob_{number}": model for number, model in enumerate(models.values())}
+    for column, model in columns.items():
+        games = model.predict(games, column) if isinstance(model, LinearModel) else games
+    games = tree_probs({column: model for column, model in columns.items() if isinstance(model, TreeModel)}, games)
     each, mean = packed(F.array(*columns), MODEL_PROBS, list(models)), _mean([F.col(name) for name in columns])
     return games.select("*", each, mean.alias("p_raw")).drop(*columns)
 

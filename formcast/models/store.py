@@ -6,21 +6,21 @@
 from __future__ import annotations
 
 import json
-import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import partial, reduce
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.models.bundle import Bundle, Model
+from formcast.models.groves import GroveStore
 from formcast.models.linear import Calibrator, LinearModel
-from formcast.models.trees import TreeModel
+from formcast.models.voting import TreeModel
 from formcast.session import run_together
 from formcast.sources.folders import read_text, write_text
+from formcast.sources.tables import summary_table
 
 PARTS = ("models", "calibrator", "feature_cols")
 
@@ -29,17 +29,23 @@ MAX_REGISTRY_ROWS = 1_000_000
 
 _MANIFEST = "bundle.json"
 _CALIBRATOR, _INTERCEPT = "calibrator", "intercept"
-_TREE_KINDS = {"forest": RandomForestClassificationModel, "boosted": GBTClassificationModel}
+_LINEAR = "linear"
+
+
+def grove_folder(bundle_path: str) -> str:
+    """Where a saved bundle keeps its trees. Those that are fitted straight into it need not be copied."""
+    return f"{bundle_path}/groves"
 
 
 def save_model_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
     """Save the bundle in a folder, in place of any earlier one.
 
-    Trees go to new subfolders and the manifest is written last, so the earlier bundle stays
-    loadable until this one is complete.
+    Trees that lie elsewhere are copied, unread, to new subfolders. The manifest is written last, so
+    the earlier bundle stays loadable until this one is complete. The folder can be moved as a whole.
     """
+    groves = GroveStore(spark, grove_folder(path))
     manifest = {
-        "models": {name: _save_model(spark, model, path) for name, model in bundle.models.items()},
+        "models": {name: _save_model(model, groves) for name, model in bundle.models.items()},
         "calibrator": asdict(bundle.calibrator),
         "feature_cols": list(bundle.feature_cols),
     }
@@ -47,13 +53,31 @@ def save_model_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
 
 
 def load_model_bundle(spark: SparkSession, path: str) -> Bundle:
-    """Load a saved bundle. If a part is absent, raise a KeyError that lists the parts found."""
+    """Load a saved bundle. If a part is absent, raise a KeyError that lists the parts found.
+
+    Only the manifest is read. It has the trees' sizes, depths and importances; a grove is read when it votes.
+    """
+    groves = GroveStore(spark, grove_folder(path))
     manifest = json.loads(read_text(spark, f"{path}/{_MANIFEST}") or "{}")
     _require_parts(manifest, f"the bundle at {path}")
-    models = {name: _load_model(spark, entry, path) for name, entry in manifest["models"].items()}
+    models = {name: _load_model(entry, groves) for name, entry in manifest["models"].items()}
     return Bundle(models, Calibrator(**manifest["calibrator"]), manifest["feature_cols"])
 
 
+def describe_bundle(spark: SparkSession, bundle: Bundle) -> DataFrame:
+    """One row per base model with its size and the feature that its trees rely on most, found without reading one."""
+    rows = []
+    for name, model in bundle.models.items():
+        if isinstance(model, LinearModel):
+            rows.append((name, _LINEAR, len(model.weights), *[None] * 5))
+        else:
+            sizes = len(model.groves), sum(model.sizes), model.n_nodes, model.depth
+            top_feature = max(sorted(model.importances), key=model.importances.get)
+            rows.append((name, model.groves[0].kind, len(model.importances), *sizes, top_feature))
+    sizes = "n_features int, n_groves int, n_trees int, n_nodes bigint, depth int"
+    return summary_table(spark, rows, f"model string, kind string, {sizes}, top_feature string")
+
+
 def registered_bundle(terms: DataFrame, features: DataFrame, name: str) -> Bundle:
     """Load one bundle of the registry. If a part is absent, raise a KeyError that lists the parts found."""
     is_wanted = F.col("bundle") == name
@@ -127,17 +151,14 @@ def _registered_parts(*tables: DataFrame) -> dict[str, dict]:
     return dict(bundles)
 
 
-def _save_model(spark: SparkSession, model: Model, path: str) -> dict:
+def _save_model(model: Model, store: GroveStore) -> dict:
     if isinstance(model, LinearModel):
-        return {"kind": "linear", "intercept": model.intercept, "weights": dict(model.weights)}
-    kind = next(kind for kind, cls in _TREE_KINDS.items() if isinstance(model.groves[0], cls))
-    folders = [f"{kind}-{uuid.uuid4().hex}" for _ in model.groves]
-    run_together(spark, [partial(grove.save, f"{path}/{folder}") for grove, folder in zip(model.groves, folders)])
-    return {"kind": kind, "folders": folders, "feature_names": list(model.feature_names)}
+        return {"kind": _LINEAR, "intercept": model.intercept, "weights": dict(model.weights)}
+    groves = run_together(store.spark, [partial(store.adopt, grove) for grove in model.groves])
+    return {"kind": model.groves[0].kind, "groves": groves, "importances": list(model.importances.items())}
 
 
-def _load_model(spark: SparkSession, entry: Mapping, path: str) -> Model:
-    if entry["kind"] == "linear":
+def _load_model(entry: Mapping, store: GroveStore) -> Model:
+    if entry["kind"] == _LINEAR:
         return LinearModel(entry["intercept"], entry["weights"])
-    loads = [partial(_TREE_KINDS[entry["kind"]].load, f"{path}/{folder}") for folder in entry["folders"]]
-    return TreeModel(run_together(spark, loads), entry["feature_names"])
+    return TreeModel([store.handle(grove) for grove in entry["groves"]], dict(entry["importances"]))

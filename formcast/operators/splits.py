@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from formcast.operators.ordering import number_rows
@@ -37,8 +37,20 @@ def find_holdout(games: DataFrame) -> Holdout:
         is_earlier = F.col("season") < F.lit(last)
         return Holdout(is_train=is_earlier, in_train_season=is_earlier)
     boundary = val_games(ordered_split(games.select(*GAME))).agg(F.min(F.struct(*GAME))).first()[0]
-    is_before = F.struct(*GAME) < F.struct(*[F.lit(boundary[key]).alias(key) for key in GAME])
-    return Holdout(is_train=is_before, in_train_season=F.lit(True))
+    return Holdout(is_train=_is_before(boundary), in_train_season=F.lit(True))
+
+
+def find_folds(games: DataFrame, n_folds: int) -> Column:
+    """Each game's fold, from 0, when the games in key order are cut into `n_folds` runs of equal length.
+
+    The result compares the key with each fold's first, so only keys are sorted and nothing is joined.
+    """
+    numbered = number_rows(games.select(*GAME), group_by=(), order_by=GAME)
+    by_fold = numbered.groupBy(F.expr(f"int({n_folds} * (row_no - 1) div n_rows)"))
+    fold = F.lit(0)
+    for number, first_game in sorted(by_fold.agg(F.min(F.struct(*GAME))).collect()):
+        fold = F.when(_is_before(first_game), fold).otherwise(number)
+    return fold
 
 
 def temporal_split(games: DataFrame) -> DataFrame:
@@ -59,3 +71,7 @@ def train_games(games: DataFrame) -> DataFrame:
 def val_games(games: DataFrame) -> DataFrame:
     """The games tagged as held out."""
     return games.where(F.col("split") == VAL)
+
+
+def _is_before(game: Row) -> Column:
+    return F.struct(*GAME) < F.struct(*[F.lit(game[key]).alias(key) for key in GAME])

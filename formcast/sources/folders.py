@@ -50,6 +50,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder to a path that does not exist yet."""
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller itself has written in this run."""
     file_system, location = _locate(spark, folder)
