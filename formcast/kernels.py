@@ -19,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Keeps the working arrays at a few megabytes whatever Arrow's batch size is.
 HISTORIES_AT_A_TIME = 64
 
+LOSS_SLOT = -1
+
 
 def form_batches(
     histories: Iterable[pa.RecordBatch], frames: Sequence[int | None], wanted: Sequence[int], lag: int, last_only: bool
@@ -42,6 +44,31 @@ def form_batches(
         )
 
 
+def gram_batches(games: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn games into (cell, value) rows: the summed products of each two features, with a constant 1 as the last."""
+    gram = np.ravel(sum(design.T @ design for design in map(_design_matrix, games)))
+    yield pa.record_batch({"cell": np.arange(len(gram)), "value": gram.astype(float)})
+
+
+def logistic_gradient_batches(games: Iterable[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Turn games with both teams' effects into (season, team, slot, value) terms of their log loss's gradient.
+
+    A term has either a team or a slot, which is that of a weight. The loss itself goes to `LOSS_SLOT`.
+    """
+    sums, terms = np.zeros(len(weights) + 1), None
+    for batch in games:
+        design, labels = _design_matrix(batch), batch["home_win"].to_numpy()
+        log_odds = design @ weights + batch["home_effect"].to_numpy() - batch["away_effect"].to_numpy()
+        errors = (1 + np.tanh(log_odds / 2)) / 2 - labels
+        sums += np.append(np.sum(np.logaddexp(0, log_odds) - labels * log_odds), errors @ design)
+        keys = {"season": batch["season"], "team": batch["home_team"], "slot": pa.nulls(len(errors), pa.int64())}
+        yield (terms := pa.record_batch(keys | {"value": errors}))
+        yield pa.record_batch(keys | {"team": batch["away_team"], "value": -errors})
+    if terms is not None:
+        nulls, slots = [None] * len(sums), np.append(LOSS_SLOT, np.arange(len(weights)))
+        yield pa.record_batch([nulls, nulls, slots, sums], schema=terms.schema)
+
+
 def forecast_error_batches(histories: Iterable[pa.RecordBatch], frames: Sequence[int]) -> Iterator[pa.RecordBatch]:
     """Sum one task's absolute errors of predicting each value by the mean of the rows before it."""
     n_pairs = total_error = 0
@@ -140,3 +167,8 @@ def _team_numbers(games: pd.DataFrame) -> tuple[np.ndarray, int]:
 def _net_per_team(home: np.ndarray, away: np.ndarray, amounts: np.ndarray, n_teams: int) -> np.ndarray:
     """Credit each game's amount to its home team and debit it to its away team."""
     return np.bincount(home, amounts, n_teams) - np.bincount(away, amounts, n_teams)
+
+
+def _design_matrix(games: pa.RecordBatch) -> np.ndarray:
+    features = games["features"].flatten().to_numpy().reshape(games.num_rows, -1)
+    return np.column_stack([features, np.ones(games.num_rows)])

@@ -5,12 +5,16 @@ passes over the games to converge. The Newton solver of `GeneralizedLinearRegres
 ten. Its own `regParam` is relative to working weights that change with every step, so the penalty
 is stated as prior data instead (Greenland, "Bayesian perspectives for epidemiological research II",
 2007): one heavily weighted drawn game per feature, in which only that feature is slightly above 0.
+
+A Newton step holds the square of the number of features, so MLlib takes it for at most 4,096.
+Wider models go to the first-order solver after all, whose memory grows with the width alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +24,16 @@ from formcast.models.linear import LinearModel
 from formcast.operators.feature_stats import fit_scales, scale_features
 from formcast.packing import FEATURES, packed_names
 from formcast.schema import LABEL
+from formcast.session import materialize
 
 MAX_ITERATIONS = 10_000
 
+# The intercept takes the last of the Newton solver's places.
+MAX_NEWTON_FEATURES = 4095
+
+# The Newton solver tests the change in the weights, and the other that in the loss, which is about its square.
 _TOLERANCE = 1e-6
+_LOSS_TOLERANCE = 1e-15
 
 # A prior game's loss differs from the quadratic penalty by a share of (weight * _NUDGE)^2 / 24.
 _NUDGE = 1e-4
@@ -46,7 +56,14 @@ def fit_logistic(train: DataFrame, penalty: float = 1.0, scales: Mapping[str, fl
     """
     names = packed_names(train)
     scales = scales or fit_scales(train)
-    games = scale_features(train, scales).select(
+    solve = _newton_weights if len(names) <= MAX_NEWTON_FEATURES else _first_order_weights
+    *weights, intercept = solve(scale_features(train, scales), penalty)
+    return LinearModel(intercept, {name: weight / scales[name] for name, weight in zip(names, weights)})
+
+
+def _newton_weights(scaled: DataFrame, penalty: float) -> list[float]:
+    """The weights, and then the intercept."""
+    games = scaled.select(
         array_to_vector(F.array_append(FEATURES, 1.0)).alias("features"),
         F.col(LABEL).cast("double").alias("label"),
         F.lit(1.0).alias("weight"),
@@ -54,13 +71,26 @@ def fit_logistic(train: DataFrame, penalty: float = 1.0, scales: Mapping[str, fl
     solver = GeneralizedLinearRegression(
         family="binomial", fitIntercept=False, weightCol="weight", maxIter=MAX_ITERATIONS, tol=_TOLERANCE
     )
-    rows = games.unionByName(_prior_games(train.sparkSession, len(names), penalty)).persist()
+    rows = games.unionByName(_prior_games(scaled.sparkSession, len(packed_names(scaled)), penalty)).persist()
     try:
         count_games(rows.where(F.col("label") != _DRAW).withColumnRenamed("label", LABEL))
-        *weights, intercept = solver.fit(rows).coefficients.toArray().tolist()
+        return solver.fit(rows).coefficients.toArray().tolist()
     finally:
         rows.unpersist()
-    return LinearModel(intercept, {name: weight / scales[name] for name, weight in zip(names, weights)})
+
+
+def _first_order_weights(scaled: DataFrame, penalty: float) -> list[float]:
+    """The same by L-BFGS. It minimises the mean loss, so the penalty is shared out over the games."""
+    games = materialize(scaled.select(array_to_vector(FEATURES).alias("features"), LABEL))
+    solver = LogisticRegression(
+        labelCol=LABEL,
+        regParam=penalty / count_games(games),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=_LOSS_TOLERANCE,
+    )
+    model = solver.fit(games)
+    return [*model.coefficients.toArray().tolist(), model.intercept]
 
 
 def _prior_games(spark: SparkSession, n_features: int, penalty: float) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -33,6 +34,12 @@ class Lookup:
         self.table, n_bytes = materialize_with(table, F.sum(_size(F.struct("*"), table.schema)))
         self.is_small = may_broadcast and (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
+    def revised(self, table: DataFrame) -> Lookup:
+        """The lookup of a stored table that is known to be no larger than this one, and so needs no measuring."""
+        lookup = copy.copy(self)
+        lookup.table = table
+        return lookup
+
     def attach(
         self, rows: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
     ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that fit models. The held-out 'val' games never take part in a fit."""
+"""Jobs that fit models. The held-out 'val' games never take part in fitting one that forecasts."""
 
 from __future__ import annotations
 
@@ -8,17 +8,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.models import calibration, logistic, studies, trees, uncertainty
-from formcast.models.bundle import Model
-from formcast.models.ensemble import EnsembleSettings, fit_bundle
-from formcast.models.store import save_model_bundle
+from formcast.models import calibration, logistic, studies, team_effects, trees, uncertainty
+from formcast.models.bundle import MODEL_PROBS, Model, ensemble_prob
+from formcast.models.ensemble import EnsembleSettings, fit_bundle, fit_calibrated, validation_report
+from formcast.models.store import grove_folder, load_model_bundle, save_model_bundle
 from formcast.models.trees import BoostingSettings, ForestSettings
 from formcast.models.tuning import TreeGrid, tune_trees
 from formcast.operators.brackets import four_team_draws
 from formcast.operators.evaluation import losses, split_sizes
+from formcast.operators.feature_stats import fit_scales
 from formcast.operators.form import team_snapshot
 from formcast.operators.splits import TRAIN, tag_split, train_games, val_games
 from formcast.operators.training_set import build_training_set
+from formcast.packing import FEATURES, element
 from formcast.plans import stages
 from formcast.plans.inputs import Inputs
 from formcast.schema import CURRENT_SEASON, GAME, LABEL, LIVE_BUNDLE
@@ -36,11 +38,49 @@ def train_and_evaluate(
     return stages.train_bundle(spark, settings, out)
 
 
+def cross_fitted_bundle(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: EnsembleSettings = EnsembleSettings(calibration_folds=3),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Save a bundle that is fitted to all 'train' games but calibrated on their out-of-fold scores.
+
+    Returns every game with each model's probability, their mean and its calibration. A 'train' game is scored by
+    the models of the other folds, and a 'val' game by the saved bundle, whose validation losses are written too.
+    """
+    if not settings.calibration_folds:
+        raise ValueError("set calibration_folds to the number of folds")
+    games, out = _matrix(Inputs(spark, data_dir)), output_folder(spark, "cross_fitted_bundle", out_dir)
+    path = f"{out}/{stages.BUNDLE}"
+    fitted, out_of_fold = fit_calibrated(train_games(games), settings, grove_folder(path))
+    save_model_bundle(spark, fitted, path)
+
+    bundle = load_model_bundle(spark, path)
+    held_out = materialize(ensemble_prob(bundle.models, val_games(games)).drop(FEATURES))
+    stages.write_validation(validation_report(bundle, held_out, out_of_fold.count()), out)
+    scored = out_of_fold.unionByName(held_out, allowMissingColumns=True)
+    each = [element(held_out, MODEL_PROBS, name).alias(f"p_{name}") for name in bundle.models]
+    p_home = bundle.calibrator.apply(F.col("p_raw")).alias("p_home")
+    return scored.select(*GAME, "split", "fold", LABEL, *each, "p_raw", p_home)
+
+
 def fit_logistic(spark: SparkSession, data_dir: str, *, penalty: float = 1.0) -> DataFrame:
     """Fit the scaled, penalised logistic model and give its probability for every game."""
     return _fit_and_predict(Inputs(spark, data_dir), partial(logistic.fit_logistic, penalty=penalty))
 
 
+def fit_team_effects(spark: SparkSession, data_dir: str, *, penalty: float = 1.0) -> DataFrame:
+    """Estimate by what factor each team multiplies its odds of winning in a season, beyond its form and the market.
+
+    This describes the past rather than forecasting, so all games take part. Only the scales are the 'train' games'.
+    """
+    games = _matrix(Inputs(spark, data_dir))
+    effects = team_effects.fit_team_effects(games, penalty, fit_scales(train_games(games))).effects
+    return effects.withColumn("odds_factor", F.exp("effect")).drop("effect")
+
+
 def fit_forest(spark: SparkSession, data_dir: str, *, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Fit the random forest and give its probability for every game."""
     return _fit_and_predict(Inputs(spark, data_dir), partial(trees.fit_forest, settings=settings))
@@ -111,11 +151,15 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_tree_models(
     spark: SparkSession, data_dir: str, *, grid: TreeGrid = TreeGrid(), out_dir: str | None = None
 ) -> DataFrame:
-    """Search the trees' depth, size and rate by season-by-season validation, and save the best bundle."""
+    """Search the trees' depth, size and rate by season-by-season validation, and save the best bundle.
+
+    Called again with the same `out_dir`, it fits only the trees that are not there yet.
+    """
     train = materialize(Inputs(spark, data_dir).train_matrix())
-    best, candidates = tune_trees(train, grid)
-    path = f"{output_folder(spark, 'tune_tree_models', out_dir)}/tuned_bundle"
-    save_model_bundle(spark, fit_bundle(train, best), path)
+    out = output_folder(spark, "tune_tree_models", out_dir)
+    best, candidates = tune_trees(train, grid, f"{out}/candidates")
+    path = f"{out}/tuned_bundle"
+    save_model_bundle(spark, fit_bundle(train, best, grove_folder(path)), path)
     return candidates
 
 
@@ -124,15 +168,23 @@ def title_odds_intervals(
     data_dir: str,
     *,
     season: int = CURRENT_SEASON,
-    n_refits: int = uncertainty.N_REFITS,
+    method: str = uncertainty.HALVES,
+    n_refits: int | None = None,
+    level: float = 0.95,
     settings: EnsembleSettings = EnsembleSettings(),
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Put 95% intervals on title odds, by refitting the ensemble to resamples of the training games."""
+    """Put intervals on title odds, by refitting the ensemble to halves or resamples of the training games.
+
+    The trees are kept with those of the bundle in `out_dir`. So the job carries on after a stop, and in the folder
+    of an earlier training run on the same games it starts from that run's trees.
+    """
     data = Inputs(spark, data_dir)
+    folder = grove_folder(f"{output_folder(spark, 'title_odds_intervals', out_dir)}/{stages.BUNDLE}")
     train = materialize(data.train_matrix())
     draws = materialize(four_team_draws(data.brackets))
     snapshot = materialize(team_snapshot(data.team_stats, season))
-    return uncertainty.title_odds_intervals(train, draws, snapshot, n_refits, settings=settings)
+    return uncertainty.title_odds_intervals(train, draws, snapshot, method, n_refits, level, settings, folder)
 
 
 def _matrix(data: Inputs) -> DataFrame:

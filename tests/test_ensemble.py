@@ -48,7 +48,8 @@ def test_trees_beat_the_base_rate_on_held_out_games(spark, league, base_brier, j
 
 
 def test_the_default_learners_have_their_full_sizes():
-    groves, booster = trees.forest_learners(ForestSettings()), trees.boosting_learner(BoostingSettings())
+    groves = [trees.grove_learner(ForestSettings(), first, 70) for first in range(0, ForestSettings().n_trees, 70)]
+    booster = trees.boosting_learner(BoostingSettings())
     assert sum(grove.getNumTrees() for grove in groves) == 300
     assert len({grove.getSeed() for grove in groves}) == len(groves)
     assert {(g.getMaxDepth(), g.getMinInstancesPerNode(), g.getFeatureSubsetStrategy()) for g in groves} == {
@@ -61,8 +62,10 @@ def test_the_default_learners_have_their_full_sizes():
 def test_every_job_fits_the_models_in_use():
     fitting = (jobs.train_and_evaluate, jobs.holdout_calibration, jobs.title_odds_intervals, season_forecast_report)
     assert {job.__kwdefaults__["settings"] for job in fitting} == {EnsembleSettings()}
+    assert jobs.cross_fitted_bundle.__kwdefaults__["settings"] == EnsembleSettings(calibration_folds=3)
     assert jobs.forest_feature_importance.__kwdefaults__["settings"] == ForestSettings()
     assert ForestSettings() in TreeGrid().forests() and BoostingSettings() in TreeGrid().boosters()
+    assert BoostingSettings(depth=2, rate=0.01) in TreeGrid().boosters()
 
 
 @pytest.mark.parametrize(("fit", "settings"), [(trees.fit_forest, SMALL.forest), (trees.fit_boosted, SMALL.boosting)])
@@ -148,8 +151,9 @@ def test_margins_are_those_of_students_table(degrees, margin):
     assert uncertainty.student_margin(0.95, degrees) == pytest.approx(margin, abs=1e-4)
 
 
-def test_intervals_lie_around_the_odds_of_the_saved_bundle(spark, league, tmp_path):
-    odds = jobs.title_odds_intervals(spark, league, n_refits=3, settings=SMALL).toPandas()
+@pytest.mark.parametrize(("method", "n_refits"), [("halves", 2), ("bootstrap", 3)])
+def test_intervals_lie_around_the_odds_of_the_saved_bundle(spark, league, tmp_path, method, n_refits):
+    odds = jobs.title_odds_intervals(spark, league, method=method, n_refits=n_refits, settings=SMALL).toPandas()
     jobs.train_and_evaluate(spark, league, settings=SMALL, out_dir=str(tmp_path))
     saved = forecast_brackets(spark, league, bundle=f"{tmp_path}/bundle").select("bracket_id", "team", "title_prob")
     assert_rows(saved, odds[saved.columns].itertuples(index=False), tolerance=1e-7)

@@ -3,8 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from formcast.models.calibration import fit_calibrators
+from formcast.models.logistic import MAX_NEWTON_FEATURES, fit_logistic
+from formcast.packing import FEATURES, packed
 from formcast.plans.training import jobs
 from tests.brute_force import log_loss_and_brier, logistic_probs, newton_logistic, sigmoid, training_games
 from tests.league import read_rows, write_rows
@@ -32,6 +35,26 @@ def test_probabilities_are_those_of_the_minimum(spark, league, tables):
     assert_rows(jobs.fit_logistic(spark, data_dir), expected.itertuples(index=False), PRECISION)
 
 
+def test_five_thousand_collinear_features_reach_the_same_minimum(spark):
+    rng, n_games, n_features = np.random.default_rng(1), 300, 5_000
+    values = np.repeat(rng.normal(size=(n_games, n_features // 4)), 4, axis=1)
+    values = (values + 0.2 * rng.normal(size=values.shape)) * rng.uniform(0.01, 100, n_features)
+    values[:, -1] = 1.0
+    labels, names = (rng.random(n_games) < sigmoid(values[:, 0])).astype(int), [f"f{n}" for n in range(n_features)]
+    rows = table(spark, "number int, home_win int, values array<double>", zip(range(n_games), labels, values))
+    games = rows.select("number", "home_win", packed(F.col("values"), FEATURES, names)).repartition(2)
+    assert n_features > MAX_NEWTON_FEATURES
+    model = fit_logistic(games)
+
+    # The best weights lie in the span of the games, which makes the exact problem small.
+    scales = np.append(values[:, :-1].std(axis=0), 1.0)
+    left, lengths, directions = np.linalg.svd(values / scales, full_matrices=False)
+    *reduced, intercept = newton_logistic(left * lengths, labels)
+    assert [model.weights[name] for name in names] * scales == pytest.approx(reduced @ directions, abs=PRECISION)
+    expected = enumerate(sigmoid(left * lengths @ reduced + intercept).tolist())
+    assert_rows(model.predict(games, "prob").select("number", "prob"), expected, PRECISION)
+
+
 def test_walk_forward_backtest(spark, league, matrix):
     games, features = matrix
     expected = []
