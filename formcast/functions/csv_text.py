@@ -12,10 +12,14 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL_AFTER_COMMA = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
 
 
+def all_lines(body: Column) -> Column:
+    """The lines of a file, empty ones included, without a leading byte-order mark."""
+    return F.split(F.regexp_replace(body, r"\A\x{FEFF}", ""), r"\r?\n")
+
+
 def split_lines(body: Column) -> Column:
-    """The non-empty lines of a file, without a leading byte-order mark."""
-    lines = F.split(F.regexp_replace(body, r"\A\x{FEFF}", ""), r"\r?\n")
-    return F.array_remove(lines, "")
+    """Those of `all_lines` that are not empty."""
+    return F.array_remove(all_lines(body), "")
 
 
 def split_cells(line: Column) -> Column:

@@ -70,7 +70,11 @@ def game_inputs(games: DataFrame) -> DataFrame:
 
 def build_training_set(schedules: DataFrame, stats: DataFrame) -> DataFrame:
     """One labelled row per completed regular-season game, with only what was known before it."""
-    games = attach_side_features(labelled_games(schedules), rolling_features(stats))
+    return training_rows(attach_side_features(labelled_games(schedules), rolling_features(stats)))
+
+
+def training_rows(games: DataFrame) -> DataFrame:
+    """The training table's columns, from `labelled_games` that have both forms."""
     return side_differentials(games).select(*GAME, LABEL, FORM_DIFFS, *GAME_FEATURES)
 
 

@@ -18,6 +18,7 @@ from formcast.session import output_folder, run_together
 from formcast.sources import downloads
 from formcast.sources.box_score_layout import BOX_SCORE_METRICS
 from formcast.sources.csv_tables import blank_missing, read_csv_table, write_csv_table
+from formcast.sources.download_faults import download_faults
 from formcast.sources.tables import table_path, write_report, write_table
 
 
@@ -55,6 +56,13 @@ def load_stat_files(
     return pack(table, metrics, METRIC_VALUES)
 
 
+def locate_download_faults(
+    spark: SparkSession, data_dir: str, *, metrics: Sequence[str] = BOX_SCORE_METRICS
+) -> DataFrame:
+    """Point to every malformed line and cell of the downloads, also to those that loading would read as null."""
+    return download_faults(Inputs(spark, data_dir).raw_files, metrics)
+
+
 def training_set_from_files(
     spark: SparkSession, data_dir: str, *, metrics: Sequence[str] = BOX_SCORE_METRICS, out_dir: str | None = None
 ) -> DataFrame:

@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formcast.packing import quoted
+from formcast.session import output_folder
+from formcast.sources.csv_faults import FAULTS, locate_faults, read_with_faults
 from formcast.sources.folders import read_json, replacing_writer, write_text
 
+log = logging.getLogger(__name__)
+
+FAULT_POLICIES = ("null", "drop", "fail")
+
 _SCHEMA_FILE = "_schema.json"
 _LINE_BREAK = "[\r\n]"
 
@@ -30,6 +37,9 @@ _WRITTEN_DIALECT = {**_DIALECT, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'
 # Spark reads a quoted empty cell as null unless null is given a spelling of its own.
 _NEVER_A_CELL = "\0null\0"
 
+# How other programs spell missing and infinite numbers, which must not make a column's inferred type text.
+_FOREIGN_SPELLINGS = {"nullValue": "NA", "positiveInf": "inf", "negativeInf": "-inf"}
+
 
 def write_csv_table(rows: DataFrame, path: str) -> None:
     """Write the rows as a folder of CSV files, in place of any earlier output.
@@ -48,25 +58,48 @@ def write_csv_table(rows: DataFrame, path: str) -> None:
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multi_line: bool | None = None,
+    on_fault: str | None = None,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Read CSV files that share one header. Empty cells are missing.
 
     Types come from `schema`, else from what `write_csv_table` stored, else from the cells. A large file
     is split over tasks unless its quoted cells hold line breaks. `multi_line` says whether they do; for
     foreign files it is otherwise found out by a quick pass over their lines.
+
+    No fault passes silently. If there are `csv_faults`, they are written to the folder `quarantine`, by default a
+    new one in the shared folder, and logged. `on_fault` says what then becomes of them: 'null', the default, keeps
+    the rest of the record, 'drop' drops the record, and 'fail' raises a ValueError. A table from `write_csv_table`
+    that is read with none of these options is not searched beforehand; a query that meets damage in it fails.
     """
-    stored = read_json(spark, f"{path}/{_SCHEMA_FILE}")
-    if multi_line is None:
-        multi_line = stored["multi_line"] if "multi_line" in stored else _has_open_quotes(spark, path)
-    reader = spark.read.option("multiLine", multi_line)
-    if stored:
-        schema = schema or StructType.fromJson(stored)
-        return reader.options(**_WRITTEN_DIALECT, nullValue=_NEVER_A_CELL).csv(path, schema)
-    if schema:
-        return reader.options(**_DIALECT, enforceSchema=False).csv(path, schema)
-    spellings = {"nullValue": "NA", "positiveInf": "inf", "negativeInf": "-inf"}
-    return _empty_columns_as_numbers(reader.options(**_DIALECT, **spellings).csv(path, inferSchema=True))
+    if on_fault not in (None, *FAULT_POLICIES):
+        raise ValueError(f"on_fault must be one of: {', '.join(FAULT_POLICIES)}")
+    reader, types, is_own = _open(spark, path, schema, multi_line)
+    if is_own and not (schema or on_fault or quarantine):
+        return reader.csv(path, types, mode="FAILFAST")
+    rows = read_with_faults(reader, path, types)
+    complaint = _quarantine(locate_faults(rows), path, quarantine)
+    if complaint and on_fault == "fail":
+        raise ValueError(complaint)
+    if complaint:
+        log.warning(complaint)
+        rows = rows.where(F.size(FAULTS) == 0) if on_fault == "drop" else rows
+    return rows.selectExpr(*map(quoted, types.names))
+
+
+def csv_faults(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool | None = None
+) -> DataFrame:
+    """The records with a wrong 'cell_count' and the 'unreadable' cells of what `read_csv_table` would read.
+
+    The columns are file, record_no, column_name, problem and raw_text. A cell that spells a missing value is no fault.
+    """
+    reader, types, _ = _open(spark, path, schema, multi_line)
+    return locate_faults(read_with_faults(reader, path, types))
 
 
 def blank_missing(rows: DataFrame) -> DataFrame:
@@ -77,6 +110,35 @@ def blank_missing(rows: DataFrame) -> DataFrame:
     )
 
 
+def _open(
+    spark: SparkSession, path: str, schema: StructType | str | None, multi_line: bool | None
+) -> tuple[DataFrameReader, StructType, bool]:
+    """A reader of the files' dialect, their types, and whether `write_csv_table` wrote them."""
+    stored = read_json(spark, f"{path}/{_SCHEMA_FILE}")
+    if multi_line is None:
+        multi_line = stored["multi_line"] if "multi_line" in stored else _has_open_quotes(spark, path)
+    reader = spark.read.option("multiLine", multi_line)
+    types = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if stored:
+        return reader.options(**_WRITTEN_DIALECT, nullValue=_NEVER_A_CELL), types or StructType.fromJson(stored), True
+    if types:
+        return reader.options(**_DIALECT, enforceSchema=False), types, False
+    reader = reader.options(**_DIALECT, **_FOREIGN_SPELLINGS)
+    return reader, _empty_columns_as_numbers(reader.csv(path, inferSchema=True)).schema, False
+
+
+def _quarantine(faults: DataFrame, path: str, folder: str | None) -> str | None:
+    """Store the faults and describe them, if there are any. A folder that was asked for is written in any case."""
+    n_faults, first = faults.agg(F.count("*"), F.min(F.struct("file", "record_no", "problem", "column_name"))).first()
+    if n_faults or folder:
+        folder = output_folder(faults.sparkSession, "csv_faults", folder)
+        replacing_writer(faults, folder).parquet(folder)
+    if not n_faults:
+        return None
+    example = f"{first.problem} {first.column_name}".rstrip() + f" in record {first.record_no} of {first.file}"
+    return f"{path} has {n_faults} faults, such as {example}; see {folder}"
+
+
 def _has_open_quotes(spark: SparkSession, path: str) -> bool:
     """Whether some line ends inside a quoted cell, and so has an odd number of quotes."""
     n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))

@@ -7,7 +7,7 @@ and its lines are then spread over the cluster, so one large file is parsed by m
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +28,49 @@ _FITS_INTEGER, _FITS_DOUBLE, _FITS_BOOLEAN = 1, 2, 4
 _SAVED_PATH = r"/dataset=([^/]+)/download=(-?\d+)_(-?\d+)/[^/]+$"
 
 
+class Layout(NamedTuple):
+    """A dataset's columns with how their cells are read, those that a line must have, and other names for some."""
+
+    dataset: str
+    readers: Mapping[str, Callable[[Column], Column]]
+    required: Sequence[str]
+    aliases: Mapping[str, Sequence[str]]
+
+    def names_of(self, column: str) -> list[str]:
+        """The header names that a column may have, of which the first that a file has counts."""
+        return list(self.aliases.get(column, [column]))
+
+    def slots(self) -> list[Column]:
+        """Each column's place in `header`, under the column's name."""
+        return [header_slot(*map(F.lit, self.names_of(column))).alias(column) for column in self.readers]
+
+    def values(self) -> dict[str, Column]:
+        """Each column's typed value, in a line that has its `cells` and the slots."""
+        return {column: read(F.get("cells", column)) for column, read in self.readers.items()}
+
+
+SCHEDULE_LAYOUT = Layout(
+    "schedules",
+    {
+        **dict.fromkeys(("season", "week"), coerce_integer),
+        **dict.fromkeys(("home_team", "away_team", "game_type"), present_cell),
+        **dict.fromkeys(("home_score", "away_score"), coerce_numeric),
+        **dict.fromkeys(("home_rest", "away_rest", "div_game"), coerce_integer),
+        **dict.fromkeys(("spread_line", "home_moneyline", "away_moneyline"), coerce_numeric),
+    },
+    required=(*GAME, "game_type"),
+    aliases={f"{side}_moneyline": moneyline_aliases(side) for side in SIDES},
+)
+
+# The metrics come on top of these columns.
+STATS_LAYOUT = Layout(
+    "team_stats",
+    {"season": coerce_integer, "week": coerce_integer, "team": present_cell, "season_type": present_cell},
+    required=(*TEAM_WEEK, "season_type"),
+    aliases={},
+)
+
+
 class Loaded(NamedTuple):
     """The latest accepted line per key, and the rejected lines with file and reason."""
 
@@ -39,7 +82,7 @@ def save_downloads(files: DataFrame, folder: str) -> None:
     """Write every body as a file of its own, under a name that keeps its id and fetch time."""
     download = F.concat_ws("_", F.unix_micros("fetched_at"), "file_id")
     bodies = files.select("dataset", download.alias("download"), "body")
-    writer = replacing_writer(_spread(bodies, "download"), folder)
+    writer = replacing_writer(spread(bodies, "download"), folder)
     writer.partitionBy("dataset", "download").text(folder, lineSep="\r\n")
 
 
@@ -60,30 +103,21 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_schedules(files: DataFrame) -> Loaded:
     """Type the schedule files. Each file's moneylines come from the first alias that it has."""
-    readers = {
-        **dict.fromkeys(("season", "week"), coerce_integer),
-        **dict.fromkeys(("home_team", "away_team", "game_type"), present_cell),
-        **dict.fromkeys(("home_score", "away_score"), coerce_numeric),
-        **dict.fromkeys(("home_rest", "away_rest", "div_game"), coerce_integer),
-        **dict.fromkeys(("spread_line", "home_moneyline", "away_moneyline"), coerce_numeric),
-    }
-    aliases = {f"{side}_moneyline": moneyline_aliases(side) for side in SIDES}
-    slots = [_slot(*map(F.lit, aliases.get(name, [name]))).alias(name) for name in readers]
-    lines = _data_lines(files, "schedules", slots)
-    typed = lines.withColumns({name: read(F.get("cells", name)) for name, read in readers.items()})
-    return _settle(typed, list(readers), keys=GAME, required=(*GAME, "game_type"))
+    layout = SCHEDULE_LAYOUT
+    typed = _data_lines(files, layout.dataset, layout.slots()).withColumns(layout.values())
+    return _settle(typed, list(layout.readers), keys=GAME, required=layout.required)
 
 
 def load_team_stats(files: DataFrame, metrics: Sequence[str] = BOX_SCORE_METRICS) -> Loaded:
     """Type the statistics files. A junk or absent metric cell is null and drops nothing."""
-    readers = {"season": coerce_integer, "week": coerce_integer, "team": present_cell, "season_type": present_cell}
-    slots = [_slot(F.lit(name)).alias(name) for name in readers]
-    metric_slots = F.transform(F.lit(list(metrics)), lambda name: _slot(name)).alias(METRIC_VALUES)
-    lines = _data_lines(files, "team_stats", [*slots, metric_slots])
-    columns = {name: read(F.get("cells", name)) for name, read in readers.items()}
+    layout = STATS_LAYOUT
+    metric_slots = F.transform(F.lit(list(metrics)), lambda name: header_slot(name)).alias(METRIC_VALUES)
+    lines = _data_lines(files, layout.dataset, [*layout.slots(), metric_slots])
+    columns = layout.values()
     columns[METRIC_VALUES] = F.transform(METRIC_VALUES, lambda slot: coerce_numeric(F.get("cells", slot)))
-    rows, rejected = _settle(lines.withColumns(columns), list(columns), keys=TEAM_WEEK, required=list(readers))
-    return Loaded(rows.select(*readers, "file_id", packed(F.col(METRIC_VALUES), METRIC_VALUES, metrics)), rejected)
+    rows, rejected = _settle(lines.withColumns(columns), list(columns), keys=TEAM_WEEK, required=layout.required)
+    values = packed(F.col(METRIC_VALUES), METRIC_VALUES, metrics)
+    return Loaded(rows.select(*layout.readers, "file_id", values), rejected)
 
 
 def infer_columns(files: DataFrame) -> DataFrame:
@@ -128,13 +162,13 @@ def _narrowest_type(fits: Column) -> Column:
     )
 
 
-def _slot(*names: Column) -> Column:
+def header_slot(*names: Column) -> Column:
     """The place, from 0, of the first of `names` that the header has; null if it has none."""
     places = [F.array_position("header", name) for name in names]
     return (F.coalesce(*[F.when(place > 0, place) for place in places]) - 1).cast("int")
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle to a fixed number of tasks; adaptive execution would merge text that is small but slow to handle."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
@@ -146,8 +180,8 @@ def _lines(files: DataFrame, per_file: Sequence[Column]) -> DataFrame:
         "file_id", "fetched_at", "lines", F.size("header").alias("width"), *per_file
     )
     lines = described.select("*", F.posexplode_outer("lines").alias("line_no", "line")).drop("lines")
-    spread = _spread(lines.where(F.col("line").isNotNull()), "file_id", "line_no")
-    return spread.withColumn("cells", split_cells(F.col("line")))
+    lines = spread(lines.where(F.col("line").isNotNull()), "file_id", "line_no")
+    return lines.withColumn("cells", split_cells(F.col("line")))
 
 
 def _data_lines(files: DataFrame, dataset: str, per_file: Sequence[Column]) -> DataFrame:
