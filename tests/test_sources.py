@@ -118,30 +118,30 @@ def pairs(spark, **values):
     return table(spark, "key string, value int", values.items())
 
 
-def test_a_keyed_table_takes_upserts_and_deletes_across_compaction(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), ["key"], max_batches=3)
-    stored.replace(pairs(spark, a=1, b=1, c=1))
+def test_a_keyed_table_takes_upserts_and_deletes(spark, tmp_path):
+    stored = KeyedTable.open(str(tmp_path), ["key"], pairs(spark, a=1, b=1, c=1))
     at_first = stored.read()
     expected = {"a": 1, "b": 1, "c": 1}
-    for batch in ({"a": 2, "b": -1, "d": None}, {"a": 3, "c": -1}, {"b": 4}, {"a": -1}):
+    for batch in ({"a": 2, "b": -1, "d": None}, {"a": 3, "c": -1}, {}, {"b": 4}, {"a": -1, "b": -1, "d": -1}):
         stored.upsert(pairs(spark, **batch), delete_where=F.col("value") < 0)
         expected = {key: value for key, value in (expected | batch).items() if value != -1}
         assert_rows(stored.read(), expected.items())
-    assert len(list(tmp_path.glob("*-folded"))) == 1
     assert_rows(at_first, [("a", 1), ("b", 1), ("c", 1)])
 
 
-def test_compaction_rewrites_only_touched_parts_and_retention_drops_only_own_folders(spark, tmp_path):
+def test_a_merge_rewrites_only_touched_periods_and_retention_drops_only_own_folders(spark, tmp_path):
     stored = KeyedTable.open(str(tmp_path), ["key", "value"], pairs(spark, a=1, b=2, c=3), partition_by=["value"])
     stored.upsert(pairs(spark, d=2))
     untouched = {name for name in stored.read().inputFiles() if "=1/" in name}
-    later_run = KeyedTable(spark, str(tmp_path), stored.keys, ["value"], max_batches=2)
-    later_run.upsert(pairs(spark, c=3, e=4), delete_where=F.col("key") == "c")
+    later_run = KeyedTable(spark, str(tmp_path), stored.keys, ["value"])
+    later_run.upsert(pairs(spark, d=2))
+    later_run.upsert(pairs(spark, b=2, c=3, e=4), delete_where=F.col("key") == "c")
     later_run.drop_own_superseded()
     assert_rows(stored.read(), [("a", 1), ("b", 2), ("d", 2), ("e", 4)])
+    assert_rows(stored.read([Row(value=4), Row(value=9)]), [("e", 4)])
     assert untouched and untouched < set(stored.read().inputFiles())
-    assert sorted(path.name for path in tmp_path.glob("*-folded/*=*")) == ["table_part=2", "table_part=4"]
-    assert stored.superseded_folders() == ["0000000002-changes"]
+    assert sorted(path.name[-1] for path in tmp_path.iterdir()) == ["1", "2", "4"]
+    assert stored.superseded_folders() == [f"{tmp_path}/version-0000000002"]
     assert_rows(stored.starting_rows(), [("a", 1), ("b", 2), ("c", 3)])
 
 
@@ -149,8 +149,8 @@ def test_a_failed_write_leaves_the_keyed_table_as_it_was(spark, tmp_path):
     stored = KeyedTable.open(str(tmp_path), ["key"], pairs(spark, a=1))
     with pytest.raises((PySparkException, Py4JJavaError)):
         stored.upsert(pairs(spark, a=2).repartition(1).withColumn("value", F.raise_error("stop").cast("int")))
-    (tmp_path / "0000000007-full").mkdir()
-    (tmp_path / "0000000007-full" / "part-0.parquet").write_text("half a file")
+    (unfinished := tmp_path / "version-0000000007" / "period=all").mkdir(parents=True)
+    (unfinished / "part-0.parquet").write_text("half a file")
     assert_rows(KeyedTable.open(str(tmp_path), ["key"], pairs(spark, z=0)).read(), [("a", 1)])
     stored.upsert(pairs(spark, a=2))
     assert_rows(stored.read(), [("a", 2)])
