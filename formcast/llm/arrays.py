@@ -73,6 +73,25 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return marks
 
 
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order of unsigned 64-bit keys by all but their last few bits.
+
+    Each key's place is put into those bits, because sorting values is several times as fast as sorting places.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    tagged = (keys & ~low_bits) | np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    return (tagged & low_bits).view(np.int64)
+
+
+def grouped(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A place of each distinct unsigned 64-bit key, in ascending order, and the key's sum of each amount."""
+    order = rough_order(keys)
+    order = order[np.argsort(keys[order], kind="stable")]
+    firsts = np.flatnonzero(run_starts(keys[order]))
+    return order[firsts], *[np.add.reduceat(amount[order], firsts) for amount in amounts]
+
+
 def find_sorted(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int) -> np.ndarray:
     """Look up by binary search in sorted `keys`."""
     if not len(keys):
@@ -104,14 +123,20 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
 
 
-def word_hashes(texts: pa.Array) -> Ragged:
-    """A 64-bit hash of each word of each text."""
-    data, offsets = text_bytes(texts)
-    inside = np.concatenate([[False], ~is_space(data), [False]])
+def word_bounds(content: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts among the bytes of some texts, and its length."""
+    inside = np.concatenate([[False], ~is_space(content.values), [False]])
     is_edge = inside[1:] != inside[:-1]
-    is_edge[offsets] = True
+    is_edge[content.offsets] = True
     starts, ends = np.flatnonzero(is_edge & inside[1:]), np.flatnonzero(is_edge & inside[:-1])
-    return Ragged(_slice_hashes(data, starts, ends - starts), np.searchsorted(starts, offsets))
+    return starts, ends - starts
+
+
+def word_hashes(texts: pa.Array) -> Ragged:
+    """A 64-bit hash of each word of each text."""
+    content = text_bytes(texts)
+    starts, lengths = word_bounds(content)
+    return Ragged(slice_hashes(content.values, starts, lengths), np.searchsorted(starts, content.offsets))
 
 
 def shingle_hashes(words: Ragged, width: int) -> Ragged:
@@ -128,7 +153,8 @@ def shingle_hashes(words: Ragged, width: int) -> Ragged:
     return Ragged(mix(hashes[ranges(padded_starts, counts)]), offsets_of(counts))
 
 
-def _slice_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def slice_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice of the bytes."""
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
     eight_bytes_at = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     hashes = lengths.astype(np.uint64) * ODD_MULTIPLIER

@@ -75,13 +75,16 @@ def store_and_verify(docs: DataFrame, tokenizer: str = TRAINING_TOKENIZER, out_d
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and say whether the base rules and its language's perplexity band keep it."""
     judged = judge_quality(read_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity")
+    perplexities = "perplexity", "unaided_perplexity", "min_perplexity", "max_perplexity"
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", *perplexities)
 
 
-def pages_without_boilerplate(spark: SparkSession, data_dir: str, max_ratio: float = MAX_RATIO) -> DataFrame:
-    """The lines of every web page, without those that over `max_ratio` of its host's pages have."""
-    pages = read_table(spark, data_dir, "pages")
-    return drop_site_boilerplate(pages.select("page_id", "url", markup_lines(F.col("html")).alias("text")), max_ratio)
+def pages_without_boilerplate(
+    spark: SparkSession, data_dir: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+) -> DataFrame:
+    """The lines of every web page, without those on over `max_ratio`, and `min_pages` or more, of its host's pages."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", markup_lines(F.col("html")).alias("text"))
+    return drop_site_boilerplate(pages, max_ratio, min_pages)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,78 +1,56 @@
 """Interpolated modified Kneser-Ney models of words, one per language (Chen and Goodman, 1998).
 
-Spark counts the n-grams of all texts and estimates the model by aggregates and joins. An n-gram is one
-integer: its language, then a hash of its words. Every word is modelled by itself, and no list of words is
-ever gathered, so the vocabulary grows with the corpus.
-
-A text is read as two sequences that together spell it out, each with n-grams of its own: its layout, which has
-the free-standing punctuation marks and a slot for each other word, and the words in those slots. So a table's
-separators are predictable even though its cells are all different.
-
-The model is stored as sorted arrays of n-gram hashes, each with one weight: the log of what the n-gram adds
-to its suffix's probability, plus the log of its own back-off. The log probability of a text is then the sum
-of the weights of its n-grams of all orders, where an n-gram that the model lacks weighs nothing. Weights are
-fixed-point integers, so the sum can be split over shards of the model without changing it.
+Spark counts the n-grams of all texts and estimates the model by aggregates and joins. Every word is modelled
+by itself, and no list of all words is ever gathered, so the vocabulary grows with the corpus.
+
+The model is stored as sorted arrays of n-gram hashes. An n-gram's weight is the log of what it adds to its
+suffix's probability, plus the log of its own back-off. The log probability of a text is then the sum of the
+weights of its n-grams of all orders, where an n-gram that the model lacks weighs nothing. A second weight sums
+to the text's log probability under the model's lowest order, which knows words but no phrases.
 """
 
 from __future__ import annotations
 
 import math
-import string
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
-from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.arrays import (
-    Ragged,
-    chunks,
-    find_sorted,
-    is_space,
-    mix,
-    offsets_of,
-    ranges,
-    run_starts,
-    text_bytes,
-    word_hashes,
+from formcast.llm.arrays import chunks, grouped, mix
+from formcast.llm.ngrams import END, HASH_BITS, MAX_LANGUAGES, grams_of, language_of, suffixes_of, windows_of
+from formcast.llm.parcels import exchange, shard_count
+from formcast.llm.tables import (
+    bounded_rows,
+    digest_of,
+    one_per_digest,
+    stored,
+    whole_text,
+    working_path,
+    working_tables,
 )
-from formcast.llm.files import open_file
-from formcast.llm.parcels import PARCEL_SCHEMA, add_up, exchange, pack, shard_count, unpack
-from formcast.llm.tables import DIGEST_BYTES, bounded_rows, digest_of, one_per_digest, stored, whole_text
-from formcast.operators.lookup import hot_keys, salted_join
-from formcast.session import shuffle_partitions
+from formcast.llm.weight_store import WEIGHTS, WeightStore, store_weights, sum_weights
+from formcast.operators.lookup import MAX_HOT_KEYS, Lookup
 from formcast.sources.tables import summary_table
 
-# A language's number takes the bits of an n-gram that its hash leaves.
-MAX_LANGUAGES = 512
-MAX_MODEL_BYTES_PER_TASK = 64 * 2**20
-
-# The layouts of language n are modelled as language 2n, and its words as language 2n + 1.
-_LANGUAGE_BITS = (2 * MAX_LANGUAGES - 1).bit_length()
-_HASH_BITS = 64 - _LANGUAGE_BITS
-_BEGIN, _END, _SLOT = 1, 2, 3
-_IS_WORD_BYTE = ~np.isin(np.arange(256), list((string.punctuation + string.whitespace).encode()))
 _WEIGHT_UNIT = 2**20
 # For counts of 1, 2 and more, where a language's counts of counts are too few to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Only sets the number of shards in which the n-grams are counted.
 _USUAL_WORD_BYTES = 6
-# N-grams take several times the room of their text, so those of a large corpus are shuffled a part at a time.
-_MAX_PASSES = 4
-_MIN_SHARDS_PER_PASS = 16
+# N-grams take about three times the room of their text, so those of a large corpus are shuffled a part at a time.
+_MAX_PASSES = 6
+_MIN_SHARDS_PER_PASS = 4
+# A word is common if it would fill this share of a shard, judging by this share of the texts.
+_COMMON_SHARE, _SAMPLED_SHARE = 1 / 8, 1 / 128
 
-_ENTRY = np.dtype([("hash", "<u8"), ("weight", "<i4")])
-_REQUEST = np.dtype([("hash", "<u8"), ("count", "<i4"), ("digest", f"V{DIGEST_BYTES}")])
-_SUMS = "digest binary, n_predicted long, weight long"
 _TALLIES = "kind int, order int, key long, count long, context long, suffix long"
-_GRAM, _CONTEXT, _COUNT_OF_COUNTS = range(3)
+_GRAM, _CONTEXT, _COUNT_OF_COUNTS, _SHARE_OF_WORD = range(4)
 
 
 @dataclass(frozen=True)
@@ -88,12 +66,29 @@ class ModelSettings:
 
 
 class KneserNeyModel(NamedTuple):
-    """`shards` has a (shard, parcel) row for each sorted array of (hash, weight) entries."""
+    """The models of some languages, which are numbered by their place in the list."""
 
     settings: ModelSettings
     languages: list[str | None]
-    shards: DataFrame
-    n_shards: int
+    weights: WeightStore
+
+
+class _Routes:
+    """Says where a window is counted: with all others that have the same last word but one.
+
+    A shard then knows both what precedes and what follows its words. The windows of a common word are spread by
+    their last word too, and its own figures are summed over shards. Which words count as common changes the
+    balance of the shards but not the model. Nothing follows the end of a text, so it must be among them.
+    """
+
+    def __init__(self, common_words: np.ndarray, order: int):
+        self.common_words, self.sees_predecessors = pd.Index(np.unique(common_words)), order > 2
+
+    def is_spread(self, words: np.ndarray) -> np.ndarray:
+        return (self.common_words.get_indexer(words) >= 0) | (not self.sees_predecessors)
+
+    def of_windows(self, windows: np.ndarray) -> np.ndarray:
+        return mix(mix(windows[:, -2]) + windows[:, -1] * self.is_spread(windows[:, -2]))
 
 
 def text_key() -> Column:
@@ -114,123 +109,84 @@ def fit_kneser_ney(texts: DataFrame, settings: ModelSettings = ModelSettings())
     sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text") / _USUAL_WORD_BYTES + 1))
     sizes = dict(bounded_rows(sizes, MAX_LANGUAGES, "languages"))
     languages = sorted(sizes, key=lambda lang: (lang is None, lang))
-    weights = stored(_weights(_tallies(texts, languages, settings, sum(sizes.values())), settings))
-
-    n_shards = shard_count(weights.count(), _ENTRY)
-    shards = exchange(weights, _ENTRY, n_shards, _entries, add_up, lambda held: pack(held, n_shards), PARCEL_SCHEMA)
-    return KneserNeyModel(settings, languages, stored(shards), n_shards)
+    folder = working_path(texts.sparkSession)
+    with working_tables(texts.sparkSession):
+        tallies = _tallies(texts.select("lang", "text"), languages, settings, sum(sizes.values()))
+        n_grams = tallies.where(F.col("kind").isin(_GRAM, _SHARE_OF_WORD)).count()
+        return KneserNeyModel(settings, languages, store_weights(_weights(tallies, settings), n_grams, folder))
 
 
 def log_perplexities(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
-    """Return digest and log_perplexity, in nats per word and end of text, for each of the `distinct_texts`.
+    """Return digest, log_perplexity and the lowest order's word_log_perplexity for each of the `distinct_texts`.
 
-    Each task reads a model of at most `MAX_MODEL_BYTES_PER_TASK` from the shared folder. Beyond that, each
-    text's distinct n-grams are sent to the model's shards. Both give the same bits. Texts of other languages
-    get no row.
+    Both are in nats per word and end of text. Free-standing punctuation is predicted too but is not counted as a
+    word, so that padding a text with it cannot make it look fluent. Texts of other languages get no row.
     """
-    languages = model.languages
-    is_known = F.when(F.col("lang").isNull(), None in languages).otherwise(F.col("lang").isin(languages))
-    texts = texts.where(is_known)
-    n_bytes = model.shards.agg(F.sum(F.length("parcel"))).first()[0] or 0
-    sums = (_sums_in_place if n_bytes <= MAX_MODEL_BYTES_PER_TASK else _sums_by_shard)(texts, model)
-    return sums.select("digest", (-F.col("weight") / F.col("n_predicted") / _WEIGHT_UNIT).alias("log_perplexity"))
+    languages, order = model.languages, model.settings.order
 
+    def read(chunk):
+        rows, repeats, n_slots = windows_of(chunk, languages, order)
+        return n_slots + 1, suffixes_of(rows, repeats)
 
-def _windows(chunk: pa.RecordBatch, languages: list[str | None], order: int) -> tuple[Ragged, np.ndarray]:
-    """Two rows per text, its layout and then its words.
-
-    Each has the `order` words that end at its begin, at each of its words, and at its end. Zeros pad the front.
-    A run of equal windows is given once, and the second result has the lengths of the runs.
-    """
-    numbers_of = {lang: (2 * number, 2 * number + 1) for number, lang in enumerate(languages)}
-    numbers = np.array([numbers_of[lang] for lang in chunk["lang"].to_pylist()], dtype=np.uint64).ravel()
-    words, in_slot = word_hashes(chunk["text"]), _fill_slots(chunk["text"])
-    hashes, n_slots = words.values >> _LANGUAGE_BITS, words.counts(in_slot)
-    offsets = offsets_of(np.column_stack([words.lengths, n_slots]).ravel() + 2)
-    keys = np.full(offsets[-1], _END, dtype=np.uint64)
-    keys[offsets[:-1]] = _BEGIN
-    keys[ranges(offsets[:-1:2] + 1, words.lengths)] = np.where(in_slot, _SLOT, hashes)
-    keys[ranges(offsets[1::2] + 1, n_slots)] = hashes[in_slot]
-    columns = [keys | np.repeat(numbers << _HASH_BITS, np.diff(offsets))]
-    for _ in range(1, order):
-        columns.insert(0, np.roll(columns[0], 1))
-        columns[0][offsets[:-1]] = 0
-    firsts = np.flatnonzero(reduce(np.logical_or, map(run_starts, columns)))
-    windows = np.stack([column[firsts] for column in columns]).T
-    return Ragged(windows, np.searchsorted(firsts, offsets)), np.diff(firsts, append=len(keys))
-
-
-def _fill_slots(texts: pa.Array) -> np.ndarray:
-    """Marks the words that have anything but ASCII punctuation."""
-    data, offsets = text_bytes(texts)
-    spaces = is_space(data)
-    may_start = np.append(True, spaces)
-    may_start[offsets] = True
-    return np.logical_or.reduceat(_IS_WORD_BYTE.take(data), np.flatnonzero(may_start[:-1] & ~spaces))
-
-
-def _extended(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The n-grams of contexts and the words after them. Given those n-grams instead, it returns the words."""
-    return words ^ (mix(contexts) >> _LANGUAGE_BITS)
-
-
-def _grams(windows: np.ndarray) -> np.ndarray:
-    return reduce(_extended, windows.T)
-
-
-def _language_of(grams: np.ndarray) -> np.ndarray:
-    return grams >> _HASH_BITS << _HASH_BITS
-
-
-def _suffixes(windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, which windows have a suffix of that order, and those suffixes' n-grams.
-
-    Order 0 is the language alone. It weighs on every word and end, but not on a begin.
-    """
-    languages = _language_of(windows[:, -1])
-    is_predicted = windows[:, -1] != languages | _BEGIN
-    yield is_predicted, languages[is_predicted]
-    for order in range(1, windows.shape[1] + 1):
-        has_suffix = windows[:, -order] != 0
-        yield has_suffix, _grams(windows[:, -order:])[has_suffix]
+    is_known = F.when(F.col("lang").isNull(), None in languages).otherwise(F.col("lang").isin(languages))
+    sums = sum_weights(texts.where(is_known), model.weights, read)
+    per_word = [-F.col(name) / F.col("n_predicted") / _WEIGHT_UNIT for name in WEIGHTS]
+    return sums.select("digest", *per_word).toDF("digest", "log_perplexity", "word_log_perplexity")
 
 
 def _tallies(texts: DataFrame, languages: list[str | None], settings: ModelSettings, n_words: float) -> DataFrame:
-    """Count all n-grams. Windows meet by their last two words, so one shuffle serves every order from 2 up."""
-    record = np.dtype([("hash", "<u8"), ("before", "<u8", (settings.order - 1,)), ("count", "<i8")])
+    """Count all n-grams. One shuffle of the windows serves every order."""
+    record = np.dtype([("words", "<u8", (settings.order,)), ("count", "<i8")])
     n_passes = min(_MAX_PASSES, math.ceil(shard_count(n_words, record) / _MIN_SHARDS_PER_PASS))
-    n_shards, finish = shard_count(n_words / n_passes, record), partial(_shard_tallies, settings=settings)
+    n_shards = shard_count(n_words / n_passes, record)
+    common = _common_words(texts, languages, least_count=_COMMON_SHARE * n_words / n_passes / n_shards)
+    routes = _Routes(common, settings.order)
 
     def produce(part, batches):
         for chunk in chunks(batches):
-            (windows, _), counts = _windows(chunk, languages, settings.order)
-            hashes = _grams(windows[:, -2:])
-            places = np.flatnonzero((windows[:, -2] != 0) & (mix(hashes) % n_passes == part))
+            (windows, _), repeats, _ = windows_of(chunk, languages, settings.order)
+            places = np.flatnonzero((windows[:, -2] != 0) & (routes.of_windows(windows) % n_passes == part))
             records = np.empty(len(places), record)
-            records["hash"], records["before"], records["count"] = hashes[places], windows[places, :-1], counts[places]
+            records["words"], records["count"] = windows[places], repeats[places]
             yield records
 
-    rows, producers = texts.select("lang", "text"), [partial(produce, part) for part in range(n_passes)]
-    parts = [stored(exchange(rows, record, n_shards, own, _merged, finish, _TALLIES)) for own in producers]
-    return reduce(DataFrame.unionByName, parts)
+    def route(records):
+        return routes.of_windows(records["words"]) // n_passes
+
+    def count(part: int) -> DataFrame:
+        finish = partial(_shard_tallies, settings=settings, routes=routes)
+        return exchange(texts, record, n_shards, partial(produce, part), _merged, finish, _TALLIES, route)
 
+    folder = working_path(texts.sparkSession)
+    for part in range(n_passes):
+        stored(count(part), f"{folder}/pass={part}")
+    return texts.sparkSession.read.schema(_TALLIES).parquet(folder)
 
-def _grouped(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A place of each distinct key, and the key's sum of each amount."""
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(run_starts(keys[order]))
-    return order[firsts], *[np.add.reduceat(amount[order], firsts) for amount in amounts]
+
+def _common_words(texts: DataFrame, languages: list[str | None], least_count: float) -> np.ndarray:
+    """The ends of texts, and the most frequent of the words that seem to occur more than `least_count` times."""
+
+    def count(batches):
+        for chunk in chunks(batches):
+            words, counts = np.unique(windows_of(chunk, languages, 1).rows.values, return_counts=True)
+            yield pa.record_batch({"word": words.view(np.int64), "count": counts})
+
+    counts = texts.sample(_SAMPLED_SHARE, seed=0).mapInArrow(count, "word long, count long")
+    counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
+    common = counts.where(F.col("count") > _SAMPLED_SHARE * least_count).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    ends = (np.arange(2 * len(languages), dtype=np.uint64) << HASH_BITS) | END
+    return np.append(common.toArrow()["word"].to_numpy().view(np.uint64), ends)
 
 
 def _merged(records: np.ndarray) -> np.ndarray:
-    places, counts = _grouped(mix(records["hash"]) + _grams(records["before"]), records["count"])
+    places, counts = grouped(reduce(lambda key, words: mix(key + words), records["words"].T, 0), records["count"])
     records = records.take(places)
     records["count"] = counts
     return records
 
 
-def _shard_tallies(records: np.ndarray, settings: ModelSettings) -> pa.RecordBatch:
-    """A shard's kept n-grams, and its share of the words' counts, the contexts' totals and the counts of counts."""
+def _shard_tallies(records: np.ndarray, settings: ModelSettings, routes: _Routes) -> pa.RecordBatch:
+    """A shard's words and kept n-grams, and its share of the contexts' totals and of the counts of counts."""
     parts = []
 
     def report(kind, order, key, count, context=None, suffix=None):
@@ -239,77 +195,96 @@ def _shard_tallies(records: np.ndarray, settings: ModelSettings) -> pa.RecordBat
             columns[name] = pa.nulls(len(key), pa.int64()) if values is None else values.astype(np.int64)
         parts.append(pa.record_batch(columns))
 
-    def report_sums(kind, order, keys, amounts):
-        places, sums = _grouped(keys, amounts)
+    def report_sums(kind, order, keys, amounts=None):
+        places, sums = grouped(keys, np.ones(len(keys), dtype=np.int64) if amounts is None else amounts)
         report(kind, order, keys[places], sums)
 
-    windows = np.column_stack([records["before"], _extended(records["before"][:, -1], records["hash"])])
+    windows = np.asfortranarray(records["words"])
     counts = times = records["count"]
+    if routes.sees_predecessors:
+        pairs = windows[(windows[:, -3] != 0) & ~routes.is_spread(windows[:, -2]), -3:-1]
+        report_sums(_GRAM, 1, pairs[grouped(grams_of(pairs))[0], -1])
     for order in range(settings.order, 1, -1):
-        is_full, grams = windows[:, 0] != 0, _grams(windows)
-        contexts, suffixes = _grams(windows[:, :-1]), _grams(windows[:, 1:])
+        is_full, grams = windows[:, 0] != 0, grams_of(windows)
+        contexts, suffixes = grams_of(windows[:, :-1]), grams_of(windows[:, 1:])
         kept = is_full & ((times >= settings.min_gram_count) | ((order < settings.order) & (counts > 1)))
         report(_GRAM, order, grams[kept], counts[kept], contexts[kept], suffixes[kept])
         few = is_full & (counts <= 4)
-        classes = _language_of(grams[few]) | counts[few].astype(np.uint64)
-        report_sums(_COUNT_OF_COUNTS, order, classes, np.ones_like(classes))
+        report_sums(_COUNT_OF_COUNTS, order, *np.unique_counts(language_of(grams[few]) | counts[few].astype(np.uint64)))
         if order < settings.order or order == 2:
-            report_sums(_CONTEXT, order, contexts[is_full], counts[is_full])
+            may_matter = is_full & (routes.is_spread(windows[:, -2]) | pd.Index(contexts).isin(contexts[kept]))
+            report_sums(_CONTEXT, order, contexts[may_matter], counts[may_matter])
         if order == settings.order - 1:
             # In the highest order, a context's total is how often it occurs itself.
             often = is_full & (times >= settings.min_gram_count)
             report(_CONTEXT, settings.order, grams[often], times[often])
-        # Below the highest order, an n-gram counts the different words before it, unless it begins a text.
-        places, counts, times = _grouped(suffixes, np.where(is_full, 1, times), times)
-        windows = windows[places, 1:]
-    report(_GRAM, 1, windows[:, 0], counts)
+        if order > 2:
+            # Below the highest order, an n-gram counts the different words before it, unless it begins a text.
+            places, counts, times = grouped(suffixes, np.where(is_full, 1, times), times)
+            windows = windows[places, 1:]
+    report_sums(_SHARE_OF_WORD, 1, windows[routes.is_spread(windows[:, -1]), -1])
     return pa.concat_batches(parts)
 
 
 def _weights(tallies: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Estimate the model. Returns (gram, weight) terms, of which an n-gram may have several."""
-    language = F.col("key").bitwiseAND(-1 << _HASH_BITS)
+    """Estimate the model. Returns (gram, weight, word_weight, count) terms, of which an n-gram may have several."""
 
     def tallied(kind: int, order: int) -> DataFrame:
         return tallies.where((F.col("kind") == kind) & (F.col("order") == order))
 
-    def summed(rows: DataFrame, key: Column) -> DataFrame:
-        return rows.groupBy(key.alias("key")).agg(F.sum("count").alias("count"))
-
-    words = stored(summed(tallied(_GRAM, 1), F.col("key")))
+    words = tallied(_GRAM, 1).select("key", "count").unionByName(stored(_summed(tallied(_SHARE_OF_WORD, 1), "key")))
+    language = _language("key")
     # One more choice stands for a word that the corpus lacks.
-    lower = stored(words.groupBy(language.alias("gram")).agg((1 / (F.count("*") + 1)).alias("p")))
-    terms = [lower.select("gram", F.log("p").alias("weight"))]
+    sizes = (1 / (F.count("*") + 1)).alias("p"), F.sum("count").alias("count")
+    lower = stored(words.groupBy(language.alias("gram")).agg(*sizes))
+    terms = [lower.selectExpr("gram", "log(p) AS weight", "log(p) AS word_weight", "count")]
     for order in range(1, settings.order + 1):
+        lower_ps = lower.selectExpr("gram AS suffix", "p AS lower_p")
         if order == 1:
-            grams, totals = words.withColumns({"context": language, "suffix": language}), summed(words, language)
+            grams, totals = words.withColumns({"context": language, "suffix": language}), lower.select("gram", "count")
             classes = words.where("count <= 4").groupBy((language + F.col("count")).alias("key")).count()
         else:
-            grams, totals = tallied(_GRAM, order), tallied(_CONTEXT, order)
-            classes = summed(tallied(_COUNT_OF_COUNTS, order), F.col("key"))
-        grams = grams.withColumn("language", language).join(F.broadcast(_discounts(classes)), "language", "left")
-        discounts = F.coalesce("discounts", F.lit(list(_FALLBACK_DISCOUNTS)))
-        mass = F.col("count") - F.element_at(discounts, F.least("count", F.lit(3)).cast("int"))
-        grams = grams.select(F.col("key").alias("gram"), "context", "suffix", mass.alias("mass"))
-
-        # Summed as decimals, so that the model does not depend on the order of the rows.
-        masses = grams.selectExpr("context", "CAST(mass AS decimal(28, 12)) AS mass")
-        masses = masses.unionByName(totals.selectExpr("key AS context", "count"), allowMissingColumns=True)
-        spare = (F.sum("count") - F.sum("mass")).cast("double")
-        contexts = masses.groupBy("context").agg(F.sum("count").alias("total"), spare.alias("spare"))
-        contexts = stored(contexts.where("spare IS NOT NULL"))
-        kept = grams
-        for key, table in (("context", contexts), ("suffix", lower.selectExpr("gram AS suffix", "p AS lower_p"))):
-            # Below the words there is one row per language. Above them, a common word is a hot key.
-            if order == 1:
-                kept = kept.join(F.broadcast(table), key)
-            else:
-                kept = salted_join(kept, table, [key], spread_by=["gram"], hot=hot_keys(grams.select(key)))
+            grams, totals = tallied(_GRAM, order), tallied(_CONTEXT, order).select("key", "count")
+            classes = _summed(tallied(_COUNT_OF_COUNTS, order), "key")
+            lower_ps = stored(lower_ps.join(grams.select("suffix").distinct().hint("shuffle_hash"), "suffix"))
+        grams = _discounted(grams.selectExpr("key AS gram", "count", "context", "suffix"), classes)
+        contexts = stored(_contexts(grams, totals.toDF("context", "total")))
+        for key, table in (("context", contexts), ("suffix", lower_ps)):
+            grams = Lookup(table).attach(grams, [key], spread_by=["gram"])
         p, weight = "(mass + spare * lower_p) / total AS p", "log1p(mass / (spare * lower_p)) AS weight"
-        lower = stored(kept.selectExpr("gram", p, weight))
-        terms += [lower.drop("p"), contexts.selectExpr("context AS gram", "log(spare / total) AS weight")]
-    weights = reduce(DataFrame.unionByName, terms)
-    return weights.withColumn("weight", F.rint(F.col("weight") * _WEIGHT_UNIT).cast("int"))
+        lower = grams.selectExpr("gram", p, weight, "count")
+        back_offs = contexts.selectExpr("context AS gram", "log(spare / total) AS weight", "total AS count")
+        word_weight = F.col("weight") if order == 1 else F.lit(0.0)
+        terms.append(lower.drop("p").unionByName(back_offs).withColumn("word_weight", word_weight))
+    in_units = {name: F.rint(F.col(name) * _WEIGHT_UNIT).cast("int") for name in WEIGHTS}
+    return reduce(DataFrame.unionByName, terms).withColumns(in_units)
+
+
+def _language(gram: str) -> Column:
+    return F.col(gram).bitwiseAND(-1 << HASH_BITS)
+
+
+def _summed(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.sum("count").alias("count"))
+
+
+def _discounted(grams: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add each n-gram's `discount`, and the `mass` that is left of its count."""
+    grams = grams.withColumn("language", _language("gram")).join(F.broadcast(_discounts(classes)), "language", "left")
+    discounts = F.coalesce("discounts", F.lit(list(_FALLBACK_DISCOUNTS)))
+    discount = F.element_at(discounts, F.least("count", F.lit(3)).cast("int"))
+    return grams.withColumns({"discount": discount, "mass": F.col("count") - discount}).drop("language", "discounts")
+
+
+def _contexts(grams: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each context of a kept n-gram with its `total`, and the part of it that is `spare` for the back-off.
+
+    Discounts are summed as exact decimals, so that the model does not depend on the order of the rows.
+    """
+    taken = grams.selectExpr("context", "count", "CAST(discount AS decimal(8, 7)) AS discount")
+    spare = F.sum("total") - F.sum("count") + F.sum("discount").cast("double")
+    contexts = taken.unionByName(totals, allowMissingColumns=True).groupBy("context")
+    return contexts.agg(F.sum("total").alias("total"), spare.alias("spare")).where("spare IS NOT NULL")
 
 
 def _discounts(classes: DataFrame) -> DataFrame:
@@ -318,93 +293,9 @@ def _discounts(classes: DataFrame) -> DataFrame:
     The key of a (key, count) row of `classes` is the language plus one of those four counts.
     """
     sizes, rows = dict(classes.collect()), []
-    for language in {key & (-1 << _HASH_BITS) for key in sizes}:
+    for language in {key & (-1 << HASH_BITS) for key in sizes}:
         n = [sizes.get(language + k, 0) for k in (1, 2, 3, 4)]
         discounts = [k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[k] / n[k - 1] for k in (1, 2, 3)] if all(n) else [0]
         if min(discounts) > 0:
             rows.append((language, discounts))
     return summary_table(classes.sparkSession, rows, "language long, discounts array<double>")
-
-
-def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        yield np.rec.fromarrays([batch["gram"].to_numpy().view(np.uint64), batch["weight"].to_numpy()], _ENTRY)
-
-
-def _sorted_arrays(parcel: bytes) -> tuple[np.ndarray, np.ndarray]:
-    entries = np.frombuffer(parcel, _ENTRY)
-    return entries["hash"].copy(), entries["weight"].copy()
-
-
-def _read_shards(paths: list[str]) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
-    for path in paths:
-        with open_file(path) as file:
-            rows = pq.ParquetFile(file).read(use_threads=False)
-        for shard, parcel in zip(rows["shard"], rows["parcel"]):
-            yield shard.as_py(), _sorted_arrays(parcel.as_buffer())
-        pa.default_memory_pool().release_unused()
-
-
-def _sums_in_place(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
-    order, languages, n_shards = model.settings.order, model.languages, model.n_shards
-    paths = [unquote(uri) for uri in model.shards.inputFiles()]
-
-    def score(batches):
-        shards = dict(_read_shards(paths))
-        for chunk in chunks(batches):
-            grams, repeats = _windows(chunk, languages, order)
-            weights = np.zeros(len(grams.values), dtype=np.int64)
-            for has_suffix, hashes in _suffixes(grams.values):
-                hashes, places = np.unique(hashes, return_inverse=True)
-                found, homes = np.zeros(len(hashes), dtype=np.int64), hashes % np.uint64(n_shards)
-                for shard, arrays in shards.items():
-                    is_here = homes == shard
-                    found[is_here] = find_sorted(*arrays, hashes[is_here], 0)
-                weights[has_suffix] += found[places]
-            totals = grams.sums(weights * repeats)
-            sums = {"n_predicted": grams.sums(repeats)[::2] - 1, "weight": totals[::2] + totals[1::2]}
-            yield pa.record_batch({"digest": chunk["digest"], **sums})
-
-    return texts.mapInArrow(score, _SUMS)
-
-
-def _sums_by_shard(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
-    """Stream requests past the shards. A shard is copied into several lanes if there are tasks to spare."""
-    order, languages, n_shards = model.settings.order, model.languages, model.n_shards
-    n_tasks = shuffle_partitions(texts.sparkSession)
-    n_lanes = math.ceil(n_tasks / n_shards)
-    layouts = np.arange(0, 2 * len(languages), 2, dtype=np.uint64) << _HASH_BITS
-
-    def ask(batches):
-        for chunk in chunks(batches):
-            grams, repeats = _windows(chunk, languages, order)
-            owners, digests = grams.owners // 2, unpack(chunk["digest"], _REQUEST["digest"])
-            for has_suffix, hashes in _suffixes(grams.values):
-                places, counts = _grouped((owners[has_suffix] << 32) | pd.factorize(hashes)[0], repeats[has_suffix])
-                requests = [hashes[places], counts, digests[owners[has_suffix][places]]]
-                yield pack(np.rec.fromarrays(requests, _REQUEST), n_shards)
-
-    def answer(batches):
-        held_shard = arrays = None
-        for batch in batches:
-            for shard, is_request, parcel in zip(*[batch[name].to_pylist() for name in batch.schema.names]):
-                if not is_request:
-                    held_shard, arrays = shard, _sorted_arrays(parcel)
-                elif shard == held_shard:
-                    asked = np.frombuffer(parcel, _REQUEST)
-                    counts, firsts = asked["count"].astype(np.int64), np.flatnonzero(run_starts(asked["digest"]))
-                    sums = {
-                        "digest": pa.array(asked["digest"][firsts].tolist(), pa.binary()),
-                        "n_predicted": np.add.reduceat(counts * np.isin(asked["hash"], layouts), firsts),
-                        "weight": np.add.reduceat(counts * find_sorted(*arrays, asked["hash"], 0), firsts),
-                    }
-                    yield pa.record_batch(sums)
-
-    requests = texts.mapInArrow(ask, PARCEL_SCHEMA).withColumn("is_request", F.lit(True))
-    requests = requests.withColumn("lane", F.pmod(F.hash("parcel"), F.lit(n_lanes)))
-    shards = model.shards.withColumn("is_request", F.lit(False))
-    shards = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-    dealt = shards.unionByName(requests).repartition(n_tasks, "shard", "lane")
-    dealt = dealt.select("shard", "is_request", "parcel").sortWithinPartitions("shard", "is_request")
-    parts = dealt.mapInArrow(answer, _SUMS)
-    return parts.groupBy("digest").agg(F.sum("n_predicted").alias("n_predicted"), F.sum("weight").alias("weight"))

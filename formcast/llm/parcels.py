@@ -1,13 +1,15 @@
 """A shuffle of small fixed-width records, packed many to a row.
 
 There are about as many fingerprints as words, and a Spark row for each would cost several times the
-fingerprint itself. Records are NumPy structured arrays whose `hash` field decides their shard.
+fingerprint itself. Records are NumPy structured arrays. Unless they are given another route, their `hash`
+field decides their shard.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,9 @@ SHARD_BYTES = 2**24
 
 Combine = Callable[[np.ndarray], np.ndarray]
 Finish = Callable[[np.ndarray], pa.RecordBatch]
+Route = Callable[[np.ndarray], np.ndarray]
+
+_by_hash: Route = itemgetter("hash")
 
 
 def shard_count(n_records: float, record: np.dtype) -> int:
@@ -35,6 +40,7 @@ def exchange(
     combine: Combine,
     finish: Finish,
     schema: str,
+    route: Route = _by_hash,
 ) -> DataFrame:
     """Make records from rows, bring those of equal hash together, and make rows of each shard's records.
 
@@ -44,7 +50,7 @@ def exchange(
 
     def send(batches):
         for records in gathered(produce(batches), SHARD_BYTES // record.itemsize):
-            yield pack(combine(records), n_shards)
+            yield pack(combine(records), n_shards, route)
 
     return deliver(rows.mapInArrow(send, PARCEL_SCHEMA), record, combine, finish, schema)
 
@@ -61,9 +67,9 @@ def deliver(parcels: DataFrame, record: np.dtype, combine: Combine, finish: Fini
     return parcels.groupBy("shard").applyInArrow(receive, schema)
 
 
-def pack(records: np.ndarray, n_shards: int) -> pa.RecordBatch:
+def pack(records: np.ndarray, n_shards: int, route: Route = _by_hash) -> pa.RecordBatch:
     """One (shard, parcel) row for each shard that has records. Records keep their order."""
-    shards = (records["hash"] % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
+    shards = (route(records) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
     shards, records = shards[order], records.take(order)
     firsts = np.flatnonzero(run_starts(shards))

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.arrays import Ragged, chunks, is_space, offsets_of, shingle_hashes, text_bytes, word_hashes
-from formcast.llm.jaccard_join import similarity_classes
 from formcast.llm.kneser_ney import KneserNeyModel, distinct_texts, fit_kneser_ney, log_perplexities, text_key
 from formcast.llm.tables import WORD, digest_of, stored, tidy, whole_text, without
 from formcast.operators.lookup import Lookup
@@ -36,11 +34,15 @@ class Bands:
 
     The perplexity of a short text is noisy, so the band is widened by `n_errors` standard errors for the
     text's length, which are estimated for each language.
+
+    A text is recited if the model leaves under `recited_share` of the surprise that its lowest order does. Fluent
+    language never comes near that: the model has met the text's passages many times, and knows them by heart.
     """
 
     lower_ratio: float = 2.0
     upper_ratio: float = 1.5
     n_errors: float = 3.0
+    recited_share: float = 0.5
 
 
 @tidy
@@ -52,32 +54,42 @@ def judge_quality(docs: DataFrame, bands: Bands = Bands(), model: KneserNeyModel
     - n_words, word_chars (their code points), n_symbols, n_dup_lines (lines with a word that equal an earlier
       line) and n_repeat_words (words in five-word windows that the text has twice or more);
     - base_failed: fewer than 10 words, or over 20% of them in repeated windows;
-    - perplexity, min_perplexity and max_perplexity: below the band lie tables and templates, above it noise;
-    - kept: neither base_failed nor outside the band.
-
-    Bands come from all distinct texts of a language that pass the base rules. A null language has a model and
-    band of its own. Without either, the base rules alone decide. A null text has no words, and so fails them.
-    Repeated rows each get their row. A family of copies and near copies, as `similarity_classes` links them,
-    counts once in each language's model and band, so it cannot vouch for itself. Each member is still scored.
+    - perplexity, min_perplexity and max_perplexity: above the band lie noise and tables, below it dull filler;
+    - unaided_perplexity: that under the model's lowest order, less what context usually gains in the language.
+      The lowest order counts a word once per different word before it, so a passage gains nothing by recurring;
+    - kept: not base_failed, and neither above nor below the band. A text on its edge is inside.
+
+    That a text recurs is for deduplication to judge, and must neither condemn nor excuse it here. So a text counts
+    as below the band only if its unaided perplexity, too, is lower than usual by more than chance explains. A recited
+    text is never below the band, and is above it if its unaided perplexity is. Bands come from all distinct texts of
+    a language that pass the base rules and are not recited. A null language has a model and band of its own. Without
+    either, the base rules alone decide.
+
+    Texts of any length are read whole. A null or empty one has no words, and so fails the base rules. Repeated rows
+    each get their row. Further columns are ignored, whatever their names, and an empty table gives no rows.
     """
     texts = distinct_texts(docs)
-    base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    measured = stored(_counted(texts).withColumns({"base_failed": base_failed, "language": F.struct("lang")}))
-    once_per_family = partial(Lookup(_spare_copies(texts, measured)).attach, keys=["digest"], how="left_anti")
-    scores = log_perplexities(texts, fit_kneser_ney(once_per_family(texts)) if model is None else model)
-    measured = stored(measured.join(scores.hint("merge"), "digest", "left"))
+    scores = log_perplexities(texts, fit_kneser_ney(texts) if model is None else model)
+    flags = {
+        "base_failed": F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"),
+        "is_recited": F.col("log_perplexity") < bands.recited_share * F.col("word_log_perplexity"),
+        "language": F.struct("lang"),
+    }
+    measured = stored(_counted(texts).join(stored(scores).hint("merge"), "digest", "left").withColumns(flags))
 
     slack = bands.n_errors * F.col("word_deviation") / F.sqrt(F.col("n_words") + 1)
-    judged = measured.join(F.broadcast(_usual_perplexities(once_per_family(measured))), "language", "left").select(
-        F.col("digest").alias("key"),
-        *COUNTS,
-        "base_failed",
-        F.exp("log_perplexity").alias("perplexity"),
-        (F.exp(F.col("centre") - slack) / bands.lower_ratio).alias("min_perplexity"),
-        (F.exp(F.col("centre") + slack) * bands.upper_ratio).alias("max_perplexity"),
-    )
-    is_inside = F.coalesce(F.expr("perplexity BETWEEN min_perplexity AND max_perplexity"), F.lit(True))
-    judged = judged.withColumn("kept", ~F.col("base_failed") & is_inside)
+    perplexities = {
+        "perplexity": F.exp("log_perplexity"),
+        "unaided_perplexity": F.exp(F.col("word_log_perplexity") - F.col("usual_gain")),
+        "min_perplexity": F.exp(F.col("centre") - slack) / bands.lower_ratio,
+        "max_perplexity": F.exp(F.col("centre") + slack) * bands.upper_ratio,
+    }
+    is_above = F.expr("if(is_recited, unaided_perplexity, perplexity) > max_perplexity")
+    has_dull_words = F.col("unaided_perplexity") < F.exp(F.col("centre") - slack)
+    is_below = F.expr("NOT is_recited AND perplexity < min_perplexity") & has_dull_words
+    kept = ~F.col("base_failed") & ~F.coalesce(is_above | is_below, F.lit(False))
+    judged = measured.join(F.broadcast(_usual_perplexities(measured)), "language", "left").withColumns(perplexities)
+    judged = judged.select(F.col("digest").alias("key"), *COUNTS, "base_failed", *perplexities, kept.alias("kept"))
     rows = docs.select("doc_id", "lang", digest_of(whole_text()).alias("digest"), text_key().alias("key"))
     return Lookup(judged, may_broadcast=False).attach(stored(rows), ["key"]).drop("key")
 
@@ -87,22 +99,18 @@ def drop_low_quality(docs: DataFrame, bands: Bands = Bands(), model: KneserNeyMo
     return without(docs, judge_quality(docs, bands, model).where("NOT kept").select("doc_id", "lang", "digest"))
 
 
-def _spare_copies(texts: DataFrame, measured: DataFrame) -> DataFrame:
-    """The digests of all but one text of each family and language. That one passes the base rules, if any does."""
-    classes = similarity_classes(texts.select(F.col("digest").alias("doc_id"), "text")).where("n_links > 0")
-    members = classes.select(F.col("doc_id").alias("digest"), "component_id").join(measured.hint("merge"), "digest")
-    first = F.min(F.struct("base_failed", "digest"))["digest"].alias("digest")
-    firsts = members.groupBy("language", "component_id").agg(first)
-    return members.select("digest").join(firsts.hint("merge"), "digest", "left_anti")
+def _usual_perplexities(measured: DataFrame) -> DataFrame:
+    """Per language: the median log perplexity and gain from context, and the deviation of one word's share."""
+    sound = measured.where("NOT base_failed AND NOT is_recited")
+    medians = _median("log_perplexity", "centre"), _median("word_log_perplexity - log_perplexity", "usual_gain")
+    centres = sound.groupBy("language").agg(*medians)
+    spreads = sound.join(F.broadcast(centres), "language").groupBy(*centres.columns)
+    spreads = spreads.agg(_median("abs(log_perplexity - centre) * sqrt(n_words + 1)", "word_deviation"))
+    return spreads.withColumn("word_deviation", F.col("word_deviation") / _NORMAL_MAD)
 
 
-def _usual_perplexities(measured: DataFrame) -> DataFrame:
-    """Per language of the model: the median log perplexity, and the standard deviation of one word's share in it."""
-    sound = measured.where("NOT base_failed AND log_perplexity IS NOT NULL")
-    centres = sound.groupBy("language").agg(F.median(F.round("log_perplexity", _MEDIAN_DIGITS)).alias("centre"))
-    deviation = F.round(F.expr("abs(log_perplexity - centre) * sqrt(n_words + 1)"), _MEDIAN_DIGITS)
-    spreads = sound.join(F.broadcast(centres), "language").groupBy("language", "centre")
-    return spreads.agg((F.median(deviation) / _NORMAL_MAD).alias("word_deviation"))
+def _median(expression: str, name: str) -> Column:
+    return F.median(F.round(F.expr(expression), _MEDIAN_DIGITS)).alias(name)
 
 
 def _counted(texts: DataFrame) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.operators.lookup import MAX_HOT_KEYS, ROWS_PER_PART, Lookup
 from formcast.session import output_folder, settings_changed
-from formcast.sources.folders import remove_folder
+from formcast.sources.folders import qualified, remove_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 DIGEST_BYTES = 16
@@ -40,31 +41,43 @@ def digested(docs: DataFrame, *columns: str | Column) -> DataFrame:
     return docs.select(*columns, whole_text().alias("text"), digest_of(whole_text()).alias("digest"))
 
 
-def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute the rows once into a Parquet table, by default a new one in the shared folder."""
+def working_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, which tasks can open too. An enclosing `tidy` step removes it."""
+    path = qualified(spark, output_folder(spark, "corpus"))
+    _WORKING_TABLES.get([]).append(path)
+    return path
+
+
+def stored(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute the rows once into a Parquet table, by default at a new `working_path`."""
     spark = rows.sparkSession
-    if path is None:
-        path = output_folder(spark, "corpus")
-        _WORKING_TABLES.get([]).append(path)
+    path = path or working_path(spark)
     with settings_changed(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a `with` block stores at working paths, once it has run to its end."""
+    outer = _WORKING_TABLES.set(own := [])
+    try:
+        yield
+    finally:
+        _WORKING_TABLES.reset(outer)
+    for path in own:
+        remove_folder(spark, path)
+
+
 def tidy(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a step store its result, and then remove the working tables that it stored on the way."""
 
     @wraps(step)
     def tidy_step(*args, **kwargs) -> DataFrame:
-        outer = _WORKING_TABLES.set(own := [])
-        try:
-            result = stored(step(*args, **kwargs))
-        finally:
-            _WORKING_TABLES.reset(outer)
-        _WORKING_TABLES.get([]).append(own.pop())
-        for path in own:
-            remove_folder(result.sparkSession, path)
-        return result
+        spark = next(given for given in (*args, *kwargs.values()) if isinstance(given, DataFrame)).sparkSession
+        path = working_path(spark)
+        with working_tables(spark):
+            return stored(step(*args, **kwargs), path)
 
     return tidy_step
 

@@ -1,13 +1,15 @@
 import math
 import random
+import statistics
 import string
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 
-from formcast.llm import jobs, kneser_ney
+from formcast.llm import jobs, kneser_ney, weight_store
 from formcast.llm.kneser_ney import ModelSettings, distinct_texts, fit_kneser_ney, log_perplexities
-from formcast.llm.quality import COUNTS, drop_low_quality, judge_quality
+from formcast.llm.quality import COUNTS, Bands, drop_low_quality, judge_quality
 from tests.llm.corpus import ODD_TEXTS, corpus, edited, invented_words, words_of
 from tests.support import assert_rows, rows_of, sample_data
 
@@ -44,6 +46,7 @@ class ModelByHand:
         tokens = [" begin", *words_of(text), " end"]
         return [tuple(tokens[max(0, n - 2) : n + 1]) for n in range(1, len(tokens))]
 
+    @cache
     def prob(self, gram):
         lower = self.prob(gram[1:]) if len(gram) > 1 else 1 / (len(self.known) + 2)
         seen, least = self.followers.get(gram[:-1]), SMALL.min_gram_count if len(gram) > 1 else 1
@@ -55,8 +58,8 @@ class ModelByHand:
         total = sum(seen.values())
         return masses.get(gram[-1], 0) / total + (1 - sum(masses.values()) / total) * lower
 
-    def log_prob(self, text):
-        return sum(math.log(self.prob(gram)) for gram in self.grams(text))
+    def log_prob(self, text, order):
+        return sum(math.log(self.prob(gram[-order:])) for gram in self.grams(text))
 
 
 def layout_of(text):
@@ -67,6 +70,17 @@ def wording_of(text):
     return " ".join(word for word in words_of(text) if word.strip(string.punctuation))
 
 
+def scorer_by_hand(texts):
+    """Gives a text's log perplexities at orders 3 and 1, under the models of some distinct texts."""
+    wordings, layouts = ModelByHand([*map(wording_of, texts)]), ModelByHand([*map(layout_of, texts)])
+
+    def log_perplexity(text, order):
+        log_prob = wordings.log_prob(wording_of(text), order) + layouts.log_prob(layout_of(text), order)
+        return -log_prob / (len(words_of(wording_of(text))) + 1)
+
+    return lambda text: (log_perplexity(text, 3), log_perplexity(text, 1))
+
+
 def test_perplexities_follow_the_definition_whether_or_not_the_model_fits_a_task(spark, beyond_bounds, monkeypatch):
     rng = random.Random(1)
     vocabulary = invented_words(rng, 300)
@@ -74,27 +88,27 @@ def test_perplexities_follow_the_definition_whether_or_not_the_model_fits_a_task
     texts = {lang: {fluent(rng, vocabulary, rng.randint(0, 90)) for _ in range(25)} for lang in ("aa", None)}
     texts["tiny"] = {"x x"}
     rows = [(0, text, lang) for lang, own in texts.items() for text in own]
-    monkeypatch.setattr(kneser_ney, "_MIN_SHARDS_PER_PASS", 2)
-    model = fit_kneser_ney(distinct_texts(corpus(spark, rows + rows[:5] * 3, DOCS)), SMALL)
-    assert model.n_shards > 1
-
-    by_hand = {lang: ModelByHand([*map(wording_of, own)]) for lang, own in texts.items()}
-    layouts = {lang: ModelByHand([*map(layout_of, own)]) for lang, own in texts.items()}
+    monkeypatch.setattr(kneser_ney, "_SAMPLED_SHARE", 0.5)
+    fitted = distinct_texts(corpus(spark, rows + rows[:5] * 3, DOCS))
+    model = fit_kneser_ney(fitted, SMALL)
+    assert model.weights.n_shards > 1 and not model.weights.n_remote
 
-    def log_perplexity(text, lang):
-        log_prob = by_hand[lang].log_prob(wording_of(text)) + layouts[lang].log_prob(layout_of(text))
-        return -log_prob / (len(words_of(text)) + 1)
-
-    choices = [*by_hand["aa"].known, " unseen", " end"]
-    assert sum(by_hand["aa"].prob((*vocabulary[:2], word)) for word in choices) == pytest.approx(1)
+    wordings = ModelByHand([*map(wording_of, texts["aa"])])
+    choices = [*wordings.known, " unseen", " end"]
+    assert sum(wordings.prob((*vocabulary[:2], word)) for word in choices) == pytest.approx(1)
 
     rows += [(0, text, lang) for lang in texts for text in ("never seen", fluent(rng, vocabulary, 50))]
     scored = distinct_texts(corpus(spark, [*rows, (0, "a", "unknown")], DOCS))
-    in_place = log_perplexities(scored, model)
-    expected = [(text, lang, log_perplexity(text, lang)) for _, text, lang in rows]
-    assert_rows(in_place.join(scored, "digest").select("text", "lang", "log_perplexity"), expected, tolerance=1e-5)
-    monkeypatch.setattr(kneser_ney, "MAX_MODEL_BYTES_PER_TASK", 0)
-    assert_rows(log_perplexities(scored, model), rows_of(in_place), tolerance=0)
+    in_place, by_hand = log_perplexities(scored, model), {lang: scorer_by_hand(own) for lang, own in texts.items()}
+    expected = [(lang, text, *by_hand[lang](text)) for _, text, lang in rows]
+    assert_rows(scored.join(in_place, "digest").drop("digest"), expected, tolerance=1e-5)
+
+    monkeypatch.setattr(kneser_ney, "_SAMPLED_SHARE", 0.0)
+    monkeypatch.setattr(weight_store, "RESIDENT_BYTES", 2**10)
+    monkeypatch.setattr(weight_store, "FILTER_BYTES", 2**8)
+    sharded = fit_kneser_ney(fitted, SMALL)
+    assert sharded.weights.n_remote > 500
+    assert_rows(log_perplexities(scored, sharded), rows_of(in_place), tolerance=0)
 
 
 def test_every_word_of_a_large_vocabulary_is_told_from_an_unseen_one(spark):
@@ -146,12 +160,47 @@ def test_counts_and_bands(spark):
     assert_rows(kept.select("doc_id", "text", "lang"), [row for row in rows if verdicts[row[0]].kept])
 
 
+def kept_by_hand(texts, bands=Bands()):
+    """Each distinct text of one language with its verdict."""
+    score = scorer_by_hand(texts)
+    rows = [(text, *score(text), math.sqrt(len(words_of(text)) + 1), counts_by_hand(text)[-1]) for text in texts]
+    sound = [(full, low, root) for _, full, low, root, failed in rows if not failed and full >= low / 2]
+    centre = statistics.median(round(full, 2) for full, _, _ in sound)
+    gain = statistics.median(round(low - full, 2) for full, low, _ in sound)
+    deviation = statistics.median(round(abs(full - centre) * root, 2) for full, _, root in sound) / 0.6745
+    for text, full, low, root, failed in rows:
+        slack = bands.n_errors * deviation / root
+        least, most = centre - slack - math.log(bands.lower_ratio), centre + slack + math.log(bands.upper_ratio)
+        is_dull = full < least and low - gain < centre - slack
+        is_inside = low - gain <= most if full < low / 2 else full <= most and not is_dull
+        yield text, is_inside and not failed
+
+
+def test_recurring_neither_condemns_clean_text_nor_excuses_junk(spark):
+    # Junk and near copies made up for the test.
+    rng = random.Random(4)
+    vocabulary = invented_words(rng, 2_000)
+    plain = [fluent(rng, vocabulary, rng.randint(100, 300)) for _ in range(120)]
+    popular, passage = fluent(rng, vocabulary, 200), fluent(rng, vocabulary, 150)
+    recurring = [passage, *[edited(rng, popular, 2) for _ in range(150)]]
+    recurring += [f"{fluent(rng, vocabulary, 20 * n)} {passage}" for n in range(1, 20)]
+    cells, noise = (separator.join(f"{rng.random()}" for _ in range(100)) for separator in (" | ", "$$$ "))
+    junk = [cells, *[edited(rng, noise, 1) for _ in range(15)], " ".join(rng.choices(vocabulary[:9], k=200))]
+    docs = corpus(spark, [(n, text, "aa") for n, text in enumerate(plain + recurring + junk)], DOCS)
+
+    judged = judge_quality(docs, model=fit_kneser_ney(distinct_texts(docs), SMALL))
+    verdicts = dict(rows_of(judged.join(docs.select("doc_id", "text"), "doc_id").select("text", "kept")))
+    assert verdicts == dict(kept_by_hand({*plain, *recurring, *junk}))
+    assert {text for text, kept in verdicts.items() if not kept} == set(junk)
+
+
 def test_no_documents(spark):
     assert_rows(judge_quality(corpus(spark, [], DOCS)), [])
 
 
-def test_verdicts_agree_with_the_sample_labels(spark):
-    data_dir = sample_data("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_verdicts_agree_with_the_sample_labels(spark, scale):
+    data_dir = sample_data(scale)
     labelled = jobs.quality_verdicts(spark, data_dir).join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
     judged = labelled.where("NOT base_failed").selectExpr("quality", "int(kept)")
     shares = dict(rows_of(judged.groupBy("quality").avg("kept")))
