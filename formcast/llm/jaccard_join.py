@@ -8,12 +8,14 @@
 4. Two similar sets share a token near the front of both. Each token belongs to the bucket of the first
    text that has it, and a set goes to the buckets of its front tokens, which are few.
 5. Buckets are cut into bounded blocks, and each task walks the prefix tree of one block with another.
-   It reports each set's number of links and a spanning forest, never the pairs.
+   It reports each set's number of links and a spanning forest, never the pairs. The blocks of a large bucket
+   are filed once in the shared folder, so that only their names are shuffled for each of their many meetings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,20 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from formcast.llm.arrays import Ragged, chunks, offsets_of, run_starts, shingle_hashes, word_hashes
 from formcast.llm.components import connected_components
+from formcast.llm.files import read_folder
 from formcast.llm.parcels import PARCEL_SCHEMA, add_up, deliver, exchange, pack, shard_count
 from formcast.llm.prefix_tree import Sets, similar_pairs
-from formcast.llm.tables import digest_of, digested, join_counted, one_per_digest, stored, tidy, whole_text, without
+from formcast.llm.tables import (
+    digest_of,
+    digested,
+    join_counted,
+    one_per_digest,
+    stored,
+    tidy,
+    whole_text,
+    without,
+    working_path,
+)
 from formcast.operators.lookup import Lookup
 from formcast.session import shuffle_partitions
 
@@ -38,6 +51,7 @@ SETS_PER_BLOCK = 512
 _SCREENING_MARGIN = 1.5
 _POSTING = np.dtype([("hash", "<u8"), ("owner", "<i8")])
 _SHARED = 0
+_BLOCKS_HELD = 8
 _LONE = np.dtype([("hash", "<u8"), ("n_lone", "<u4")])
 
 
@@ -51,7 +65,8 @@ def similarity_classes(docs: DataFrame, min_percent: int = 80, shingle_words: in
     Returns doc_id, digest, n_shingles, component_id (the smallest doc_id that links lead to), n_links (the
     other rows that link directly) and is_first (whether it has its class's smallest id, then digest) for
     every row. Null texts and texts without words link with nothing. Repeated rows link like any copies.
-    A null doc_id counts as the largest.
+    A null doc_id counts as the largest. Texts of any length are read whole, and a similarity of exactly
+    `min_percent` links. Further columns are ignored, whatever their names, and an empty table gives no rows.
     """
     if not 0 < min_percent <= 100 or shingle_words < 1:
         raise ValueError("min_percent must lie in 1 to 100, and a shingle needs a word")
@@ -189,6 +204,7 @@ def _blocks(token_sets: DataFrame) -> DataFrame:
         F.min("size").alias("least_size"),
         F.max("size").alias("most_size"),
         F.collect_list(F.struct("node", "size", "n_copies", "tokens")).alias("sets"),
+        F.max("n_blocks").isNotNull().alias("is_one_of_many"),
     )
     return stored(blocks)
 
@@ -201,20 +217,35 @@ def _links(blocks: DataFrame, min_percent: int) -> DataFrame:
     )
     tiles = indexed.join(probes.hint("merge"), "bucket")
     tiles = tiles.where(f"least_indexed <= most_probes AND 100 * most_indexed >= {min_percent} * least_probes")
+
+    folder, is_filed = working_path(blocks.sparkSession), F.col("is_one_of_many")
+    file_name = F.concat_ws("_", "block.bucket", "block.is_indexed", "block.number")
+    blocks = blocks.withColumn("file", F.when(is_filed, file_name))
+    stored(blocks.where(is_filed).select("file", "sets"), folder, partition_by=["file"])
     for name in ("indexed", "probes"):
-        tiles = tiles.join(blocks.selectExpr(f"block AS {name}", f"sets AS {name}_sets").hint("merge"), name)
-    tiles = tiles.where("indexed != probes OR size(indexed_sets) > 1")
+        contents = blocks.select("block", "file", F.when(~is_filed, F.col("sets")))
+        tiles = tiles.join(contents.toDF(name, f"{name}_file", f"{name}_sets").hint("merge"), name)
+    tiles = tiles.where("indexed != probes OR indexed_file IS NOT NULL OR size(indexed_sets) > 1")
     tiles = tiles.repartition(shuffle_partitions(blocks.sparkSession), "indexed", "probes")
-    return tiles.select("bucket", "indexed_sets", "probes_sets").mapInArrow(
-        lambda batches: _join_tiles(batches, min_percent), "node long, root long, n_links long"
+    tiles = tiles.select("bucket", "indexed_file", "indexed_sets", "probes_file", "probes_sets")
+    return tiles.sortWithinPartitions("indexed_file").mapInArrow(
+        lambda batches: _join_tiles(batches, folder, min_percent), "node long, root long, n_links long"
     )
 
 
-def _join_tiles(batches: Iterable[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
+def _join_tiles(batches: Iterable[pa.RecordBatch], folder: str, min_percent: int) -> Iterator[pa.RecordBatch]:
+    @lru_cache(_BLOCKS_HELD)
+    def filed(file: str, kind: pa.DataType) -> pa.StructArray:
+        (block,) = read_folder(f"{folder}/file={file}", ["sets"])
+        return block["sets"].flatten().cast(kind)
+
+    def sets_of(file: pa.StringScalar, sets: pa.ListScalar) -> pa.StructArray:
+        return filed(file.as_py(), sets.type.value_type) if file.is_valid else sets.values
+
     for batch in batches:
         found = [
-            _join_tile(bucket.as_py(), indexed.values, probes.values, min_percent)
-            for bucket, indexed, probes in zip(*batch.columns)
+            _join_tile(bucket.as_py(), sets_of(*sides[:2]), sets_of(*sides[2:]), min_percent)
+            for bucket, *sides in zip(*batch.columns)
         ]
         yield pa.record_batch(list(np.concatenate(found, axis=1)), ["node", "root", "n_links"])
 
