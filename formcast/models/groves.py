@@ -15,31 +15,42 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from typing import NamedTuple, TypeVar
 
+import numpy as np
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.schema import LABEL
-from formcast.sources.folders import copy_folder, qualified, read_json, write_text
+from formcast.session import output_folder
+from formcast.sources.folders import child_names, copy_folder, qualified, read_json, write_text
 
-# The most nodes in memory at once, over all fits and scoring passes. A tree cannot be fitted in parts,
-# so one that is larger by itself is held alone.
+# The most nodes in memory at once, over all fits and scoring passes. A grove that is larger by itself, as
+# very deep boosted trees can be, is held alone.
 MAX_NODES_IN_MEMORY = 1_500_000
 
-FOREST, BOOSTED = "forest", "boosted"
+FOREST, BOOSTED, TREE_TOP = "forest", "boosted", "top"
 VECTOR = "_vector"
 
-_MODEL_CLASSES = {FOREST: RandomForestClassificationModel, BOOSTED: GBTClassificationModel}
-
-Learner = RandomForestClassifier | GBTClassifier
-Trees = RandomForestClassificationModel | GBTClassificationModel
+_LEAF = "_leaves"
+# The part of a saved MLlib model's node table that is read here.
+_SAVED_NODES = "nodeData struct<gain: double, rawCount: long>"
+_MODEL_CLASSES = {
+    FOREST: RandomForestClassificationModel,
+    BOOSTED: GBTClassificationModel,
+    TREE_TOP: RandomForestRegressionModel,
+}
+
+Learner = RandomForestClassifier | GBTClassifier | RandomForestRegressor
+Trees = RandomForestClassificationModel | GBTClassificationModel | RandomForestRegressionModel
 T = TypeVar("T")
 
 
@@ -71,13 +82,41 @@ BUDGET = NodeBudget()
 
 @dataclass(frozen=True)
 class Grove:
-    """The handle of stored trees. It answers questions about their size without reading them."""
+    """The handle of stored trees. It answers questions about their size without reading them.
+
+    A grove with `branches` is only the top of one large tree, and has a further grove for each of its leaves.
+    """
 
     kind: str
     folder: str
     n_trees: int
     n_nodes: int
     depth: int
+    branches: tuple[Grove, ...] = ()
+
+    @property
+    def n_nodes_in_all(self) -> int:
+        """The nodes with those of all branches, whose roots take the places of leaves."""
+        return self.n_nodes + sum(branch.n_nodes_in_all - 1 for branch in self.branches)
+
+    @property
+    def depth_in_all(self) -> int:
+        """The depth with that of the deepest branch."""
+        return self.depth + max((branch.depth_in_all for branch in self.branches), default=0)
+
+    def route(self, rows: DataFrame, kept: Sequence[str]) -> dict[int, DataFrame]:
+        """Store the `kept` columns of rows with vectors by the leaf that they reach, and return each leaf's rows."""
+        spark, folder = rows.sparkSession, output_folder(rows.sparkSession, "leaves")
+
+        def write(trees: Trees) -> None:
+            routed = trees.setLeafCol(_LEAF).transform(rows)
+            leaf = vector_to_array(_LEAF)[0].cast("int").alias("leaf")
+            routed.select(*kept, leaf).write.partitionBy("leaf").parquet(folder)
+
+        self.use(write)
+        reader, names = spark.read.schema(rows.select(*kept).schema), child_names(spark, folder)
+        leaves = [int(name.removeprefix("leaf=")) for name in names if name.startswith("leaf=")]
+        return {leaf: reader.parquet(f"{folder}/leaf={leaf}") for leaf in leaves}
 
     def use(self, action: Callable[[Trees], T]) -> T:
         """Load the trees, run an action to its end with them, and let go of them."""
@@ -93,10 +132,17 @@ class Points(NamedTuple):
 
 
 class Fitted(NamedTuple):
-    """A grove, and each feature's share of its decrease in impurity."""
+    """A grove, each feature's share of its decrease in impurity, and that decrease summed over the games."""
 
     grove: Grove
     importances: Sequence[float]
+    gain: float
+
+    def with_branches(self, branches: Sequence[Fitted]) -> Fitted:
+        """This top of a tree, joined to what was fitted below each of its leaves."""
+        gains = sum(part.gain * np.array(part.importances) for part in (self, *branches))
+        grove = replace(self.grove, branches=tuple(branch.grove for branch in branches))
+        return Fitted(grove, (gains / gains.sum()).tolist(), float(gains.sum()))
 
 
 class GroveStore:
@@ -119,7 +165,7 @@ class GroveStore:
             with BUDGET.holding(expected_nodes):
                 receipt = self._grow(learner, points.rows)
             write_text(self.spark, f"{self.folder}/{name}.json", json.dumps(receipt))
-        return Fitted(self.handle(receipt["grove"]), receipt["importances"])
+        return Fitted(self.handle(receipt["grove"]), receipt["importances"], receipt["gain"])
 
     def adopt(self, grove: Grove) -> dict:
         """Copy a grove here unless it is here, and describe it in a way that survives moving the store."""
@@ -127,20 +173,26 @@ class GroveStore:
         if parent != self.folder:
             name = _new_name(grove.kind)
             copy_folder(self.spark, grove.folder, f"{self.folder}/{name}")
-        return asdict(replace(grove, folder=name))
+        return vars(grove) | {"folder": name, "branches": [self.adopt(branch) for branch in grove.branches]}
 
     def handle(self, description: dict) -> Grove:
         """The grove that `adopt` described."""
-        return Grove(**description | {"folder": f"{self.folder}/{description['folder']}"})
+        branches = tuple(map(self.handle, description["branches"]))
+        return Grove(**description | {"folder": f"{self.folder}/{description['folder']}", "branches": branches})
 
     def _grow(self, learner: Learner, rows: DataFrame) -> dict:
         trees = learner.fit(rows, {learner.featuresCol: VECTOR, learner.labelCol: LABEL})
-        kind = FOREST if isinstance(learner, RandomForestClassifier) else BOOSTED
+        kind = next(kind for kind, model_class in _MODEL_CLASSES.items() if isinstance(trees, model_class))
         # Wrapping each tree as a Python model would take a hundred calls to the JVM instead of two.
         depth = max(tree.depth() for tree in trees._java_obj.trees())
         grove = Grove(kind, _new_name(kind), trees.getNumTrees, trees.totalNumNodes, depth)
         trees.save(f"{self.folder}/{grove.folder}")
-        return {"grove": asdict(grove), "importances": trees.featureImportances.toArray().tolist()}
+        splits = self.spark.read.schema(_SAVED_NODES).parquet(f"{self.folder}/{grove.folder}/data")
+        gains = splits.selectExpr("CAST(greatest(nodeData.gain, 0) * nodeData.rawCount AS decimal(24, 9)) AS gain")
+        (gain,) = gains.coalesce(1).selectExpr("double(sum(gain))").first()
+        # The variance of 0/1 labels is half their Gini impurity.
+        gain *= 2 if kind == TREE_TOP else 1
+        return {"grove": vars(grove), "importances": trees.featureImportances.toArray().tolist(), "gain": gain}
 
 
 def _new_name(kind: str) -> str:

@@ -73,7 +73,7 @@ def describe_bundle(spark: SparkSession, bundle: Bundle) -> DataFrame:
         else:
             sizes = len(model.groves), sum(model.sizes), model.n_nodes, model.depth
             top_feature = max(sorted(model.importances), key=model.importances.get)
-            rows.append((name, model.groves[0].kind, len(model.importances), *sizes, top_feature))
+            rows.append((name, model.kind, len(model.importances), *sizes, top_feature))
     sizes = "n_features int, n_groves int, n_trees int, n_nodes bigint, depth int"
     return summary_table(spark, rows, f"model string, kind string, {sizes}, top_feature string")
 
@@ -155,7 +155,7 @@ def _save_model(model: Model, store: GroveStore) -> dict:
     if isinstance(model, LinearModel):
         return {"kind": _LINEAR, "intercept": model.intercept, "weights": dict(model.weights)}
     groves = run_together(store.spark, [partial(store.adopt, grove) for grove in model.groves])
-    return {"kind": model.groves[0].kind, "groves": groves, "importances": list(model.importances.items())}
+    return {"kind": model.kind, "groves": groves, "importances": list(model.importances.items())}
 
 
 def _load_model(entry: Mapping, store: GroveStore) -> Model:

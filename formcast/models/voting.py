@@ -7,6 +7,7 @@ fixed-point integers, whose sum does not depend on the order in which they arriv
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.models.groves import VECTOR, Fitted, Grove, Trees
+from formcast.models.groves import BOOSTED, FOREST, VECTOR, Fitted, Grove, Trees
 from formcast.packing import FEATURES, arrange
 from formcast.schema import LABEL
 from formcast.session import carry_over, output_folder, run_together
@@ -39,10 +40,15 @@ class TreeModel:
     @classmethod
     def of(cls, fits: Sequence[Fitted], feature_names: Sequence[str]) -> TreeModel:
         """The model of groves that were fitted to the named features."""
-        groves, shares = zip(*fits)
+        groves, shares, _ = zip(*fits)
         importances = np.average(shares, axis=0, weights=[grove.n_trees for grove in groves])
         return cls(list(groves), dict(zip(feature_names, (importances / (importances.sum() or 1)).tolist())))
 
+    @property
+    def kind(self) -> str:
+        """Whether this is a forest or boosted trees."""
+        return BOOSTED if self.groves[0].kind == BOOSTED else FOREST
+
     @property
     def sizes(self) -> list[int]:
         """Each grove's number of trees."""
@@ -51,12 +57,12 @@ class TreeModel:
     @property
     def n_nodes(self) -> int:
         """The number of splits and leaves in all trees."""
-        return sum(grove.n_nodes for grove in self.groves)
+        return sum(grove.n_nodes_in_all for grove in self.groves)
 
     @property
     def depth(self) -> int:
         """The most splits on any path from a root to a leaf."""
-        return max(grove.depth for grove in self.groves)
+        return max(grove.depth_in_all for grove in self.groves)
 
     def predict(self, games: DataFrame, output: str) -> DataFrame:
         """Add the home-win probability as column `output`."""
@@ -85,11 +91,10 @@ def tree_probs(models: Mapping[str, TreeModel], games: DataFrame) -> DataFrame:
     passes = []
     for number, model in enumerate(models.values()):
         vectors = model.vectors(numbered, _ROW)
-        for place, grove in enumerate(model.groves):
-            passes.append(partial(grove.use, partial(_vote, vectors, f"{folder}/model={number}/grove={place}")))
+        passes += [partial(_poll, grove, vectors, f"{folder}/model={number}") for grove in model.groves]
     run_together(spark, passes)
 
-    votes = spark.read.schema(f"{_ROW} long, votes long, model int, grove int").parquet(folder)
+    votes = spark.read.schema(f"{_ROW} long, votes long, model int, grove string").parquet(folder)
     probs = [
         (F.sum(F.when(F.col("model") == number, F.col("votes"))) / (_FULL_VOTE * sum(model.sizes))).alias(name)
         for number, (name, model) in enumerate(models.items())
@@ -97,6 +102,15 @@ def tree_probs(models: Mapping[str, TreeModel], games: DataFrame) -> DataFrame:
     return numbered.drop(*models).join(votes.groupBy(_ROW).agg(*probs), _ROW).drop(_ROW)
 
 
+def _poll(grove: Grove, vectors: DataFrame, folder: str) -> None:
+    """Store a grove's votes. Each of its branches sees only the rows that reach it."""
+    if grove.branches:
+        reached = grove.route(vectors, vectors.columns).items()
+        run_together(vectors.sparkSession, [partial(_poll, grove.branches[n], rows, folder) for n, rows in reached])
+    else:
+        grove.use(partial(_vote, vectors, f"{folder}/grove={uuid.uuid4().hex}"))
+
+
 def _vote(vectors: DataFrame, path: str, trees: Trees) -> None:
     scored = trees.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(_PROBABILITIES).transform(vectors)
     votes = F.rint(vector_to_array(_PROBABILITIES)[1] * (_FULL_VOTE * trees.getNumTrees)).cast("long")

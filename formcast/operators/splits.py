@@ -1,4 +1,4 @@
-"""Splitting games by time, so that a model is only ever judged on games later than it has seen."""
+"""Choosing the games to fit on: by time, to judge a model on later games, or by hash, to see how it varies."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from formcast.functions.resampling import times_drawn
 from formcast.operators.ordering import number_rows
 from formcast.schema import GAME
 
@@ -73,5 +74,11 @@ def val_games(games: DataFrame) -> DataFrame:
     return games.where(F.col("split") == VAL)
 
 
+def resample_games(games: DataFrame, number: int) -> DataFrame:
+    """The bootstrap resample with the given number, in which games repeat or drop out."""
+    copies = F.array_repeat(F.lit(0), times_drawn(F.xxhash64(*GAME, F.lit(number))))
+    return games.withColumn("_copy", F.explode(copies)).drop("_copy")
+
+
 def _is_before(game: Row) -> Column:
     return F.struct(*GAME) < F.struct(*[F.lit(game[key]).alias(key) for key in GAME])

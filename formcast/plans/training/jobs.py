@@ -168,13 +168,13 @@ def title_odds_intervals(
     data_dir: str,
     *,
     season: int = CURRENT_SEASON,
-    method: str = uncertainty.HALVES,
-    n_refits: int | None = None,
+    n_refits: int = uncertainty.N_REFITS,
+    peer_refits: int = uncertainty.PEER_REFITS,
     level: float = 0.95,
     settings: EnsembleSettings = EnsembleSettings(),
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Put intervals on title odds, by refitting the ensemble to halves or resamples of the training games.
+    """Put intervals on title odds, by refitting the ensemble to resamples of the training games.
 
     The trees are kept with those of the bundle in `out_dir`. So the job carries on after a stop, and in the folder
     of an earlier training run on the same games it starts from that run's trees.
@@ -184,7 +184,7 @@ def title_odds_intervals(
     train = materialize(data.train_matrix())
     draws = materialize(four_team_draws(data.brackets))
     snapshot = materialize(team_snapshot(data.team_stats, season))
-    return uncertainty.title_odds_intervals(train, draws, snapshot, method, n_refits, level, settings, folder)
+    return uncertainty.title_odds_intervals(train, draws, snapshot, n_refits, peer_refits, level, settings, folder)
 
 
 def _matrix(data: Inputs) -> DataFrame:
