@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.html_tree import BLOCKS, TABLE_PARTS
+from formcast.llm.markup import trimmed
 from formcast.llm.tables import stored, whole_text
 from formcast.operators.lookup import Lookup
 
@@ -14,22 +14,6 @@ MAX_RATIO = 0.1
 MIN_PAGES = 3
 
 _HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?|(?=[\w-]+\.[\w-]))(\[[^\]/]*\]|[^/?#:\s]+)"
-_NOT_TEXT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|title|template|noscript)\b.*?(?:</\1\s*>|\z))"
-_LINE_BREAK = rf"(?i)</?(?:{'|'.join(sorted(BLOCKS | TABLE_PARTS | {'br'}))})(?=[\s/>])[^<>]*+>"
-_OTHER_TAG = r"<[a-zA-Z/!?][^<>]*+>"
-_BLANKS = " \t\x0b\x0c\r"
-
-# The commonest named character references. The ampersand comes last, so that nothing is decoded twice.
-_REFERENCES = {
-    "&nbsp;": " ",
-    "&copy;": "©",
-    "&middot;": "·",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&#39;": "'",
-    "&amp;": "&",
-}
 
 
 def host_of(url: Column) -> Column:
@@ -37,14 +21,6 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.rtrim(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(".")), F.lit(""))
 
 
-def markup_lines(html: Column) -> Column:
-    """A page's text without scripts, styles, comments and tags, one trimmed line per block or source line."""
-    text = F.regexp_replace(F.regexp_replace(F.regexp_replace(html, _NOT_TEXT, ""), _LINE_BREAK, "\n"), _OTHER_TAG, "")
-    for reference, character in _REFERENCES.items():
-        text = F.replace(text, F.lit(reference), F.lit(character))
-    return F.array_join(F.array_remove(F.transform(F.split(text, "\n"), _trimmed), ""), "\n")
-
-
 def drop_site_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Drop from each (page_id, url, text) row the lines found on more than `max_ratio` of its host's pages.
 
@@ -54,6 +30,8 @@ def drop_site_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pa
     Returns page_id, url, host, text, n_lines and n_dropped for every row. A null text is read as empty
     and has no lines, but counts among its host's pages. A page without a host is left as it is. Repeated
     rows count as separate pages. Only hashes are shuffled while the decisions are few enough to broadcast.
+    Pages of any length are read whole, and a line at exactly `max_ratio` stays. Further columns are ignored,
+    whatever their names, and an empty table gives no rows.
     """
     rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), whole_text().alias("text"))
     # Stored first, so that a page keeps its number whatever tasks are run again.
@@ -61,7 +39,7 @@ def drop_site_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pa
     lines = F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
 
     hosted = rows.where(F.col("host").isNotNull())
-    hashes = F.transform(lines, lambda line: F.when(_trimmed(line) != "", F.xxhash64(_trimmed(line))))
+    hashes = F.transform(lines, lambda line: F.when(trimmed(line) != "", F.xxhash64(trimmed(line))))
     hashed = stored(hosted.select("page", "host", hashes.alias("hashes")))
     placed = hashed.select("page", "host", F.posexplode("hashes").alias("place", "line_hash")).dropna()
     dropped = Lookup(_boilerplate(hashed, max_ratio, min_pages)).attach(placed, ["host", "line_hash"])
@@ -80,10 +58,6 @@ def drop_site_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pa
     )
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_BLANKS))
-
-
 def _boilerplate(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """The (host, line_hash) pairs to drop. Both counts are summed in each task before they are shuffled."""
     totals = Lookup(hashed.groupBy("host").agg(F.count("*").alias("host_pages")))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm.boilerplate import MAX_RATIO, drop_site_boilerplate, markup_lines
+from formcast.llm.boilerplate import MAX_RATIO, MIN_PAGES, drop_site_boilerplate
 from formcast.llm.conversation_repair import repair_edits, repair_report, repaired_turns
 from formcast.llm.decontamination import find_benchmark_items
 from formcast.llm.html_text import extract_text
 from formcast.llm.jaccard_join import similarity_classes
 from formcast.llm.language_id import fit_language_model, identify_languages
+from formcast.llm.markup import markup_lines
 from formcast.llm.mixing import plan_mix
 from formcast.llm.quality import COUNTS, judge_quality
 from formcast.llm.ranked_search import search

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable, Sequence
+from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,27 @@ def words_of(text: str | None) -> list[str]:
     return [word.decode() for word in (text or "").encode().split()]
 
 
+def lines_by_parser(html: str) -> list[str]:
+    """The lines of a plain page, as Python's own HTML parser reads it."""
+    parts, inside = [], set()
+
+    class Lines(HTMLParser):
+        def handle_starttag(self, tag, attributes):
+            self.handle_endtag(tag)
+            inside.add(tag)
+
+        def handle_endtag(self, tag):
+            inside.discard(tag)
+            parts.append("" if tag in ("a", "b", "i", "span", "code") else "\n")
+
+        def handle_data(self, text):
+            if not inside & {"script", "style", "title"}:
+                parts.append(text if "pre" in inside else re.sub(r"[ \t\n]+", " ", text))
+
+    Lines().feed(html + "<br>")
+    return [line.strip() for line in "".join(parts).split("\n") if line.strip()]
+
+
 def corpus(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id long, text string") -> DataFrame:
     """The rows in several partitions, with the clashing columns added."""
     return table(spark, schema, rows).repartition(3).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))

@@ -5,9 +5,12 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from formcast.llm.boilerplate import MAX_RATIO, MIN_PAGES, drop_site_boilerplate, host_of, markup_lines
-from tests.llm.corpus import corpus, prose
-from tests.support import assert_rows, rows_of, table
+from formcast.llm import jobs
+from formcast.llm.boilerplate import MAX_RATIO, MIN_PAGES, drop_site_boilerplate, host_of
+from formcast.llm.markup import markup_lines
+from tests.league import read_rows
+from tests.llm.corpus import corpus, lines_by_parser, prose
+from tests.support import assert_rows, rows_of, sample_data, table
 
 PAGES = "page_id long, url string, text string"
 
@@ -74,3 +77,33 @@ def test_markup_becomes_lines(spark):
     html += "<!-- <p> --> &amp;lt; <br/>1 < 2"
     lines = table(spark, "html string", [(html,), (None,)]).select(markup_lines(F.col("html")))
     assert_rows(lines, [("A b\nc\n&lt;\n1 < 2",), (None,)])
+
+
+def test_awkward_markup_neither_loses_nor_garbles_text(spark):
+    # Pages made up for the test, some broken on purpose.
+    pages = {
+        "<title-bar>Hi</title-bar><p>body text</p><style-guide>more": "Hi\nbody text\nmore",
+        """<a title="a>b">link</a><p class='>'>next""": "link\nnext",
+        "caf&eacute; &mdash; it&#8217;s &#x1F600; &#146;": "café — it’s 😀 ’",
+        "&#xD800; AT&T &nope; &": "\ufffd AT&T &nope; &",
+        "<p>one\n  sentence</p><PRE>a\n b</PRE>c\nd": "one sentence\na\nb\nc d",
+        "a<div hidden>x<div>x</div>x</div> b<span style='color:red; display : none'>x</span>": "a b",
+        '<ul><li hidden>x<li class="is hidden">a</ul><input hidden>b<div hidden>never closed': "a\nb\nnever closed",
+        "<div hidden>" + "<b>x</b> " * 50_000 + "</div>" + "w " * 50_000: "w " * 49_999 + "w",
+    }
+    found = table(spark, "html string", zip(pages)).select("html", markup_lines(F.col("html")))
+    assert list(dict(rows_of(found)).values()) == list(pages.values())
+
+
+def test_the_job_strips_a_site_template_and_agrees_with_a_parser(spark, tmp_path):
+    rng = random.Random(2)
+    bodies = [f"<h1>{prose(rng, 5)}</h1><p>{prose(rng, 20)} &amp; more" for _ in range(30)]
+    pages = [tuple(page.values()) for page in read_rows(sample_data("sf0.01"), "pages")]
+    for number, body in enumerate(bodies):
+        html = f'<nav><a href="/">Home</a>\n| <a href="/shop">Shop</a></nav>{body}<footer>&copy; Shop</footer>'
+        pages.append((-1 - number, f"https://shop.example/{number}", html))
+    table(spark, "page_id long, url string, html string", pages).write.parquet(f"{tmp_path}/pages.parquet")
+    cleaned = jobs.pages_without_boilerplate(spark, str(tmp_path))
+    parsed = [(page_id, url, "\n".join(lines_by_parser(html))) for page_id, url, html in pages]
+    assert_rows(cleaned, by_hand(parsed, MAX_RATIO, MIN_PAGES))
+    assert_rows(cleaned.where("page_id < 0").select("text"), [("\n".join(lines_by_parser(body)),) for body in bodies])
