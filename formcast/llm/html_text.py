@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm.arrays import chunks
 from formcast.llm.html_tree import BLOCKS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, parse_html, tag_set
+from formcast.llm.style_sheets import StyleRules
 from formcast.llm.tables import whole_text
 
 # How browsers show elements by default: not at all, on lines of their own, between blank lines, or verbatim.
@@ -27,45 +30,58 @@ _VERBATIM = tag_set("listing pre textarea xmp")
 _INDENTED = tag_set("blockquote dd")
 
 COLUMN_GAP = 2
-# Padding and indentation could make a page's text quadratically long. Beyond these, they stop growing.
-MAX_COLUMN_WIDTH = 80
-MAX_ALIGNED_COLUMNS = 64
-MAX_ALIGNED_NESTING = 4
-MAX_INDENT = 40
 
 _MAY_AFFECT_LAYOUT = re.compile("style|hidden", re.IGNORECASE)
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _SPACES = re.compile("  +")
+# The Roman numerals of a decimal digit, in terms of the signs for one, five and ten of its place.
+_ROMAN_DIGITS = ("", "0", "00", "000", "01", "1", "10", "100", "1000", "02")
 
 
-def extract_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
+@dataclass(frozen=True)
+class LayoutLimits:
+    """Padding and indentation could make a page's text quadratically long. Beyond these, they stop growing.
+
+    No text is lost at a limit. A wider cell pushes the rest of its row to the right, further columns follow
+    each other without padding, and the cells of more deeply nested tables get a line each.
+    """
+
+    column_width: int = 80
+    aligned_columns: int = 64
+    aligned_nesting: int = 4
+    indent: int = 40
+
+
+def extract_text(
+    pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), limits: LayoutLimits = LayoutLimits()
+) -> DataFrame:
     """Return the `keep` columns and `text`, the rendering of the `html` column by `render_html`.
 
     It needs no shuffle. Every row gives one row, repeated ones too. Null or empty markup, and markup
     with nothing visible, gives an empty text. Pages of any length and depth are rendered whole.
+    Further columns are ignored, whatever their names, and an empty table gives no rows.
     """
     rows = pages.select(F.struct(*keep).alias("kept"), F.make_valid_utf8(whole_text("html")).alias("text"))
 
     def render(batches):
         for chunk in chunks(batches):
-            texts = pa.array([render_html(html) for html in chunk["text"].to_pylist()], chunk["text"].type)
+            texts = pa.array([render_html(html, limits) for html in chunk["text"].to_pylist()], chunk["text"].type)
             yield pa.record_batch({"kept": chunk["kept"], "text": texts})
 
     return rows.mapInArrow(render, rows.schema).select("kept.*", "text")
 
 
-def render_html(html: str) -> str:
+def render_html(html: str, limits: LayoutLimits = LayoutLimits()) -> str:
     """All visible text of a page.
 
     Blocks start new lines, and paragraphs, headings, lists and tables stand between blank lines. List
     items get a bullet or number and a hanging indent, and cells are padded into columns. White space
-    collapses, except in preformatted text. Visibility follows the tag, the `hidden` attribute and the
-    element's own `display` and `visibility` styles; style sheets are not applied.
+    collapses, except in preformatted text. Visibility follows the tag, the `hidden` and `open` attributes,
+    and the `display` and `visibility` that an element has from its own style or from the page's `StyleRules`.
     """
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    page = _Flow()
+    page, (root, style_sheets) = _Flow(limits.indent), parse_html(html)
     # Each step yields the steps of its children, so the depth of a page does not use up Python's stack.
-    steps = [_children(parse_html(html), _Context(page))]
+    steps = [_element(root, _Context(page, StyleRules(style_sheets), limits))]
     while steps:
         step = next(steps[-1], None)
         steps.append(step) if step else steps.pop()
@@ -75,7 +91,8 @@ def render_html(html: str) -> str:
 class _Flow:
     """Lines of text under construction: those of a page or of one cell."""
 
-    def __init__(self):
+    def __init__(self, max_indent: int):
+        self.max_indent = max_indent
         self.lines: list[str] = []
         self.indent = 0
         self.marker = ""
@@ -116,7 +133,7 @@ class _Flow:
         if not self._line:
             if self._blank_due and self.lines and self.lines[-1]:
                 self.lines.append("")
-            self._line.append(self.marker.rjust(min(self.indent, MAX_INDENT)))
+            self._line.append(self.marker.rjust(min(self.indent, self.max_indent)))
             self.marker, self._blank_due = "", False
         elif self._space_due:
             self._line.append(" ")
@@ -130,6 +147,7 @@ class _Numbering:
     def __init__(self, element: Element):
         attributes = element.attributes()
         self.is_ordered, self.step = element.tag == "ol", -1 if "reversed" in attributes else 1
+        self.style = attributes.get("type", "1")
         self.number = _integer(attributes.get("start"), len(_with_tag(element, ("li",))) if self.step < 0 else 1)
 
     def marker(self, item: Element) -> str:
@@ -137,13 +155,15 @@ class _Numbering:
             return "* "
         number = _integer(item.attributes().get("value"), self.number)
         self.number = number + self.step
-        return f"{number}. "
+        return f"{_numeral(number, self.style)}. "
 
 
 class _Context(NamedTuple):
     """What an element inherits from those around it."""
 
     flow: _Flow
+    rules: StyleRules
+    limits: LayoutLimits
     is_visible: bool = True
     is_verbatim: bool = False
     numbering: _Numbering | None = None
@@ -170,10 +190,10 @@ def _styled(element: Element, context: _Context) -> tuple[str, _Context]:
     display = "none" if tag in _INVISIBLE else "block" if tag in _ON_OWN_LINES else "inline"
     if tag in _VERBATIM:
         context = context._replace(is_verbatim=True)
-    if display == "none" or not (tag == "dialog" or _MAY_AFFECT_LAYOUT.search(element.attribute_text)):
+    if display == "none" or not (context.rules or tag == "dialog" or _MAY_AFFECT_LAYOUT.search(element.attribute_text)):
         return display, context
     attributes = element.attributes()
-    style = dict(_DECLARATION.findall(attributes.get("style", "").lower()))
+    style = context.rules.style_of(tag, attributes)
     if given := style.get("display"):
         display = "none" if given == "none" else "inline" if given.startswith(("inline", "contents")) else "block"
     elif "hidden" in attributes or tag == "dialog" and "open" not in attributes:
@@ -190,6 +210,8 @@ def _element(element: Element, context: _Context) -> Iterator:
     tag, flow = element.tag, context.flow
     if display == "none":
         return
+    if tag == "details" and "open" not in element.attributes():
+        element.children = _with_tag(element, ("summary",))[:1]
     if tag == "br":
         flow.break_line()
     elif tag == "input":
@@ -206,10 +228,10 @@ def _element(element: Element, context: _Context) -> Iterator:
             context = context._replace(numbering=_Numbering(element))
         elif tag == "li":
             own_marker = context.numbering.marker(element) if context.numbering else "* "
-            flow.indent, flow.marker = indent + len(own_marker), marker[-MAX_INDENT:] + own_marker
+            flow.indent, flow.marker = indent + len(own_marker), marker[-flow.max_indent :] + own_marker
         elif tag in _INDENTED:
             flow.indent += 2
-        is_grid = tag == "table" and context.n_tables < MAX_ALIGNED_NESTING
+        is_grid = tag == "table" and context.n_tables < context.limits.aligned_nesting
         yield from (_table if is_grid else _children)(element, context)
         flow.end_block(is_spaced)
         flow.indent, flow.marker = indent, flow.marker and marker
@@ -217,7 +239,7 @@ def _element(element: Element, context: _Context) -> Iterator:
 
 def _table(table: Element, context: _Context) -> Iterator:
     """Captions and stray content come first, then the head, body and foot as one grid."""
-    groups = _with_tag(table, ROW_GROUPS)
+    groups, limits = _with_tag(table, ROW_GROUPS), context.limits
     loose = Element("div")
     loose.children = [child for child in table.children if isinstance(child, str) or child.tag not in ROW_GROUPS]
     yield _element(loose, context)
@@ -231,24 +253,24 @@ def _table(table: Element, context: _Context) -> Iterator:
             for cell, in_cell in _displayed(row.children, in_row):
                 while covered_until.get(column, 0) > number:
                     column += 1
-                attributes, flow = cell.attributes(), _Flow()
-                n_columns = max(1, min(_integer(attributes.get("colspan"), 1), MAX_ALIGNED_COLUMNS - column))
+                attributes, flow = cell.attributes(), _Flow(limits.indent)
+                n_columns = max(1, min(_integer(attributes.get("colspan"), 1), limits.aligned_columns - column))
                 n_rows = _integer(attributes.get("rowspan"), 1) or len(group.children)
-                if column < MAX_ALIGNED_COLUMNS:
+                if column < limits.aligned_columns:
                     covered_until.update(dict.fromkeys(range(column, column + n_columns), number + n_rows))
                 yield _children(cell, in_cell._replace(flow=flow))
                 cells.append(_Cell(column, n_columns, flow.finish()))
                 column += n_columns
             grid.append([cell for cell in cells if cell.lines])
-    context.flow.write_verbatim("\n".join(_aligned(grid)))
+    context.flow.write_verbatim("\n".join(_aligned(grid, limits)))
 
 
-def _aligned(grid: list[list[_Cell]]) -> Iterator[str]:
+def _aligned(grid: list[list[_Cell]], limits: LayoutLimits) -> Iterator[str]:
     cells = sorted((cell for row in grid for cell in row), key=lambda cell: cell.n_columns)
-    widths = [0] * MAX_ALIGNED_COLUMNS
+    widths = [0] * limits.aligned_columns
     for column, n_columns, lines in cells:
-        if column < MAX_ALIGNED_COLUMNS:
-            needed = min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + COLUMN_GAP
+        if column < limits.aligned_columns:
+            needed = min(max(map(_width, lines)), limits.column_width) + COLUMN_GAP
             widths[column + n_columns - 1] += max(0, needed - sum(widths[column : column + n_columns]))
     starts = [0, *accumulate(widths)]
     for row in grid:
@@ -256,7 +278,7 @@ def _aligned(grid: list[list[_Cell]]) -> Iterator[str]:
         while row := [cell for cell in row if len(cell.lines) > number]:
             parts, used = [], 0
             for column, _, lines in row:
-                padding = max(starts[min(column, MAX_ALIGNED_COLUMNS)] - used, COLUMN_GAP if parts else 0)
+                padding = max(starts[min(column, limits.aligned_columns)] - used, COLUMN_GAP if parts else 0)
                 parts += [" " * padding, lines[number]]
                 used += padding + _width(lines[number])
             yield "".join(parts)
@@ -281,6 +303,19 @@ def _width(text: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in text if not unicodedata.combining(char))
 
 
+def _numeral(number: int, style: str) -> str:
+    """A number in the letters or Roman numerals that a list's type asks for, if they can spell it."""
+    numeral = ""
+    if style in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, len(string.ascii_lowercase))
+            numeral = string.ascii_lowercase[letter] + numeral
+    elif style in ("i", "I") and 0 < number < 4000:
+        for place, digit in enumerate(reversed(str(number))):
+            numeral = "".join("ivxlcdm"[2 * place + int(sign)] for sign in _ROMAN_DIGITS[int(digit)]) + numeral
+    return (numeral.upper() if style.isupper() else numeral) or str(number)
+
+
 def _integer(text: str | None, default: int) -> int:
     digits = re.match(r"\s*([+-]?[0-9]{1,9})", text) if text else None
     return int(digits[1]) if digits else default

@@ -69,8 +69,8 @@ class Element:
         return {name.lower(): _decoded(double or single or bare) for name, double, single, bare in found}
 
 
-def parse_html(html: str) -> Element:
-    """The tree of any string, in time proportional to its length.
+def parse_html(html: str) -> tuple[Element, list[Element]]:
+    """The tree of any string, in time proportional to its length, and the style elements in it.
 
     The root stands for html, head and body at once, since all that belongs in a head is invisible anyway.
     """
@@ -91,7 +91,7 @@ def parse_html(html: str) -> Element:
             tree.text(_decoded(content) if tag == "textarea" else content)
             tree.end(tag)
     tree.text(_decoded(html[position:]))
-    return tree.open[0]
+    return tree.open[0], tree.style_sheets
 
 
 def _decoded(text: str) -> str:
@@ -104,6 +104,7 @@ class _TreeBuilder:
     def __init__(self):
         self.open = [Element("body")]
         self.depths: dict[str, list[int]] = defaultdict(list)
+        self.style_sheets: list[Element] = []
 
     def text(self, text: str) -> None:
         if self.open[-1].tag not in _TABLE_FRAME or text.strip():
@@ -112,6 +113,8 @@ class _TreeBuilder:
     def start(self, tag: str, attribute_text: str = "") -> bool:
         """Add an element, and say whether it stays open."""
         if tag in _FRAME:
+            if tag != "head":
+                self.open[0].attribute_text += attribute_text
             return False
         if tag in TABLE_PARTS:
             if tag in ("col", "colgroup") or not self._make_room_in_table(tag):
@@ -127,6 +130,8 @@ class _TreeBuilder:
 
         element = Element(tag, attribute_text)
         self._append(element, fits_table=tag in TABLE_PARTS)
+        if tag == "style" and not self.depths.get("template"):
+            self.style_sheets.append(element)
         if tag in VOID or attribute_text.endswith("/") and (tag in _FOREIGN or self._innermost(_FOREIGN)):
             return False
         self.depths[tag].append(len(self.open))

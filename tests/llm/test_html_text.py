@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formcast.llm import jobs
-from formcast.llm.html_text import extract_text, render_html
-from tests.llm.corpus import corpus
+from formcast.llm.html_text import LayoutLimits, extract_text, render_html
+from tests.league import read_rows
+from tests.llm.corpus import corpus, lines_by_parser
 from tests.support import assert_rows, plan_of, rows_of, sample_data
 
 PAGES = "page_id long, url string, html string"
@@ -41,6 +42,15 @@ RENDERINGS = {
     "table parts": ("<table><tfoot><td>f<tbody><td>b</tr>stray<caption>c</table>", "stray\nc\nb\nf"),
     "nested table": ("<table><td>a<td><table><td>b<td>c<tr><td>d</table><td>e</table>", "a  b  c  e\n   d"),
     "stray tags": ("</div></b><td>a</td></table>b<b><p>c</b>d", "ab\n\ncd"),
+    "details": ("<details>x<summary>a</summary>x</details><details open><summary>b</summary>c</details>", "a\nb\nc"),
+    "hidden body": ("<html><body hidden><p>x", ""),
+    "style sheet": (
+        "<style>/* b{display:none} */ .off, I#x {display: none} b.off{display:inline} @media print{b{display:none}}"
+        " p b{display:none}</style><i class='a off'>x</i><i id=x>x</i><b class=off>a</b><b>b</b>"
+        "<i class=off style='display:inline'>c</i>",
+        "abc",
+    ),
+    "list types": ("<ol type=a start=26><li>x<li>y</ol><ol type=I start=1949><li>z", "z. x\naa. y\n\nMCMXLIX. z"),
     "cut short": ('a<p class="x', "a"),
 }
 
@@ -68,6 +78,12 @@ def test_deep_and_long_pages_stay_in_proportion(unit):
     assert len(text) < 6 * len(html)
 
 
+def test_wide_cells_are_aligned_if_the_limits_allow():
+    html = f"<table><tr><td>{'w' * 200}<td>a<tr><td>w<td>b"
+    for limits, columns in ((LayoutLimits(), [202, 82]), (LayoutLimits(column_width=500), [202, 202])):
+        assert [len(line) - 1 for line in render_html(html, limits).splitlines()] == columns
+
+
 def test_every_row_gives_a_row(spark):
     rows = [(1, "u", "<p>a"), (1, "u", "<p>a"), (None, None, None), (2, "", ""), (3, "v", f"&#{'9' * 5000};")]
     expected = [(1, "u", "a"), (1, "u", "a"), (None, None, ""), (2, "", ""), (3, "v", "�")]
@@ -78,4 +94,7 @@ def test_every_row_gives_a_row(spark):
 def test_the_sample_pages_lose_their_markup_without_a_shuffle(spark):
     texts = jobs.page_texts(spark, sample_data("sf0.001"))
     assert all(text and "</" not in text for *_, text in rows_of(texts))
+    pages = read_rows(sample_data("sf0.001"), "pages")
+    found = [(page_id, re.findall(r"(?m)^ *(?:\* )?(.+)$", text)) for page_id, _, text in rows_of(texts)]
+    assert_rows(found, [(page["page_id"], lines_by_parser(page["html"])) for page in pages])
     assert "Exchange" not in plan_of(texts)
