@@ -26,7 +26,9 @@ from formcast.operators.lookup import Lookup
 
 # Signatures are this much longer than the most that an item may lack, so one common phrase makes no candidate.
 _SPARE_HASHES = 2
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# The blocks of the scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and ideographs.
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}"
+_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[\x00-\x{{0DFF}}[^{_UNSPACED}]]]+|[\p{{L}}\p{{M}}\p{{N}}]"
 _NO_HASH = -(2**63)
 
 
@@ -36,11 +38,14 @@ def find_benchmark_items(
     """Report, for each (doc_id, text) row, the (item_id, text) rows of which it holds `min_percent` of the shingles.
 
     Words are runs of letters and digits in lower case, so case, punctuation and spacing hide nothing.
+    In a script without spaces between its words, each character counts as one.
     An item with fewer words than a shingle is found wherever a document has all its words in a row.
 
     Returns doc_id, contaminated, item_ids (ascending) and containment (the highest share among those
     items, or 0) for every row, repeated ones too. Null texts and texts without words match nothing.
-    Items are told apart by id and text, and one without an id is reported as null.
+    Items are told apart by id and text, and one without an id is reported as null. Texts of any length
+    are read whole, and a share of exactly `min_percent` counts. Further columns are ignored, whatever their
+    names. An empty table of documents gives no rows, and one of items finds nothing.
     """
     found = Lookup(_contained(docs, items, min_percent, shingle_words))
     return found.attach(digested(docs, "doc_id").drop("text"), ["digest"], "left").select(

@@ -36,7 +36,12 @@ FROM sizes
 
 BENCHMARK_LEAKS = r"""
 WITH texts AS (
-    SELECT doc_id, item_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
+    SELECT doc_id, item_id, regexp_extract_all(regexp_replace(
+        lower(text),
+        '[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}]',
+        ' \0 ',
+        'g'
+    ), '[\p{L}\p{M}\p{N}]+') AS words
     FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
 ), places AS (
     SELECT doc_id, item_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts

@@ -64,6 +64,8 @@ def test_short_items_are_found_inside_longer_documents(spark):
         "a b ra se ti vo": [4],
         "a ba ke": [2],
         "日。月。雨山，川木。火。水": [5],
+        "日月雨山川木火水zu": [1, 5],
+        "日月雨山火川木": [],
         "zuzu ke ba li mo a nu ra se ti": [],
     }
     docs = list(enumerate(found))
