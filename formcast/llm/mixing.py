@@ -58,7 +58,8 @@ def plan_mix(
 
     Returns doc_id, source, sort_key, size, source_size, target and taken, one row per input row.
     A null source is a source of its own. Null and empty texts, and null or negative sizes, count 0.
-    Repeated rows are separate documents. An empty table gives an empty plan.
+    Repeated rows are separate documents. An empty table gives an empty plan. Texts of any length are counted
+    whole. Further columns are ignored, whatever their names.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)) if size is None else F.greatest(size, F.lit(0))
     sized = docs.select("doc_id", *_identity(seed), size.cast("long").alias("size"))

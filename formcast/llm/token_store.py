@@ -112,7 +112,8 @@ def write_token_store(
 
     Keys are integers or strings, and a null key comes first. Every row is stored: those that share a key
     are ordered by a hash of their text and told apart by `occurrence`, from 0. A null or empty text is
-    just the end id, a long one is encoded whole, and an empty table makes an empty store.
+    just the end id, a long one is encoded whole, and an empty table makes an empty store. Further columns
+    are ignored, whatever their names.
 
     `path` must be new or empty, on a file system that both Spark and PyArrow reach from every executor.
     """
