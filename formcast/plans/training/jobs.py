@@ -96,7 +96,7 @@ def forest_feature_importance(
 ) -> DataFrame:
     """Rank the features by their share of a random forest's decrease in impurity."""
     forest = trees.fit_forest(materialize(Inputs(spark, data_dir).train_matrix()), settings)
-    ranked = sorted(forest.importances().items(), key=lambda item: (-item[1], item[0]))
+    ranked = sorted(forest.importances.items(), key=lambda item: (-item[1], item[0]))
     rows = [(feature, importance, rank) for rank, (feature, importance) in enumerate(ranked, start=1)]
     return summary_table(spark, rows, "feature string, importance double, importance_rank int")
 
