@@ -28,14 +28,16 @@ from formcast.llm.parcels import exchange, shard_count
 from formcast.llm.tables import (
     bounded_rows,
     digest_of,
+    join_frequent_in_place,
     one_per_digest,
     stored,
+    tidy,
     whole_text,
     working_path,
     working_tables,
 )
 from formcast.llm.weight_store import WEIGHTS, WeightStore, store_weights, sum_weights
-from formcast.operators.lookup import MAX_HOT_KEYS, Lookup
+from formcast.operators.lookup import MAX_HOT_KEYS
 from formcast.sources.tables import summary_table
 
 _WEIGHT_UNIT = 2**20
@@ -111,9 +113,8 @@ def fit_kneser_ney(texts: DataFrame, settings: ModelSettings = ModelSettings())
     languages = sorted(sizes, key=lambda lang: (lang is None, lang))
     folder = working_path(texts.sparkSession)
     with working_tables(texts.sparkSession):
-        tallies = _tallies(texts.select("lang", "text"), languages, settings, sum(sizes.values()))
-        n_grams = tallies.where(F.col("kind").isin(_GRAM, _SHARE_OF_WORD)).count()
-        return KneserNeyModel(settings, languages, store_weights(_weights(tallies, settings), n_grams, folder))
+        terms = _estimated(texts.select("lang", "text"), languages, settings, sum(sizes.values()))
+        return KneserNeyModel(settings, languages, store_weights(terms, folder))
 
 
 def log_perplexities(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
@@ -134,6 +135,11 @@ def log_perplexities(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
     return sums.select("digest", *per_word).toDF("digest", "log_perplexity", "word_log_perplexity")
 
 
+@tidy
+def _estimated(texts: DataFrame, languages: list[str | None], settings: ModelSettings, n_words: float) -> DataFrame:
+    return _weights(_tallies(texts, languages, settings, n_words), settings)
+
+
 def _tallies(texts: DataFrame, languages: list[str | None], settings: ModelSettings, n_words: float) -> DataFrame:
     """Count all n-grams. One shuffle of the windows serves every order."""
     record = np.dtype([("words", "<u8", (settings.order,)), ("count", "<i8")])
@@ -246,11 +252,13 @@ def _weights(tallies: DataFrame, settings: ModelSettings) -> DataFrame:
         else:
             grams, totals = tallied(_GRAM, order), tallied(_CONTEXT, order).select("key", "count")
             classes = _summed(tallied(_COUNT_OF_COUNTS, order), "key")
-            lower_ps = stored(lower_ps.join(grams.select("suffix").distinct().hint("shuffle_hash"), "suffix"))
+            suffixes = grams.groupBy("suffix").agg(F.count("*").alias("n_rows"))
+            lower_ps = stored(lower_ps.join(suffixes.hint("shuffle_hash"), "suffix"))
         grams = _discounted(grams.selectExpr("key AS gram", "count", "context", "suffix"), classes)
         contexts = stored(_contexts(grams, totals.toDF("context", "total")))
         for key, table in (("context", contexts), ("suffix", lower_ps)):
-            grams = Lookup(table).attach(grams, [key], spread_by=["gram"])
+            # Below the words there is one row per language.
+            grams = grams.join(F.broadcast(table), key) if order == 1 else join_frequent_in_place(grams, table, key)
         p, weight = "(mass + spare * lower_p) / total AS p", "log1p(mass / (spare * lower_p)) AS weight"
         lower = grams.selectExpr("gram", p, weight, "count")
         back_offs = contexts.selectExpr("context AS gram", "log(spare / total) AS weight", "total AS count")
@@ -277,14 +285,15 @@ def _discounted(grams: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _contexts(grams: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each context of a kept n-gram with its `total`, and the part of it that is `spare` for the back-off.
+    """Each context of kept n-grams with their number `n_rows`, its `total`, and what is `spare` for the back-off.
 
     Discounts are summed as exact decimals, so that the model does not depend on the order of the rows.
     """
     taken = grams.selectExpr("context", "count", "CAST(discount AS decimal(8, 7)) AS discount")
     spare = F.sum("total") - F.sum("count") + F.sum("discount").cast("double")
     contexts = taken.unionByName(totals, allowMissingColumns=True).groupBy("context")
-    return contexts.agg(F.sum("total").alias("total"), spare.alias("spare")).where("spare IS NOT NULL")
+    sums = F.sum("total").alias("total"), spare.alias("spare"), F.count("count").alias("n_rows")
+    return contexts.agg(*sums).where("n_rows > 0")
 
 
 def _discounts(classes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ remains is sent to its shard. Weights are integers, so a sum does not depend on
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,8 @@ _TERM = np.dtype([*_ENTRY.descr, ("count", "<f4")])
 _REQUEST = np.dtype([("hash", "<u8"), ("count", "<i4"), ("digest", f"V{DIGEST_BYTES}")])
 _SUMS = pa.schema({"digest": pa.binary(), "n_predicted": pa.int64(), **dict.fromkeys(WEIGHTS, pa.int64())})
 _SUMS_OR_REQUESTS = _SUMS.append(pa.field("shard", pa.int32())).append(pa.field("parcel", pa.binary()))
+# Requests can take more room than their texts, so they are shuffled for a part of the texts at a time.
+_REQUEST_PASSES = 2
 _RESIDENT = -1
 _ENTRIES_PER_FILTER_WORD = _BITS_PER_ENTRY = 4
 _RECORDS_AT_ONCE = 2**18
@@ -53,19 +56,25 @@ class WeightStore(NamedTuple):
 class _SortedArrays:
     def __init__(self, folder: str):
         entries = _read_records(folder, "entries", _ENTRY)
-        self.hashes, self.weights = entries["hash"].copy(), entries["weights"].copy()
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the hashes are here, and the weights of those."""
-        order, places = rough_order(hashes), np.empty(len(hashes), dtype=np.int64)
-        places[order] = np.searchsorted(self.hashes, hashes[order])
-        is_here = places < len(self.hashes)
-        is_here[is_here] = self.hashes[places[is_here]] == hashes[is_here]
-        return is_here, self.weights[places[is_here]]
-
-
-def store_weights(terms: DataFrame, n_grams: int, folder: str) -> WeightStore:
-    """Store (gram, weight, word_weight, count) terms of about `n_grams` n-grams in a new folder, summed."""
+        self.hashes, self.weights = entries["hash"].copy(), entries["weights"].T.copy()
+
+    def add_weights(self, totals: np.ndarray, hashes: np.ndarray, owners: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Add the weights of the hashes that are here to their owners' totals, and return the places of the others."""
+        if not len(self.hashes):
+            return np.arange(len(hashes))
+        order = rough_order(hashes)
+        wanted = hashes[order]
+        places = np.searchsorted(self.hashes, wanted)
+        is_here = self.hashes.take(places, mode="clip") == wanted
+        places, owners, counts = places[is_here], owners[order[is_here]], counts[order[is_here]].astype(np.int64)
+        for total, weights in zip(totals, self.weights):
+            np.add.at(total, owners, weights[places] * counts)
+        return np.sort(order[~is_here])
+
+
+def store_weights(terms: DataFrame, folder: str) -> WeightStore:
+    """Store (gram, weight, word_weight, count) terms in a new folder. Those of one n-gram add up."""
+    n_grams = terms.count()
     n_shards = shard_count(n_grams, _TERM)
     n_resident = RESIDENT_BYTES // _ENTRY.itemsize // n_shards
     n_words = max(1, min(FILTER_BYTES // 8, n_grams // _ENTRIES_PER_FILTER_WORD) // n_shards)
@@ -104,15 +113,21 @@ def sum_weights(texts: DataFrame, store: WeightStore, read: Reader) -> DataFrame
 
     `read` gives, for a chunk of the rows, their n_predicted and their n-grams. Digests must be distinct.
     """
-    parts = texts.mapInArrow(lambda batches: _look_up(batches, store, read), from_arrow_schema(_SUMS_OR_REQUESTS))
+
+    def looked_up(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(lambda batches: _look_up(batches, store, read), from_arrow_schema(_SUMS_OR_REQUESTS))
+
     if not store.n_remote:
-        return parts.drop("shard", "parcel")
+        return looked_up(texts).drop("shard", "parcel")
     # With tasks to spare, a shard is served in several lanes.
     n_tasks = shuffle_partitions(texts.sparkSession)
-    lane = F.pmod(F.hash("parcel"), F.lit(-(-n_tasks // store.n_shards)))
-    dealt = parts.repartition(n_tasks, "digest", "shard", lane).sortWithinPartitions("shard")
-    parts = dealt.mapInArrow(lambda batches: _answer(batches, store), from_arrow_schema(_SUMS))
-    return parts.groupBy("digest").agg(*[F.sum(name).alias(name) for name in ("n_predicted", *WEIGHTS)])
+    lane, sums = F.pmod(F.hash("parcel"), F.lit(-(-n_tasks // store.n_shards))), []
+    for part in range(_REQUEST_PASSES):
+        asked = looked_up(texts.where(F.pmod(F.hash("text"), F.lit(_REQUEST_PASSES)) == part))
+        dealt = asked.repartition(n_tasks, "digest", "shard", lane).sortWithinPartitions("shard")
+        answers = dealt.mapInArrow(lambda batches: _answer(batches, store), from_arrow_schema(_SUMS))
+        sums.append(stored(answers.groupBy("digest").agg(*[F.sum(name).alias(name) for name in _SUMS.names[1:]])))
+    return reduce(DataFrame.unionByName, sums)
 
 
 def _term_records(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -142,21 +157,20 @@ def _filter_bits(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarr
 def _look_up(batches: Iterable[pa.RecordBatch], store: WeightStore, read: Reader) -> Iterator[pa.RecordBatch]:
     """Each text's sums over the resident n-grams, and parcels of requests for those that its shards may have."""
     resident = _SortedArrays(store.resident)
-    words = _read_records(store.resident, "filter", np.dtype("<u8")).reshape(store.n_shards, -1)
-    requests = []
+    words = _read_records(store.resident, "filter", np.dtype("<u8"))
+    n_words, requests = len(words) // store.n_shards, []
     for chunk in chunks(batches):
         n_predicted, orders = read(chunk)
-        totals, digests = np.zeros((chunk.num_rows, len(WEIGHTS)), int), unpack(chunk["digest"], _REQUEST["digest"])
+        totals = np.zeros((len(WEIGHTS), chunk.num_rows), dtype=np.int64)
+        digests = unpack(chunk["digest"], _REQUEST["digest"])
         for hashes, owners, counts in orders:
-            word, bits = _filter_bits(hashes, words.shape[1])
-            likely = np.flatnonzero(words[(hashes % np.uint64(store.n_shards)).view(np.int64), word] & bits == bits)
-            is_here, weights = resident.find(hashes[likely])
-            found, missed = likely[is_here], likely[~is_here]
-            firsts = np.flatnonzero(run_starts(owners[found]))
-            totals[owners[found[firsts]]] += np.add.reduceat(weights * counts[found, None], firsts)
+            word, bits = _filter_bits(hashes, n_words)
+            word += (hashes % np.uint64(store.n_shards)).view(np.int64) * n_words
+            likely = np.flatnonzero(words[word] & bits == bits)
+            missed = likely[resident.add_weights(totals, hashes[likely], owners[likely], counts[likely])]
             if store.n_remote:
                 requests.append(np.rec.fromarrays([hashes[missed], counts[missed], digests[owners[missed]]], _REQUEST))
-        yield _padded(pa.record_batch([chunk["digest"], n_predicted, *totals.T], schema=_SUMS))
+        yield _padded(pa.record_batch([chunk["digest"], n_predicted, *totals], schema=_SUMS))
         if sum(map(len, requests)) >= _RECORDS_AT_ONCE:
             yield _padded(pack(np.concatenate(requests), store.n_shards))
             requests = []
@@ -173,11 +187,11 @@ def _answer(batches: Iterable[pa.RecordBatch], store: WeightStore) -> Iterator[p
             if shard != held_shard:
                 held_shard, arrays = shard, _SortedArrays(f"{store.shards}/part={shard}")
             asked = np.frombuffer(parcel, _REQUEST)
-            is_here, weights = arrays.find(asked["hash"])
-            found = asked[is_here]
-            firsts = np.flatnonzero(run_starts(found["digest"]))
-            totals = np.add.reduceat(weights * found["count"][:, None].astype(int), firsts)
-            yield pa.record_batch([found["digest"][firsts].tolist(), np.zeros_like(firsts), *totals.T], schema=_SUMS)
+            is_first = run_starts(asked["digest"])
+            digests = asked["digest"][is_first]
+            sums = np.zeros((1 + len(WEIGHTS), len(digests)), dtype=np.int64)
+            arrays.add_weights(sums[1:], asked["hash"], np.cumsum(is_first) - 1, asked["count"])
+            yield pa.record_batch([digests.tolist(), *sums], schema=_SUMS)
 
 
 def _read_records(folder: str, column: str, record: np.dtype) -> np.ndarray:
