@@ -27,8 +27,9 @@ _NOT_TEXT = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style|title|template|noscript){
 _LINE_BREAK = rf"(?i)<{_LINE_TAG}{_TAG_REST}"
 _OTHER_TAG = rf"<[a-zA-Z/!?]{_TAG_REST}"
 _HIDING = r"""\shidden(?=[\s/>=])|\sstyle\s*+=\s*+["']?[^"'>]*?(?<![\w-])display\s*+:\s*+none"""
-_VERBATIM_EDGE = r"(?i)(?=</?pre[\s>])"
-_LOOSE_SPACE = r"[\t\n\f\r][ \t\n\f\r]*+| [ \t\n\f\r]++"
+# These two begin with a plain character, which lets Java skip ahead to it. A single space needs no replacing.
+_VERBATIM_EDGE = r"<(?i)(?=/?pre[\s>])"
+_LOOSE_SPACE = r"\s(?:\s++|(?<! ))"
 _REFERENCE = r"\A([a-zA-Z][a-zA-Z0-9]*+|#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6});"
 
 
@@ -39,7 +40,8 @@ def markup_lines(html: Column, max_hidden_nesting: int = MAX_HIDDEN_NESTING) ->
     they end in a semicolon. An element is hidden by its `hidden` attribute or its own `display: none`.
     """
     shown = F.regexp_replace(F.regexp_replace(html, _NOT_TEXT, ""), _hidden_element(max_hidden_nesting), "")
-    text = _decoded(F.array_join(F.transform(F.split(shown, _VERBATIM_EDGE), _without_tags), ""))
+    spaced = F.array_join(F.transform(F.split(shown, _VERBATIM_EDGE), _collapsed), "<")
+    text = _decoded(F.regexp_replace(F.regexp_replace(spaced, _LINE_BREAK, "\n"), _OTHER_TAG, ""))
     return F.array_join(F.array_remove(F.transform(F.split(text, "\n"), trimmed), ""), "\n")
 
 
@@ -50,7 +52,7 @@ def trimmed(line: Column) -> Column:
 
 def _hidden_element(max_nesting: int) -> str:
     """Matches up to the element's own end tag or, for one whose end tag may be left out, to the end of its line."""
-    is_hiding = rf"(?=(?:(?!{_HIDING})(?:{_QUOTED_VALUE}|[^>]))*+(?:{_HIDING}))"
+    is_hiding = rf"(?=[^\s>]++(?!>)(?:[^\s>=]++|{_QUOTED_VALUE}|(?!{_HIDING})[^>])*+(?:{_HIDING}))"
     content = plain = rf"[^<]++|<(?!/?\1{_NAME_ENDS})"
     for _ in range(max_nesting):
         content = rf"{plain}|<\1{_NAME_ENDS}(?:{content})*+</\1\s*+>"
@@ -59,10 +61,10 @@ def _hidden_element(max_nesting: int) -> str:
     return rf"(?i)<(?=[a-z]){is_hiding}(?:{closed}|{unclosed})"
 
 
-def _without_tags(part: Column) -> Column:
-    is_verbatim = F.lower(F.substring(part, 1, 5)).rlike(r"<pre[\s>]")
-    spaced = F.when(is_verbatim, part).otherwise(F.regexp_replace(part, _LOOSE_SPACE, " "))
-    return F.regexp_replace(F.regexp_replace(spaced, _LINE_BREAK, "\n"), _OTHER_TAG, "")
+def _collapsed(part: Column, place: Column) -> Column:
+    """A stretch of markup that lacks its first bracket, with single spaces unless it is preformatted."""
+    is_verbatim = (place > 0) & ~part.startswith("/")
+    return F.when(is_verbatim, part).otherwise(F.regexp_replace(part, _LOOSE_SPACE, " "))
 
 
 def _decoded(text: Column) -> Column:
