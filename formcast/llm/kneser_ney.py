@@ -28,7 +28,7 @@ from formcast.llm.parcels import exchange, shard_count
 from formcast.llm.tables import (
     bounded_rows,
     digest_of,
-    join_frequent_in_place,
+    join_counted,
     one_per_digest,
     stored,
     tidy,
@@ -48,6 +48,7 @@ _USUAL_WORD_BYTES = 6
 # N-grams take about three times the room of their text, so those of a large corpus are shuffled a part at a time.
 _MAX_PASSES = 6
 _MIN_SHARDS_PER_PASS = 4
+_JOIN_PASSES = 2
 # A word is common if it would fill this share of a shard, judging by this share of the texts.
 _COMMON_SHARE, _SAMPLED_SHARE = 1 / 8, 1 / 128
 
@@ -256,11 +257,7 @@ def _weights(tallies: DataFrame, settings: ModelSettings) -> DataFrame:
             lower_ps = stored(lower_ps.join(suffixes.hint("shuffle_hash"), "suffix"))
         grams = _discounted(grams.selectExpr("key AS gram", "count", "context", "suffix"), classes)
         contexts = stored(_contexts(grams, totals.toDF("context", "total")))
-        for key, table in (("context", contexts), ("suffix", lower_ps)):
-            # Below the words there is one row per language.
-            grams = grams.join(F.broadcast(table), key) if order == 1 else join_frequent_in_place(grams, table, key)
-        p, weight = "(mass + spare * lower_p) / total AS p", "log1p(mass / (spare * lower_p)) AS weight"
-        lower = grams.selectExpr("gram", p, weight, "count")
+        lower = _interpolated(grams, contexts, lower_ps, order)
         back_offs = contexts.selectExpr("context AS gram", "log(spare / total) AS weight", "total AS count")
         word_weight = F.col("weight") if order == 1 else F.lit(0.0)
         terms.append(lower.drop("p").unionByName(back_offs).withColumn("word_weight", word_weight))
@@ -268,6 +265,20 @@ def _weights(tallies: DataFrame, settings: ModelSettings) -> DataFrame:
     return reduce(DataFrame.unionByName, terms).withColumns(in_units)
 
 
+def _interpolated(grams: DataFrame, contexts: DataFrame, lower_ps: DataFrame, order: int) -> DataFrame:
+    """Each n-gram's probability `p`, and its `weight` over what backing off to its suffix would give."""
+    columns = "gram", "(mass + spare * lower_p) / total AS p", "log1p(mass / (spare * lower_p)) AS weight", "count"
+    if order == 1:
+        # Below the words there is one row per language.
+        return grams.join(F.broadcast(contexts), "context").join(F.broadcast(lower_ps), "suffix").selectExpr(*columns)
+    parts, spread_by = [], F.xxhash64("gram")
+    for part in range(_JOIN_PASSES):
+        own = grams.where(F.pmod("gram", F.lit(_JOIN_PASSES)) == part)
+        own = join_counted(own, contexts, "context", spread_by).drop("n_rows")
+        parts.append(stored(join_counted(own, lower_ps, "suffix", spread_by).selectExpr(*columns)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _language(gram: str) -> Column:
     return F.col(gram).bitwiseAND(-1 << HASH_BITS)
 

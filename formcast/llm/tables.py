@@ -124,16 +124,6 @@ def join_counted(rows: DataFrame, counts: DataFrame, key: str, spread_by: Column
     return rows.join(counts.hint("merge"), [key, "part"]).drop("part")
 
 
-def join_frequent_in_place(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
-    """Like `join_counted`, for keys as skewed as words are, and rows that are cheap to read twice.
-
-    The `MAX_HOT_KEYS` keys with the most rows are broadcast, so only the rows of the long tail are shuffled.
-    """
-    frequent = F.broadcast(stored(counts.orderBy(F.desc("n_rows"), key).limit(MAX_HOT_KEYS)))
-    tail = rows.join(frequent, key, "left_anti").join(counts.hint("merge"), key)
-    return rows.join(frequent, key).unionByName(tail).drop("n_rows")
-
-
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents that equal no rejected row. Nulls match, and `digest` stands for the text.
 
