@@ -100,13 +100,18 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
-    """Remove the passages that the corpus repeats, and report what each document lost and the digest of the rest."""
+    """Remove the passages that the corpus repeats, and report what each document lost and what is left of it.
+
+    The digest is that of the remaining bytes. In `text`, a character that was cut through reads as U+FFFD.
+    """
     return remove_repeated_passages(read_table(spark, data_dir, "documents"), min_bytes).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("removed") > 0).alias("has_repeats"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

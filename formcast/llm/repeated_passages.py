@@ -10,25 +10,25 @@ occurrences of a window together, and leave out the windows whose anchor occurs
 3. A task transforms shards of its buckets' regions, merges the transforms, and reads the repeated
    intervals off the common prefixes.
 
-An anchor with too many pieces for one task is crowded. Its windows are matched by 128-bit fingerprints
-instead, which spread evenly and can be merged before the shuffle.
+An anchor with too many pieces for one task is crowded. Its pieces go through the same steps again as texts of
+their own, with longer anchors. Equal ones, which is what a common passage gives, collapse at once, and the longer
+anchors tell the others apart. That ends at the latest when a piece is a single window.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.arrays import ODD_MULTIPLIER, chunks, mix, ranges, run_starts, text_bytes
 from formcast.llm.bwt import repeated_runs
-from formcast.llm.parcels import exchange, shard_count
-from formcast.llm.tables import DIGEST_BYTES, copy_counts, digested, join_counted, one_per_digest, stored, tidy
+from formcast.llm.tables import copy_counts, digest_of, digested, join_counted, one_per_digest, stored, tidy
 from formcast.operators.lookup import Lookup
 from formcast.session import shuffle_partitions
 
@@ -38,15 +38,11 @@ BUCKET_STRETCHES = ((16, 2**14), (256, 2**11), (2048, 2**8))
 
 _BYTES_PER_MERGE = 2**19
 _SCAN_BYTES = 2**17
-_CROWDED = 0
+# With each repetition, the part of a window that its anchor may leave out shrinks by this factor.
+_SLACK_DIVISOR = 16
 
 # Runs of windows: `count` of them, of which the first starts at byte `first` of the text with this digest.
 _RUNS = "digest binary, first long, count long"
-# A count of 0 is one window not yet seen twice. `_WITNESS` stands for windows already known to be repeated.
-_WINDOW = np.dtype(
-    [("hash", "<u8"), ("check", "<u8"), ("digest", f"V{DIGEST_BYTES}"), ("first", "<i4"), ("count", "<i4")]
-)
-_WITNESS = -1
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -57,21 +53,14 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400) -> DataFrame
 
     Returns doc_id, n_bytes, removed (the maximal removed runs, as start and end bytes from 0) and kept
     (the remaining bytes, which may end inside a character) for every (doc_id, text) row. A null text is
-    empty. Repeated rows are copies of each other, so they lose everything unless they are too short.
+    empty, and texts of any length are read whole. Repeated rows are copies of each other, so they lose everything
+    unless they are too short. Further columns are ignored, whatever their names, and an empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     rows = digested(docs, "doc_id").withColumn("text", F.col("text").cast("binary"))
     long_enough = rows.where(F.length("text") >= min_bytes).select("digest", "text")
-    copied = stored(copy_counts(long_enough).where("n_copies > 1"))
-    texts = one_per_digest(long_enough, copied)
-
-    regions = _regions(texts, min_bytes)
-    is_crowded = F.col("bucket") == _CROWDED
-    runs = _merged_runs(regions.where(~is_crowded), min_bytes)
-    runs = runs.unionByName(_crowded_runs(regions.where(is_crowded), min_bytes))
-    runs = runs.unionByName(copied.select("digest", F.lit(0).alias("first"), F.lit(2**31).alias("count")))
-    runs = runs.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("first", "count"))).alias("runs"))
+    runs = _repeated_windows(long_enough, min_bytes, slack=min_bytes // 4)
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, "
     schema += "removed array<struct<start: long, end: long>>, kept binary"
@@ -79,20 +68,79 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400) -> DataFrame
     return marked.mapInArrow(lambda batches: _cut(batches, min_bytes), schema)
 
 
+def _repeated_windows(texts: DataFrame, min_bytes: int, slack: int) -> DataFrame:
+    """Each digest with the sorted `runs` of its repeated windows. Anchors are `slack` bytes shorter than windows."""
+    copied = stored(copy_counts(texts).where("n_copies > 1"))
+    regions = _regions(one_per_digest(texts, copied), min_bytes, slack)
+    runs = _merged_runs(regions.where("bucket IS NOT NULL"), min_bytes)
+    runs = runs.unionByName(copied.select("digest", F.lit(0).alias("first"), F.lit(2**31).alias("count")))
+
+    crowded = regions.where("bucket IS NULL")
+    if not crowded.isEmpty():
+        runs = runs.unionByName(_crowded_runs(crowded, min_bytes, slack))
+    return runs.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("first", "count"))).alias("runs"))
+
+
+def _crowded_runs(regions: DataFrame, min_bytes: int, slack: int) -> DataFrame:
+    """A piece that has a copy is repeated as a whole. For the others, all distinct pieces are searched again.
+
+    Each task settles its own copies first, so a piece that a third of the texts share costs few rows.
+    """
+    columns, schema = ["digest", "first", "count"], f"{_RUNS}, text binary, n_copies long"
+    pieces = stored(regions.mapInArrow(lambda batches: _collapsed_pieces(batches, min_bytes, slack), schema))
+    distinct = pieces.where("text IS NOT NULL").groupBy(digest_of(F.col("text")).alias("piece"))
+    distinct = stored(distinct.agg(F.sum("n_copies").alias("n"), F.first(F.struct(*columns, "text")).alias("one")))
+    inner = _repeated_windows(distinct.selectExpr("piece AS digest", "one.text"), min_bytes, slack // _SLACK_DIVISOR)
+    single, inner = distinct.where("n = 1").select("piece", "one.*"), inner.toDF("piece", "runs")
+    found = single.selectExpr("piece", "digest", "first AS start").join(inner.hint("merge"), "piece")
+    found = found.select("*", F.inline("runs")).selectExpr("digest", "start + first AS first", "count")
+    return pieces.select(*columns).exceptAll(single.select(*columns)).unionByName(found)
+
+
+def _collapsed_pieces(regions: Iterable[pa.RecordBatch], min_bytes: int, slack: int) -> Iterator[pa.RecordBatch]:
+    """Each distinct piece of a chunk with its text and number of copies, and the further copies as bare runs."""
+    for chunk in chunks(regions):
+        texts, n_copies, places, runs = chunk["text"].to_pylist(), Counter(), [], []
+        numbered = pa.record_batch({"digest": np.arange(len(texts)), "text": chunk["text"]})
+        for pieces in _pieces([numbered], min_bytes, slack):
+            for row, first, count in zip(*[column.to_numpy().tolist() for column in pieces.columns[:3]]):
+                piece = texts[row][first : first + count + min_bytes - 1]
+                n_copies[piece] += 1
+                if n_copies[piece] == 1:
+                    places.append([row, first, count])
+                elif runs and (runs[-1][0], runs[-1][1] + runs[-1][2]) == (row, first):
+                    runs[-1][2] += count
+                else:
+                    runs.append([row, first, count])
+        (rows, firsts, counts), blanks = np.array(places + runs).T, [None] * len(runs)
+        yield pa.record_batch(
+            {
+                "digest": chunk["digest"].take(rows),
+                "first": chunk["first"].to_numpy()[rows] + firsts,
+                "count": counts,
+                "text": pa.array([*n_copies, *blanks], pa.binary()),
+                "n_copies": pa.array([*n_copies.values(), *blanks], pa.int64()),
+            }
+        )
+
+
 @tidy
-def _regions(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """The (bucket, digest, first, text) of runs of windows that may be repeated. No window is in two."""
+def _regions(texts: DataFrame, min_bytes: int, slack: int) -> DataFrame:
+    """The (bucket, digest, first, text) of runs of windows that may be repeated. No window is in two.
+
+    The regions of crowded anchors have no bucket.
+    """
     schema = f"{_RUNS}, anchor long"
-    pieces = stored(texts.mapInArrow(lambda batches: _pieces(batches, min_bytes), schema))
+    pieces = stored(texts.mapInArrow(lambda batches: _pieces(batches, min_bytes, slack), schema))
     place = F.shiftright(F.xxhash64("digest"), 2) + F.col("first")
     anchors = pieces.groupBy("anchor").agg(F.count("*").alias("n_rows"), F.min(place).alias("first_place"))
     pieces = join_counted(pieces, stored(anchors.where("n_rows > 1")), "anchor", F.xxhash64("digest", "first"))
 
     choices = [
-        F.when(F.col("n_rows") <= most, F.xxhash64(F.lit(most), F.expr(f"first_place DIV {stretch}")).bitwiseOR(1))
+        F.when(F.col("n_rows") <= most, F.xxhash64(F.lit(most), F.expr(f"first_place DIV {stretch}")))
         for most, stretch in BUCKET_STRETCHES
     ]
-    pieces = pieces.select("digest", "first", "count", F.coalesce(*choices, F.lit(_CROWDED)).alias("bucket"))
+    pieces = pieces.select("digest", "first", "count", F.coalesce(*choices).alias("bucket"))
     # Among a text's pieces of one bucket, neighbours have skipped the same number of windows before them.
     taken = F.sum("count").over(Window.partitionBy("digest", "bucket").orderBy("first"))
     pieces = pieces.repartition("digest").withColumn("skipped", F.col("first") + F.col("count") - taken)
@@ -105,10 +153,9 @@ def _regions(texts: DataFrame, min_bytes: int) -> DataFrame:
     return regions.select("bucket", "digest", "first", text.alias("text"))
 
 
-def _pieces(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterable[pa.RecordBatch], min_bytes: int, slack: int) -> Iterator[pa.RecordBatch]:
     """Cut texts of `min_bytes` or more into runs of windows whose lowest-hashing anchor is at one place."""
-    anchor_bytes = max(1, 3 * min_bytes // 4)
-    n_choices = min_bytes - anchor_bytes + 1
+    anchor_bytes, n_choices = min_bytes - slack, slack + 1
     for chunk in chunks(batches, n_bytes=_SCAN_BYTES):
         data, offsets = text_bytes(chunk["text"])
         hashes = _rolling_hashes(data, anchor_bytes)
@@ -178,49 +225,6 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.concat_batches(held)
 
 
-def _crowded_runs(regions: DataFrame, min_bytes: int) -> DataFrame:
-    """The runs of windows whose fingerprint occurs twice among the regions."""
-
-    def windows(batches):
-        for chunk in chunks(batches, n_bytes=_SCAN_BYTES):
-            texts = text_bytes(chunk["text"])
-            counts, data = texts.lengths - min_bytes + 1, texts.values.tobytes()
-            places = ranges(texts.offsets[:-1], counts).tolist()
-            prints = b"".join([xxhash.xxh3_128_digest(data[place : place + min_bytes]) for place in places])
-            records = np.zeros(len(places), _WINDOW)
-            records["hash"], records["check"] = np.frombuffer(prints, "<u8").reshape(-1, 2).T
-            records["digest"] = np.repeat(text_bytes(chunk["digest"]).values.view(_WINDOW["digest"]), counts)
-            records["first"] = ranges(chunk["first"].to_numpy(), counts)
-            yield records
-
-    def runs(records):
-        found = records[records["count"] > 0]
-        places = {name: found[name].astype(np.int64) for name in ("first", "count")}
-        return pa.record_batch({"digest": pa.array(found["digest"].tolist(), pa.binary()), **places})
-
-    n_windows = regions.agg(F.sum(F.length("text") - min_bytes + 1)).first()[0] or 0
-    return exchange(regions, _WINDOW, shard_count(n_windows, _WINDOW), windows, _settle_repeats, runs, _RUNS)
-
-
-def _settle_repeats(records: np.ndarray) -> np.ndarray:
-    """Turn windows that share a fingerprint into runs, and leave one witness for those still to come."""
-    runs, windows = records[records["count"] > 0], records[records["count"] <= 0]
-    windows = windows.take(np.lexsort((windows["check"], windows["hash"])))
-    is_first = run_starts(windows["hash"]) | run_starts(windows["check"])
-    is_alone = is_first & np.append(is_first[1:], True)[: len(windows)]
-    repeated = windows[~is_alone & (windows["count"] == 0)]
-    windows["count"][~is_alone] = _WITNESS
-
-    owners = np.ascontiguousarray(repeated["digest"]).view("<u8").reshape(-1, DIGEST_BYTES // 8)
-    repeated = repeated.take(np.lexsort((repeated["first"], owners[:, 0])))
-    firsts = np.flatnonzero(run_starts(repeated["digest"]) | run_starts(repeated["first"] - np.arange(len(repeated))))
-    settled = repeated[firsts]
-    settled["count"] = np.diff(firsts, append=len(repeated))
-    # A run needs no partner any more, so it goes to its text's shard rather than to that of a hot fingerprint.
-    settled["hash"] = np.ascontiguousarray(settled["digest"]).view("<u8")[:: DIGEST_BYTES // 8]
-    return np.concatenate([runs, settled, windows[is_first]])
-
-
 def _cut(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     span_lists = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
     for chunk in chunks(batches):

@@ -29,8 +29,8 @@ def test_job_matches_its_definition(spark, job, sql):
 def test_repeated_passages_are_those_of_counting_every_window(spark):
     data_dir = sample_data("sf0.001")
     docs = [(row["doc_id"], row["text"]) for row in read_rows(data_dir, "documents")]
-    expected = [
-        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, spans, kept in removed_by_hand(docs, 400)
-    ]
+    expected = []
+    for doc_id, n_bytes, spans, kept in removed_by_hand(docs, 400):
+        sizes, digest = (n_bytes, n_bytes - len(kept), len(spans)), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, *sizes, digest, bool(spans), kept.decode(errors="replace")))
     assert_rows(jobs.repeated_passages(spark, data_dir), expected)

@@ -68,5 +68,10 @@ def test_crowded_anchors_and_small_merges_lose_no_repeat(spark, beyond_bounds, m
     assert_rows(remove_repeated_passages(corpus(spark, rows), 100), by_hand(rows, 100))
 
 
+def test_a_long_run_of_one_character_is_crowded_by_itself(spark):
+    rows = [(1, f"before {'-' * 2_500} after"), (2, f"{'-' * 399} after"), (3, "-" * 399)]
+    assert_rows(remove_repeated_passages(corpus(spark, rows)), by_hand(rows, 400))
+
+
 def test_no_documents(spark):
     assert_rows(remove_repeated_passages(corpus(spark, [])), [])
