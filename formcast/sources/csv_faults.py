@@ -6,6 +6,8 @@ Only those records are split again here, to name the cells at fault.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -18,7 +20,8 @@ from formcast.session import carry_over
 CELL_COUNT, UNREADABLE = "cell_count", "unreadable"
 FAULTS = "_csv_faults"
 
-_RECORD = "_csv_record"
+_RECORD, _PLACE = "_csv_record", "_csv_place"
+_KEEP_RECORD = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RECORD}
 
 
 def fault(column_name: Column, problem: Column, raw_text: Column) -> Column:
@@ -31,21 +34,14 @@ def read_with_faults(reader: DataFrameReader, path: str, schema: StructType) ->
 
     That column depends on every other, so what it finds does not change with the columns that a query selects.
     """
-    spare = StructType(list(schema)).add(_RECORD, StringType())
-    rows = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=_RECORD).csv(path, spare)
-    record = F.regexp_replace(_RECORD, r"\A[\r\n]+|[\r\n]+\z", "")
-    cells, is_null = split_cells(record), F.expr(f"array({', '.join(f'{quoted(n)} IS NULL' for n in schema.names)})")
+    return _with_faults(reader.options(**_KEEP_RECORD).csv(path, _with_spare(schema)), schema)
 
-    def cell_fault(cell: Column, slot: Column) -> Column:
-        was_lost = is_null[slot] & present_cell(cell).isNotNull()
-        return F.when(was_lost, fault(F.lit(schema.names)[slot], F.lit(UNREADABLE), cell))
 
-    faults = (
-        F.when(F.col(_RECORD).isNull(), F.array())
-        .when(F.size(cells) != len(schema), F.array(fault(F.lit(""), F.lit(CELL_COUNT), record)))
-        .otherwise(F.array_compact(F.transform(cells, cell_fault)))
-    )
-    return rows.withColumn(FAULTS, faults)
+def parse_with_faults(records: DataFrame, schema: StructType, options: Mapping) -> DataFrame:
+    """Like `read_with_faults`, for the rows of `csv_records.split_records`."""
+    cells = F.from_csv("record", _with_spare(schema).toDDL(), {**options, **_KEEP_RECORD})
+    rows = records.select(cells.alias("cells"), F.struct("file", "record_no").alias(_PLACE))
+    return _with_faults(rows.select("cells.*", _PLACE), schema)
 
 
 def locate_faults(rows: DataFrame) -> DataFrame:
@@ -54,6 +50,8 @@ def locate_faults(rows: DataFrame) -> DataFrame:
     `record_no` counts a file's records from 1, without its header and blank lines. A large file is read in blocks
     by many tasks, so a record's place in its block is added to the sizes of the blocks before it.
     """
+    if _PLACE in rows.columns:
+        return carry_over(rows.select(f"{_PLACE}.*", F.inline(FAULTS)))
     block = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")
     records = carry_over(rows.select(*block, F.monotonically_increasing_id().alias("id"), FAULTS))
     blocks = records.groupBy("file", "start").agg(F.count("*").alias("n_records"), F.max("id").alias("last_id"))
@@ -61,3 +59,23 @@ def locate_faults(rows: DataFrame) -> DataFrame:
     shifts = Lookup(blocks.select("file", "start", (last_record_no - F.col("last_id")).alias("shift")))
     faulty = shifts.attach(records.where(F.size(FAULTS) > 0), ["file", "start"], spread_by=["id"])
     return faulty.select("file", (F.col("id") + F.col("shift")).alias("record_no"), F.inline(FAULTS))
+
+
+def _with_spare(schema: StructType) -> StructType:
+    return StructType(list(schema)).add(_RECORD, StringType())
+
+
+def _with_faults(rows: DataFrame, schema: StructType) -> DataFrame:
+    record = F.regexp_replace(_RECORD, r"\A[\r\n]+|[\r\n]+\z", "")
+    cells, is_null = split_cells(record), F.expr(f"array({', '.join(f'{quoted(n)} IS NULL' for n in schema.names)})")
+
+    def cell_fault(cell: Column, slot: Column) -> Column:
+        was_lost = is_null[slot] & present_cell(cell).isNotNull()
+        return F.when(was_lost, fault(F.lit(schema.names)[slot], F.lit(UNREADABLE), cell))
+
+    faults = (
+        F.when(F.col(_RECORD).isNull(), F.array())
+        .when(F.size(cells) != len(schema), F.array(fault(F.lit(""), F.lit(CELL_COUNT), record)))
+        .otherwise(F.array_compact(F.transform(cells, cell_fault)))
+    )
+    return rows.withColumn(FAULTS, faults)

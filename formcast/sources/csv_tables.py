@@ -5,14 +5,18 @@ from __future__ import annotations
 import json
 import logging
 import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from formcast.functions.csv_text import split_cells
 from formcast.packing import quoted
 from formcast.session import output_folder
-from formcast.sources.csv_faults import FAULTS, locate_faults, read_with_faults
+from formcast.sources.csv_faults import FAULTS, locate_faults, parse_with_faults, read_with_faults
+from formcast.sources.csv_records import count_quotes, has_large_file, split_records
 from formcast.sources.folders import read_json, replacing_writer, write_text
 
 log = logging.getLogger(__name__)
@@ -68,8 +72,8 @@ def read_csv_table(
     """Read CSV files that share one header. Empty cells are missing.
 
     Types come from `schema`, else from what `write_csv_table` stored, else from the cells. A large file
-    is split over tasks unless its quoted cells hold line breaks. `multi_line` says whether they do; for
-    foreign files it is otherwise found out by a quick pass over their lines.
+    is split over tasks. If its quoted cells hold line breaks, that takes a shuffle, and a stray quote makes it
+    impossible. `multi_line` says whether they do; for foreign files it is otherwise found out by a quick pass.
 
     No fault passes silently. If there are `csv_faults`, they are written to the folder `quarantine`, by default a
     new one in the shared folder, and logged. `on_fault` says what then becomes of them: 'null', the default, keeps
@@ -78,17 +82,17 @@ def read_csv_table(
     """
     if on_fault not in (None, *FAULT_POLICIES):
         raise ValueError(f"on_fault must be one of: {', '.join(FAULT_POLICIES)}")
-    reader, types, is_own = _open(spark, path, schema, multi_line)
-    if is_own and not (schema or on_fault or quarantine):
-        return reader.csv(path, types, mode="FAILFAST")
-    rows = read_with_faults(reader, path, types)
+    files = _open(spark, path, schema, multi_line)
+    if files.is_own and not (schema or on_fault or quarantine):
+        return files.trusted_rows()
+    rows = files.rows_with_faults()
     complaint = _quarantine(locate_faults(rows), path, quarantine)
     if complaint and on_fault == "fail":
         raise ValueError(complaint)
     if complaint:
         log.warning(complaint)
         rows = rows.where(F.size(FAULTS) == 0) if on_fault == "drop" else rows
-    return rows.selectExpr(*map(quoted, types.names))
+    return rows.selectExpr(*map(quoted, files.types.names))
 
 
 def csv_faults(
@@ -98,8 +102,7 @@ def csv_faults(
 
     The columns are file, record_no, column_name, problem and raw_text. A cell that spells a missing value is no fault.
     """
-    reader, types, _ = _open(spark, path, schema, multi_line)
-    return locate_faults(read_with_faults(reader, path, types))
+    return locate_faults(_open(spark, path, schema, multi_line).rows_with_faults())
 
 
 def blank_missing(rows: DataFrame) -> DataFrame:
@@ -110,21 +113,65 @@ def blank_missing(rows: DataFrame) -> DataFrame:
     )
 
 
-def _open(
-    spark: SparkSession, path: str, schema: StructType | str | None, multi_line: bool | None
-) -> tuple[DataFrameReader, StructType, bool]:
-    """A reader of the files' dialect, their types, and whether `write_csv_table` wrote them."""
+@dataclass(frozen=True)
+class _Files:
+    """CSV files with their dialect and types. `records` has them already cut up, where Spark's reader could not."""
+
+    spark: SparkSession
+    path: str
+    options: Mapping
+    multi_line: bool
+    records: DataFrame | None
+    types: StructType | None = None
+    is_own: bool = False
+
+    def reader(self) -> DataFrameReader:
+        return self.spark.read.options(**self.options, multiLine=self.multi_line)
+
+    def trusted_rows(self) -> DataFrame:
+        if self.records is None:
+            return self.reader().csv(self.path, self.types, mode="FAILFAST")
+        cells = F.from_csv("record", self.types.toDDL(), {**self.options, "mode": "FAILFAST"})
+        return self.records.where("record_no > 0").select(cells.alias("cells")).select("cells.*")
+
+    def rows_with_faults(self) -> DataFrame:
+        if self.records is None:
+            return read_with_faults(self.reader(), self.path, self.types)
+        return parse_with_faults(self.records.where("record_no > 0"), self.types, self.options)
+
+    def inferred_types(self) -> StructType:
+        if self.records is None:
+            return _empty_columns_as_numbers(self.reader().csv(self.path, inferSchema=True)).schema
+        names = self.reader().csv(self.path).columns
+        # Spark takes the number of columns from the first record. Only the JVM's reader accepts a table of them.
+        first = self.spark.range(1, numPartitions=1).select(F.lit(",".join(["NA"] * len(names))).alias("record"))
+        texts = first.unionByName(self.records.where("record_no > 0").select("record"))
+        strings = getattr(texts._jdf, "as")(self.spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        reader = self.spark.read.options(**{**self.options, "header": False, "inferSchema": True})
+        return _empty_columns_as_numbers(DataFrame(reader._jreader.csv(strings), self.spark).toDF(*names)).schema
+
+
+def _open(spark: SparkSession, path: str, schema: StructType | str | None, multi_line: bool | None) -> _Files:
     stored = read_json(spark, f"{path}/{_SCHEMA_FILE}")
     if multi_line is None:
         multi_line = stored["multi_line"] if "multi_line" in stored else _has_open_quotes(spark, path)
-    reader = spark.read.option("multiLine", multi_line)
+    records = split_records(spark, path, not stored) if multi_line and has_large_file(spark, path) else None
     types = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if stored:
-        return reader.options(**_WRITTEN_DIALECT, nullValue=_NEVER_A_CELL), types or StructType.fromJson(stored), True
+        options = {**_WRITTEN_DIALECT, "nullValue": _NEVER_A_CELL}
+        return _Files(spark, path, options, multi_line, records, types or StructType.fromJson(stored), is_own=True)
     if types:
-        return reader.options(**_DIALECT, enforceSchema=False), types, False
-    reader = reader.options(**_DIALECT, **_FOREIGN_SPELLINGS)
-    return reader, _empty_columns_as_numbers(reader.csv(path, inferSchema=True)).schema, False
+        if records is not None:
+            _require_header(records, types.names)
+        return _Files(spark, path, {**_DIALECT, "enforceSchema": False}, multi_line, records, types)
+    files = _Files(spark, path, {**_DIALECT, **_FOREIGN_SPELLINGS}, multi_line, records)
+    return replace(files, types=files.inferred_types())
+
+
+def _require_header(records: DataFrame, names: Sequence[str]) -> None:
+    is_other = split_cells(F.lower("record")) != F.lit([name.lower() for name in names])
+    if other := records.where((F.col("record_no") == 0) & is_other).first():
+        raise ValueError(f"the header of {other.file} does not name the columns {', '.join(names)}")
 
 
 def _quarantine(faults: DataFrame, path: str, folder: str | None) -> str | None:
@@ -141,8 +188,7 @@ def _quarantine(faults: DataFrame, path: str, folder: str | None) -> str | None:
 
 def _has_open_quotes(spark: SparkSession, path: str) -> bool:
     """Whether some line ends inside a quoted cell, and so has an odd number of quotes."""
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
-    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+    return not spark.read.text(path).where(count_quotes(F.col("value")) % 2 == 1).isEmpty()
 
 
 def _empty_columns_as_numbers(rows: DataFrame) -> DataFrame:

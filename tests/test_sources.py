@@ -40,15 +40,15 @@ def test_csv_that_is_read_line_by_line_keeps_any_text(spark, tmp_path_factory, t
     assert_rows(read_csv_table(spark, path), [*rows, ("first", "last")])
 
 
-def test_a_large_csv_file_is_split_unless_its_cells_hold_line_breaks(spark, tmp_path, configure):
+def test_a_large_csv_file_is_split_even_if_its_cells_hold_line_breaks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.files.openCostInBytes": "1"})
-    for note, is_split in (('a "b", c', True), ("a\nb", False)):
-        rows, own = [(n, note) for n in range(5_000)], tmp_path / f"own-{is_split}"
+    for number, note in enumerate(('a "b", c', "a\nb")):
+        rows, own = [(n, note) for n in range(20_000)], tmp_path / f"own-{number}"
         write_csv_table(table(spark, "n int, note string", rows).coalesce(1), str(own))
-        foreign = shutil.copy(*own.glob("*.csv"), tmp_path / f"foreign-{is_split}.csv")
+        foreign = shutil.copy(*own.glob("*.csv"), tmp_path / f"foreign-{number}.csv")
         for path in (own, foreign):
             read = read_csv_table(spark, str(path))
-            assert (read.select(F.spark_partition_id()).distinct().count() > 3) == is_split
+            assert read.select(F.spark_partition_id()).distinct().count() > 3
             assert_rows(read, rows)
 
 
