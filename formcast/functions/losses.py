@@ -28,10 +28,21 @@ def brier_score(label: Column, prob: Column) -> Column:
     return F.avg(squared_error(label, prob))
 
 
-def log_loss(label: Column, prob: Column, eps: float = PROBABILITY_CLIP) -> Column:
-    """The mean negative log of the chance given to what happened.
+def log_odds_of(prob: Column) -> Column:
+    """The log-odds of a probability, which stay finite at 0 and 1."""
+    floor = F.lit(PROBABILITY_CLIP)
+    return F.when(prob.isNotNull(), F.log(F.greatest(prob, floor) / F.greatest(1 - prob, floor)))
+
+
+def surprise(label: Column, prob: Column, eps: float = PROBABILITY_CLIP) -> Column:
+    """One game's part of the log loss: the negative log of the chance given to what happened.
 
-    Spark's log of 0 is null, so without the clip the worst forecasts would drop out of the mean.
+    Spark's log of 0 is null, so without the clip the worst forecasts would drop out of a mean.
     """
     clipped = F.when(prob < eps, eps).when(prob > 1.0 - eps, 1.0 - eps).otherwise(prob)
-    return F.avg(-F.log(F.when(label == 1, clipped).when(label == 0, 1.0 - clipped)))
+    return -F.log(F.when(label == 1, clipped).when(label == 0, 1.0 - clipped))
+
+
+def log_loss(label: Column, prob: Column, eps: float = PROBABILITY_CLIP) -> Column:
+    """The mean `surprise`."""
+    return F.avg(surprise(label, prob, eps))

@@ -8,12 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formcast.functions.losses import log_odds_of
 from formcast.functions.numbers import sigmoid
 from formcast.packing import FEATURES, constant_array, packed_names, quoted
 
 # A longer sum is quicker as a loop than as generated code, which the JVM would refuse to compile.
 MAX_INLINE_TERMS = 32
 
+PROBABILITY, LOG_ODDS = CURVES = ("probability", "log_odds")
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -42,11 +45,19 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class Calibrator:
-    """A logistic curve over the ensemble's raw probability itself, not over its log-odds."""
+    """A logistic curve over the ensemble's raw probability itself or, if `curve` says so, over its log-odds."""
 
     slope: float
     intercept: float
+    curve: str = PROBABILITY
 
     def apply(self, p_raw: Column) -> Column:
         """The calibrated probability."""
-        return sigmoid(p_raw * self.slope + self.intercept)
+        return sigmoid(curve_input(self.curve, p_raw) * self.slope + self.intercept)
+
+
+def curve_input(curve: str, p_raw: Column) -> Column:
+    """What the slope of a calibrator with one of the `CURVES` multiplies."""
+    if curve not in CURVES:
+        raise ValueError(f"a calibrator's curve must be one of: {', '.join(CURVES)}")
+    return log_odds_of(p_raw) if curve == LOG_ODDS else p_raw

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.models.bundle import Bundle
+from formcast.models.linear import PROBABILITY
 from formcast.operators.form import FORM_MEANS
 from formcast.operators.lookup import Lookup
 from formcast.operators.training_set import diff_names
@@ -85,6 +86,8 @@ def round_robin_shares(teams: DataFrame, bundle: Bundle, max_error: float) -> Da
     summed on a grid, and a team meets each occupied cell once, at the cell's centre of mass. Every
     opponent counts, but the work per team follows the spread of strengths, not the league's size.
     """
+    if bundle.calibrator.curve != PROBABILITY:
+        raise ValueError("the error can only be bounded for a calibrator over the raw probability")
     models = bundle.linear_models()
     axes = range(len(models))
     names = diff_names(packed_names(teams, FORM_MEANS))

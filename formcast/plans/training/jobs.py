@@ -8,17 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.models import calibration, logistic, studies, team_effects, trees, uncertainty
+from formcast.models import calibration, curve_choice, logistic, studies, team_effects, trees, uncertainty
 from formcast.models.bundle import MODEL_PROBS, Model, ensemble_prob
 from formcast.models.ensemble import EnsembleSettings, fit_bundle, fit_calibrated, validation_report
 from formcast.models.store import grove_folder, load_model_bundle, save_model_bundle
 from formcast.models.trees import BoostingSettings, ForestSettings
 from formcast.models.tuning import TreeGrid, tune_trees
 from formcast.operators.brackets import four_team_draws
-from formcast.operators.evaluation import losses, split_sizes
+from formcast.operators.evaluation import losses, split_sizes, stack_forecasts
 from formcast.operators.feature_stats import fit_scales
 from formcast.operators.form import team_snapshot
-from formcast.operators.splits import TRAIN, tag_split, train_games, val_games
+from formcast.operators.splits import TRAIN, find_folds, tag_split, train_games, val_games
 from formcast.operators.training_set import build_training_set
 from formcast.packing import FEATURES, element
 from formcast.plans import stages
@@ -118,6 +118,28 @@ def fit_calibrator(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUN
     return summary_table(spark, [(n_train, n_val, *fitted)], schema)
 
 
+def choose_calibration_curve(
+    spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUNDLE, n_folds: int = 3
+) -> DataFrame:
+    """Tell whether a stored bundle's raw probability needs calibrating, and which kind of curve does that best.
+
+    One row per `curve`, with its terms on all 'train' games, its cross-validated `gain` in log loss over the raw
+    probability and that gain's standard error, and whether it is chosen. The losses are those of the held-out games,
+    which play no part in the choice. A bundle that was fitted to these games needs `calibration_curve` instead.
+    """
+    data = Inputs(spark, data_dir)
+    scored = tag_split(data.scored_games(data.models(bundle)), data.holdout.is_train)
+    games = materialize(scored.select(*GAME, "split", LABEL, "p_raw"))
+    train = train_games(games)
+    trials = curve_choice.try_curves(train.withColumn("fold", find_folds(train, n_folds)), n_folds)
+    best = curve_choice.best_curve(trials)
+    forecasts = {name: trial.calibrator.apply(F.col("p_raw")) for name, trial in trials.items()}
+    held_out = stack_forecasts(val_games(games), "curve", forecasts).groupBy("curve").agg(*losses())
+    rows = [(name, fit.slope, fit.intercept, *gain, name == best) for name, (fit, *gain) in trials.items()]
+    schema = "curve string, slope double, intercept double, gain double, std_error double, is_chosen boolean"
+    return summary_table(spark, rows, schema).join(held_out, "curve", "left")
+
+
 def league_calibrators(spark: SparkSession, data_dir: str, *, bundle: str = LIVE_BUNDLE) -> DataFrame:
     """Fit a calibrator of its own to each league's 'train' games, however few or many they are."""
     data = Inputs(spark, data_dir)
