@@ -17,7 +17,7 @@ from formcast.llm.quality import COUNTS, judge_quality
 from formcast.llm.ranked_search import search
 from formcast.llm.repeated_passages import remove_repeated_passages
 from formcast.llm.search_index import build_search_index
-from formcast.llm.simhash import simhash_classes
+from formcast.llm.simhash import drop_close_duplicates, simhash_classes
 from formcast.llm.token_counts import count_tokens
 from formcast.llm.token_store import fetch_tokens, stored_keys, write_token_store
 from formcast.llm.tokenizing import TokenizerFile
@@ -133,6 +133,11 @@ def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def documents_without_close_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document with the smallest id of each class of close fingerprints, with all its columns."""
+    return drop_close_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turns of every conversation after its cheapest repair."""
     return repaired_turns(repair_edits(read_table(spark, data_dir, "conversations")))

@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructType
 
 from formcast.llm.arrays import Ragged, chunks, offsets_of
 from formcast.llm.components import connected_components
-from formcast.llm.tables import stored, tidy, whole_text
+from formcast.llm.tables import digest_of, one_per_digest, stored, tidy, whole_text, without
 from formcast.operators.lookup import Lookup
 
 N_BITS = 64
@@ -82,6 +82,21 @@ def simhash_classes(docs: DataFrame, max_distance: int = 3, shingle_words: int =
     )
 
 
+def drop_close_duplicates(docs: DataFrame, max_distance: int = 3, shingle_words: int = 3) -> DataFrame:
+    """Keep one row, with all its columns, of each of the `simhash_classes`: that with the smallest doc_id.
+
+    A null doc_id counts as the largest, equal ids go by the digest of their text, and a repeated row is kept once.
+    Null and empty texts are one class. Texts of any length are read whole, further columns may have any name, and an
+    empty table gives no rows.
+    """
+    doc_id, digest = F.col("doc_id"), digest_of(whole_text())
+    precedence = F.struct(doc_id.isNull().alias("lacks_id"), doc_id, digest.alias("digest"))
+    classes = simhash_classes(docs.select(precedence.alias("doc_id"), "text"), max_distance, shingle_words)
+    firsts = without(docs, classes.where("doc_id != component_id").select("doc_id.doc_id", "doc_id.digest"))
+    rows = firsts.select(F.struct("*").alias("row"), digest_of(F.to_json(precedence)).alias("digest"))
+    return one_per_digest(rows).select("row.*")
+
+
 def close_fingerprints(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
     """Edges (a, b) that connect exactly those of the distinct fingerprints that a chain of close pairs connects.
 

@@ -1,5 +1,6 @@
 """SimHash classes against fingerprints voted bit by bit and a comparison of all pairs."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from formcast.llm import jobs, simhash
 from formcast.llm.components import connected_components
 from tests.league import read_rows
-from tests.llm.corpus import ODD_TEXTS, corpus, edited, prose, words_of
+from tests.llm.corpus import CLASHING, ODD_TEXTS, corpus, edited, prose, words_of
 from tests.support import assert_rows, rows_of, sample_data, table
 
 
@@ -81,7 +82,27 @@ def test_the_job_on_the_sample_documents(spark):
     docs = [(row["doc_id"], row["text"]) for row in read_rows(data_dir, "documents")]
     expected = [(doc_id, f"{fingerprint:016x}", first) for doc_id, fingerprint, first, _ in classes_by_hand(docs)]
     assert_rows(jobs.fingerprint_classes(spark, data_dir), expected)
+    kept = jobs.documents_without_close_duplicates(spark, data_dir)
+    assert_rows(kept.select("doc_id"), {(first,) for *_, first in expected})
+
+
+def test_one_whole_row_of_each_class_is_kept(spark):
+    rng = random.Random(3)
+    original, other = prose(rng, 600), prose(rng, 20_000)
+    texts = [*ODD_TEXTS, *[original] * 5, *[edited(rng, original, n % 9) for n in range(30)]]
+    docs = [*enumerate(texts), (8, original), (None, original), (99, other), (99, other.upper()), (99, "not alike")]
+    docs += [(None, "nobody else says this")] * 2
+
+    def precedence(doc):
+        return doc[0] is None, doc[0] or 0, hashlib.sha256((doc[1] or "").encode()).digest()
+
+    groups = groups_by_hand([fingerprint_by_hand(text) for _, text in docs], 3)
+    firsts = {min((docs[member] for member in group), key=precedence) for group in groups}
+    kept = simhash.drop_close_duplicates(corpus(spark, docs))
+    assert kept.columns == ["doc_id", "text", *CLASHING]
+    assert_rows(kept, [(*doc, *["extra"] * len(CLASHING)) for doc in firsts])
 
 
 def test_an_empty_table_gives_no_rows(spark):
     assert_rows(simhash.simhash_classes(corpus(spark, [])), [])
+    assert_rows(simhash.drop_close_duplicates(corpus(spark, [])), [])
