@@ -18,6 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Keeps the working arrays at a few megabytes whatever Arrow's batch size is.
 HISTORIES_AT_A_TIME = 64
+GAMES_AT_A_TIME = 2048
 
 LOSS_SLOT = -1
 
@@ -30,9 +31,8 @@ def form_batches(
     `wanted` picks from the means of all frames of the first metric, then of the second, and so on.
     """
     for batch, owner, place, weeks, values in _unnested(histories):
-        means = np.stack([_frame_means(values, place, n_back, lag) for n_back in frames], axis=2)
         kept = np.flatnonzero(np.append(place[1:] == 0, True)) if last_only else np.arange(len(place))
-        flat = means.reshape(len(place), -1).take(kept, axis=0).take(wanted, axis=1).ravel()
+        flat = _all_means(values, place, frames, lag).take(kept, axis=0).take(wanted, axis=1).ravel()
         offsets = np.arange(len(kept) + 1, dtype=np.int32) * len(wanted)
         yield pa.record_batch(
             {
@@ -44,6 +44,45 @@ def form_batches(
         )
 
 
+def side_form_batches(
+    seasons: Iterable[pa.RecordBatch], frames: Sequence[int | None], n_means: int
+) -> Iterator[pa.RecordBatch]:
+    """Turn (history, games) rows into those games, each with the bytes of the team's `_form` going into its week.
+
+    NaN stands for a missing mean, and a week that the history lacks has nothing else.
+    """
+    for batch, owner, place, weeks, values in _unnested(seasons):
+        forms = np.full((len(place) + 1, n_means), np.nan)
+        if len(place):
+            forms[:-1] = _all_means(values, place, frames, lag=1)
+        row_of = {key: row for row, key in enumerate(zip(owner.tolist(), _floats(weeks)))}
+        games, n_games = batch["games"].flatten(), batch["games"].value_lengths().to_numpy()
+        asked = zip(np.repeat(np.arange(len(batch)), n_games).tolist(), _floats(games.field("week")))
+        rows = [row_of.get(key, -1) for key in asked]
+        for first in range(0, len(rows), GAMES_AT_A_TIME):
+            some = forms[rows[first : first + GAMES_AT_A_TIME]]
+            cells = pa.array([form.tobytes() for form in some], pa.binary())
+            yield pa.RecordBatch.from_struct_array(games.slice(first, len(some))).append_column("_form", cells)
+
+
+def paired_difference_batches(sides: Iterable[pa.RecordBatch], output: str) -> Iterator[pa.RecordBatch]:
+    """Make one row of each two, with the first's `_form` less the second's as `output`; 0 where that is not finite."""
+    unpaired = []
+    for batch in sides:
+        rows = pa.concat_batches([*unpaired, batch]) if unpaired else batch
+        n_paired = len(rows) - len(rows) % 2
+        unpaired = [rows.slice(n_paired)] if n_paired < len(rows) else []
+        for first in range(0, n_paired, 2 * GAMES_AT_A_TIME):
+            some = rows.slice(first, min(2 * GAMES_AT_A_TIME, n_paired - first))
+            forms = np.frombuffer(b"".join(some["_form"].to_pylist())).reshape(len(some), -1)
+            with np.errstate(invalid="ignore", over="ignore"):
+                diffs = (forms[::2] - forms[1::2]).ravel()
+            offsets = np.arange(0, len(diffs) + 1, forms.shape[1], dtype=np.int32)
+            diffs[~np.isfinite(diffs)] = 0
+            games = some.drop_columns("_form").take(np.arange(0, len(some), 2))
+            yield games.append_column(output, pa.ListArray.from_arrays(offsets, diffs))
+
+
 def gram_batches(games: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn games into (cell, value) rows: the summed products of each two features, with a constant 1 as the last."""
     gram = np.ravel(sum(design.T @ design for design in map(_design_matrix, games)))
@@ -98,7 +137,17 @@ def _unnested(histories: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             owner = np.repeat(np.arange(len(batch)), lengths)
             place = np.arange(len(rows)) - (np.cumsum(lengths) - lengths)[owner]
             values = rows.field("metric_values").flatten().to_numpy(zero_copy_only=False)
-            yield batch, owner, place, rows.field("week"), values.reshape(len(rows), -1)
+            yield batch, owner, place, rows.field("week"), values.reshape(len(rows), -1 if len(rows) else 0)
+
+
+def _floats(numbers: pa.Array) -> list[float]:
+    """Nulls become NaN, which equals nothing."""
+    return numbers.cast(pa.float64()).to_numpy(zero_copy_only=False).tolist()
+
+
+def _all_means(values: np.ndarray, place: np.ndarray, frames: Sequence[int | None], lag: int) -> np.ndarray:
+    """Per row, the means of all frames of the first metric, then of the second, and so on."""
+    return np.stack([_frame_means(values, place, n_back, lag) for n_back in frames], axis=2).reshape(len(place), -1)
 
 
 def _frame_means(values: np.ndarray, place: np.ndarray, n_back: int | None, lag: int) -> np.ndarray:

@@ -61,6 +61,16 @@ def metric_names(stats: DataFrame) -> list[str]:
     return [name for name in numeric if name not in NOT_METRICS]
 
 
+def form_names(stats: DataFrame) -> list[str]:
+    """The names of the table's default `rolling_features`, in order."""
+    return [mean.name for mean in _means(metric_names(stats))]
+
+
+def has_wide_form(stats: DataFrame) -> bool:
+    """Whether those are so many that they are computed as vectors."""
+    return len(form_names(stats)) > MAX_WINDOW_COLUMNS
+
+
 def numeric_metrics(stats: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
     """Pack the metrics into `metric_values` as doubles, with NaN and infinities as null.
 

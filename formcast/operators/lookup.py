@@ -89,16 +89,22 @@ def salted_join(
     The hash is of the columns `spread_by`, by default all. Exact copies of a row hash alike, so drop them first.
     `hot` is by default the rows' own `hot_keys`. Any other list changes the balance of the tasks, not the result.
     """
-    hot = F.broadcast(hot_keys(rows.select(*keys)) if hot is None else hot)
+    rows, table = with_parts(rows, table, keys, spread_by, hot_keys(rows.select(*keys)) if hot is None else hot)
+    # Spark sizes an array as one element, and so might broadcast a table that is far too large.
+    return rows.join(table.hint("merge"), [*keys, "_part"], how).drop("_part")
+
+
+def with_parts(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], hot: DataFrame
+) -> list[DataFrame]:
+    """Both sides of a `salted_join` with their `_part`, for steps that bring them together in another way."""
     is_hot, n_parts = _as_one(keys) == F.col("_key"), F.coalesce("_n_parts", F.lit(1))
     own_part = F.pmod(F.xxhash64(*map(quoted, spread_by or rows.columns)), n_parts)
     every_part = F.explode(F.sequence(F.lit(0), n_parts - 1))
-    rows, table = (
-        side.join(hot, is_hot, "left").withColumn("_part", part).drop("_key", "_n_parts")
+    return [
+        side.join(F.broadcast(hot), is_hot, "left").withColumn("_part", part).drop("_key", "_n_parts")
         for side, part in ((rows, own_part), (table, every_part))
-    )
-    # Spark sizes an array as one element, and so might broadcast a table that is far too large.
-    return rows.join(table.hint("merge"), [*keys, "_part"], how).drop("_part")
+    ]
 
 
 def join_for_loop(keys: DataFrame) -> Callable[..., DataFrame]:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.numbers import finite_or_zero
-from formcast.operators.form import FORM_MEANS, rolling_features
+from formcast.operators.form import FORM_MEANS, form_names, has_wide_form, rolling_features
+from formcast.operators.game_form import with_form_differences
 from formcast.operators.games import completed_games, context_features, each_team, label_home_win
 from formcast.operators.lookup import hot_keys, salted_join
 from formcast.operators.market import market_features
-from formcast.packing import FEATURES, is_packed, pack, packed_names, quoted, with_packed
+from formcast.packing import FEATURES, is_packed, pack, packed, packed_names, quoted, with_packed
 from formcast.schema import CONTEXT, GAME, LABEL, SCORES, SIDES, TEAM_WEEK, require_columns
 
 FORM_DIFFS = "form_diffs"
@@ -70,7 +71,11 @@ def game_inputs(games: DataFrame) -> DataFrame:
 
 def build_training_set(schedules: DataFrame, stats: DataFrame) -> DataFrame:
     """One labelled row per completed regular-season game, with only what was known before it."""
-    return training_rows(attach_side_features(labelled_games(schedules), rolling_features(stats)))
+    games = labelled_games(schedules).select(*GAME, LABEL, *GAME_FEATURES)
+    if not has_wide_form(stats):
+        return training_rows(attach_side_features(games, rolling_features(stats)))
+    diffs = packed(F.col(FORM_DIFFS), FORM_DIFFS, diff_names(form_names(stats)))
+    return with_form_differences(games, stats, FORM_DIFFS).select(*GAME, LABEL, diffs, *GAME_FEATURES)
 
 
 def training_rows(games: DataFrame) -> DataFrame:

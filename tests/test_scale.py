@@ -101,7 +101,10 @@ def test_form_and_hot_keys_are_computed_once_for_both_sides_of_the_training_set(
     data = Inputs(spark, sample_data("sf0.001"))
     games = build_training_set(data.schedules, data.team_stats)
     rows_of(games)
-    assert plan_of(games).count("MapInArrow") == 1
+    # One step computes the form of both sides, and one subtracts them.
+    assert plan_of(games).count("MapInArrow") == 2
+    assert plan_of(games).count("partial_collect_set") == 1
+    assert "SortMergeJoin" not in plan_of(games)
     assert plan_of(games).count("TakeOrderedAndProject") <= 1
 
 
