@@ -62,3 +62,35 @@ def test_a_held_out_season_is_not_read(spark, league, monkeypatch, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(Inputs(spark, league).train_matrix())
     assert plan.count("LessThan(season,2025)") == plan.count("PushedFilters") >= 3
+
+
+@pytest.fixture
+def kernel_inputs(spark, monkeypatch):
+    inputs, frame = [], type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda own, *given: inputs.append(own) or map_in_arrow(own, *given))
+    return inputs
+
+
+def test_counted_metrics_travel_in_a_fraction_of_the_bytes_of_their_means(spark, kernel_inputs):
+    stats = table(spark, STATS, [(2025, week, team, 30.0 * week, week % 5) for week in range(16) for team in "AB"])
+    games = table(spark, GAMES, [(2025, week, *("AB" if week % 2 else "BA")) for week in range(16)])
+    with_form_differences(games, stats, FORM_DIFFS)
+    n_bytes = sum(len(cell) for row in rows_of(kernel_inputs[1]) for cell in row if isinstance(cell, bytes))
+    assert n_bytes < 16 * 2 * 8 * len(form.form_names(stats)) / 3
+
+
+def test_numbers_at_the_edges_of_the_narrow_types_keep_their_bits(spark):
+    edges = [255.0, -0.0, 255.01, 254.0, 256.0, -1.0, 2049.0, 65520.0, 0.1, 5e-324, math.nan, 1e308, 1e308, -1e308, 1.0]
+    rows = [(2025, week, "A", value, 85) for week, value in enumerate(edges)]
+    stats = table(spark, STATS, rows + [(2025, week, "B", 0.0, 0) for week in range(len(edges))])
+    games = table(spark, GAMES, [(2025, week, *teams) for week in range(len(edges)) for teams in ("AB", "BA")])
+    assert_rows(with_form_differences(games, stats, FORM_DIFFS), by_joins(games, stats), tolerance=0)
+
+
+def test_the_games_of_a_team_that_visits_everyone_are_spread_over_tasks(spark, monkeypatch, many_slices):
+    monkeypatch.setattr(lookup, "ROWS_PER_PART", 20)
+    games = materialize(table(spark, GAMES, [(2025, 4, str(number), "A") for number in range(3000)]))
+    diffs = with_form_differences(games, table(spark, STATS, SOME_STATS), FORM_DIFFS)
+    sizes = [size for _, size in rows_of(diffs.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 3000 and max(sizes) < 600

@@ -1,6 +1,7 @@
 """Properties of plans and storage that only start to matter on large data."""
 
 import re
+import time
 from collections import Counter
 from types import SimpleNamespace
 
@@ -16,7 +17,7 @@ from formcast.operators.ratings import elo_ratings, margin_ratings
 from formcast.operators.training_set import attach_side_features, build_training_set
 from formcast.plans.inputs import Inputs
 from formcast.schema import TEAM_SEASON
-from formcast.session import carry_over, materialize, output_folder, shared_folder
+from formcast.session import carry_over, materialize, materialize_wide, output_folder, shared_folder
 from tests.support import assert_matches_definition, assert_rows, plan_of, rows_of, sample_data, table
 
 
@@ -144,3 +145,17 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_wide_rows_leave_no_shuffle_files_behind(spark):
+    def shuffle_files():
+        files = spark._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString(" ")
+        return set(re.findall(r"shuffle_\w+\.data", files))
+
+    before, settings, rows = shuffle_files(), spark.conf.getAll, spark.range(100).repartition(3)
+    stored, deadline = materialize_wide(rows), time.monotonic() + 10
+    while shuffle_files() - before:
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+    assert_rows(stored, rows_of(rows))
+    assert spark.conf.getAll == settings

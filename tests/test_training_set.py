@@ -1,4 +1,5 @@
 import csv
+import gzip
 import logging
 import math
 
@@ -13,6 +14,7 @@ from formcast.operators.training_set import build_training_set, feature_matrix,
 from formcast.packing import packed_names, unpack
 from formcast.plans import stages
 from formcast.plans.features import jobs
+from formcast.sources import csv_tables
 from tests.support import assert_rows, rows_of, table
 
 GAME = "season int, week int, home_team string, away_team string"
@@ -90,3 +92,12 @@ def test_a_single_season_is_split_in_key_order(spark, many_slices, n_games, n_tr
     tags = ["train"] * n_train + ["val"] * (n_games - n_train)
     assert_rows(ordered_split(games), [(*key, n, tag) for n, (key, tag) in enumerate(zip(keys, tags), start=1)])
     assert_rows(temporal_split(games), [(*key, tag) for key, tag in zip(keys, tags)])
+
+
+def test_a_large_table_is_written_as_small_gzipped_files_with_headers(spark, league, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_tables, "MAX_PLAIN_CELLS", 1000)
+    monkeypatch.setattr(csv_tables, "CELLS_PER_COMPRESSED_FILE", 10_000)
+    games = rows_of(jobs.build_training_set(spark, league, out_dir=str(tmp_path)))
+    files = [gzip.decompress(path.read_bytes()) for path in tmp_path.rglob("part-*")]
+    assert len(files) > 1 and all(text.startswith(b"season,week,") and text.count(b",") < 10_000 for text in files)
+    assert_rows(stages.read_training_set(spark, str(tmp_path)), games, tolerance=0)
