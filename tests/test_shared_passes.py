@@ -34,3 +34,8 @@ def passes(games, monkeypatch):
 def test_all_penalties_share_their_passes(games, passes):
     assert len(rows_of(studies.compare_penalties(games, [0, 1, 10, 100]))) == 4
     assert 0 < len(passes) <= MOST_PASSES
+
+
+def test_all_feature_groups_share_their_passes(games, passes):
+    assert len(rows_of(studies.ablate_feature_groups(games))) == len(studies.FEATURE_GROUPS)
+    assert 0 < len(passes) <= MOST_PASSES
