@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime
@@ -60,6 +61,13 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+def shuffled_columns(result: DataFrame) -> set[str]:
+    """The names of the columns that pass through any shuffle of the plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\s+Input (.*)", text.getvalue()))))
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = TOLERANCE):
     """Assert that both hold the same rows in any order, with floats equal within the tolerance."""
     got = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)
