@@ -39,3 +39,9 @@ def test_all_penalties_share_their_passes(games, passes):
 def test_all_feature_groups_share_their_passes(games, passes):
     assert len(rows_of(studies.ablate_feature_groups(games))) == len(studies.FEATURE_GROUPS)
     assert 0 < len(passes) <= MOST_PASSES
+
+
+def test_all_seasons_of_a_backtest_share_their_passes(games, passes):
+    sizes = sorted(row[:3] for row in rows_of(studies.walk_forward(games)))
+    assert sizes == [(2023, 100, 100), (2024, 200, 100), (2025, 300, 100)]
+    assert 0 < len(passes) <= MOST_PASSES
