@@ -15,7 +15,7 @@ from formcast.operators.ordering import running_totals
 from formcast.operators.splits import TRAIN, VAL
 from formcast.packing import FEATURES, constant_array, name_of_slot, packed_names, with_packed
 from formcast.schema import LABEL
-from formcast.session import materialize, settings_changed, shuffle_partitions
+from formcast.session import materialize, materialize_wide, settings_changed, shuffle_partitions
 from formcast.sources.tables import summary_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -179,9 +179,10 @@ def _sketch_features(games: DataFrame, group: str, *aggregates: Column) -> DataF
     """Aggregate per group and feature, with all of a task's sketches held in memory.
 
     By default Spark holds 128 of them, and sorts all remaining values by key. A sketch only shrinks
-    its input beyond tens of thousands of values, so partitions are also merged into fewer tasks.
+    its input beyond tens of thousands of values, so partitions are also merged into fewer tasks. The
+    games are stored first, or each of those tasks would also run many of the sorts that build them.
     """
-    spark = games.sparkSession
+    spark, games = games.sparkSession, materialize_wide(games.select(group, FEATURES))
     n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // _PARTITIONS_PER_SKETCH)
     with settings_changed(spark, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_SKETCHES_HELD)}):
         return materialize(_values(games.coalesce(n_tasks), group).groupBy(group, "slot").agg(*aggregates))

@@ -12,7 +12,7 @@ from formcast.operators import feature_stats
 from formcast.packing import pack
 from tests.brute_force import training_games
 from tests.league import read_rows
-from tests.support import assert_rows, rows_of, run_definition
+from tests.support import assert_rows, plan_of, rows_of, run_definition
 
 
 def distance(one, other):
@@ -90,3 +90,17 @@ def test_brier_intervals_agree_with_normal_theory_and_with_a_rerun(spark, league
         assert abs(low - (brier - 1.96 * error)) < error / 2
         assert abs(high - (brier + 1.96 * error)) < error / 2
     assert_rows(JOBS["brier_confidence_intervals"](spark, league), intervals, tolerance=1e-12)
+
+
+def steps_of_merged_tasks(spark, monkeypatch, summarise):
+    plans, materialize = [], feature_stats.materialize
+    monkeypatch.setattr(feature_stats, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    rows = spark.range(100).selectExpr("id % 2 AS season", "'train' AS split", "id AS edge")
+    games = pack(rows, ["edge"]).repartition("season")
+    summarise(games.mapInArrow(lambda batches: batches, games.schema))
+    return plans[-1].partition("Coalesce")[2]
+
+
+def test_the_few_tasks_of_a_profile_only_scan_their_games(spark, monkeypatch):
+    steps = steps_of_merged_tasks(spark, monkeypatch, feature_stats.feature_profile)
+    assert "Scan" in steps and "Exchange" not in steps
