@@ -104,3 +104,8 @@ def steps_of_merged_tasks(spark, monkeypatch, summarise):
 def test_the_few_tasks_of_a_profile_only_scan_their_games(spark, monkeypatch):
     steps = steps_of_merged_tasks(spark, monkeypatch, feature_stats.feature_profile)
     assert "Scan" in steps and "Exchange" not in steps
+
+
+def test_the_few_tasks_of_a_drift_report_only_scan_their_games(spark, monkeypatch):
+    steps = steps_of_merged_tasks(spark, monkeypatch, feature_stats.feature_drift)
+    assert "Scan" in steps and "Exchange" not in steps
