@@ -10,9 +10,10 @@ from formcast.catalog import JOBS
 from formcast.operators import form, lookup
 from formcast.operators.game_form import with_form_differences
 from formcast.operators.training_set import FORM_DIFFS, attach_side_features, side_differentials
+from formcast.packing import packed_names
 from formcast.plans.inputs import Inputs
 from formcast.session import materialize
-from tests.support import assert_matches_definition, assert_rows, plan_of, rows_of, table
+from tests.support import assert_matches_definition, assert_rows, plan_of, rows_of, shuffled_columns, table
 
 GAMES = "season int, week int, home_team string, away_team string"
 STATS = "season bigint, week bigint, team string, yards double, punts int"
@@ -94,3 +95,21 @@ def test_the_games_of_a_team_that_visits_everyone_are_spread_over_tasks(spark, m
     diffs = with_form_differences(games, table(spark, STATS, SOME_STATS), FORM_DIFFS)
     sizes = [size for _, size in rows_of(diffs.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 3000 and max(sizes) < 600
+
+
+@pytest.mark.parametrize("only", [None, ["s_yards", "w3_punts"]])
+def test_form_computed_at_the_games_is_that_of_the_join(spark, configure, monkeypatch, only):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    games, stats = table(spark, GAMES, SOME_GAMES), table(spark, STATS, SOME_STATS)
+    games = games.withColumn("kickoff", F.timestamp_seconds("week"))
+    joined = attach_side_features(games, form.rolling_features(stats, only=only))
+    monkeypatch.setattr(form, "MAX_WINDOW_COLUMNS", 0)
+    computed = attach_side_features(games, form.RollingForm(stats, only))
+    assert packed_names(computed, "away_form") == packed_names(joined, "away_form")
+    assert_rows(computed, rows_of(joined.select(*computed.columns)), tolerance=0)
+
+
+def test_neither_side_of_wide_form_is_shuffled(spark, league, monkeypatch):
+    monkeypatch.setattr(form, "MAX_WINDOW_COLUMNS", 0)
+    moved = shuffled_columns(JOBS["attach_side_features"](spark, league))
+    assert "season" in moved and not {"home_form", "away_form"} & moved
