@@ -10,7 +10,7 @@ from formcast.models.store import load_model_bundle, loadable_bundles, save_mode
 from formcast.operators import evaluation
 from formcast.operators.brackets import champion_odds
 from formcast.operators.matchups import serving_inputs
-from formcast.operators.training_set import game_inputs
+from formcast.operators.training_set import GAME_FEATURES, game_inputs
 from formcast.packing import FEATURES
 from formcast.plans.inputs import Inputs
 from formcast.schema import GAME, LABEL, LIVE_BUNDLE
@@ -34,8 +34,8 @@ def evaluate_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Inputs(spark, data_dir)
     bundles = loadable_bundles(data.model_terms, data.bundle_features)
-    games = game_inputs(data.games_with_form({name for bundle in bundles.values() for name in bundle.form}))
-    games = games.select("season", LABEL, FEATURES)
+    form = {name for bundle in bundles.values() for name in bundle.form}
+    games = game_inputs(data.games_with_form(form, (LABEL, *GAME_FEATURES))).select("season", LABEL, FEATURES)
     columns = [f"forecast_{number}" for number in range(len(bundles))]
     for column, (name, bundle) in zip(columns, bundles.items()):
         games = calibrated_prob(bundle, games).withColumn(column, F.struct(F.lit(name), "p_raw", "p_home"))

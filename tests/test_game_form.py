@@ -113,3 +113,11 @@ def test_neither_side_of_wide_form_is_shuffled(spark, league, monkeypatch):
     monkeypatch.setattr(form, "MAX_WINDOW_COLUMNS", 0)
     moved = shuffled_columns(JOBS["attach_side_features"](spark, league))
     assert "season" in moved and not {"home_form", "away_form"} & moved
+
+
+def test_bundles_are_compared_without_moving_form_or_unused_columns(spark, league, monkeypatch, kernel_inputs):
+    monkeypatch.setattr(form, "MAX_WINDOW_COLUMNS", 0)
+    report = JOBS["evaluate_bundles"](spark, league)
+    assert not {"home_form", "away_form"} & shuffled_columns(report)
+    assert "game_notes" not in kernel_inputs[1].schema.simpleString()
+    assert_matches_definition(report, "evaluate_bundles", league)
