@@ -121,3 +121,9 @@ def test_bundles_are_compared_without_moving_form_or_unused_columns(spark, leagu
     assert not {"home_form", "away_form"} & shuffled_columns(report)
     assert "game_notes" not in kernel_inputs[1].schema.simpleString()
     assert_matches_definition(report, "evaluate_bundles", league)
+
+
+def test_the_feature_matrix_moves_each_game_and_each_visiting_history_once(spark, league, monkeypatch, kernel_inputs):
+    monkeypatch.setattr(form, "MAX_WINDOW_COLUMNS", 0)
+    visitors = rows_of(JOBS["feature_matrix"](spark, league).select("season", "away_team"))
+    assert kernel_inputs[1].count() == len(visitors) + len(set(visitors))
