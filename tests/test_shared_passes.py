@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from formcast.models import studies
+from formcast.models.logistic import fit_logistic
 from formcast.packing import pack
 from formcast.session import materialize
+from tests.brute_force import newton_logistic
 from tests.support import rows_of, table
 
 NAMES = ["w3_yards_diff", "w8_yards_diff", "s_yards_diff", "rest_diff", "market_prob_diff"]
@@ -45,3 +47,12 @@ def test_all_seasons_of_a_backtest_share_their_passes(games, passes):
     sizes = sorted(row[:3] for row in rows_of(studies.walk_forward(games)))
     assert sizes == [(2023, 100, 100), (2024, 200, 100), (2025, 300, 100)]
     assert 0 < len(passes) <= MOST_PASSES
+
+
+def test_a_single_fit_reaches_the_minimum_from_the_stored_games(games, passes):
+    model = fit_logistic(games, scales=dict.fromkeys(NAMES, 1.0))
+    values, labels = map(np.array, zip(*rows_of(games.select("features", "home_win"))))
+    assert [*model.weights.values(), model.intercept] == pytest.approx(newton_logistic(values, labels), abs=1e-9)
+    assert 0 < len(passes) <= MOST_PASSES
+    with pytest.raises(ValueError, match="0 of the 0 training games"):
+        fit_logistic(games.where(F.lit(False)))
