@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from formcast.catalog import JOBS
 from formcast.operators import lookup
-from formcast.operators.form import rolling_features, season_histories
+from formcast.operators.form import distinct_metrics, rolling_features, season_histories
 from formcast.operators.lookup import Lookup
 from formcast.operators.ordering import one_per_key
 from formcast.operators.ratings import elo_ratings, margin_ratings
@@ -159,3 +159,12 @@ def test_wide_rows_leave_no_shuffle_files_behind(spark):
         time.sleep(0.1)
     assert_rows(stored, rows_of(rows))
     assert spark.conf.getAll == settings
+
+
+def test_copies_of_box_scores_are_dropped_without_sorting_an_input_split(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    stats = spark.range(60).selectExpr("2025 AS season", "id % 3 AS week", "if(id < 50, 'A', NULL) AS team")
+    distinct = distinct_metrics(stats.withColumn("yards", F.col("week") * 10))
+    before_shuffle = plan_of(distinct).partition("Exchange")[2]
+    assert "MapInArrow" in before_shuffle and "Sort" not in before_shuffle and "Exchange" not in before_shuffle
+    assert_rows(distinct, [(2025, week, team, [10.0 * week]) for week in range(3) for team in ("A", None)])
