@@ -127,3 +127,18 @@ def test_the_feature_matrix_moves_each_game_and_each_visiting_history_once(spark
     monkeypatch.setattr(form, "MAX_WINDOW_COLUMNS", 0)
     visitors = rows_of(JOBS["feature_matrix"](spark, league).select("season", "away_team"))
     assert kernel_inputs[1].count() == len(visitors) + len(set(visitors))
+
+
+def test_statistics_are_gathered_in_a_fraction_of_the_bytes_of_doubles(spark, kernel_inputs):
+    stats = table(spark, STATS, [(2025, week, "A", 30.0 * week, week % 5 or None) for week in range(16)])
+    with_form_differences(table(spark, GAMES, [(2025, 9, "A", "A")]), stats, FORM_DIFFS)
+    ((weeks,),) = rows_of(kernel_inputs[0].select("history.metric_values"))
+    assert len(weeks) == 16
+    assert sum(len(cell) for week in weeks for cell in week.values()) < 16 * 2 * 8 / 4
+
+
+def test_different_rows_of_one_week_are_taken_in_the_order_of_their_values(spark):
+    rivals = [(2025, week, "A", yards, 1) for week in (None, 2) for yards in (3.0, None, -7.0, 900.0, 300.5, 0.1)]
+    stats = table(spark, STATS, rivals + [(2025, week, team, 2.0, 1) for week in (0, 1, 3, 4) for team in "AB"])
+    games = table(spark, GAMES, [(2025, week, *teams) for week in (1, 3, 4) for teams in ("AB", "BA")])
+    assert_rows(with_form_differences(games, stats, FORM_DIFFS), by_joins(games, stats), tolerance=0)
