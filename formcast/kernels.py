@@ -65,6 +65,31 @@ def narrow_numbers(lists: pa.Array) -> pa.Array:
     return _narrowed(numbers, sizes)
 
 
+def week_total_batches(
+    histories: Iterable[pa.RecordBatch], n_metrics: int, frames: Sequence[int | None]
+) -> Iterator[pa.RecordBatch]:
+    """Turn team-season histories into (season, week, team, form_means) rows that hold each mean's sum and count.
+
+    They lie frame by frame, which compresses well, since frames are equal early in a season.
+    """
+    for batch, owner, place, weeks, values in _unnested(histories):
+        terms = _terms(values.reshape(len(place), n_metrics), place)
+        totals = _totals_before(np.arange(len(place)), place, frames, *terms)
+        keys = {"season": batch["season"].take(owner), "week": weeks, "team": batch["team"].take(owner)}
+        yield pa.record_batch(keys | {"form_means": _narrowed(totals, np.full(len(place), totals[0].size))})
+
+
+def means_of_totals(totals: pa.Array, frame_counts: pa.Array) -> pa.Array:
+    """The means that `week_total_batches` stands for, metric by metric. A mean of no values is null."""
+    known, lacks_form = pa.RecordBatch.from_struct_array(totals.drop_null()), totals.is_null()
+    n_means, n_frames = _count_numbers(known).max(initial=0) // 2, frame_counts.to_numpy().max(initial=1)
+    sums, counts = _numbers(known).reshape(len(known), 2, n_frames, n_means // n_frames).transpose(1, 0, 3, 2)
+    with np.errstate(invalid="ignore"):
+        means = pa.array((sums / counts).ravel(), from_pandas=True)
+    ends = np.cumsum(~lacks_form.to_numpy(zero_copy_only=False)) * n_means
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), means, mask=lacks_form)
+
+
 def home_total_batches(
     seasons: Iterable[pa.RecordBatch], n_metrics: int, frames: Sequence[int | None]
 ) -> Iterator[pa.RecordBatch]:

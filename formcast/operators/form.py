@@ -24,10 +24,12 @@ from formcast.kernels import (
     first_of_key_batches,
     forecast_error_batches,
     form_batches,
+    means_of_totals,
     narrow_numbers,
+    week_total_batches,
 )
 from formcast.operators.lookup import salted_join
-from formcast.packing import arrange, double_array, name_of_slot, packed, packed_names, quoted
+from formcast.packing import arrange, double_array, name_of_slot, packed, packed_names, quoted, with_packed
 from formcast.schema import REGULAR, TEAM_SEASON, TEAM_WEEK, require_columns
 
 METRIC_VALUES = "metric_values"
@@ -164,6 +166,24 @@ def rolling_features(
     return _form(season_histories(stats, _metrics_of(means)), means, lag=1, last_only=False)
 
 
+def rolling_totals(stats: DataFrame) -> DataFrame:
+    """The default `rolling_features` with each mean as its sum and count, which take a fraction of its bytes.
+
+    The rows come straight from one aggregation by season and team. `divide_totals` gives the means, to the last bit.
+    """
+    form = RollingForm(stats)
+    entries = F.sort_array(F.collect_set("entry")).alias("history")
+    histories = narrow_entries(stats, form.metrics).groupBy(*TEAM_SEASON).agg(entries)
+    kernel = partial(week_total_batches, n_metrics=len(form.metrics), frames=form.frames)
+    schema = StructType([*stats.select(*TEAM_WEEK).schema, StructField(FORM_MEANS, NARROW_NUMBERS)])
+    return with_packed(histories.mapInArrow(kernel, schema), FORM_MEANS, F.col(FORM_MEANS), form_names(stats))
+
+
+def divide_totals(totals: Column) -> Column:
+    """The array of means behind the `form_means` of `rolling_totals`; null for null."""
+    return F.arrow_udf(means_of_totals, ArrayType(DoubleType()))(totals, F.lit(len(WINDOWS) + 1))
+
+
 def team_snapshot(
     stats: DataFrame,
     season: int | None,

@@ -1,7 +1,9 @@
 """Form that is computed once and kept in buckets, to be joined to any number of tables of games.
 
 Form is hundreds of times as wide as a game. Schedules change with every line move, and statistics once a week.
-So the games travel to the form's buckets, and the form itself is only ever scanned.
+So the games travel to the form's buckets, and the form itself is only ever scanned. A bucket holds whole seasons of
+its teams, so the form is written by the tasks that compute it. Each mean is kept as a sum and a count, and is divided
+only once both teams' form has reached a game.
 """
 
 from __future__ import annotations
@@ -9,46 +11,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.operators.form import FORM_MEANS, rolling_features
+from formcast.operators.form import FORM_MEANS, divide_totals, rolling_totals
 from formcast.operators.games import each_team
 from formcast.operators.lookup import Lookup, hot_keys
 from formcast.packing import packed_names, with_packed
-from formcast.schema import GAME, SIDES, TEAM_WEEK
+from formcast.schema import GAME, SIDES, TEAM_SEASON, TEAM_WEEK
+from formcast.session import materialize
 from formcast.sources.bucketed import BucketedTable, bucket_count, read_bucketed, write_bucketed
 
 
 def store_form(stats: DataFrame, path: str, basis: str | None = None) -> BucketedTable:
-    """Keep the statistics' `rolling_features` at the path, bucketed by season, week and team.
+    """Keep the statistics' `rolling_features` at the path, as `rolling_totals` bucketed by season and team.
 
     `basis` names the version of the statistics. Form that was stored under the same one is not computed again.
     """
     stored = read_bucketed(stats.sparkSession, path)
-    if stored and basis and stored.basis == basis:
+    if stored and basis and stored.basis == basis and tuple(stored.keys) == TEAM_SEASON:
         return stored
-    form = rolling_features(stats)
+    form = rolling_totals(stats)
     n_buckets = bucket_count(stats.sparkSession, 8 * len(packed_names(form, FORM_MEANS)) * stats.count())
-    return write_bucketed(form, path, TEAM_WEEK, n_buckets, basis or "")
+    return write_bucketed(form, path, TEAM_SEASON, n_buckets, basis or "", is_grouped=True, compression="zstd")
 
 
 def attach_stored_form(games: DataFrame, form: BucketedTable) -> DataFrame:
     """Add `home_form` and `away_form` as `attach_side_features` does, without shuffling the form.
 
-    A team-week with too many games for one task would swamp its bucket. Such team-weeks are read out beforehand,
-    and their games are scattered over all buckets under keys that match nothing.
+    A team with too many games in a season for one task would swamp its bucket. The weeks of such teams are read out
+    beforehand, and their games are scattered over all buckets under keys that match nothing.
     """
-    hot = Lookup(hot_keys(games.select("season", "week", each_team())).select("_key.*").toDF(*TEAM_WEEK))
-    hot_form = None if hot.table.isEmpty() else _form_of(hot, form)
+    hot_teams = materialize(hot_keys(games.select("season", each_team())).select("_key.*").toDF(*TEAM_SEASON))
+    hot_weeks = games.select("season", "week", each_team()).join(F.broadcast(hot_teams), list(TEAM_SEASON), "left_semi")
+    hot_form = None if hot_teams.isEmpty() else _form_of(Lookup(hot_weeks.distinct()), form)
+    season, week = F.col("season"), F.col("week")
     for side in SIDES:
-        keys, column = ["season", "week", f"{side}_team"], f"{side}_form"
+        team, column = F.col(f"{side}_team"), f"{side}_form"
         if hot_form is None:
-            games = form.attach(games, list(map(F.col, keys)), FORM_MEANS, column)
+            games = form.attach(games, [season, team], FORM_MEANS, column, week=week)
             continue
-        marked = hot_form.attach(games.withColumn("_team", F.col(keys[-1])), ["season", "week", "_team"], "left", GAME)
+        marked = hot_form.attach(games.withColumn("_team", team), ["season", "week", "_team"], "left", GAME)
         is_cool = F.col("_is_hot").isNull()
-        week, team = F.when(is_cool, F.col("week")).otherwise(F.hash(*GAME)), F.when(is_cool, F.col(keys[-1]))
-        both = form.attach(marked.drop("_team"), [F.col("season"), week, team], FORM_MEANS, column)
-        games = with_packed(both, column, F.coalesce(column, "_hot_form"), packed_names(form.rows, FORM_MEANS))
-        games = games.drop("_is_hot", "_hot_form")
+        keys = [F.when(is_cool, season), F.when(is_cool, team).otherwise(F.hash(*GAME).cast("string"))]
+        both = form.attach(marked.drop("_team"), keys, FORM_MEANS, column, week=week)
+        games = both.withColumn(column, F.coalesce(column, "_hot_form")).drop("_is_hot", "_hot_form")
+    for column in [f"{side}_form" for side in SIDES]:
+        games = with_packed(games, column, divide_totals(F.col(column)), packed_names(form.rows, FORM_MEANS))
     return games
 
 

@@ -3,16 +3,17 @@
 import shutil
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from formcast.operators import lookup
-from formcast.operators.form import rolling_features
+from formcast.operators.form import FORM_MEANS, divide_totals, rolling_features
 from formcast.operators.stored_form import attach_stored_form, store_form
 from formcast.operators.training_set import attach_side_features
 from formcast.packing import packed_names
 from formcast.plans.features.jobs import training_set_from_stored_form
 from formcast.plans.inputs import Inputs
-from formcast.schema import GAME
+from formcast.schema import GAME, TEAM_WEEK
 from formcast.sources import bucketed
 from tests.league import read_rows, write_rows
 from tests.support import assert_matches_definition, assert_rows, plan_of, rows_of
@@ -87,3 +88,23 @@ def test_without_statistics_no_game_has_form(data, tmp_path):
     nothing = store_form(data.team_stats.where(F.lit(False)), str(tmp_path))
     joined = attach_stored_form(data.schedules.select(*GAME), nothing)
     assert joined.where("home_form IS NULL AND away_form IS NULL").count() == data.schedules.count()
+
+
+def test_form_is_written_by_the_tasks_that_compute_it(data, tmp_path, monkeypatch):
+    plans, save = [], DataFrameWriter.saveAsTable
+
+    def watched(writer, *given, **options):
+        plans.append(plan_of(writer._df))
+        save(writer, *given, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", watched)
+    stored = store_form(data.team_stats, str(tmp_path))
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert len(stored.rows.inputFiles()) == stored.n_buckets
+    means = stored.rows.withColumn(FORM_MEANS, divide_totals(F.col(FORM_MEANS)))
+    assert_rows(means, rows_of(rolling_features(data.team_stats)), tolerance=0)
+
+
+def test_form_in_buckets_of_single_weeks_is_stored_anew(data, tmp_path):
+    bucketed.write_bucketed(rolling_features(data.team_stats), str(tmp_path), TEAM_WEEK, 4, basis="same")
+    assert_joined_in_place(data.schedules.select(*GAME), store_form(data.team_stats, str(tmp_path), "same"), data)
