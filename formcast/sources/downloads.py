@@ -8,6 +8,7 @@ and its lines are then spread over the cluster, so one large file is parsed by m
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +23,12 @@ from formcast.packing import packed
 from formcast.schema import GAME, SIDES, TEAM_WEEK
 from formcast.session import materialize, settings_changed, shuffle_partitions
 from formcast.sources.box_score_layout import BOX_SCORE_METRICS
-from formcast.sources.folders import replacing_writer
+from formcast.sources.folders import qualified, replacing_writer
+from formcast.sources.mounted_files import write_bodies
 
 _FITS_INTEGER, _FITS_DOUBLE, _FITS_BOOLEAN = 1, 2, 4
 _SAVED_PATH = r"/dataset=([^/]+)/download=(-?\d+)_(-?\d+)/[^/]+$"
+_LINE_END = "\r\n"
 
 
 class Layout(NamedTuple):
@@ -79,26 +82,34 @@ class Loaded(NamedTuple):
 
 
 def save_downloads(files: DataFrame, folder: str) -> None:
-    """Write every body as a file of its own, under a name that keeps its id and fetch time."""
+    """Write every body as a file of its own, under a name that keeps its id and fetch time.
+
+    On a mounted folder Spark's writer starts three processes per file to set permissions, and then moves all files one
+    by one. There the tasks write the files themselves, and the writer only opens the folder and marks it as finished.
+    """
     download = F.concat_ws("_", F.unix_micros("fetched_at"), "file_id")
-    bodies = files.select("dataset", download.alias("download"), "body")
-    writer = replacing_writer(spread(bodies, "download"), folder)
-    writer.partitionBy("dataset", "download").text(folder, lineSep="\r\n")
+    bodies = spread(files.select("dataset", download.alias("download"), "body"), "download")
+    scheme, _, path = qualified(files.sparkSession, folder).partition(":")
+    if scheme == "file":
+        in_order = bodies.sortWithinPartitions("dataset", "download").withColumn("body", F.col("body").cast("binary"))
+        bodies = in_order.mapInArrow(partial(write_bodies, folder=path, line_end=_LINE_END.encode()), bodies.schema)
+    replacing_writer(bodies, folder).partitionBy("dataset", "download").text(folder, lineSep=_LINE_END)
 
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder laid out as dataset=<name>/download=<fetch time in microseconds>_<file id>."""
+    """Read uncompressed files in a folder laid out as dataset=<name>/download=<fetch time in microseconds>_<file id>."""
     # By default Spark would start a task to list each download's folder.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
     with settings_changed(spark, listing):
-        files = spark.read.schema("body string").text(folder, wholetext=True, recursiveFileLookup=True)
+        # The text reader would copy Hadoop's whole configuration for every file.
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     dataset, fetched, file_id = (F.regexp_extract("_metadata.file_path", _SAVED_PATH, group) for group in (1, 2, 3))
     return files.select(
         file_id.cast("bigint").alias("file_id"),
         dataset.alias("dataset"),
         F.timestamp_micros(fetched.cast("bigint")).alias("fetched_at"),
-        "body",
-    )
+        F.col("content").cast("string").alias("body"),
+    ).coalesce(shuffle_partitions(spark))
 
 
 def load_schedules(files: DataFrame) -> Loaded:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from formcast.operators.form import metric_names
 from formcast.plans.ingestion import jobs
+from formcast.session import shuffle_partitions
 from formcast.sources import downloads
 from formcast.sources.append_table import AppendTable
 from formcast.sources.csv_tables import read_csv_table, write_csv_table
@@ -114,6 +115,26 @@ def test_saved_downloads_keep_their_ids_times_and_lines(spark, tmp_path):
     assert_rows(downloads.infer_columns(saved), rows_of(downloads.infer_columns(files)))
 
 
+def test_tasks_save_downloads_in_a_mounted_folder_as_sparks_writer_does_elsewhere(spark, tmp_path, monkeypatch):
+    rows = [(1, "schedules", LATE, "a,ö\n1,2"), (2, "../up", EARLY, ""), (3, None, EARLY, None)]
+    files, mounted, remote = table(spark, FILES, [*rows, rows[0]]), tmp_path / "a mount", tmp_path / "remote"
+    downloads.save_downloads(table(spark, FILES, [(9, "team_stats", EARLY, "earlier")]), str(mounted))
+    downloads.save_downloads(files, str(mounted))
+    assert [path.name for path in mounted.glob("*/*/*")] == ["body.csv"] * 3
+    assert (mounted / "_SUCCESS").exists()
+
+    monkeypatch.setattr(downloads, "qualified", lambda _, path: f"hdfs:{path}")
+    downloads.save_downloads(files, str(remote))
+    assert_rows(downloads.read_downloads(spark, str(mounted)), rows_of(downloads.read_downloads(spark, str(remote))))
+
+
+def test_many_small_downloads_are_read_by_few_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    downloads.save_downloads(table(spark, FILES, [(n, "schedules", LATE, "a\n1") for n in range(40)]), str(tmp_path))
+    tasks = rows_of(downloads.read_downloads(spark, str(tmp_path)).select(F.spark_partition_id()))
+    assert len(tasks) == 40 and len(set(tasks)) <= shuffle_partitions(spark)
+
+
 def pairs(spark, **values):
     return table(spark, "key string, value int", values.items())
 
