@@ -164,6 +164,18 @@ def newton_sum_batches(games: Iterable[pa.RecordBatch], models: Sequence[tuple])
         yield pa.record_batch({"piece": np.arange(len(offsets) - 1), "sums": pa.ListArray.from_arrays(offsets, flat)})
 
 
+def weighted_sums(lists: pa.Array, weights: np.ndarray) -> pa.Array:
+    """Each list's sum of weight times value, added from the left. It is null unless every weight has its value."""
+    fits = pc.equal(lists.value_lengths(), len(weights)).fill_null(False).to_numpy(zero_copy_only=False)
+    values, sums, is_null = (lists if fits.all() else lists.filter(fits)).flatten(), np.zeros(len(lists)), ~fits
+    with np.errstate(invalid="ignore", over="ignore"):
+        products = values.to_numpy(zero_copy_only=False).reshape(-1, len(weights)) * weights
+        sums[fits] = np.cumsum(products, axis=1, out=products)[:, -1]
+    if values.null_count:
+        is_null[fits] = values.is_null().to_numpy(zero_copy_only=False).reshape(-1, len(weights)).any(axis=1)
+    return pa.array(sums, mask=is_null)
+
+
 def gram_batches(games: Iterable[pa.RecordBatch], scales: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Turn games into (cell, value) rows: the summed products of each two scaled features, with a 1 as the last."""
     gram = np.ravel(sum(design.T @ design for design in (_design_matrix(batch, scales) for batch in games)))

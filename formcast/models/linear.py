@@ -5,15 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.losses import log_odds_of
 from formcast.functions.numbers import sigmoid
+from formcast.kernels import weighted_sums
 from formcast.packing import FEATURES, constant_array, packed_names, quoted
 
 # A longer sum is quicker as a loop than as generated code, which the JVM would refuse to compile.
 MAX_INLINE_TERMS = 32
+# Spark interprets that loop term by term. Beyond about this many terms, a trip through Arrow costs less.
+MAX_LOOPED_TERMS = 128
 
 PROBABILITY, LOG_ODDS = CURVES = ("probability", "log_odds")
 
@@ -40,7 +45,15 @@ class LinearModel:
 
     def predict(self, games: DataFrame, output: str) -> DataFrame:
         """Add the home-win probability as column `output`."""
-        return games.withColumn(output, sigmoid(self.log_odds(packed_names(games))))
+        names = packed_names(games)
+        weights = np.array([self.weights.get(name, 0) for name in names], dtype=float)
+        if np.count_nonzero(weights) <= MAX_LOOPED_TERMS:
+            return games.withColumn(output, sigmoid(self.log_odds(names)))
+
+        def weighted_sum(features: pa.Array) -> pa.Array:
+            return weighted_sums(features, weights)
+
+        return games.withColumn(output, sigmoid(F.arrow_udf(weighted_sum, "double")(FEATURES) + self.intercept))
 
 
 @dataclass(frozen=True)

@@ -5,13 +5,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from formcast.functions import numbers
 from formcast.models.calibration import fit_calibrators
+from formcast.models.linear import LinearModel
 from formcast.models.logistic import MAX_NEWTON_FEATURES, fit_logistic
 from formcast.packing import FEATURES, packed
 from formcast.plans.training import jobs
 from tests.brute_force import log_loss_and_brier, logistic_probs, newton_logistic, sigmoid, training_games
 from tests.league import read_rows, write_rows
-from tests.support import assert_rows, run_definition, sample_data, table
+from tests.support import assert_rows, plan_of, rows_of, run_definition, sample_data, table
 
 PRECISION = 1e-6
 
@@ -55,6 +57,18 @@ def test_five_thousand_collinear_features_reach_the_same_minimum(spark):
     assert_rows(model.predict(games, "prob").select("number", "prob"), expected, PRECISION)
 
 
+def test_a_wide_model_scores_whole_batches_to_the_bits_of_its_column_expression(spark):
+    rng, names = np.random.default_rng(1), [f"f{n}" for n in range(287)]
+    model = LinearModel(0.25, dict(zip(names[1:], (rng.normal(size=286) / 10).tolist())))
+    values = rng.normal(size=(40, len(names))).tolist()
+    values += [None, [], values[0][1:], *[[*values[0][1:], odd] for odd in (None, np.nan, np.inf)]]
+    rows = spark.createDataFrame([(own,) for own in values], "values array<double>")
+    scored = model.predict(rows.select(packed(F.col("values"), FEATURES, names)), "prob")
+    assert "zip_with" not in plan_of(scored)
+    probs, expected = zip(*rows_of(scored.select("prob", numbers.sigmoid(model.log_odds(names)).alias("expected"))))
+    assert len(probs) == len(values) and repr(probs) == repr(expected)
+
+
 def test_walk_forward_backtest(spark, league, matrix):
     games, features = matrix
     expected = []
