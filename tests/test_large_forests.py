@@ -69,7 +69,7 @@ def searched_tree(table, settings, tree):
         gain, slot, edge = best
         if gain:
             gains[slot] += gain
-            for side, own in enumerate(tree_kernels._mix(lot + np.arange(2, dtype=np.uint64))):
+            for side, own in enumerate(tree_kernels.mix(lot + np.arange(2, dtype=np.uint64))):
                 grow(*[rows[(values[rows, slot] > edge) == side] for rows in (drawn, reached)], own, depth + 1)
 
     grow(np.arange(len(table)).repeat(draws), np.arange(len(table)), lot, 0)
